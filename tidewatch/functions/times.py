@@ -1,5 +1,6 @@
 """Time arithmetic. It works on epoch microseconds, so the session's time zone plays no part."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -10,6 +11,9 @@ from tidewatch.functions.numbers import floor_divide, floor_to
 
 MILLISECOND = timedelta(milliseconds=1)
 
+# Epoch microseconds later than any real time, yet with room to add durations.
+END_OF_TIME = 2**62
+
 # Modulus and multiplier of the multiplicative hash behind the jitter; their product fits 64 bits.
 JITTER_MODULUS = 2147483647
 JITTER_MULTIPLIER = 2654435761
@@ -19,6 +23,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def common_grain(*durations: timedelta) -> timedelta:
+    """The longest duration of which all ``durations`` are whole multiples."""
+    return timedelta(microseconds=math.gcd(*map(micros, durations)))
+
+
 def interval(duration: timedelta) -> str:
     """``duration`` as the text that Spark's windows, watermarks and triggers take."""
     return f"{micros(duration)} microseconds"
@@ -43,6 +52,10 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(floor_divide(F.unix_micros(time), micros(timedelta(days=1))).cast("int"))
+
+
 def window_end(time: ColumnOrName, size: timedelta) -> Column:
     """The exclusive end of the epoch-aligned window of length ``size`` that holds ``time``."""
     return F.timestamp_micros(floor_to(F.unix_micros(time), micros(size)) + micros(size))

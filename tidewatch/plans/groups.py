@@ -1,19 +1,31 @@
 """Size checks that decide what may sit in one task's memory or be sent to all of them."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.settings import MAX_BROADCAST_KEYS, MAX_GROUP_ROWS
+from tidewatch.plans.arrow import keyed_schema, map_sorted, stretches, to_numpy
+from tidewatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tidewatch.storage import materialize
 
+Columns = dict[str, np.ndarray]
+GroupLogic = Callable[[tuple, Columns], Iterable[tuple]]
+DistributedLogic = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+class GroupTooLarge(RuntimeError):
+    """A group exceeds what Python logic may be given at once, and no other way to handle it was named."""
+
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their known ``count`` is small, and for a shuffled join otherwise."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_KEYS.of(rows) else rows.hint("merge")
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS.of(rows) else rows.hint("merge")
 
 
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,11 +35,39 @@ def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def split_off_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit in memory, and those of the other groups if there are any."""
-    oversized = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > MAX_GROUP_ROWS.of(rows))
-    count = oversized.count()
-    if not count:
-        return rows, None
-    listed = broadcast_if_few(materialize(oversized.select(*keys)), count)
-    return join_on_keys(rows, listed, keys, "left_anti"), join_on_keys(rows, listed, keys, "left_semi")
+def apply_to_groups(
+    rows: DataFrame, keys: Sequence[str], logic: GroupLogic, schema: str, oversized: DistributedLogic | None = None
+) -> DataFrame:
+    """Call ``logic(key, columns)`` once per group and return the keys with the tuples that it yields.
+
+    Groups are counted first. Those above ``MAX_GROUP_ROWS`` never enter one task: their rows go to
+    ``oversized(rows, keys)``, which computes the same columns with DataFrame operations.
+    """
+    too_large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > MAX_GROUP_ROWS.of(rows))
+    if too_large.isEmpty():
+        return _apply_in_memory(rows, keys, logic, schema)
+    if oversized is None:
+        raise GroupTooLarge(f"{too_large.first()} is above {MAX_GROUP_ROWS.key}; pass logic for oversized groups.")
+
+    stored = materialize(too_large.select(*keys))
+    listed = broadcast_if_few(stored, stored.count())
+    small = _apply_in_memory(join_on_keys(rows, listed, keys, "left_anti"), keys, logic, schema)
+    return small.unionByName(oversized(join_on_keys(rows, listed, keys, "left_semi"), keys))
+
+
+def _apply_in_memory(rows: DataFrame, keys: Sequence[str], logic: GroupLogic, schema: str) -> DataFrame:
+    names = [name for name in rows.columns if name not in keys]
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list[np.ndarray]]]:
+        for batch in batches:
+            columns = [to_numpy(batch[name]) for name in names]
+            for key, positions in stretches(batch, keys):
+                yield key, [column[positions] for column in columns]
+
+    def produce(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, of_key in groupby(pieces(batches), operator.itemgetter(0)):
+            columns = map(np.concatenate, zip(*(piece for _, piece in of_key)))
+            for result in logic(key, dict(zip(names, columns))):
+                yield *key, *result
+
+    return map_sorted(rows, keys, [], produce, keyed_schema(rows, keys, schema))

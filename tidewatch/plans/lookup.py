@@ -1,22 +1,26 @@
 """Binary search in a small sorted array that is part of the query, with no join and no shuffle."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 
-def array_literal(json_elements: list[str], element_type: DataType) -> Column:
-    """A constant array. It reaches Spark as one JSON text, which is parsed once, during planning."""
+def array_literal(json_elements: Iterable[str], element_type: DataType) -> Column:
+    """A constant array. It reaches Spark as one JSON text, which is parsed during planning."""
     return F.from_json(F.lit(f"[{','.join(json_elements)}]"), ArrayType(element_type))
 
 
 def with_rank(rows: DataFrame, name: str, value: Column, ladder: Column, length: int) -> DataFrame:
-    """Add the column ``name``: how many of the ``length`` rising values in ``ladder`` are below ``value``."""
-    rank = F.col("_rank")
-    searching = rows.withColumn("_rank", F.lit(0))
+    """Add the column ``name``: how many of the ``length`` rising values in ``ladder`` are below ``value``.
+
+    A null ``value`` has rank 0. Each halving is a projection of its own, so the search stays in generated code.
+    """
+    searching = rows.withColumns({"_sought": value, "_ladder": ladder, "_rank": F.lit(0)})
     for bit in reversed(range(length.bit_length())):
         stride = 1 << bit
-        is_above = F.get(ladder, rank + (stride - 1)) < value
-        searching = searching.withColumn("_rank", rank + F.when(is_above, stride).otherwise(0))
+        step = f"_rank + if(get(_ladder, _rank + {stride - 1}) < _sought, {stride}, 0)"
+        searching = searching.withColumn("_rank", F.expr(step))
     # Filters aren't pushed through a generator. One pushed into the search would double at each step.
-    return searching.withColumn(name, F.explode(F.array(rank))).drop("_rank")
+    return searching.select(*rows.columns, F.explode(F.array("_rank")).alias(name))

@@ -3,13 +3,15 @@
 ``Window.partitionBy(key).orderBy(...)`` sends all rows of a key to one task. Here a key that holds
 more than one task's share of the rows is cut into consecutive stretches of its order. Operators
 work on each slice apart and then hand a small summary from slice to slice. All other keys stay
-whole and cost nothing extra. Where the cuts lie affects the balance only: every row is processed.
+whole. Where the cuts lie affects the balance only: every row is processed.
+
+A row's slice depends on nothing but its own values, so a task that is run again gets the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -23,21 +25,27 @@ SLICE = "_slice"
 # There are at most this many cuts, whatever the input size. That bounds everything that is
 # collected or broadcast per slice.
 MAX_CUTS = 32_768
-SLICES_PER_TASK = 4
-PROBES_PER_SLICE = 16
+SLICES_PER_TASK = 8
+PROBES_PER_SLICE = 8
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows with a ``SLICE`` number that never falls along a key's order."""
+    """Rows with a ``SLICE`` number that never falls along a key's order. Uncut keys are in slice 0.
+
+    ``last_slices`` maps the hash of each cut key to the number of its last slice.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    hot_hashes: tuple[int, ...] = ()
-    cuts: int = 0
+    last_slices: Mapping[int, int] = field(default_factory=dict)
+
+    @property
+    def has_cuts(self) -> bool:
+        return bool(self.last_slices)
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -45,13 +53,24 @@ class Sliced:
         return (*self.keys, SLICE)
 
     @property
-    def is_hot(self) -> Column:
-        """Whether a row's key may have been cut."""
-        return _key_hash(self.keys).isin(list(self.hot_hashes))
+    def key_hash(self) -> Column:
+        return _key_hash(self.keys)
+
+    @property
+    def is_cut(self) -> Column:
+        """Whether a row's key was cut."""
+        return self.key_hash.isin(list(self.last_slices))
+
+    @property
+    def is_last(self) -> Column:
+        """Whether a row lies in its key's last slice."""
+        entries = ", ".join(f"{key_hash}L, {last}" for key_hash, last in self.last_slices.items())
+        last = F.try_element_at(F.expr(f"cast(map({entries}) as map<bigint, int>)"), self.key_hash)
+        return F.col(SLICE) == F.coalesce(last, F.lit(0))
 
-    def within(self, reverse: bool = False) -> WindowSpec:
+    def within(self, backwards: bool = False) -> WindowSpec:
         """The window over the rows of one slice, in order."""
-        direction = F.desc if reverse else F.asc
+        direction = F.desc if backwards else F.asc
         return Window.partitionBy(*self.partition).orderBy(*map(direction, self.order))
 
     def across(self) -> WindowSpec:
@@ -67,47 +86,48 @@ class Sliced:
         return self.rows.drop(SLICE)
 
 
-def whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Sliced:
-    """One slice per key, for groups whose size is known to be bounded."""
+def whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+    """One slice per key, for rows that were aggregated so far that no key can dominate them."""
     return Sliced(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order))
 
 
-def slice_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-) -> Sliced:
+def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Sliced:
     """Find the hot keys with one light Spark job and number the slices of ``rows``.
 
     ``order`` must be unique within a key. Without ``keys`` all rows form one sequence. ``like`` is
     probed in place of ``rows``, for when it is spread alike and cheaper to compute.
     """
-    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS // SLICES_PER_TASK)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(tasks * SLICES_PER_TASK, MAX_CUTS)
     min_hot_rows = MIN_HOT_ROWS.of(rows)
     point = F.struct(_key_hash(keys).alias("_key"), *order)
-    probes = _probe((rows if like is None else like).select(point.alias("point")), tasks, min_hot_rows)
+    draw = F.xxhash64(*keys, *order)
+    probes = _probe(rows if like is None else like, point, draw, slices * PROBES_PER_SLICE, min_hot_rows)
 
-    share = max(sum(probe.weight for probe in probes) / tasks, min_hot_rows if keys else 0)
-    hot_hashes, cuts = _choose_cuts(probes, share)
+    size = sum(probe.weight for probe in probes)
+    hot_size = max(size * SLICES_PER_TASK / slices, min_hot_rows) if keys else 0
+    cuts, last_slices = _choose_cuts(probes, hot_size, size / slices)
     if not cuts:
         return whole_keys(rows, keys, order)
 
+    sliced = Sliced(rows, tuple(keys), tuple(order), last_slices)
     ladder = array_literal(cuts, rows.select(point).schema[0].dataType)
-    return Sliced(with_rank(rows, SLICE, point, ladder, len(cuts)), tuple(keys), tuple(order), hot_hashes, len(cuts))
+    return sliced.with_rows(with_rank(rows, SLICE, F.when(sliced.is_cut, point), ladder, len(cuts)))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def _probe(points: DataFrame, tasks: int, min_hot_rows: int) -> list[Row]:
-    """A bounded, sorted set of points, each weighted by the number of rows that it stands for."""
-    probes_per_task = SLICES_PER_TASK * PROBES_PER_SLICE
-    limit = max(tasks * probes_per_task, 2048)
-    thinning = max(1, min_hot_rows // (8 * probes_per_task))
-    draw = F.xxhash64(*(F.col("point")[name] for name in points.schema["point"].dataType.names))
+def _probe(rows: DataFrame, point: Column, draw: Column, limit: int, min_hot_rows: int) -> list[Row]:
+    """At most ``limit`` sorted points, each weighted by the number of rows that it stands for."""
+    # Even the smallest hot key leaves some hundred rows after thinning.
+    thinning = max(1, min_hot_rows // 500)
     return (
-        points.where(draw <= 2**64 // thinning - 2**63 - 1)
-        .groupBy(F.pmod(draw, F.lit(limit)))
-        .agg(F.min_by("point", draw).alias("point"), (F.count("*") * thinning).alias("weight"))
+        rows.select(point.alias("point"), draw.alias("draw"))
+        .where(F.col("draw") <= 2**64 // thinning - 2**63 - 1)
+        .groupBy(F.pmod("draw", F.lit(limit)))
+        .agg(F.min_by("point", "draw").alias("point"), (F.count("*") * thinning).alias("weight"))
         .orderBy("point")
         .limit(limit)
         .select(F.col("point._key").alias("key_hash"), F.to_json("point", _EXACT_TIMES).alias("json"), "weight")
@@ -115,18 +135,18 @@ def _probe(points: DataFrame, tasks: int, min_hot_rows: int) -> list[Row]:
     )
 
 
-def _choose_cuts(probes: list[Row], share: float) -> tuple[tuple[int, ...], list[str]]:
-    """The hashes of the keys with more than ``share`` rows, and the points after which to cut them."""
-    hot_hashes, cuts = [], []
+def _choose_cuts(probes: list[Row], hot_size: float, slice_size: float) -> tuple[list[str], dict[int, int]]:
+    """The points after which to cut the keys with more than ``hot_size`` rows, and each one's last slice."""
+    cuts, last_slices = [], {}
     for key_hash, group in groupby(probes, lambda probe: probe.key_hash):
         of_key = list(group)
-        if len(of_key) == 1 or sum(probe.weight for probe in of_key) <= share:
+        if sum(probe.weight for probe in of_key) <= hot_size:
             continue
-        hot_hashes.append(key_hash)
         filled = 0
         for probe in of_key[:-1]:
             filled += probe.weight
-            if filled >= share / SLICES_PER_TASK:
+            if filled >= slice_size:
                 cuts.append(probe.json)
+                last_slices[key_hash] = len(cuts)
                 filled = 0
-    return tuple(hot_hashes), cuts
+    return cuts, last_slices

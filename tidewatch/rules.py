@@ -26,6 +26,9 @@ ALLOWED_LATENESS = timedelta(seconds=5)
 MAX_JITTER = timedelta(seconds=7)
 RISE_HORIZON = timedelta(milliseconds=500)
 
+# The window sizes of long-term summaries; each is a multiple of the first.
+ROLLUP_SIZES = (timedelta(seconds=10), timedelta(minutes=1), timedelta(hours=1))
+
 # Alert texts, with {} for the sensor id. Consumers match them exactly, missing spaces included.
 FIRE_MESSAGE = "Risk of fire!"
 FREEZE_MESSAGE = "Freezing Alarm for{}"
@@ -35,8 +38,13 @@ RISE_MESSAGE = "Temperature of sensor '{}' monotonically increased for 0.5 secon
 # A reading as text: id, epoch milliseconds and temperature.
 READING_TEXT = "SensorReading(id={}, timestamp={}, temperature={})"
 
+# Labels of window firings.
+FIRST_FIRING = "first"
+LATER_FIRING = "update"
+
 # Names of outputs.
 MAIN_OUTPUT = "main"
 FREEZE_OUTPUT = "freezing-alarms"
 LATE_OUTPUT = "side-output"
 ALERT_SINK = "send-alerts"
+QUARANTINE = "quarantine"

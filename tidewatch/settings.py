@@ -26,5 +26,8 @@ MAX_GROUP_ROWS = Limit("spark.tidewatch.maxGroupRows", 1_000_000)
 # The most watermark steps that are sent to every task as a lookup array.
 MAX_WATERMARK_STEPS = Limit("spark.tidewatch.maxWatermarkSteps", 100_000)
 
-# The most keys of a micro-batch that are broadcast to search a stored table.
-MAX_BROADCAST_KEYS = Limit("spark.tidewatch.maxBroadcastKeys", 200_000)
+# The most rows of a table that is broadcast for a join.
+MAX_BROADCAST_ROWS = Limit("spark.tidewatch.maxBroadcastRows", 200_000)
+
+# The number of preceding rows on which sequential logic warms up for a slice of a hot key.
+WARM_UP_ROWS = Limit("spark.tidewatch.warmUpRows", 1_000)

@@ -1,20 +1,62 @@
-"""Sinks for streams whose state, if they have any, is kept by Spark itself."""
+"""Sinks for streams whose state, if they have any, is kept by Spark or in the output itself."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Protocol
 
-from tidewatch.sinks.tables import KeyedTable
-from tidewatch.storage import Folder, scratch_folder
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tidewatch.sinks.tables import KeyedTable, NamedOutputs
+from tidewatch.storage import Folder, cached, scratch_folder
 from tidewatch.streaming.options import RunOptions
 
+# The batch id of what is written ahead of a stream's own micro-batches, which count from 0.
+BEFORE_STREAM = -1
+
+
+class Sink(Protocol):
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows``; a second call with the same ``batch_id`` must change nothing."""
 
-def append_stream(stream: DataFrame, output: Folder, name: str, run: RunOptions = RunOptions()) -> DataFrame:
+
+def append_stream(
+    stream: DataFrame, output: Folder, run: RunOptions = RunOptions(), name: str = "results"
+) -> DataFrame:
     """Run ``stream`` as the query ``name`` into ``output / name``, and return that table.
 
     Spark's file sink logs the files of each micro-batch, so a retried delivery adds no rows.
     """
-    table = output / name
-    run.execute(stream.writeStream.queryName(name).format("parquet").option("path", table.path), output)
-    return stream.sparkSession.read.schema(stream.schema).parquet(table.path)
+    run.execute(file_writer(stream, output, name), output)
+    return read_stream_output(stream, output, name)
+
+
+def file_writer(stream: DataFrame, output: Folder, name: str) -> DataStreamWriter:
+    return stream.writeStream.queryName(name).format("parquet").option("path", (output / name).path)
+
+
+def read_stream_output(stream: DataFrame, output: Folder, name: str) -> DataFrame:
+    return stream.sparkSession.read.schema(stream.schema).parquet((output / name).path)
+
+
+def split_stream(
+    stream: DataFrame,
+    split: Callable[[DataFrame], Mapping[str, DataFrame]],
+    outputs: NamedOutputs,
+    run: RunOptions = RunOptions(),
+) -> DataFrame:
+    """Compute each micro-batch once, write its named parts to ``outputs``, and return those together."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            parts = outputs.receive(split(rows))
+            side_by_side(rows.sparkSession, [partial(table.write, part, batch_id) for table, part in parts.items()])
+
+    for_each_batch(stream, write, outputs.folder, run)
+    return outputs.read()
 
 
 def upsert_stream(stream: DataFrame, table: KeyedTable, output: Folder, run: RunOptions = RunOptions()) -> DataFrame:
@@ -26,14 +68,50 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, output: Folder, run: Run
             changes.write.format("noop").mode("append").save()
         table.write(changes, batch_id)
 
-    run.execute(stream.writeStream.outputMode("update").foreachBatch(upsert), output)
-    return table.read() if table.next_batch() else stream.sparkSession.createDataFrame([], stream.schema)
+    for_each_batch(stream, upsert, output, run, output_mode="update")
+    return table.read()
 
 
 def print_rows(rows: DataFrame, shown: int = 20, run: RunOptions = RunOptions()) -> None:
     """Show the first ``shown`` rows of a table, or of each micro-batch of a stream, on the console."""
     if rows.isStreaming:
-        writer = rows.writeStream.format("console").options(numRows=shown, truncate=False)
-        run.execute(writer, scratch_folder(rows.sparkSession, "console"))
+        folder = scratch_folder(rows.sparkSession, "console")
+        for_each_batch(rows, lambda batch, _: print_rows(batch, shown), folder, run)
     else:
         rows.show(shown, truncate=False)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    output: Folder,
+    run: RunOptions = RunOptions(),
+    output_mode: str = "append",
+) -> None:
+    """Call ``write`` on every micro-batch. A run without any gets an empty one, so its outputs exist."""
+    had_input = False
+
+    def deliver(rows: DataFrame, batch_id: int) -> None:
+        nonlocal had_input
+        had_input = True
+        write(rows, batch_id)
+
+    run.execute(stream.writeStream.outputMode(output_mode).foreachBatch(deliver), output)
+    if not had_input:
+        write(no_rows(stream), BEFORE_STREAM)
+
+
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty table with the columns of ``stream``."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
+    return stream.sparkSession.range(0).select(*columns).limit(0)
+
+
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions at once: the first here, the others in threads of the same job group."""
+    first, *others = actions
+    with ThreadPoolExecutor(max(len(others), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        first()
+        for future in futures:
+            future.result()

@@ -1,59 +1,107 @@
-"""Parquet tables that are appended to, upserted into or replaced.
+"""Parquet tables that are appended to, merged into or replaced.
 
 Every write goes to a numbered subfolder that appears in one rename. Nothing is overwritten or
 removed, so a failed write can't damage what is stored.
 """
 
+import json
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.storage import Folder
+from tidewatch.functions.measures import Measures, of_partials, of_rows
+from tidewatch.functions.times import instant, utc_date
+from tidewatch.storage import Folder, cached
 
 BATCH = "batch"
+DAY = "day"
+
+# A micro-batch that touches more days than this is compared with the whole of a ledger.
+MAX_SEARCHED_DAYS = 64
 
 
 class AppendTable:
     """A growing table with one ``batch=<id>`` partition per micro-batch."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()) -> None:
         self.folder = folder
-        self._schema: StructType | None = None
+        self._partition_by = partition_by
+        self._about = folder / "_about"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add ``rows``, unless ``batch_id`` was written before."""
-        self._schema = rows.schema
+        if not self._about.exists():
+            with self._about.publish() as draft:
+                draft.write_text("schema.json", rows.schema.json())
         if not self._part(batch_id).exists():
             with self._part(batch_id).publish() as draft:
-                rows.write.parquet(draft.path)
+                rows.write.partitionBy(*self._partition_by).parquet(draft.path)
 
-    def batches(self) -> list[int]:
-        return self.folder.numbers(BATCH)
+    def batches(self, before: int | None = None) -> list[int]:
+        """The ids of the micro-batches written, in rising order."""
+        return [written for written in self.folder.numbers(BATCH) if before is None or written < before]
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop(BATCH)
 
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The table as micro-batch ``batch_id`` first found it, or ``None`` if nothing was there."""
-        earlier = [written for written in self.batches() if written < batch_id]
-        return self.read_batches(earlier).drop(BATCH) if earlier else None
-
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given micro-batches, with their id in the column ``batch``."""
         if not batch_ids:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        reader = self.folder.spark.read.option("basePath", self.folder.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*(self._part(batch_id).path for batch_id in batch_ids))
+        schema = StructType.fromJson(json.loads(self._about.read_text("schema.json"))).add(BATCH, "long")
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(self._part(batch_id).path for batch_id in batch_ids)).select(*schema.names)
 
     def _part(self, batch_id: int) -> Folder:
         return self.folder / f"{BATCH}={batch_id}"
 
 
+class Ledger:
+    """A growing table that holds each ``identity`` once, however late a repeat of it comes.
+
+    The table itself is the memory of what was seen. Repeats share their ``time``, so it is
+    partitioned by day, and a micro-batch is compared only with the stretches of time that it touches.
+    """
+
+    def __init__(self, folder: Folder, identity: Sequence[str], time: str = "ts") -> None:
+        self._table = AppendTable(folder, partition_by=[DAY])
+        self._identity = list(identity)
+        self._time = time
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add those of ``rows``, at most one per identity, that no earlier micro-batch brought."""
+        dated = rows.withColumn(DAY, utc_date(self._time))
+        earlier = self._table.batches(before=batch_id)
+        if not earlier:
+            self._table.write(dated, batch_id)
+            return
+        with cached(dated):
+            stored = self._table.read_batches(earlier).where(self._overlaps(dated))
+            self._table.write(dated.join(stored, self._identity, "left_anti"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop(DAY)
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows that were new in one micro-batch."""
+        return self._table.read_batches([batch_id]).drop(BATCH, DAY)
+
+    def _overlaps(self, dated: DataFrame) -> Column:
+        time = F.unix_micros(self._time)
+        spans = dated.groupBy(DAY).agg(F.min(time), F.max(time)).take(MAX_SEARCHED_DAYS + 1)
+        if len(spans) > MAX_SEARCHED_DAYS:
+            return F.lit(True)
+        within = (
+            (F.col(DAY) == utc_date(instant(first))) & F.col(self._time).between(instant(first), instant(last))
+            for _, first, last in spans
+        )
+        return reduce(operator.or_, within, F.lit(False))
+
+
 class KeyedTable:
     """A table with one current row per key.
 
@@ -73,6 +121,14 @@ class KeyedTable:
         if batch_id > 0 and batch_id % self._compact_every == 0:
             self._snapshots.write(self.read_before(batch_id + 1), batch_id)
 
+    def accumulate(self, rows: DataFrame, measures: Measures, batch_id: int) -> None:
+        """Aggregate ``rows`` by key and upsert the result, merged with what was stored for those keys."""
+        with cached(rows.groupBy(*self.keys).agg(*of_rows(measures))) as partials:
+            stored = self.read_before(batch_id, matching=partials)
+            if stored is not None:
+                partials = partials.unionByName(stored).groupBy(*self.keys).agg(*of_partials(measures))
+            self.write(partials, batch_id)
+
     def next_batch(self) -> int:
         """The id that follows all those written."""
         return max(self._changes.batches(), default=-1) + 1
@@ -83,22 +139,27 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been written to {self._changes.folder.path}")
         return current
 
-    def read_before(self, batch_id: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The rows that one upsert inserted or replaced."""
+        return self._changes.read_batches([batch_id]).drop(BATCH)
+
+    def read_before(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame | None:
         """The table as micro-batch ``batch_id`` first found it, or ``None`` if nothing was there.
 
-        ``narrow`` picks the keys of interest before versions are compared, so only those are shuffled.
+        With ``matching``, only its keys are looked up, and only their versions are compared.
         """
-        snapshot = [written for written in self._snapshots.batches() if written < batch_id][-1:]
-        changes = [written for written in self._changes.batches() if written < batch_id]
-        changes = [written for written in changes if not snapshot or written > snapshot[0]]
-        parts = [table.read_batches(ids) for table, ids in ((self._snapshots, snapshot), (self._changes, changes)) if ids]
-        if not parts:
+        snapshot = self._snapshots.batches(before=batch_id)[-1:]
+        changes = self._changes.batches(before=batch_id)
+        if snapshot:
+            changes = [written for written in changes if written > snapshot[0]]
+        sources = [(table, ids) for table, ids in ((self._snapshots, snapshot), (self._changes, changes)) if ids]
+        if not sources:
             return None
 
-        versions = reduce(DataFrame.unionByName, parts)
+        versions = reduce(DataFrame.unionByName, (table.read_batches(ids) for table, ids in sources))
         columns = versions.drop(BATCH).columns
-        if narrow:
-            versions = narrow(versions)
+        if matching is not None:
+            versions = versions.join(matching, self.keys, "left_semi")
         if len(snapshot) + len(changes) == 1:
             return versions.select(*columns)
         newest = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys]
@@ -111,6 +172,9 @@ class VersionedOutput:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
+    def exists(self) -> bool:
+        return bool(self.folder.numbers("version"))
+
     def publish(self, write: Callable[[str], None]) -> Folder:
         """Have ``write`` fill the path that it is given, and make that the current version."""
         version = self.folder / f"version={max(self.folder.numbers('version'), default=0) + 1}"
@@ -136,14 +200,16 @@ class VersionedOutput:
 class NamedOutputs:
     """Several append tables side by side, such as a main output and its side outputs."""
 
-    def __init__(self, folder: Folder, names: Sequence[str]) -> None:
+    def __init__(self, folder: Folder, names: Sequence[str], label: str = "channel") -> None:
+        self.folder = folder
         self.tables = {name: AppendTable(folder / name) for name in names}
+        self._label = label
 
     def receive(self, results: Mapping[str, DataFrame]) -> dict[AppendTable, DataFrame]:
         """Pair each named result with the table of that name."""
         return {self.tables[name]: rows for name, rows in results.items()}
 
-    def read(self, label: str) -> DataFrame:
+    def read(self) -> DataFrame:
         """All outputs together, with each one's name in the column ``label``."""
-        parts = (table.read().select(F.lit(name).alias(label), "*") for name, table in self.tables.items())
+        parts = (table.read().select(F.lit(name).alias(self._label), "*") for name, table in self.tables.items())
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

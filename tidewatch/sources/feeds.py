@@ -21,11 +21,18 @@ from tidewatch.streaming.options import RunOptions
 # File formats in the order in which they are looked for, with their reader options.
 FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true"}}
 
+# The order of a feed's rows on the log's own clock.
+ARRIVAL = ("arrived_at", "seq")
+
 
 class SchemaMismatch(ValueError):
     """Stored data lacks a declared column or holds it under another type."""
 
 
+class InvalidRows(ValueError):
+    """A feed that had to be clean holds rows that fail its checks."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """A file or folder ``<data_dir>/<name>.<format>`` that can be read as a table or a stream.
@@ -65,9 +72,12 @@ class Feed:
         numbered = [(position, *element) for position, element in enumerate(elements)]
         return self.valid(spark.createDataFrame(numbered, self.schema))
 
+    def is_valid(self) -> Column:
+        """Whether a row passes every check."""
+        return reduce(operator.and_, self.checks().values(), F.lit(True))
+
     def valid(self, rows: DataFrame) -> DataFrame:
-        """The rows that pass every check."""
-        return rows.where(reduce(operator.and_, self.checks().values(), F.lit(True)))
+        return rows.where(self.is_valid())
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """The other rows, whole, with the first ``reason`` that applies."""

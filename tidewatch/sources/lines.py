@@ -66,6 +66,12 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     return _with_status(lines, checks, fields)
 
 
+def split_by_status(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of the good lines, and the other lines with their text and ``status``."""
+    is_ok = F.col("status") == OK
+    return parsed.where(is_ok).drop("line", "status"), parsed.where(~is_ok).select("seq", "line", "status")
+
+
 def _with_status(lines: DataFrame, checks: dict[str, Column], fields: dict[str, Column]) -> DataFrame:
     judged = lines.withColumn("status", F.coalesce(first_failure(checks), F.lit(OK)))
     return judged.withColumns({name: F.when(F.col("status") == OK, value) for name, value in fields.items()})

@@ -25,9 +25,12 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -43,10 +46,10 @@ class Folder:
         """The numbers of the subfolders named ``<label>=<number>``, in rising order."""
         if not self.exists():
             return []
-        names = getattr(self.spark._jvm, "java.util.Arrays").toString(
-            getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
-        )
-        return sorted(int(number) for number in re.findall(rf"/{label}=(-?\d+)(?=, |\]$)", names))
+        # The listing crosses from the JVM as one text, because each entry would cost a call of its own.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(int(number) for number in re.findall(rf"/{label}=(-?\d+)[,}}]", listing))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._location)
@@ -117,3 +120,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during the block. Their lineage stays, in case one is lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -2,19 +2,21 @@
 
 Order-dependent operators are written once, over a table. To run on a stream they are given a
 ``Carry``, from which they take a slot holding the little they need to know about earlier rows:
-each key's last row, the totals of open windows, the watermark. With the default, ``NO_CARRY``,
-the rows are the whole input.
+each key's last row, the totals of open windows, the latest time seen. With the default,
+``NO_CARRY``, the rows are the whole input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.times import END_OF_TIME, instant
+
 CARRIED = "_carried"
 
 
@@ -44,42 +46,55 @@ class Slot:
         """Leave ``rows`` for the next micro-batch, in place of the earlier ones."""
         self.kept.rows = rows.drop(CARRIED)
 
-    def raise_to(self, value: int | None) -> int | None:
-        """Keep and return the greater of ``value`` and the number kept earlier."""
-        self.kept.value = max((known for known in (self.earlier.value, value) if known is not None), default=None)
+    def raise_to(self, rows: DataFrame, value: Column) -> int | None:
+        """Keep and return the greatest ``value``, a whole number, in ``rows`` and all earlier micro-batches."""
+        candidates = (self.earlier.value, rows.agg(F.max(value)).first()[0])
+        self.kept.value = max((known for known in candidates if known is not None), default=None)
         return self.kept.value
 
 
+class Progress(NamedTuple):
+    """Where a clock stood before a micro-batch, null at first, and where it stands after it."""
+
+    before: Column
+    after: Column
+
+
 class Carry:
-    """The slots of one micro-batch. ``final`` tells that no input will follow."""
+    """The slots of one micro-batch. ``final`` tells that no input will follow, so nothing need be kept."""
 
     def __init__(self, batch_id: int, earlier: Mapping[str, Contents], final: bool = False) -> None:
         self.batch_id = batch_id
         self.final = final
         self.slots: dict[str, Slot] = {}
-        self.awaits_end = False
         self._earlier = earlier
         self._cached: list[DataFrame] = []
 
-    def slot(self, operator: str, awaits_end: bool = False) -> Slot:
-        """The slot for the next use of ``operator``; every micro-batch must ask in the same order.
-
-        An operator that holds results back until the input ends says so with ``awaits_end``.
-        """
+    def slot(self, operator: str) -> Slot:
+        """The slot for the next use of ``operator``; every micro-batch must ask in the same order."""
         name = f"{operator}-{sum(taken.rpartition('-')[0] == operator for taken in self.slots)}"
         self.slots[name] = Slot(self._earlier.get(name, Contents()))
-        self.awaits_end |= awaits_end
         return self.slots[name]
 
-    def high_water(self, rows: DataFrame, value: Column) -> int | None:
-        """The greatest ``value``, a whole number, in this and all earlier micro-batches."""
-        return self.slot("high-water").raise_to(rows.agg(F.max(value)).first()[0])
+    def latest(self, rows: DataFrame, time: str) -> int | None:
+        """The greatest ``time`` in this and all earlier micro-batches, in epoch microseconds."""
+        return self.slot("clock").raise_to(rows, F.unix_micros(time))
+
+    def progress(self, rows: DataFrame, time: str) -> Progress:
+        """How ``rows`` move the greatest ``time`` seen. When the input ends it moves past every time."""
+        slot = self.slot("clock")
+        after = END_OF_TIME if self.final else slot.raise_to(rows, F.unix_micros(time))
+        return Progress(instant(slot.earlier.value), instant(after))
 
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the micro-batch is done, because several results derive from them."""
         self._cached.append(rows.persist())
         return rows
 
+    def reuse_for_keeping(self, rows: DataFrame) -> DataFrame:
+        """``reuse`` for rows from which just one result derives, besides what is kept."""
+        return rows if self.final else self.reuse(rows)
+
     def release(self) -> None:
         for rows in reversed(self._cached):
             rows.unpersist()
@@ -89,7 +104,7 @@ class _NoCarry(Carry):
     def __init__(self) -> None:
         super().__init__(0, {}, final=True)
 
-    def slot(self, operator: str, awaits_end: bool = False) -> Slot:
+    def slot(self, operator: str) -> Slot:
         return Slot(Contents())
 
     def reuse(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewatch.functions.times import interval
 from tidewatch.storage import Folder
@@ -43,17 +43,23 @@ class RunOptions:
     def source_options(self) -> dict[str, str]:
         return {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
 
-    def execute(self, writer: DataStreamWriter, output: Folder) -> None:
-        """Run the query, with its progress saved under ``output``, and return when it has stopped."""
+    def is_single_batch(self, output: Folder) -> bool:
+        """Whether the job that writes to ``output`` is about to get its entire input in one micro-batch."""
+        return self.mode is Mode.FINISH and not self.max_files_per_batch and not progress_folder(output).exists()
+
+    def start(self, writer: DataStreamWriter, output: Folder) -> StreamingQuery:
+        """Start the query, with its progress saved under ``output``."""
         writer = writer.option("checkpointLocation", progress_folder(output).path)
         if self.mode is Mode.FOLLOW:
-            query = writer.trigger(processingTime=interval(self.trigger_interval)).start()
-            timeout = self.follow_for and self.follow_for.total_seconds()
-        else:
-            query = writer.trigger(availableNow=True).start()
-            timeout = None
+            return writer.trigger(processingTime=interval(self.trigger_interval)).start()
+        return writer.trigger(availableNow=True).start()
+
+    def execute(self, writer: DataStreamWriter, output: Folder) -> None:
+        """Start the query and return when it has stopped."""
+        query = self.start(writer, output)
+        limited = self.mode is Mode.FOLLOW and self.follow_for
         try:
-            query.awaitTermination(timeout)
+            query.awaitTermination(self.follow_for.total_seconds() if limited else None)
         finally:
             query.stop()
 

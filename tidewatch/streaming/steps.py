@@ -4,31 +4,21 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from typing import Any, Protocol
+from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from tidewatch.sinks.tables import AppendTable
+from tidewatch.sinks.streams import BEFORE_STREAM, Sink, for_each_batch, no_rows, side_by_side
+from tidewatch.sinks.tables import AppendTable, NamedOutputs
 from tidewatch.storage import Folder, OwnFolders
 from tidewatch.streaming.carry import Carry, Contents, Slot
 from tidewatch.streaming.options import Mode, RunOptions
 
 FEED = "_feed"
 
-# The batch id under which stored history is processed, ahead of the stream's own ids.
-HISTORY = -1
-
-
-class Sink(Protocol):
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows``; a second call with the same ``batch_id`` must change nothing."""
-
-
 Step = Callable[[DataFrame, Carry], Mapping[Sink, DataFrame]]
 
 
@@ -44,7 +34,6 @@ def run_steps(
     *,
     order: Sequence[str] = (),
     history: DataFrame | None = None,
-    name: str | None = None,
 ) -> None:
     """Call ``step`` on every micro-batch of ``stream`` and write what it returns to each sink.
 
@@ -53,17 +42,13 @@ def run_steps(
     that is processed once, before the stream, which then starts from the state that it left.
     """
     batches = _Batches(step, output / "checkpoint/carry", order)
-    if history is not None and not batches.saved():
-        batches.process(history, HISTORY)
-
-    writer = stream.writeStream.foreachBatch(batches.process)
-    run.execute(writer.queryName(name) if name else writer, output)
-
-    nothing = stream.sparkSession.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stream.schema))
-    if not batches.saved():
-        batches.process(nothing.limit(0), HISTORY)
+    if history is not None:
+        batches.process(history, BEFORE_STREAM)
+    if run.is_single_batch(output):
+        batches.expect_single_batch()
+    for_each_batch(stream, batches.process, output, run)
     if run.mode is Mode.FINISH:
-        batches.finish(nothing.limit(0))
+        batches.finish(stream)
 
 
 def run_to_table(
@@ -74,14 +59,27 @@ def run_to_table(
     *,
     order: Sequence[str] = (),
     history: DataFrame | None = None,
-    name: str | None = None,
+    name: str = "results",
 ) -> DataFrame:
     """``run_steps`` for a single result, which is appended to ``output / name`` and returned."""
-    table = AppendTable(output / (name or "results"))
-    run_steps(stream, lambda rows, carry: {table: step(rows, carry)}, output, run, order=order, history=history, name=name)
+    table = AppendTable(output / name)
+    run_steps(stream, lambda rows, carry: {table: step(rows, carry)}, output, run, order=order, history=history)
     return table.read()
 
 
+def run_to_outputs(
+    stream: DataFrame,
+    step: Callable[[DataFrame, Carry], Mapping[str, DataFrame]],
+    outputs: NamedOutputs,
+    run: RunOptions = RunOptions(),
+    *,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """``run_steps`` for several named results, which are appended to ``outputs`` and returned together."""
+    run_steps(stream, lambda rows, carry: outputs.receive(step(rows, carry)), outputs.folder, run, order=order)
+    return outputs.read()
+
+
 def connect(**streams: DataFrame) -> DataFrame:
     """Several feeds as one stream, so that one step sees them all. ``feed`` takes them apart again."""
     tagged = (stream.withColumn(FEED, F.lit(name)) for name, stream in streams.items())
@@ -101,74 +99,80 @@ class _Batches:
     """
 
     MANIFEST = "manifest.json"
+    SINGLE_BATCH = "single-batch"
 
     def __init__(self, step: Step, folder: Folder, order: Sequence[str]) -> None:
         self._step = step
         self._folder = folder
         self._order = order
         self._own = OwnFolders()
-
-    def saved(self) -> list[int]:
-        return self._folder.numbers("batch")
-
-    def finish(self, nothing: DataFrame) -> None:
+        self._done = max(folder.numbers("batch"), default=None)
+
+    def expect_single_batch(self) -> None:
+        """Note that micro-batch 0 ends the input, so that it and any replay of it need keep nothing."""
+        if not (self._folder / self.SINGLE_BATCH).exists():
+            self._folder.write_text(self.SINGLE_BATCH, "")
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        last_input = self._manifest()["last_input"]
+        if last_input is not None and batch_id > last_input:
+            raise FeedOrderError("New input arrived after an earlier run had declared the end of input.")
+        if self._done is None or batch_id > self._done:
+            is_all = batch_id == 0 and (self._folder / self.SINGLE_BATCH).exists()
+            self._run(rows, batch_id, last_input=0 if is_all else None)
+
+    def finish(self, stream: DataFrame) -> None:
         """Let the operators release what they were holding back for more input."""
-        last = self.saved()[-1]
-        manifest = self._manifest(last)
-        if manifest["awaits_end"] and not manifest["final"]:
-            self.process(nothing, last + 1, final=True)
+        if self._manifest()["last_input"] is None:
+            self._run(no_rows(stream), self._done + 1, last_input=self._done)
 
-    def process(self, rows: DataFrame, batch_id: int, final: bool = False) -> None:
+    def _run(self, rows: DataFrame, batch_id: int, last_input: int | None) -> None:
         spark = rows.sparkSession
-        if self._at(batch_id).exists():
-            if self._manifest(batch_id)["final"]:
-                raise FeedOrderError("New input arrived after an earlier run had declared the end of input.")
-            return
-
-        carry = Carry(batch_id, self._load(spark, batch_id - 1), final)
+        carry = Carry(batch_id, self._load(spark), final=last_input is not None)
         try:
-            check = partial(_require_order, rows, self._order, carry.slot("order"))
-            results, _ = _together(spark, [partial(self._step, rows, carry), check])
+            rows = carry.reuse_for_keeping(rows)
+            if self._order and not (carry.final and self._done is None):
+                _require_order(rows, self._order, carry.slot("order"))
+            writes = [partial(sink.write, result, batch_id) for sink, result in self._step(rows, carry).items()]
             with self._own.publish(self._at(batch_id)) as draft:
-                writes = [partial(sink.write, result, batch_id) for sink, result in results.items()]
-                _together(spark, [*writes, *self._saves(carry, draft)])
+                side_by_side(spark, [*writes, *self._saves(carry, draft, last_input)])
         finally:
             carry.release()
+        self._done = batch_id
         self._own.discard(self._at(batch_id - 2))
 
     def _at(self, batch_id: int) -> Folder:
         return self._folder / f"batch={batch_id}"
 
-    def _manifest(self, batch_id: int) -> dict[str, Any]:
-        return json.loads(self._at(batch_id).read_text(self.MANIFEST))
+    def _manifest(self) -> dict[str, Any]:
+        """The slots that the last micro-batch left, and the id of the last one with input once that has ended."""
+        if self._done is None:
+            return {"last_input": None, "slots": {}}
+        return json.loads(self._at(self._done).read_text(self.MANIFEST))
 
-    def _load(self, spark: SparkSession, batch_id: int) -> dict[str, Contents]:
-        folder = self._at(batch_id)
-        if batch_id <= HISTORY and not folder.exists():
-            return {}
+    def _load(self, spark: SparkSession) -> dict[str, Contents]:
         loaded = {}
-        for name, saved in self._manifest(batch_id)["slots"].items():
+        for name, saved in self._manifest()["slots"].items():
             loaded[name] = Contents(value=saved["value"])
             if saved["schema"]:
-                loaded[name].rows = spark.read.schema(StructType.fromJson(saved["schema"])).parquet((folder / name).path)
+                reader = spark.read.schema(StructType.fromJson(saved["schema"]))
+                loaded[name].rows = reader.parquet((self._at(self._done) / name).path)
         return loaded
 
-    def _saves(self, carry: Carry, draft: Folder) -> list[Callable[[], None]]:
+    def _saves(self, carry: Carry, draft: Folder, last_input: int | None) -> list[Callable[[], None]]:
         kept = {} if carry.final else {name: slot.kept for name, slot in carry.slots.items()}
         tables = {name: contents.rows for name, contents in kept.items() if contents.rows is not None}
         slots = {
             name: {"value": contents.value, "schema": tables[name].schema.jsonValue() if name in tables else None}
             for name, contents in kept.items()
         }
-        manifest = json.dumps({"final": carry.final, "awaits_end": carry.awaits_end, "slots": slots})
+        manifest = json.dumps({"last_input": last_input, "slots": slots})
         writes = [partial(rows.write.parquet, (draft / name).path) for name, rows in tables.items()]
         return [*writes, partial(draft.write_text, self.MANIFEST, manifest)]
 
 
 def _require_order(rows: DataFrame, order: Sequence[str], slot: Slot) -> None:
     """Raise if a feed's rows begin before the position that it had reached. Feeds without the columns pass."""
-    if not order:
-        return
     parts = [F.unix_micros(name) if rows.schema[name].dataType == TimestampType() else F.col(name) for name in order]
     position = F.array(*parts) if len(parts) > 1 else parts[0]
     source = F.col(FEED) if FEED in rows.columns else F.lit("input")
@@ -180,11 +184,3 @@ def _require_order(rows: DataFrame, order: Sequence[str], slot: Slot) -> None:
             raise FeedOrderError(f"The {name} feed went back from {reached[name]} to {first} in {', '.join(order)}.")
         reached[name] = last
     slot.kept.value = reached
-
-
-def _together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
-    """Run independent Spark actions side by side: the first here, the others in threads of the same job group."""
-    first, *others = actions
-    with ThreadPoolExecutor(max(len(others), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
-        return [first(), *(future.result() for future in futures)]
