@@ -7,6 +7,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidewatch.jobs.definitions import over_valid_inputs
+
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     """Run ``sql`` with a view for each Parquet file or folder in ``data_dir``."""
@@ -17,6 +19,11 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def query(sql: str, data_dir: Path) -> pd.DataFrame:
+    """The result of ``sql``, which may use the valid inputs that the jobs' definitions share."""
+    return to_frame(run_sql(over_valid_inputs(sql), data_dir))
+
+
 def to_frame(rows: DataFrame | pa.Table) -> pd.DataFrame:
     """Sorted rows, with times as epoch microseconds and whole numbers kept exact."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -17,7 +17,12 @@ def has_definition(job: Job) -> bool:
 
 def definition(job: Job) -> str:
     """One query over the raw feeds, which must be registered under their names."""
-    return f"{_SHARED_INPUTS.read_text()}SELECT * FROM (\n{_path(job).read_text()})"
+    return over_valid_inputs(_path(job).read_text())
+
+
+def over_valid_inputs(query: str) -> str:
+    """``query`` preceded by the tables that all statements share, such as ``readings`` and ``payments``."""
+    return f"{_SHARED_INPUTS.read_text()}SELECT * FROM (\n{query})"
 
 
 def _path(job: Job) -> Path:

@@ -23,7 +23,7 @@ from tidewatch.operators.windows import WINDOW_END, closed_windows, tumbling_win
 from tidewatch.plans.folds import STATE, Emit, Fold, emitted, final_states, run_fold
 from tidewatch.plans.groups import Columns, DistributedLogic, apply_to_groups
 from tidewatch.plans.slices import slice_hot_keys, whole_keys
-from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry
+from tidewatch.streaming.carry import NO_CARRY, Carry
 
 
 class TimeSpan(NamedTuple):
@@ -66,7 +66,7 @@ def fold_by_key(
 ) -> DataFrame:
     """Run ``fold`` over each key's rows in ``order``. Rows ``aggregated`` by time aren't searched for hot keys."""
     slot = carry.slot("fold")
-    seeded = slot.prepend(rows.withColumn(STATE, F.lit(None).cast("string"))).drop(CARRIED)
+    seeded = slot.union(rows.withColumn(STATE, F.lit(None).cast("string")))
     sliced = whole_keys(seeded, keys, order) if aggregated else slice_hot_keys(seeded, keys, order)
     folded = carry.reuse_for_keeping(run_fold(sliced, fold))
     slot.keep(final_states(folded, keys))

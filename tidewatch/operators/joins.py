@@ -11,7 +11,7 @@ from tidewatch.functions.measures import greatest
 from tidewatch.functions.times import shifted
 from tidewatch.operators.ordered import last_rows, with_running
 from tidewatch.plans.slices import slice_hot_keys
-from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry
+from tidewatch.streaming.carry import NO_CARRY, Carry
 
 
 def latest_control_join(
@@ -39,7 +39,7 @@ def latest_control_join(
         control.select(time, order, setting.alias("_setting"), F.lit(False).alias("_is_row")), allowMissingColumns=True
     )
     slot = carry.slot("control-join")
-    timeline = carry.reuse(slot.prepend(merged).drop(CARRIED))
+    timeline = carry.reuse(slot.union(merged))
 
     rows_reached = carry.progress(rows, time).after
     settled_until = carry.progress(control, time).after

@@ -87,7 +87,7 @@ def allowed_lateness(
     # On-time rows collapse into one row per window, together with all that earlier micro-batches counted.
     slot = carry.slot("lateness")
     counts = {"cnt": total("cnt"), "late_cnt": total("late_cnt")}
-    steps = slot.prepend(arrivals).groupBy(*window, "late_seq", "fired_at").agg(*of_partials(counts))
+    steps = slot.union(arrivals).groupBy(*window, "late_seq", "fired_at").agg(*of_partials(counts))
     if not carry.final:
         unexpired = carry.reuse(steps).where(~has_closed(WINDOW_END, lateness, progress.after))
         slot.keep(unexpired.groupBy(*window).agg(*of_partials(counts)))

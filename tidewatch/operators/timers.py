@@ -14,7 +14,7 @@ from tidewatch.operators.callbacks import fold_by_key
 from tidewatch.operators.ordered import Frame, with_previous, with_running
 from tidewatch.plans.folds import Emit, Fold
 from tidewatch.plans.slices import SLICE, slice_hot_keys
-from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry
+from tidewatch.streaming.carry import NO_CARRY, Carry
 
 
 def throttle(
@@ -75,10 +75,11 @@ def rising_alerts(
     # Timers that are still pending go in front of the new rows, where a fall can reach them.
     slot = carry.slot("pending-timers")
     next_fall = {"_next_fall": least(F.when(falls, F.col(clock)))}
-    watched = with_running(compared.with_rows(slot.prepend(compared.rows)), next_fall, Frame.AFTER).rows
-    undisturbed = watched.where((F.col(CARRIED) | ~falls) & ~is_true(F.col("_next_fall") < deadline))
+    candidates = slot.union(compared.rows.withColumn("_may_set", ~falls))
+    watched = with_running(compared.with_rows(candidates), next_fall, Frame.AFTER).rows
+    undisturbed = watched.where(F.col("_may_set") & ~is_true(F.col("_next_fall") < deadline))
 
     timers = carry.reuse_for_keeping(throttle(undisturbed, keys, horizon, clock, order))
     is_due = deadline <= carry.progress(rows, clock).after
-    slot.keep(timers.where(~is_due).select(*keys, clock, order, F.lit(0).alias(SLICE)))
+    slot.keep(timers.where(~is_due).select(*keys, clock, order, F.lit(0).alias(SLICE), F.lit(True).alias("_may_set")))
     return timers.where(is_due).select(*keys, deadline.alias("fired_at"), F.col(order).alias("set_by_seq"))

@@ -13,7 +13,7 @@ from tidewatch.operators.ordered import with_running
 from tidewatch.operators.routing import Outputs, side_output
 from tidewatch.operators.watermarks import WATERMARK, EventTime, assign_window_watermark, has_closed
 from tidewatch.plans.slices import slice_hot_keys
-from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry
+from tidewatch.streaming.carry import NO_CARRY, Carry
 
 WINDOW_END = "window_end"
 WINDOW_SECONDS = "window_seconds"
@@ -117,7 +117,7 @@ def closed_window_rows(
     progress = event_time.progress(rows, carry)
     on_time, late = _split_late(rows, size, event_time, progress.before)
     slot = carry.slot("window-rows")
-    waiting = slot.prepend(on_time).drop(CARRIED)
+    waiting = slot.union(on_time)
     is_due = has_closed(WINDOW_END, watermark=progress.after)
     slot.keep(waiting.where(~is_due))
     return Outputs(waiting.where(is_due), late)
@@ -159,7 +159,7 @@ def _release_totals(
     """Merge ``partials`` into the open windows, and return the windows that ``watermark`` closes."""
     slot = carry.slot("window-totals")
     if slot.earlier.rows is not None:
-        partials = slot.prepend(partials).groupBy(*keys, WINDOW_END).agg(*of_partials(measures))
+        partials = slot.union(partials).groupBy(*keys, WINDOW_END).agg(*of_partials(measures))
     if carry.final:
         return partials
     totals = carry.reuse(partials)

@@ -35,12 +35,13 @@ class Slot:
     earlier: Contents
     kept: Contents = field(default_factory=Contents)
 
+    def union(self, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the rows kept earlier. Columns that one side lacks are null there."""
+        return rows if self.earlier.rows is None else rows.unionByName(self.earlier.rows, allowMissingColumns=True)
+
     def prepend(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the rows kept earlier, which are marked true in ``CARRIED``."""
-        fresh = rows.withColumn(CARRIED, F.lit(False))
-        if self.earlier.rows is None:
-            return fresh
-        return fresh.unionByName(self.earlier.rows.withColumn(CARRIED, F.lit(True)), allowMissingColumns=True)
+        """``union``, with the rows kept earlier marked true in ``CARRIED``."""
+        return self.union(rows.withColumn(CARRIED, F.lit(False))).withColumn(CARRIED, F.col(CARRIED).isNull())
 
     def keep(self, rows: DataFrame) -> None:
         """Leave ``rows`` for the next micro-batch, in place of the earlier ones."""
@@ -63,8 +64,7 @@ class Progress(NamedTuple):
 class Carry:
     """The slots of one micro-batch. ``final`` tells that no input will follow, so nothing need be kept."""
 
-    def __init__(self, batch_id: int, earlier: Mapping[str, Contents], final: bool = False) -> None:
-        self.batch_id = batch_id
+    def __init__(self, earlier: Mapping[str, Contents], final: bool = False) -> None:
         self.final = final
         self.slots: dict[str, Slot] = {}
         self._earlier = earlier
@@ -102,7 +102,7 @@ class Carry:
 
 class _NoCarry(Carry):
     def __init__(self) -> None:
-        super().__init__(0, {}, final=True)
+        super().__init__({}, final=True)
 
     def slot(self, operator: str) -> Slot:
         return Slot(Contents())

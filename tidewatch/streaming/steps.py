@@ -128,7 +128,7 @@ class _Batches:
 
     def _run(self, rows: DataFrame, batch_id: int, last_input: int | None) -> None:
         spark = rows.sparkSession
-        carry = Carry(batch_id, self._load(spark), final=last_input is not None)
+        carry = Carry(self._load(spark), final=last_input is not None)
         try:
             rows = carry.reuse_for_keeping(rows)
             if self._order and not (carry.final and self._done is None):
