@@ -15,7 +15,7 @@ from tidewatch.storage import Folder
 TINY_LIMITS = {
     settings.MIN_HOT_ROWS.key: "1",
     settings.MAX_GROUP_ROWS.key: "12",
-    settings.MAX_WATERMARK_STEPS.key: "3",
+    settings.MAX_LOOKUP_ROWS.key: "3",
     settings.MAX_BROADCAST_ROWS.key: "2",
     settings.WARM_UP_ROWS.key: "4",
 }

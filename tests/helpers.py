@@ -86,7 +86,7 @@ def in_micro_batches(
         results.append(settled(step(batch, carry)))
         if not carry.final:
             earlier = {name: Contents(settled(slot.kept.rows), slot.kept.value) for name, slot in carry.slots.items()}
-        carry.release()
+        carry.close()
     return results
 
 

@@ -5,7 +5,6 @@ from datetime import timedelta
 from itertools import accumulate, pairwise
 
 import pandas as pd
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

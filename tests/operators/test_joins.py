@@ -12,7 +12,8 @@ def test_fire_needs_high_smoke_and_more_than_100_degrees(spark):
     readings = numbered(
         spark, "ts timestamp, temperature double", [(50, 120), (100, 120), (150, 100), (200, 100.01), (300, 120)]
     )
-    assert values(fire_alerts(readings, smoke, "ts"), "ts", "message") == [(100, "Risk of fire!"), (200, "Risk of fire!")]
+    alerts = fire_alerts(readings, smoke, "ts")
+    assert values(alerts, "ts", "message") == [(100, "Risk of fire!"), (200, "Risk of fire!")]
 
 
 def test_the_last_of_tied_control_rows_holds_even_if_its_value_is_null(spark):

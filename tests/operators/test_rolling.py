@@ -3,11 +3,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import in_micro_batches, numbered, values
 from tidewatch.functions.measures import row_count, total
-from tidewatch.operators.ordered import Frame, with_recent, with_running
+from tidewatch.operators.ordered import with_recent, with_running
 from tidewatch.operators.rolling import previous_value, record_highs, rolling_max, rolling_sum, trailing_median
 from tidewatch.operators.runs import changes_in, runs
-from tidewatch.plans.slices import slice_hot_keys, whole_keys
-from tidewatch.streaming.carry import Carry
+from tidewatch.plans.slices import slice_hot_keys
 
 
 def series(spark, temperatures, key="a"):
@@ -37,19 +36,12 @@ def test_null_is_a_key_and_a_value_like_any_other(spark, any_limits):
     assert values(rolling_sum(rows, ["id"], "temperature"), "total", by="seq") == [1, 1, 4, 8]
 
 
-@pytest.mark.parametrize(
-    ("frame", "expected"),
-    [(Frame.SO_FAR, [1, 3, 7, 15]), (Frame.BEFORE, [None, 1, 3, 7]), (Frame.AFTER, [14, 12, 8, None])],
-)
-def test_running_frames_reach_across_slices(spark, tiny_limits, frame, expected):
+@pytest.mark.parametrize(("inclusive", "expected"), [(True, [1, 3, 7, 15]), (False, [None, 1, 3, 7])])
+def test_running_measures_reach_across_slices(spark, tiny_limits, inclusive, expected):
     sliced = slice_hot_keys(series(spark, [1, 2, 4, 8]), [], ["seq"])
     assert sliced.has_cuts
-    assert values(with_running(sliced, {"sum": total("temperature")}, frame).rows, "sum", by="seq") == expected
-
-
-def test_a_stream_cannot_look_ahead(spark):
-    with pytest.raises(ValueError, match="yet to deliver"):
-        with_running(whole_keys(series(spark, [1]), ["id"], ["seq"]), {"n": row_count()}, Frame.AFTER, Carry({}))
+    summed = with_running(sliced, {"sum": total("temperature")}, inclusive=inclusive)
+    assert values(summed.rows, "sum", by="seq") == expected
 
 
 def test_look_back_spans_slices_and_micro_batches_shorter_than_itself(spark, tiny_limits):

@@ -96,6 +96,7 @@ def test_side_output_copies_or_diverts(spark):
 def test_rows_take_every_matching_route_or_else_the_main_one(spark):
     rows = numbered(spark, "n int", [(1,), (2,), (6,), (None,)])
     routed = route(rows, {"even": F.col("n") % 2 == 0, "large": F.col("n") > 5})
-    assert {name: values(part, "seq") for name, part in routed.items()} == {"main": [1, 4], "even": [2, 3], "large": [3]}
+    by_route = {name: values(part, "seq") for name, part in routed.items()}
+    assert by_route == {"main": [1, 4], "even": [2, 3], "large": [3]}
     with pytest.raises(ValueError, match="main"):
         route(rows, {"main": F.lit(True)})

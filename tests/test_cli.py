@@ -40,13 +40,20 @@ def test_a_jobs_parameters_are_options_and_its_result_is_stored(tmp_path, folder
     assert "avg_value" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("module", "job"), [(script, []) for script in SCRIPTS] + [(SCRIPTS[0], [job]) for job in JOBS])
-def test_every_entry_point_and_job_explains_itself(call, capsys, module, job):
+@pytest.mark.parametrize("script", SCRIPTS)
+def test_every_entry_point_starts(call, capsys, script):
     with pytest.raises(SystemExit, match="0"):
-        call(import_module(module), *job, "--help")
+        call(import_module(script), "--help")
     assert "--data-dir" in capsys.readouterr().out
 
 
+def test_every_job_explains_itself(call, capsys):
+    for name, job in JOBS.items():
+        with pytest.raises(SystemExit, match="0"):
+            call(package, name, "--help")
+        assert job.__doc__.splitlines()[0] in capsys.readouterr().out
+
+
 def test_an_unknown_job_is_refused(call):
     with pytest.raises(SystemExit, match="2"):
         call(package, "make_coffee")

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tidewatch import rules
 from tidewatch.cli import run_job
 from tidewatch.functions.columns import is_true
-from tidewatch.functions.measures import greatest
 from tidewatch.operators.callbacks import co_flat_map
 from tidewatch.operators.duplicates import first_per_period
 from tidewatch.operators.joins import latest_control_join
-from tidewatch.operators.ordered import with_previous, with_running
+from tidewatch.operators.ordered import with_previous
 from tidewatch.operators.transforms import smoke_levels
 from tidewatch.plans.slices import slice_hot_keys
 from tidewatch.sources.feeds import ARRIVAL, READINGS, SMOKE
-from tidewatch.storage import materialize, output_folder
+from tidewatch.storage import output_folder
 from tidewatch.streaming.carry import NO_CARRY, Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import connect, feed, run_to_table
@@ -70,9 +69,8 @@ def fire_alert_once_per_episode(
     def on_smoke(samples: DataFrame, carry: Carry) -> DataFrame:
         levels = smoke_levels(samples).select(*ARRIVAL, "smoke_level")
         compared = with_previous(slice_hot_keys(carry.reuse(levels), [], ARRIVAL), ["smoke_level"], carry)
-        onset = F.when(is_smoky() & ~is_smoky("previous_smoke_level"), F.struct(*ARRIVAL))
-        traced = with_running(compared, {"onset": greatest(onset)}, carry=carry).unsliced()
-        return traced.withColumn("episode_seq", F.when(is_smoky(), F.col("onset.seq")))
+        changes = compared.rows.where(is_smoky() != is_smoky("previous_smoke_level"))
+        return changes.withColumn("episode_seq", F.when(is_smoky(), F.col("seq")))
 
     def on_hot_readings(readings: DataFrame, carry: Carry) -> DataFrame:
         in_smoke = readings.where(F.col("episode_seq").isNotNull()).select(*ARRIVAL, "sensor_id", "ts", "episode_seq")
@@ -102,7 +100,7 @@ def fire_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the alerts that the live job missed or raised wrongly because its feeds arrived out of step."""
     levels = smoke_levels(SMOKE.read(spark, data_dir)).withColumn("live_level", F.col("smoke_level"))
     hot = READINGS.read(spark, data_dir).where(is_hot()).drop("temperature")
-    as_received = materialize(latest_control_join(hot, levels, ["live_level"], "arrived_at"))
+    as_received = latest_control_join(hot, levels, ["live_level"], "arrived_at")
     judged = latest_control_join(as_received, levels, ["smoke_level"], "ts")
     verdict = F.when(is_smoky(), "missed").otherwise("spurious")
     return judged.where(is_smoky() != is_smoky("live_level")).select("seq", "sensor_id", "ts", verdict.alias("verdict"))

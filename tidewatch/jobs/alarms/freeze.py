@@ -65,8 +65,9 @@ def freeze_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
         columns=["seq", "ts", "freezing"],
         starts_run=changes_in("freezing"),
         measures={"cnt": row_count(), "min_temperature": least("temperature")},
+        where=F.col("first_freezing"),
     )
-    return stretches.where("first_freezing").select(
+    return stretches.select(
         "first_seq",
         "sensor_id",
         F.col("first_ts").alias("start_ts"),

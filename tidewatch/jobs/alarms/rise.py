@@ -58,9 +58,10 @@ def rising_runs(spark: SparkSession, data_dir: str, *, at_least: timedelta = rul
         columns=["seq", "ts", "temperature"],
         starts_run=falls_in("temperature"),
         measures={"cnt": row_count()},
+        where=F.col("last_ts") >= shifted("first_ts", at_least),
     )
     is_flat = F.col("first_temperature") == F.col("last_temperature")
-    return stretches.where(F.col("last_ts") >= shifted("first_ts", at_least)).select(
+    return stretches.select(
         "first_seq",
         "sensor_id",
         F.col("first_ts").alias("start_ts"),

@@ -1,14 +1,18 @@
-"""Spells of smoke, and the fire alerts that fell into them."""
+"""Spells of smoke and of silence in the smoke feed, and the hot readings that fell into them."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.measures import greatest, row_count
+from tidewatch.functions.times import shifted
 from tidewatch.jobs.alarms.fire import is_hot, is_smoky
 from tidewatch.operators.joins import latest_control_join
+from tidewatch.operators.rolling import previous_value
 from tidewatch.operators.runs import changes_in, runs
 from tidewatch.operators.transforms import smoke_levels
-from tidewatch.sources.feeds import READINGS, SMOKE
+from tidewatch.sources.feeds import ARRIVAL, READINGS, SMOKE
 from tidewatch.storage import materialize
 
 
@@ -35,8 +39,7 @@ def smoke_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the fire alerts of each spell of high smoke: how many, from how many sensors and how hot."""
     spell = ["first_seq", "start_ts", "end_ts"]
-    episodes = materialize(smoke_episodes(spark, data_dir).select(*spell, "smoke_level"))
-    onsets = episodes.withColumns({"ts": F.col("start_ts"), "seq": F.col("first_seq")})
+    onsets = smoke_episodes(spark, data_dir).withColumns({"ts": F.col("start_ts"), "seq": F.col("first_seq")})
     placed = latest_control_join(READINGS.read(spark, data_dir), onsets, [*spell, "smoke_level"], where=is_hot())
     return (
         placed.where(is_smoky())
@@ -48,3 +51,23 @@ def fire_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("temperature").alias("peak_temperature"),
         )
     )
+
+
+def smoke_feed_outages(spark: SparkSession, data_dir: str, *, at_least: timedelta = timedelta(seconds=1)) -> DataFrame:
+    """List the silences of the smoke feed, with the hot readings that were meanwhile judged by a stale level."""
+    levels = smoke_levels(SMOKE.read(spark, data_dir)).select(*ARRIVAL, "smoke_level")
+    pairs = previous_value(levels, [], levels.columns, ARRIVAL)
+    outages = materialize(
+        pairs.where(F.col("arrived_at") >= shifted("previous_arrived_at", at_least)).select(
+            F.col("previous_seq").alias("last_seq"),
+            F.col("previous_arrived_at").alias("silent_from"),
+            F.col("arrived_at").alias("silent_until"),
+            F.col("previous_smoke_level").alias("assumed_level"),
+        )
+    )
+    onsets = outages.withColumns({"arrived_at": F.col("silent_from"), "seq": F.col("last_seq")})
+    readings = READINGS.read(spark, data_dir)
+    placed = latest_control_join(readings, onsets, ["last_seq", "silent_until"], "arrived_at", where=is_hot())
+    affected = placed.where(F.col("arrived_at") < F.col("silent_until"))
+    counts = affected.groupBy("last_seq").agg(F.count("*").alias("hot_cnt"))
+    return outages.join(counts, "last_seq", "left").fillna({"hot_cnt": 0})

@@ -53,6 +53,7 @@ _ALL = (
     rise.rising_runs,
     smoke.smoke_episodes,
     smoke.fire_incidents,
+    smoke.smoke_feed_outages,
     corrections.window_count_upsert,
     corrections.late_repair_merge,
     policies.late_data_flag,
@@ -63,11 +64,13 @@ _ALL = (
     reports.batch_watermarks,
     reports.window_firings_history,
     reports.lateness_by_sensor,
+    reports.watermark_pace_setters,
     reports.watermark_delay_sweep,
     reports.approx_disorder_quantiles,
     ids.sensor_id_tokens,
     ids.map_rows_by_source,
     quality.sensor_health_report,
+    quality.sensor_clock_offsets,
     status.sensor_status_upsert,
     status.silent_sensor_alerts,
     status.sensor_sessions,
@@ -76,6 +79,7 @@ _ALL = (
     alerts.account_alerts,
     alerts.small_then_large_fraud,
     alerts.account_velocity_alerts,
+    alerts.payment_rule_scorecard,
     spend.account_running_spend,
     spend.hourly_account_spend,
     totals.running_totals,

@@ -1,12 +1,17 @@
 """How far each sensor's data can be trusted."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.times import millis_between
+from tidewatch.functions.times import MILLISECOND, millis_between, shifted
 from tidewatch.operators.rolling import previous_value
 from tidewatch.sources.feeds import ARRIVAL, READINGS
 
+# No delivery takes this long; a reading that seems to have comes from a clock that was reset.
+CLOCK_RESET = timedelta(days=1)
+
 
 def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each sensor's invalid rows, resends, times with conflicting values and longest silence."""
@@ -14,6 +19,27 @@ def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _defects(attributed).join(_silences(READINGS.valid(attributed)), "sensor_id", "left")
 
 
+def sensor_clock_offsets(
+    spark: SparkSession, data_dir: str, *, tolerance: timedelta = timedelta(seconds=1)
+) -> DataFrame:
+    """Find the sensors whose clocks are off, which makes their own readings late or everyone else's.
+
+    The network only ever adds delay, so the quickest delivery shows a clock best: ``offset_ms`` is
+    the greatest event time minus arrival time. ``reset_cnt`` counts readings dated over a day back.
+    """
+    offset, limit = F.col("offset_ms"), tolerance // MILLISECOND
+    return (
+        READINGS.read(spark, data_dir)
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("cnt"),
+            F.count_if(F.col("ts") < shifted("arrived_at", -CLOCK_RESET)).alias("reset_cnt"),
+            F.max(millis_between("arrived_at", "ts")).alias("offset_ms"),
+        )
+        .withColumn("clock", F.when(offset > limit, "ahead").when(offset < -limit, "behind").otherwise("in step"))
+    )
+
+
 def _defects(readings: DataFrame) -> DataFrame:
     is_valid, copies = F.col("is_valid"), F.col("copies")
     measurements = readings.groupBy("sensor_id", "ts", "temperature", READINGS.is_valid().alias("is_valid")).agg(

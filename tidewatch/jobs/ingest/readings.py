@@ -29,7 +29,8 @@ def ingest_reading_lines(
         return {"readings": typed, rules.QUARANTINE: refused}
 
     outputs = NamedOutputs(output_folder(spark, output), ["readings", rules.QUARANTINE])
-    stored = split_stream(parse_reading_lines(READING_LINES.stream(spark, data_dir, run)), split, outputs, run)
+    lines = READING_LINES.stream(spark, data_dir, run)
+    stored = split_stream(parse_reading_lines(lines), split, outputs, run, cache=True)
     return stored.select("seq", "status", "sensor_id", "ts", "temperature").fillna({"status": OK})
 
 

@@ -1,6 +1,7 @@
 """Loading payments from text exports and from a feed that redelivers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch import rules
 from tidewatch.functions.numbers import cents
@@ -17,6 +18,11 @@ def ledger_entries(transactions: DataFrame) -> DataFrame:
     return transactions.distinct().select("seq", "account_id", "ts", cents("amount").alias("amount_cents"))
 
 
+def fraud_verdicts(labels: DataFrame) -> DataFrame:
+    """One ``is_fraud`` per labelled ``seq``: true if any label says so, null if all are undecided."""
+    return labels.groupBy(F.col("txn_seq").alias("seq")).agg(F.bool_or("is_fraud").alias("is_fraud"))
+
+
 def ingest_transaction_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a comma-separated export into a typed table, and quarantine the lines that don't fit.
 

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import rules
-from tidewatch.functions.times import MILLISECOND, common_grain, millis_between, shifted, window_end
-from tidewatch.operators.lateness import allowed_lateness, fates, label_firings
+from tidewatch.functions.measures import greatest
+from tidewatch.functions.times import MILLISECOND, millis_between, shifted, window_end
+from tidewatch.operators.lateness import allowed_lateness, label_firings
+from tidewatch.operators.ordered import with_running
 from tidewatch.operators.watermarks import (
     WATERMARK,
     EventTime,
@@ -19,6 +21,7 @@ from tidewatch.operators.watermarks import (
     is_behind,
 )
 from tidewatch.operators.windows import WINDOW_END, tumbling_window
+from tidewatch.plans.slices import slice_hot_keys
 from tidewatch.sources.feeds import READINGS
 
 NO_DELAY = EventTime(delay=timedelta(0))
@@ -73,19 +76,42 @@ def lateness_by_sensor(
     lateness: timedelta = rules.ALLOWED_LATENESS,
 ) -> DataFrame:
     """Show per sensor how many readings each late-data policy would flag, divert or lose."""
-    by_fate = [F.count_if(applies).alias(f"{fate}_cnt") for fate, applies in fates(WINDOW_END, lateness).items()]
+    closed, expired = has_closed(WINDOW_END), has_closed(WINDOW_END, lateness)
     return (
         _stamped(spark, data_dir, delay)
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("cnt"),
-            *by_fate,
+            F.count_if(~closed).alias("on_time_cnt"),
+            F.count_if(closed & ~expired).alias("updating_cnt"),
+            F.count_if(expired).alias("dropped_cnt"),
             F.count_if(is_behind()).alias("behind_cnt"),
             F.max(_millis_behind()).alias("max_behind_ms"),
         )
     )
 
 
+def watermark_pace_setters(
+    spark: SparkSession, data_dir: str, *, delay: timedelta = rules.WATERMARK_DELAY
+) -> DataFrame:
+    """Show which sensors drive the watermark, and how many readings of others that leaves behind.
+
+    One fast clock can make a whole fleet late. A reading's watermark is owed to the sensor that was
+    first to report the newest time; ``paced_cnt`` counts all readings that met one of its watermarks.
+    """
+    claim = F.struct("ts", F.bitwise_not("seq").alias("earliness"), "sensor_id")
+    in_arrival_order = slice_hot_keys(READINGS.read(spark, data_dir), [], ["seq"])
+    paced = with_running(in_arrival_order, {"leader": greatest(claim)}, inclusive=False).rows
+    is_other = F.col("sensor_id") != F.col("leader.sensor_id")
+    return (
+        paced.where(F.col("leader").isNotNull())
+        .withColumn(WATERMARK, shifted("leader.ts", -delay))
+        .select("leader.sensor_id", (is_other & is_behind()).alias("left_behind"))
+        .groupBy("sensor_id")
+        .agg(F.count("*").alias("paced_cnt"), F.count_if("left_behind").alias("left_behind_cnt"))
+    )
+
+
 def watermark_delay_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -95,23 +121,25 @@ def watermark_delay_sweep(
 ) -> DataFrame:
     """Compare candidate watermark delays and allowed latenesses by the readings that each pair would lose.
 
-    Readings that share their window and their undelayed watermark share their fate under every
-    setting, so they are counted once, up front.
+    A reading's fate turns on how far the newest time seen is past its window's close, so one pass
+    with an undelayed watermark answers for all pairs.
     """
-    grain = common_grain(rules.COUNT_WINDOW, *delays, *latenesses)
-    stamped = assign_window_watermark(READINGS.read(spark, data_dir), NO_DELAY, grain)
-    alike = tumbling_window(stamped, rules.COUNT_WINDOW).groupBy(WINDOW_END, WATERMARK).agg(F.count("*").alias("cnt"))
+    overruns = sorted({*delays, *(delay + lateness for delay in delays for lateness in latenesses)})
+    stamped = assign_window_watermark(READINGS.read(spark, data_dir), NO_DELAY, rules.COUNT_WINDOW, overruns)
+    by_overrun = F.array(*(F.count_if(has_closed(WINDOW_END, overrun)) for overrun in overruns))
+    counts = tumbling_window(stamped, rules.COUNT_WINDOW).agg(F.count("*").alias("cnt"), by_overrun.alias("overrun"))
 
     def outcome(delay: timedelta, lateness: timedelta) -> Column:
-        by_fate = [
-            F.coalesce(F.sum(F.when(applies, F.col("cnt"))), F.lit(0)).alias(f"{fate}_cnt")
-            for fate, applies in fates(WINDOW_END, lateness, shifted(WATERMARK, -delay)).items()
-        ]
-        setting = F.lit(delay // MILLISECOND).alias("delay_ms"), F.lit(lateness // MILLISECOND).alias("lateness_ms")
-        return F.struct(*setting, *by_fate)
-
-    outcomes = F.array(*(outcome(delay, lateness) for delay in delays for lateness in latenesses))
-    return alike.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
+        closed, expired = (F.col("overrun")[overruns.index(overrun)] for overrun in (delay, delay + lateness))
+        return F.struct(
+            F.lit(delay // MILLISECOND).alias("delay_ms"),
+            F.lit(lateness // MILLISECOND).alias("lateness_ms"),
+            (F.col("cnt") - closed).alias("on_time_cnt"),
+            (closed - expired).alias("updating_cnt"),
+            expired.alias("dropped_cnt"),
+        )
+
+    return counts.select(F.inline(F.array(*(outcome(delay, lateness) for delay in delays for lateness in latenesses))))
 
 
 def approx_disorder_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

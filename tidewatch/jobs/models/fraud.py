@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tidewatch import rules
 from tidewatch.functions.measures import row_count, total
 from tidewatch.functions.times import seconds_between
+from tidewatch.jobs.ingest.transactions import fraud_verdicts
 from tidewatch.operators.classification import feature_array, learn_and_score
-from tidewatch.operators.ordered import Frame, with_recent, with_running
+from tidewatch.operators.ordered import with_recent, with_running
 from tidewatch.plans.slices import slice_hot_keys
 from tidewatch.sinks.tables import VersionedOutput
 from tidewatch.sources.feeds import FRAUD_LABELS, TRANSACTIONS
@@ -33,14 +34,9 @@ def fraud_scores(spark: SparkSession, data_dir: str, output: str | None = None,
     Verdicts on ``held_out`` transactions aren't learned from, so the scores can be judged on them.
     Without ``retrain``, the model that an earlier run saved under ``output`` is used.
     """
-    verdicts = (
-        FRAUD_LABELS.read(spark, data_dir)
-        .groupBy(F.col("txn_seq").alias("seq"))
-        .agg(F.bool_or("is_fraud").alias("is_fraud"))
-    )
     examples = (
         payment_features(TRANSACTIONS.read(spark, data_dir).distinct())
-        .join(verdicts, "seq", "left")
+        .join(fraud_verdicts(FRAUD_LABELS.read(spark, data_dir)), "seq", "left")
         .withColumn("held_out", F.col("seq") % HOLD_OUT_EVERY == 0)
     )
     models = VersionedOutput(output_folder(spark, output) / "model")
@@ -52,7 +48,7 @@ def payment_features(transactions: DataFrame) -> DataFrame:
     amount = F.col("amount")
     size = F.log1p(F.least(F.abs(amount), F.lit(AMOUNT_CEILING)))
     looked_back = with_recent(slice_hot_keys(transactions, ["account_id"], ["seq"]), ["ts", "amount"], BURST_LENGTH)
-    informed = with_running(looked_back, {"past_count": row_count(), "past_size": total(size)}, Frame.BEFORE).rows
+    informed = with_running(looked_back, {"past_count": row_count(), "past_size": total(size)}, inclusive=False).rows
 
     def seconds_since(payments_ago: int) -> Column:
         return F.abs(seconds_between(F.col("recent_ts")[payments_ago - 1], "ts"))

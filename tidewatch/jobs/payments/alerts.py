@@ -2,25 +2,39 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import rules
 from tidewatch.cli import run_job
 from tidewatch.functions.times import shifted
-from tidewatch.jobs.ingest.transactions import ledger_entries
+from tidewatch.jobs.ingest.transactions import fraud_verdicts, ledger_entries
 from tidewatch.operators.duplicates import first_deliveries
 from tidewatch.operators.rolling import previous_value
 from tidewatch.operators.transforms import transaction_alerts
 from tidewatch.operators.windows import trailing_totals
 from tidewatch.sinks.streams import append_stream
-from tidewatch.sources.feeds import TRANSACTIONS
+from tidewatch.sources.feeds import FRAUD_LABELS, TRANSACTIONS
 from tidewatch.storage import output_folder
-from tidewatch.streaming.carry import Carry
+from tidewatch.streaming.carry import NO_CARRY, Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_to_table
 
 
+def small_then_large(
+    transactions: DataFrame,
+    small: float = rules.SMALL_PAYMENT,
+    large: float = rules.LARGE_PAYMENT,
+    within: timedelta = rules.PAYMENT_SPAN,
+    carry: Carry = NO_CARRY,
+) -> DataFrame:
+    """The payments above ``large`` that follow directly, and ``within`` a short time, on one below ``small``."""
+    pairs = previous_value(transactions, ["account_id"], ["seq", "ts", "amount"], carry=carry)
+    is_soon = (F.col("ts") >= F.col("previous_ts")) & (F.col("ts") < shifted("previous_ts", within))
+    alerts = pairs.where((F.col("previous_amount") < small) & (F.col("amount") > large) & is_soon)
+    return alerts.select("seq", "account_id", "ts", "amount", F.col("previous_seq").alias("small_seq"))
+
+
 def account_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -50,11 +64,7 @@ def small_then_large_fraud(
     """Alert when an account's tiny payment is directly followed by a large one, as when a stolen card is tried out."""
 
     def step(delivered: DataFrame, carry: Carry) -> DataFrame:
-        transactions = first_deliveries(delivered, carry=carry)
-        pairs = previous_value(transactions, ["account_id"], ["seq", "ts", "amount"], carry=carry)
-        is_soon = (F.col("ts") >= F.col("previous_ts")) & (F.col("ts") < shifted("previous_ts", within))
-        alerts = pairs.where((F.col("previous_amount") < small) & (F.col("amount") > large) & is_soon)
-        return alerts.select("seq", "account_id", "ts", "amount", F.col("previous_seq").alias("small_seq"))
+        return small_then_large(first_deliveries(delivered, carry=carry), small, large, within, carry)
 
     stream = TRANSACTIONS.stream(spark, data_dir, run)
     return run_to_table(stream, step, output_folder(spark, output), run, name=rules.ALERT_SINK)
@@ -69,6 +79,32 @@ def account_velocity_alerts(
     return recent.where(F.col("txn_count") >= at_least).drop("amount_cents")
 
 
+def payment_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each alert rule by the reviewed transactions: how often it is right, and how much fraud it catches."""
+    transactions = TRANSACTIONS.read(spark, data_dir).distinct()
+    by_rule = {
+        "large": transactions.where(F.col("amount") > rules.LARGE_PAYMENT),
+        "small_then_large": small_then_large(transactions),
+        "velocity": account_velocity_alerts(spark, data_dir),
+    }
+    judged = transactions.select("seq").join(fraud_verdicts(FRAUD_LABELS.read(spark, data_dir)), "seq", "left")
+    for name, alerts in by_rule.items():
+        judged = judged.join(alerts.select("seq", F.lit(True).alias(name)), "seq", "left")
+
+    def grade(name: str, alerted: Column) -> Column:
+        reviewed, caught = F.count_if(alerted & F.col("is_fraud").isNotNull()), F.count_if(alerted & F.col("is_fraud"))
+        return F.struct(
+            F.lit(name).alias("rule"),
+            F.count_if(alerted).alias("alert_cnt"),
+            reviewed.alias("reviewed_cnt"),
+            F.try_divide(caught, reviewed).alias("precision"),
+            F.try_divide(caught, F.count_if("is_fraud")).alias("recall"),
+        )
+
+    grades = F.array(grade("every", F.lit(True)), *(grade(name, F.col(name)) for name in by_rule))
+    return judged.agg(grades.alias("grades")).select(F.inline("grades")).where(F.col("alert_cnt") > 0)
+
+
 def main() -> None:
     run_job(account_alerts)
 

@@ -7,9 +7,10 @@ more than once. Select the columns that it needs first: all others would be conv
 """
 
 from bisect import insort
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
-from operator import attrgetter
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,8 @@ from tidewatch.functions.times import END_OF_TIME, micros
 from tidewatch.operators.joins import latest_control_join
 from tidewatch.operators.watermarks import EventTime
 from tidewatch.operators.windows import WINDOW_END, closed_windows, tumbling_window
-from tidewatch.plans.folds import STATE, Emit, Fold, emitted, final_states, run_fold
+from tidewatch.plans.arrow import transposed
+from tidewatch.plans.folds import STATE, Fold, Outcome, emitted, final_states, run_fold
 from tidewatch.plans.groups import Columns, DistributedLogic, apply_to_groups
 from tidewatch.plans.slices import slice_hot_keys, whole_keys
 from tidewatch.streaming.carry import NO_CARRY, Carry
@@ -34,14 +36,14 @@ class TimeSpan(NamedTuple):
 class KeyContext:
     """What per-key logic works with: its ``key``, a ``state`` that it may replace, timers and an output."""
 
-    def __init__(self, key: tuple, emit: Emit, state: Any = None, timers: Sequence[int] = ()) -> None:
+    def __init__(self, key: tuple, state: Any = None, timers: Sequence[int] = ()) -> None:
         self.key = key
         self.state = state
         self.timers = list(timers)
-        self._emit = emit
+        self.results: list[tuple] = []
 
     def emit(self, *values: Any) -> None:
-        self._emit(values)
+        self.results.append(values)
 
     def set_timer(self, deadline: int) -> None:
         """Have the timer logic called at ``deadline``; setting the same one twice calls it once."""
@@ -86,11 +88,9 @@ def rolling_reduce(
     A key's first value is its first result. The reducer need be neither associative nor commutative.
     """
 
-    def advance(key: tuple, so_far: Any, batch: list[tuple], emit: Emit) -> Any:
-        for *position, current in batch:
-            so_far = current if so_far is None else reducer(so_far, current)
-            emit((*position, so_far))
-        return so_far
+    def advance(key: tuple, so_far: Any, batch: dict[str, list]) -> Outcome:
+        reduced = list(accumulate(batch[value], reducer, initial=so_far))[-len(batch[value]) :]
+        return reduced[-1], [*(batch[name] for name in order), reduced]
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.select(*order, value).dtypes)
     return fold_by_key(rows.select(*keys, *order, value), keys, order, Fold(advance, schema), carry)
@@ -104,35 +104,40 @@ def keyed_process(
     schema: str,
     clock: str = "arrived_at",
     order: str = "seq",
+    *,
     drain: bool = False,
+    condensed_from: DataFrame | None = None,
     carry: Carry = NO_CARRY,
 ) -> DataFrame:
     """Call ``on_row`` for each of a key's rows, by ``clock`` and ``order``, and ``on_timer`` for each timer due.
 
     A timer fires before any row with the same or a later ``clock``, of whichever key. Timers that are
-    still set when the input ends fire only if ``drain`` is true.
+    still set when the input ends fire only if ``drain`` is true. If ``rows`` are a few per key and
+    clock tick, ``condensed_from`` a larger input, then that input moves the clock.
     """
-    now = END_OF_TIME if drain and carry.final else carry.latest(rows, clock)
-    time_of = attrgetter(clock)
+    everything = rows if condensed_from is None else condensed_from
+    now = END_OF_TIME if drain and carry.final else carry.latest(everything, clock)
+    row_type = namedtuple("Row", rows.drop(*keys).columns, rename=True)
 
     def fire(context: KeyContext, until: int) -> None:
         while context.timers and context.timers[0] <= until:
             on_timer(context, context.timers.pop(0))
 
-    def advance(key: tuple, saved: Any, batch: list[tuple], emit: Emit) -> Any:
-        context = KeyContext(key, emit, *(saved or ()))
-        for row in batch:
-            fire(context, time_of(row))
+    def advance(key: tuple, saved: Any, batch: dict[str, list]) -> Outcome:
+        context = KeyContext(key, *(saved or ()))
+        for time, row in zip(batch[clock], map(row_type, *batch.values())):
+            fire(context, time)
             on_row(context, row)
-        return context.state, context.timers
+        return (context.state, context.timers), transposed(context.results)
 
-    def close(key: tuple, saved: Any, emit: Emit) -> Any:
-        context = KeyContext(key, emit, *saved)
+    def close(key: tuple, saved: Any) -> Outcome:
+        context = KeyContext(key, *saved)
         # Draining stops at the timers already set, or logic that sets one from another would never end.
         fire(context, max(context.timers, default=now) if now == END_OF_TIME else now)
-        return context.state, context.timers
+        return (context.state, context.timers), transposed(context.results)
 
-    return fold_by_key(rows, keys, [clock, order], Fold(advance, schema, close), carry)
+    fold = Fold(advance, schema, close)
+    return fold_by_key(rows, keys, [clock, order], fold, carry, aggregated=condensed_from is not None)
 
 
 def window_apply(
@@ -171,12 +176,13 @@ def window_process(
 
     Spark first reduces a window's rows to ``measures``; ``window`` holds these and ``window_end``.
     """
+    window_type = namedtuple("Window", [WINDOW_END, *measures], rename=True)
 
-    def advance(key: tuple, state: Any, windows: list[tuple], emit: Emit) -> Any:
-        context = KeyContext(key, emit, state)
-        for window in windows:
+    def advance(key: tuple, state: Any, windows: dict[str, list]) -> Outcome:
+        context = KeyContext(key, state)
+        for window in map(window_type, *windows.values()):
             logic(context, window)
-        return context.state
+        return context.state, transposed(context.results)
 
     closed = closed_windows(rows, keys, size, measures, event_time, carry).main
     return fold_by_key(closed, keys, [WINDOW_END], Fold(advance, schema), carry, aggregated=True)
@@ -194,9 +200,9 @@ def co_flat_map(
 ) -> DataFrame:
     """Two-input logic, with state that the control feed sets for all keys.
 
-    ``on_control`` gives each control row the ``shared`` columns: the state that holds from then on.
+    ``on_control`` returns the control rows that set the state, with its new value in the ``shared`` columns.
     ``on_rows`` gets the rows that meet ``where``, each with the state in force at its ``time``, and
     returns the result. Both work on DataFrames, so neither feed has to pass through a single task.
     """
-    states = on_control(control, carry)
-    return on_rows(latest_control_join(rows, states, shared, time, where=where, carry=carry), carry)
+    changes = on_control(control, carry)
+    return on_rows(latest_control_join(rows, control, shared, time, where=where, changes=changes, carry=carry), carry)

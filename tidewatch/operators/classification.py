@@ -37,7 +37,7 @@ def learn_and_score(examples: DataFrame, label: Column, models: VersionedOutput,
             _log.warning("No model was saved in %s: the labels don't include both answers.", models.folder.path)
             share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
             return examples.drop(FEATURES).withColumn("score", F.lit(share))
-        model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-3).fit(training)
         models.publish(model.save)
     else:
         model = LogisticRegressionModel.load(models.current().path)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.ordered import last_rows
+from tidewatch.plans.groups import last_rows
 from tidewatch.streaming.carry import NO_CARRY, Carry, fresh_only
 
 

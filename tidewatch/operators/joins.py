@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from tidewatch.functions.columns import is_true
 from tidewatch.functions.measures import greatest
 from tidewatch.functions.times import shifted
-from tidewatch.operators.ordered import last_rows, with_running
+from tidewatch.operators.ordered import with_running
+from tidewatch.plans.groups import last_rows
+from tidewatch.plans.lookup import collect_if_few, step_at
 from tidewatch.plans.slices import slice_hot_keys
+from tidewatch.storage import materialize
 from tidewatch.streaming.carry import NO_CARRY, Carry
 
 
@@ -20,36 +23,52 @@ def latest_control_join(
     columns: Sequence[str],
     time: str = "ts",
     order: str = "seq",
+    *,
     where: Column | None = None,
+    changes: DataFrame | None = None,
     patience: timedelta | None = None,
     carry: Carry = NO_CARRY,
 ) -> DataFrame:
     """Add ``columns`` from the last control row at or before each row's ``time``, or nulls before the first.
 
-    Both inputs are merged into one timeline, along which the control values are filled forward. The
-    work is linear and evenly spread, whatever the size of either side and however many times are tied.
-
     On a stream each feed must come in ``time`` order, but either may lag. A row waits until the
-    control feed has passed its time, or until its own feed is ``patience`` ahead of it. Rows that
-    fail ``where`` give no result but still show how far their feed has come.
+    control feed has passed its time, or until its own feed is ``patience`` ahead of it. Every row
+    shows how far its feed has come, so don't filter the inputs: name the rows of interest with
+    ``where``, and pass control rows that are to stand in for ``control`` as ``changes``.
     """
-    wanted = rows if where is None else rows.where(where)
-    setting = F.struct(time, order, F.struct(*columns).alias("values"))
-    merged = wanted.withColumn("_is_row", F.lit(True)).unionByName(
-        control.select(time, order, setting.alias("_setting"), F.lit(False).alias("_is_row")), allowMissingColumns=True
-    )
-    slot = carry.slot("control-join")
-    timeline = carry.reuse(slot.union(merged))
-
-    rows_reached = carry.progress(rows, time).after
-    settled_until = carry.progress(control, time).after
+    rows_reached, settled_until = carry.progress(rows, time).after, carry.progress(control, time).after
     if patience is not None:
         settled_until = F.greatest(settled_until, shifted(rows_reached, -patience))
-    is_row, is_settled = F.col("_is_row"), is_true(F.col(time) < settled_until)
+
+    waiting, known = carry.slot("waiting-rows"), carry.slot("control-rows")
+    wanted = waiting.union((rows if where is None else rows.where(where)).drop(*columns))
+    settings = known.union((control if changes is None else changes).select(*dict.fromkeys([time, order, *columns])))
     if not carry.final:
-        is_past = is_true(F.col(time) < rows_reached)
-        in_force = last_rows(timeline.where(~is_row & is_past), [], [time, order])
-        slot.keep(timeline.where(~F.when(is_row, is_settled).otherwise(is_past)).unionByName(in_force))
+        is_settled, is_past = is_true(F.col(time) < settled_until), is_true(F.col(time) < rows_reached)
+        in_force = last_rows(carry.reuse(settings).where(is_past), [], [time, order])
+        known.keep(settings.where(~is_past).unionByName(in_force))
+        waiting.keep(wanted.where(~is_settled))
+        wanted = wanted.where(is_settled)
+
+    latest = F.max_by(F.struct(*columns), order).alias("_values")
+    by_instant = settings.where(F.col(time).isNotNull()).groupBy(F.unix_micros(time).alias("_at")).agg(latest)
+    joined = _with_values(wanted.withColumn("_at", F.unix_micros(time)), by_instant, order)
+    return joined.select(*wanted.columns, "_values.*")
+
+
+def _with_values(rows: DataFrame, by_instant: DataFrame, order: str) -> DataFrame:
+    """The control feed has one row per tick of its clock by now. If those are few, ``rows`` stay where they are."""
+    few = collect_if_few(by_instant)
+    if few is None:
+        return _fill_forward(rows, materialize(by_instant), order)
+    few = few.sort_by("_at")
+    values = step_at(rows.sparkSession, F.col("_at"), few["_at"].to_numpy(), few["_values"].combine_chunks())
+    return rows.withColumn("_values", values)
+
 
-    filled = with_running(slice_hot_keys(timeline, [], [time, "_is_row", order]), {"_setting": greatest("_setting")})
-    return filled.rows.where(is_row & is_settled).select(*rows.drop(*columns).columns, "_setting.values.*")
+def _fill_forward(rows: DataFrame, by_instant: DataFrame, order: str) -> DataFrame:
+    """Merge both sides into one timeline. The work is linear and evenly spread, however many times are tied."""
+    settings = by_instant.select("_at", F.struct("_at", "_values").alias("_setting"), F.lit(False).alias("_is_row"))
+    timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(settings, allowMissingColumns=True)
+    filled = with_running(slice_hot_keys(timeline, [], ["_at", "_is_row", order]), {"_setting": greatest("_setting")})
+    return filled.rows.where("_is_row").withColumn("_values", F.col("_setting._values"))

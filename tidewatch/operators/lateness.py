@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import rules
-from tidewatch.functions.columns import ColumnOrName
 from tidewatch.functions.measures import of_partials, row_count, total
-from tidewatch.functions.times import common_grain, window_close
+from tidewatch.functions.times import window_close
 from tidewatch.operators.ordered import with_running
 from tidewatch.operators.routing import Outputs, side_output
 from tidewatch.operators.watermarks import (
@@ -30,12 +29,6 @@ from tidewatch.plans.slices import slice_hot_keys
 from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry, fresh_only
 
 
-def fates(end: ColumnOrName, lateness: timedelta, watermark: ColumnOrName = WATERMARK) -> dict[str, Column]:
-    """Three conditions of which each row meets one, given the ``end`` of its window."""
-    closed, expired = has_closed(end, watermark=watermark), has_closed(end, lateness, watermark)
-    return {"on_time": ~closed, "updating": closed & ~expired, "dropped": expired}
-
-
 def late_readings(
     rows: DataFrame, drop_late: bool = False, event_time: EventTime = EventTime(), carry: Carry = NO_CARRY
 ) -> Outputs:
@@ -73,8 +66,10 @@ def allowed_lateness(
     at the close. Firings happen in the order of ``fired_at`` and ``late_seq``.
     """
     progress = event_time.progress(rows, carry)
-    grain = common_grain(size, lateness)
-    stamped = tumbling_window(assign_window_watermark(rows, event_time, grain, progress.before), size, event_time.time)
+    # A late firing must be placed among the closes of later windows too, if the lateness reaches that far.
+    graces = [*(number * size for number in range(lateness // size + 1)), lateness]
+    windowed = tumbling_window(rows, size, event_time.time)
+    stamped = assign_window_watermark(windowed, event_time, size, graces, progress.before)
     window, is_late = [*keys, WINDOW_END], has_closed(WINDOW_END)
     arrivals = stamped.where(~has_closed(WINDOW_END, lateness)).select(
         *window,

@@ -4,41 +4,28 @@ These take and return ``Sliced`` rows, so that several of them can share one shu
 """
 
 from collections.abc import Mapping, Sequence
-from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.measures import Measures, of_partials
-from tidewatch.plans.groups import join_on_keys
+from tidewatch.plans.groups import join_on_keys, last_rows
 from tidewatch.plans.slices import SLICE, Sliced
 from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry, fresh_only
 
 
-class Frame(Enum):
-    """Which of a key's rows a running aggregate covers, as seen from the current one."""
-
-    SO_FAR = "so far"
-    BEFORE = "before"
-    AFTER = "after"
-
-
-def with_running(sliced: Sliced, measures: Measures, frame: Frame = Frame.SO_FAR, carry: Carry = NO_CARRY) -> Sliced:
-    """Add a column for each of ``measures``, aggregated over the rows in ``frame``."""
-    backwards = frame is Frame.AFTER
-    if backwards and carry is not NO_CARRY:
-        raise ValueError("Rows that a stream has yet to deliver can't be aggregated.")
-
+def with_running(sliced: Sliced, measures: Measures, *, inclusive: bool = True, carry: Carry = NO_CARRY) -> Sliced:
+    """Add a column for each of ``measures``, over the key's earlier rows and, if ``inclusive``, the row itself."""
     slot = carry.slot("running")
     rows = slot.prepend(sliced.rows.withColumns({name: measure.value for name, measure in measures.items()}))
     if not carry.final:
         slot.keep(rows.groupBy(*sliced.keys, F.lit(0).alias(SLICE)).agg(*of_partials(measures)))
 
-    within = sliced.within(backwards).rowsBetween(Window.unboundedPreceding, 0 if frame is Frame.SO_FAR else -1)
+    within = sliced.within().rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     running = rows.withColumns({name: measure.aggregate(name).over(within) for name, measure in measures.items()})
     if sliced.has_cuts:
         # One row per slice, so the broadcast is bounded by the number of cuts.
-        inherited = F.broadcast(_from_other_slices(sliced.with_rows(rows), measures, backwards))
+        inherited = F.broadcast(_from_earlier_slices(sliced.with_rows(rows), measures))
         combined = {name: measure.combine(F.col("_inherited")[name], F.col(name)) for name, measure in measures.items()}
         running = join_on_keys(running, inherited, sliced.partition, "left").withColumns(combined).drop("_inherited")
     return sliced.with_rows(fresh_only(running))
@@ -59,20 +46,10 @@ def with_recent(sliced: Sliced, columns: Sequence[str], count: int, carry: Carry
     return _look_back(sliced, columns, count, recent, carry)
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
-    """The last ``count`` rows of each key. Spark picks them within each task before it shuffles."""
-    backwards = [F.desc(name) for name in order]
-    if not keys:
-        return rows.orderBy(*backwards).limit(count)
-    numbered = rows.withColumn("_from_end", F.row_number().over(Window.partitionBy(*keys).orderBy(*backwards)))
-    return numbered.where(F.col("_from_end") <= count).drop("_from_end")
-
-
-def _from_other_slices(sliced: Sliced, measures: Measures, backwards: bool) -> DataFrame:
+def _from_earlier_slices(sliced: Sliced, measures: Measures) -> DataFrame:
     """For each slice of a cut key, ``measures`` over all slices that precede it."""
     summaries = sliced.rows.where(sliced.is_cut).groupBy(*sliced.partition).agg(*of_partials(measures))
-    direction = F.desc if backwards else F.asc
-    preceding = sliced.across().orderBy(direction(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    preceding = sliced.across().orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     inherited = [measure.aggregate(name).over(preceding).alias(name) for name, measure in measures.items()]
     return summaries.select(*sliced.partition, F.struct(*inherited).alias("_inherited"))
 

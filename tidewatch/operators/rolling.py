@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.measures import greatest, least, total
-from tidewatch.operators.ordered import Frame, with_previous, with_recent, with_running
+from tidewatch.operators.ordered import with_previous, with_recent, with_running
 from tidewatch.plans.slices import slice_hot_keys
 from tidewatch.streaming.carry import NO_CARRY, Carry
 
@@ -48,9 +48,10 @@ def record_highs(
     rows: DataFrame, keys: Sequence[str], value: str, order: Sequence[str] = ("seq",), carry: Carry = NO_CARRY
 ) -> DataFrame:
     """The rows whose ``value`` exceeds all earlier ones of their key, with the ``previous_record``."""
-    sliced = with_running(slice_hot_keys(rows, keys, order), {"previous_record": greatest(value)}, Frame.BEFORE, carry)
+    sliced = slice_hot_keys(rows, keys, order)
+    compared = with_running(sliced, {"previous_record": greatest(value)}, inclusive=False, carry=carry)
     record = F.col("previous_record")
-    return sliced.unsliced().where(record.isNull() | (F.col(value) > record))
+    return compared.unsliced().where(record.isNull() | (F.col(value) > record))
 
 
 def previous_value(

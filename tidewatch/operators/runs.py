@@ -32,21 +32,22 @@ def runs(
     columns: Sequence[str],
     starts_run: StartsRun,
     measures: Measures,
+    where: Column | None = None,
 ) -> DataFrame:
-    """One row per maximal run of a key's rows, with ``measures`` over it.
+    """One row per maximal run of a key's rows, with ``measures`` over it, for the runs that meet ``where``.
 
     For each of ``columns`` there are ``first_<column>`` and ``last_<column>``, from the run's ends,
     and ``next_<column>``, from the row after it if there is one. ``starts_run`` sees just these columns.
     """
+    wanted = F.lit(True) if where is None else where
     sliced = slice_hot_keys(rows, keys, order)
-    pieces = _runs_within_slices(sliced, columns, starts_run, measures)
-    result = [*keys, *(f"{end}_{name}" for end in ("first", "last", "next") for name in columns), *measures]
-    if not sliced.has_cuts:
-        return pieces.select(*result)
-
-    at_cut = sliced.is_cut & ((F.col("_run") == 1) | F.col("_ends_slice"))
-    joined = _join_across_slices(sliced.with_rows(pieces.where(at_cut)), columns, starts_run, measures)
-    return pieces.where(~at_cut).select(*result).unionByName(joined.select(*result))
+    found = _runs_within_slices(sliced, columns, starts_run, measures)
+    if sliced.has_cuts:
+        pieces = found.withColumn("_at_cut", sliced.is_cut & ((F.col("_run") == 1) | F.col("_ends_slice")))
+        undecided = pieces.where(F.col("_at_cut") | wanted)
+        found = _join_across_slices(sliced.with_rows(undecided), columns, starts_run, measures)
+    ends = (f"{end}_{name}" for end in ("first", "last", "next") for name in columns)
+    return found.where(wanted).select(*keys, *ends, *measures)
 
 
 def sessions(rows: DataFrame, keys: Sequence[str], gap: timedelta, measures: Measures, time: str = "ts") -> DataFrame:
@@ -86,13 +87,16 @@ def _runs_within_slices(sliced: Sliced, columns: Sequence[str], starts_run: Star
 
 def _join_across_slices(pieces: Sliced, columns: Sequence[str], starts_run: StartsRun, measures: Measures) -> DataFrame:
     """Join up the first and last runs of slices, at most two per slice, wherever a cut went through a run."""
-    in_order = pieces.across().orderBy(SLICE, "_run")
+    # Runs that lie inside a slice are complete. Each stays by itself, however many a key has.
+    apart = (F.when(~F.col("_at_cut"), F.col(name)) for name in (SLICE, "_run"))
+    grouped = pieces.rows.withColumn("_group", F.struct(*pieces.keys, *apart))
+    in_order = Window.partitionBy("_group").orderBy(SLICE, "_run")
     starts_anyway = starts_run(lambda name: F.lag(f"last_{name}").over(in_order), lambda name: F.col(f"first_{name}"))
 
     def following(name: str) -> Column:
         return F.when(F.col("_ends_slice"), F.lead(f"first_{name}").over(in_order)).otherwise(F.col(f"next_{name}"))
 
-    marked = pieces.rows.withColumns(
+    marked = grouped.withColumns(
         {
             "_position": F.row_number().over(in_order),
             "_starts": (F.col("_run") > 1) | starts_anyway,
@@ -100,7 +104,7 @@ def _join_across_slices(pieces: Sliced, columns: Sequence[str], starts_run: Star
         }
     )
     numbered = marked.withColumn("_joined", F.count_if("_starts").over(in_order))
-    return numbered.groupBy(*pieces.keys, "_joined").agg(
+    return numbered.groupBy("_group", *pieces.keys, "_joined").agg(
         *(F.min_by(f"first_{name}", "_position").alias(f"first_{name}") for name in columns),
         *(F.max_by(f"last_{name}", "_position").alias(f"last_{name}") for name in columns),
         *(F.max_by(f"next_{name}", "_position").alias(f"next_{name}") for name in columns),

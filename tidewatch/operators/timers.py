@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import rules
 from tidewatch.functions.columns import is_true
-from tidewatch.functions.measures import least
 from tidewatch.functions.times import micros, shifted
-from tidewatch.operators.callbacks import fold_by_key
-from tidewatch.operators.ordered import Frame, with_previous, with_running
-from tidewatch.plans.folds import Emit, Fold
-from tidewatch.plans.slices import SLICE, slice_hot_keys
+from tidewatch.operators.callbacks import KeyContext, fold_by_key, keyed_process
+from tidewatch.operators.ordered import with_previous
+from tidewatch.plans.arrow import transposed
+from tidewatch.plans.folds import Fold, Outcome
+from tidewatch.plans.slices import Sliced, slice_hot_keys
 from tidewatch.streaming.carry import NO_CARRY, Carry
 
 
@@ -35,15 +35,16 @@ def throttle(
     """
     wait = micros(pause)
 
-    def advance(key: tuple, state: list | None, ticks: list[tuple], emit: Emit) -> list:
-        free_at, held_back = state or (ticks[0].at, 0)
-        for at, first, size in ticks:
+    def advance(key: tuple, state: list | None, ticks: dict[str, list]) -> Outcome:
+        free_at, held_back = state or (ticks["at"][0], 0)
+        passed = []
+        for at, first, size in zip(ticks["at"], ticks["first"], ticks["size"]):
             if at >= free_at:
-                emit((at, first, held_back))
+                passed.append((at, first, held_back))
                 free_at, held_back = at + wait, size - 1
             else:
                 held_back += size
-        return [free_at, held_back]
+        return [free_at, held_back], transposed(passed)
 
     ticks = rows.groupBy(*keys, F.col(clock).alias("at")).agg(F.min(order).alias("first"), F.count("*").alias("size"))
     fold = Fold(advance, f"`{clock}` timestamp, `{order}` bigint, held_back bigint")
@@ -64,22 +65,47 @@ def rising_alerts(
     A row that is not below its predecessor sets a timer, unless one is pending; a row that is below
     cancels it. A timer fires before any row at its deadline, and at the latest when the input ends.
     Returns the keys, the deadline as ``fired_at``, and ``set_by_seq``.
-
-    Spark finds the rows that no fall follows within ``horizon``. Only their timers can fire, and
-    since a pending timer blocks new ones, throttling these rows leaves exactly those that set one.
     """
+    wait = micros(horizon)
+
+    def on_row(context: KeyContext, row: tuple) -> None:
+        if row.falls:
+            context.cancel_timers()
+        elif not context.timers:
+            context.state = row.position
+            context.set_timer(getattr(row, clock) + wait)
+
+    def on_timer(context: KeyContext, deadline: int) -> None:
+        context.emit(deadline, context.state)
+
     sliced = slice_hot_keys(rows.select(*keys, clock, order, value), keys, [clock, order])
-    compared = with_previous(sliced, [value], carry)
-    falls, deadline = F.col(value) < F.col(f"previous_{value}"), shifted(clock, horizon)
-
-    # Timers that are still pending go in front of the new rows, where a fall can reach them.
-    slot = carry.slot("pending-timers")
-    next_fall = {"_next_fall": least(F.when(falls, F.col(clock)))}
-    candidates = slot.union(compared.rows.withColumn("_may_set", ~falls))
-    watched = with_running(compared.with_rows(candidates), next_fall, Frame.AFTER).rows
-    undisturbed = watched.where(F.col("_may_set") & ~is_true(F.col("_next_fall") < deadline))
-
-    timers = carry.reuse_for_keeping(throttle(undisturbed, keys, horizon, clock, order))
-    is_due = deadline <= carry.progress(rows, clock).after
-    slot.keep(timers.where(~is_due).select(*keys, clock, order, F.lit(0).alias(SLICE), F.lit(True).alias("_may_set")))
-    return timers.where(is_due).select(*keys, deadline.alias("fired_at"), F.col(order).alias("set_by_seq"))
+    decisive = _decisive_steps(with_previous(sliced, [value], carry), value, horizon)
+    schema = "fired_at timestamp, set_by_seq bigint"
+    return keyed_process(
+        decisive, keys, on_row, on_timer, schema, clock, "position", drain=True, condensed_from=rows, carry=carry
+    )
+
+
+def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> DataFrame:
+    """The few rows that the sequential timer logic has to see, found in parallel over all slices.
+
+    A rise that its slice's next fall cancels in time is left out, and then that fall isn't needed
+    either. Only a slice's first fall stays, for a timer from before the slice. Of the remaining rises
+    that share a tick of the clock, only the first can set a timer.
+    """
+    clock, order = compared.order
+    within, falls = compared.within(), F.col("falls")
+    marked = (
+        compared.rows.withColumn("falls", F.col(value) < F.col(f"previous_{value}"))
+        .withColumn("_fell_at", F.when(falls, F.col(clock)))
+        .withColumns(
+            {
+                "_next_fall": F.expr("lead(_fell_at) IGNORE NULLS").over(within),
+                "_falls_so_far": F.count("_fell_at").over(within.rowsBetween(Window.unboundedPreceding, 0)),
+            }
+        )
+    )
+    is_cancelled = is_true(F.col("_next_fall") < shifted(clock, horizon))
+    kept = marked.where((falls & (F.col("_falls_so_far") == 1)) | (~falls & ~is_cancelled))
+    firsts = kept.groupBy(*compared.partition, clock, "falls").agg(F.min(order).alias("position"))
+    return firsts.select(*compared.keys, clock, "position", "falls")

@@ -3,26 +3,29 @@
 A row's watermark is the greatest event time among all rows that arrived before it, minus a delay.
 Spark's own watermark moves once per micro-batch, so which rows it finds late depends on timing.
 This one moves with every row, and gives the same answer on a live stream, a replay and a table.
+
+Along the order of arrival the watermark is a staircase, with at most one step per tick of the event
+clock however many rows there are. So the steps are found first, and rows look them up where they
+lie. Only if the steps are too many for that are the rows shuffled, evenly, into order of arrival.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tidewatch import rules
 from tidewatch.functions.columns import ColumnOrName, as_column, is_true
 from tidewatch.functions.measures import greatest
 from tidewatch.functions.numbers import floor_to
-from tidewatch.functions.times import MILLISECOND, instant, micros, shifted, window_close
-from tidewatch.operators.ordered import Frame, with_running
-from tidewatch.plans.groups import broadcast_if_few
-from tidewatch.plans.lookup import array_literal, with_rank
+from tidewatch.functions.times import MILLISECOND, common_grain, instant, micros, shifted, window_close, window_end
+from tidewatch.operators.ordered import with_running
+from tidewatch.plans.lookup import collect_if_few, step_at
 from tidewatch.plans.slices import slice_hot_keys
-from tidewatch.settings import MAX_WATERMARK_STEPS
 from tidewatch.storage import materialize
 from tidewatch.streaming.carry import NO_CARRY, Carry, Progress
 
@@ -53,43 +56,86 @@ def has_closed(end: ColumnOrName, grace: timedelta = timedelta(0), watermark: Co
 
 
 def assign_watermark(rows: DataFrame, event_time: EventTime = EventTime(), carry: Carry = NO_CARRY) -> DataFrame:
-    """Add each row's ``watermark``, null for the very first. This takes one evenly spread shuffle."""
-    return _exact_watermark(rows, event_time, event_time.progress(rows, carry).before)
+    """Add each row's ``watermark``, null for the very first."""
+    start = event_time.progress(rows, carry).before
+    position = F.col(event_time.order).cast("long")
+    marks = rows.select(position.alias("position"), _level(event_time).alias("level")).dropna()
+    candidates = marks.mapInArrow(_local_steps, marks.schema).groupBy("level").agg(F.min("position").alias("position"))
+    few = collect_if_few(candidates)
+    if few is None:
+        return _by_shuffle(rows, event_time, start)
+    return rows.withColumn(WATERMARK, F.greatest(_looked_up(rows, position, few), start))
 
 
 def assign_window_watermark(
-    rows: DataFrame, event_time: EventTime, grain: timedelta, start: Column | None = None
+    rows: DataFrame,
+    event_time: EventTime,
+    size: timedelta,
+    graces: Iterable[timedelta] = (timedelta(0),),
+    start: Column | None = None,
 ) -> DataFrame:
-    """Add a ``watermark`` that is just precise enough for ``has_closed`` on multiples of ``grain``.
+    """Add a ``watermark`` that is just precise enough for ``has_closed`` on a row's own window, with any of ``graces``.
 
-    At that precision the watermark is a staircase with one step per ``grain`` of event time, however
-    many rows there are. Rows look up their step without being shuffled. If there are more steps than
-    ``MAX_WATERMARK_STEPS``, the exact watermark is assigned instead. ``start`` is its value before ``rows``.
+    That takes no search: rows join a table that tells for each window of length ``size`` at which
+    arrival the watermark passed each of those times. ``start`` is its value before ``rows``.
     """
+    graces = sorted(set(graces), reverse=True)
     start = instant(None) if start is None else start
+    keyed = rows.withColumn("_close", F.unix_micros(window_close(window_end(event_time.time, size))))
     tick = micros(MILLISECOND)
-    last_close = floor_to(F.unix_micros(event_time.time) + (tick - micros(event_time.delay)), micros(grain)) - tick
-    limit = MAX_WATERMARK_STEPS.of(rows)
-    reached = rows.groupBy(last_close.alias("close")).agg(F.min(event_time.order).alias("position")).dropna()
-    steps = reached.limit(limit + 1).toArrow().sort_by("position")
-    if steps.num_rows > limit:
-        return _exact_watermark(rows, event_time, start)
-
-    closes, firsts = np.unique(np.maximum.accumulate(steps["close"].to_numpy()), return_index=True)
-    positions = array_literal(map(str, steps["position"].to_numpy()[firsts]), LongType())
-    ranked = with_rank(rows, WATERMARK, F.col(event_time.order), positions, len(closes))
-    step = F.get(array_literal(map(str, closes), LongType()), F.col(WATERMARK) - 1)
-    return ranked.withColumn(WATERMARK, F.greatest(F.timestamp_micros(step), start))
-
-
-def assign_periodic_watermark(rows: DataFrame, period: str, event_time: EventTime = EventTime()) -> DataFrame:
-    """Add a ``watermark`` that moves only between periods: it follows the rows with a smaller ``period``."""
-    peaks = materialize(rows.groupBy(period).agg(F.max(event_time.time).alias(event_time.time)))
-    stamped = assign_watermark(peaks, EventTime(event_time.time, period, event_time.delay))
-    return rows.join(broadcast_if_few(stamped.select(period, WATERMARK), peaks.count()), period)
-
-
-def _exact_watermark(rows: DataFrame, event_time: EventTime, start: Column) -> DataFrame:
-    promise = greatest(shifted(event_time.time, -event_time.delay))
-    sliced = with_running(slice_hot_keys(rows, [], [event_time.order]), {WATERMARK: promise}, Frame.BEFORE)
+    level = floor_to(_level(event_time) + tick, micros(common_grain(size, *graces))) - tick
+    marks = keyed.groupBy("_close", level.alias("level")).agg(F.min(event_time.order).alias("position"))
+    few = collect_if_few(marks.dropna())
+    if few is None:
+        return _by_shuffle(rows, event_time, start)
+
+    positions, levels = _staircase(few)
+    positions = np.append(positions, np.iinfo(np.int64).max)
+    closes = np.unique(few["_close"])
+    passings, reached = {}, []
+    for number, grace in enumerate(map(micros, graces)):
+        passings[f"_passed_{number}"] = positions[np.searchsorted(levels, closes + grace)]
+        reached.append(F.when(F.col(event_time.order) > F.col(f"_passed_{number}"), F.col("_close") + grace))
+    by_window = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_close": closes, **passings})))
+    watermark = F.greatest(F.timestamp_micros(F.coalesce(*reached)), start)
+    return keyed.join(by_window, "_close", "left").select(*rows.drop(WATERMARK).columns, watermark.alias(WATERMARK))
+
+
+def assign_periodic_watermark(rows: DataFrame, period_end: str, event_time: EventTime = EventTime()) -> DataFrame:
+    """Add a ``watermark`` that moves only between periods: it follows the rows with an earlier ``period_end``."""
+    peaks = rows.groupBy(period_end).agg(F.max(event_time.time).alias(event_time.time))
+    position = F.unix_micros(period_end)
+    few = collect_if_few(peaks.select(position.alias("position"), _level(event_time).alias("level")).dropna())
+    if few is not None:
+        return rows.withColumn(WATERMARK, _looked_up(rows, position, few))
+    by_period = _by_shuffle(materialize(peaks), EventTime(event_time.time, period_end, event_time.delay), instant(None))
+    return rows.join(by_period.select(period_end, WATERMARK), period_end)
+
+
+def _level(event_time: EventTime) -> Column:
+    """The epoch microseconds to which a row lifts the watermark."""
+    return F.unix_micros(event_time.time) - micros(event_time.delay)
+
+
+def _staircase(marks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rising positions and levels of the marks that are higher than all before them."""
+    ordered = marks.sort_by("position")
+    levels, firsts = np.unique(np.maximum.accumulate(ordered["level"].to_numpy()), return_index=True)
+    return ordered["position"].to_numpy()[firsts], levels
+
+
+def _local_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A mark that is no step within its own batch is none overall, which rules out nearly all of them."""
+    for marks in batches:
+        yield pa.record_batch(list(_staircase(marks)), schema=marks.schema)
+
+
+def _looked_up(rows: DataFrame, position: Column, marks: pa.Table) -> Column:
+    positions, levels = _staircase(marks)
+    return F.timestamp_micros(step_at(rows.sparkSession, position, positions, pa.array(levels), inclusive=False))
+
+
+def _by_shuffle(rows: DataFrame, event_time: EventTime, start: Column) -> DataFrame:
+    highest = {WATERMARK: greatest(F.timestamp_micros(_level(event_time)))}
+    sliced = with_running(slice_hot_keys(rows, [], [event_time.order]), highest, inclusive=False)
     return sliced.unsliced().withColumn(WATERMARK, F.greatest(WATERMARK, start))

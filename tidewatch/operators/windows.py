@@ -95,16 +95,17 @@ def closed_sliding_windows(
     if size % slide:
         raise ValueError(f"The window size, {size}, must be a whole multiple of the slide, {slide}.")
     progress = event_time.progress(rows, carry)
+    offsets = [number * slide for number in range(size // slide)]
     first_holding = window_end(event_time.time, slide)
     first_open = window_end(shifted(WATERMARK, MILLISECOND), slide)
     panes = (
-        assign_window_watermark(rows, event_time, slide, progress.before)
+        assign_window_watermark(rows, event_time, slide, offsets, progress.before)
         .withColumns({"_first": F.greatest(first_holding, first_open), "_last": shifted(first_holding, size - slide)})
         .where(F.col("_first") <= F.col("_last"))
         .groupBy(*keys, "_first", "_last")
         .agg(*of_rows(measures))
     )
-    ends = F.array(*(shifted("_last", -back * slide) for back in range(size // slide)))
+    ends = F.array(*(shifted("_last", -offset) for offset in offsets))
     copies = panes.withColumn(WINDOW_END, F.explode(ends)).where(F.col(WINDOW_END) >= F.col("_first"))
     partials = copies.groupBy(*keys, WINDOW_END).agg(*of_partials(measures))
     return _release_totals(partials, keys, measures, progress.after, carry)
@@ -148,7 +149,7 @@ def trailing_totals(
 
 
 def _split_late(rows: DataFrame, size: timedelta, event_time: EventTime, start: Column) -> tuple[DataFrame, DataFrame]:
-    stamped = tumbling_window(assign_window_watermark(rows, event_time, size, start), size, event_time.time)
+    stamped = tumbling_window(assign_window_watermark(rows, event_time, size, start=start), size, event_time.time)
     on_time, late = side_output(stamped, has_closed(WINDOW_END), divert=True)
     return on_time.drop(WATERMARK), late.drop(WATERMARK)
 

@@ -4,7 +4,8 @@ Python logic sees and returns timestamps as whole microseconds since the epoch.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,38 @@ from pyspark.sql.types import StructType
 OUTPUT_BATCH_ROWS = 10_000
 
 
+class Block(NamedTuple):
+    """Output rows that agree in their ``leading`` values, with one sequence for each further column."""
+
+    leading: tuple
+    columns: Sequence[Sequence]
+
+    @property
+    def size(self) -> int:
+        return len(self.columns[0]) if self.columns else 0
+
+
 def map_sorted(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    produce: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]],
+    produce: Callable[[Iterable[pa.RecordBatch]], Iterator[Block]],
     schema: StructType,
 ) -> DataFrame:
-    """Shuffle by ``group``, sort, and turn the tuples that ``produce`` makes of each partition into rows."""
+    """Shuffle by ``group``, sort, and return the rows that ``produce`` makes of each partition."""
     arrow_schema = to_arrow_schema(schema)
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = produce(batch for batch in batches if batch.num_rows)
-        while chunk := list(islice(results, OUTPUT_BATCH_ROWS)):
-            columns = zip(zip(*chunk, strict=True), arrow_schema.types, strict=True)
-            yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=arrow_schema)
+        pending, size = [], 0
+        for block in produce(batch for batch in batches if batch.num_rows):
+            if block.size:
+                pending.append(block)
+                size += block.size
+            if size >= OUTPUT_BATCH_ROWS:
+                yield _to_batch(pending, arrow_schema)
+                pending, size = [], 0
+        if pending:
+            yield _to_batch(pending, arrow_schema)
 
     return rows.repartition(*group).sortWithinPartitions(*group, *order).mapInArrow(convert, schema)
 
@@ -49,6 +67,11 @@ def stretches(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[tup
     return zip(values, map(slice, starts, [*starts[1:], batch.num_rows]))
 
 
+def transposed(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows as columns."""
+    return list(zip(*rows, strict=True))
+
+
 def to_numpy(column: pa.Array) -> np.ndarray:
     return _plain(column).to_numpy(zero_copy_only=False)
 
@@ -61,3 +84,12 @@ def to_list(column: pa.Array) -> list:
 
 def _plain(column: pa.Array) -> pa.Array:
     return column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+
+
+def _to_batch(blocks: Sequence[Block], schema: pa.Schema) -> pa.RecordBatch:
+    leading = transposed(block.leading for block in blocks)
+    further = (list(chain.from_iterable(parts)) for parts in transposed(block.columns for block in blocks))
+    arrays = [pa.array(values, kind) for values, kind in zip([*leading, *further], schema.types, strict=True)]
+    owners = np.repeat(np.arange(len(blocks)), [block.size for block in blocks])
+    arrays[: len(leading)] = [array.take(owners) for array in arrays[: len(leading)]]
+    return pa.record_batch(arrays, schema=schema)

@@ -11,8 +11,7 @@ check is run again in one piece.
 """
 
 import json
-from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -23,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewatch.plans.arrow import keyed_schema, map_sorted, stretches, to_list
+from tidewatch.plans.arrow import Block, keyed_schema, map_sorted, stretches, to_list
+from tidewatch.plans.groups import last_rows
 from tidewatch.plans.slices import SLICE, Sliced, whole_keys
 from tidewatch.settings import WARM_UP_ROWS
 from tidewatch.storage import materialize
@@ -35,21 +35,22 @@ _IS_LAST = "_is_last"
 _END = "_end"
 _END_TYPE = f"struct<{SLICE}: int, {_IS_LAST}: boolean, _assumed: string, {STATE}: string>"
 
-Emit = Callable[[tuple], None]
+# A new state, and the results on the way there as one sequence per column.
+Outcome = tuple[Any, Sequence[Sequence]]
 
 
 @dataclass(frozen=True)
 class Fold:
-    """Logic that walks each key's rows in order and emits tuples with the columns of ``schema``.
+    """Logic that walks each key's rows in order and gives results with the columns of ``schema``.
 
-    ``advance(key, state, rows, emit)`` takes the key's next rows, as named tuples, and returns the
-    new state. ``close(key, state, emit)`` does the same after the last rows at hand. State starts
-    as ``None`` and is anything that JSON can hold.
+    ``advance(key, state, rows)`` takes the key's next rows, as one list per column name.
+    ``close(key, state)`` follows the last rows at hand. State starts as ``None`` and is anything
+    that JSON can hold.
     """
 
-    advance: Callable[[tuple, Any, list[tuple], Emit], Any]
+    advance: Callable[[tuple, Any, dict[str, list]], Outcome]
     schema: str
-    close: Callable[[tuple, Any, Emit], Any] | None = None
+    close: Callable[[tuple, Any], Outcome] | None = None
 
 
 def run_fold(sliced: Sliced, fold: Fold) -> DataFrame:
@@ -72,7 +73,7 @@ def run_fold(sliced: Sliced, fold: Fold) -> DataFrame:
 
 
 def emitted(folded: DataFrame) -> DataFrame:
-    """The keys with the tuples that the logic emitted."""
+    """The keys with the logic's results."""
     return folded.where(F.col(_END).isNull()).drop(_END)
 
 
@@ -94,35 +95,33 @@ def _mistaken_keys(sliced: Sliced, attempt: DataFrame) -> list[int]:
 def _fold_slices(sliced: Sliced, fold: Fold) -> DataFrame:
     """The results of every slice, and for each a row that tells in which states it began and ended."""
     keys = sliced.keys
-    no_result = [None] * len(StructType.fromDDL(fold.schema))
+    no_result = [[None]] * len(StructType.fromDDL(fold.schema))
     names = [name for name in sliced.rows.columns if name not in (*sliced.partition, STATE)]
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        make_row = namedtuple("Row", names, rename=True)._make
         for batch in batches:
-            rows = list(map(make_row, zip(*(to_list(batch[name]) for name in names))))
+            columns = {name: to_list(batch[name]) for name in names}
             for values, positions in stretches(batch, [*keys, SLICE, _IS_LAST, STATE, _WARM_UP]):
                 *key, number, is_last, saved, warming_up = values
-                yield (tuple(key), number, is_last), saved, warming_up, rows[positions]
+                rows = {name: column[positions] for name, column in columns.items()}
+                yield (tuple(key), number, is_last), saved, warming_up, rows
 
-    def produce(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def produce(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         for (key, number, is_last), of_slice in groupby(pieces(batches), itemgetter(0)):
             state = assumed = None
             for _, saved, warming_up, rows in of_slice:
-                results = []
-                state = fold.advance(key, state, rows, results.append) if saved is None else json.loads(saved)
+                state, results = fold.advance(key, state, rows) if saved is None else (json.loads(saved), [])
                 if warming_up:
                     assumed = json.dumps(state)
                 else:
-                    yield from [(*key, *result, None) for result in results]
+                    yield Block((*key, None), results)
             if is_last and fold.close:
-                results = []
-                state = fold.close(key, state, results.append)
-                yield from [(*key, *result, None) for result in results]
-            yield *key, *no_result, (number, is_last, assumed, json.dumps(state))
+                state, results = fold.close(key, state)
+                yield Block((*key, None), results)
+            yield Block((*key, (number, is_last, assumed, json.dumps(state))), no_result)
 
     marked = _with_warm_up(sliced).withColumn(_IS_LAST, sliced.is_last)
-    schema = keyed_schema(marked, keys, f"{fold.schema}, {_END} {_END_TYPE}")
+    schema = keyed_schema(marked, keys, f"{_END} {_END_TYPE}, {fold.schema}")
     return map_sorted(marked, sliced.partition, sliced.order, produce, schema)
 
 
@@ -131,8 +130,6 @@ def _with_warm_up(sliced: Sliced) -> DataFrame:
     own = sliced.rows.withColumn(_WARM_UP, F.lit(False))
     if not sliced.has_cuts:
         return own
-    numbered = own.where(sliced.is_cut & ~sliced.is_last).withColumn(
-        "_from_end", F.row_number().over(sliced.within(backwards=True))
-    )
-    tails = numbered.where(F.col("_from_end") <= WARM_UP_ROWS.of(own)).drop("_from_end")
+    followed = own.where(sliced.is_cut & ~sliced.is_last)
+    tails = last_rows(followed, sliced.partition, sliced.order, WARM_UP_ROWS.of(own))
     return own.unionByName(tails.withColumns({SLICE: F.col(SLICE) + 1, _WARM_UP: F.lit(True)}))

@@ -1,4 +1,4 @@
-"""Size checks that decide what may sit in one task's memory or be sent to all of them."""
+"""Working on groups of rows, with checks on what may sit in one task's memory or be sent to all of them."""
 
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -7,10 +7,10 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.plans.arrow import keyed_schema, map_sorted, stretches, to_numpy
+from tidewatch.plans.arrow import Block, keyed_schema, map_sorted, stretches, to_numpy, transposed
 from tidewatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tidewatch.storage import materialize
 
@@ -35,6 +35,15 @@ def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+    """The last ``count`` rows of each key. Spark picks them within each task before it shuffles."""
+    backwards = [F.desc(name) for name in order]
+    if not keys:
+        return rows.orderBy(*backwards).limit(count)
+    numbered = rows.withColumn("_from_end", F.row_number().over(Window.partitionBy(*keys).orderBy(*backwards)))
+    return numbered.where(F.col("_from_end") <= count).drop("_from_end")
+
+
 def apply_to_groups(
     rows: DataFrame, keys: Sequence[str], logic: GroupLogic, schema: str, oversized: DistributedLogic | None = None
 ) -> DataFrame:
@@ -64,10 +73,9 @@ def _apply_in_memory(rows: DataFrame, keys: Sequence[str], logic: GroupLogic, sc
             for key, positions in stretches(batch, keys):
                 yield key, [column[positions] for column in columns]
 
-    def produce(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def produce(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         for key, of_key in groupby(pieces(batches), operator.itemgetter(0)):
             columns = map(np.concatenate, zip(*(piece for _, piece in of_key)))
-            for result in logic(key, dict(zip(names, columns))):
-                yield *key, *result
+            yield Block(key, transposed(logic(key, dict(zip(names, columns)))))
 
     return map_sorted(rows, keys, [], produce, keyed_schema(rows, keys, schema))

@@ -1,26 +1,35 @@
-"""Binary search in a small sorted array that is part of the query, with no join and no shuffle."""
+"""Looking rows up in a small sorted table, so that the rows themselves needn't be shuffled."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tidewatch.settings import MAX_LOOKUP_ROWS
 
 
-def array_literal(json_elements: Iterable[str], element_type: DataType) -> Column:
-    """A constant array. It reaches Spark as one JSON text, which is parsed during planning."""
-    return F.from_json(F.lit(f"[{','.join(json_elements)}]"), ArrayType(element_type))
+def collect_if_few(summary: DataFrame) -> pa.Table | None:
+    """All of ``summary`` if it has at most ``MAX_LOOKUP_ROWS`` rows. If not, ``None``: use a shuffle instead."""
+    limit = MAX_LOOKUP_ROWS.of(summary)
+    collected = summary.limit(limit + 1).toArrow()
+    return collected if collected.num_rows <= limit else None
 
 
-def with_rank(rows: DataFrame, name: str, value: Column, ladder: Column, length: int) -> DataFrame:
-    """Add the column ``name``: how many of the ``length`` rising values in ``ladder`` are below ``value``.
+def step_at(
+    spark: SparkSession, position: Column, steps: np.ndarray, values: pa.Array, inclusive: bool = True
+) -> Column:
+    """The value of the last of the rising ``steps`` that is before ``position``, or at it if ``inclusive``.
 
-    A null ``value`` has rank 0. Each halving is a projection of its own, so the search stays in generated code.
+    It is null if there is none. Spark has no sorted search of its own, so this is one NumPy call per Arrow batch.
     """
-    searching = rows.withColumns({"_sought": value, "_ladder": ladder, "_rank": F.lit(0)})
-    for bit in reversed(range(length.bit_length())):
-        stride = 1 << bit
-        step = f"_rank + if(get(_ladder, _rank + {stride - 1}) < _sought, {stride}, 0)"
-        searching = searching.withColumn("_rank", F.expr(step))
-    # Filters aren't pushed through a generator. One pushed into the search would double at each step.
-    return searching.select(*rows.columns, F.explode(F.array("_rank")).alias(name))
+    shared = spark.sparkContext.broadcast((steps, values))
+
+    @F.arrow_udf(from_arrow_type(values.type))
+    def look_up(positions: pa.Array) -> pa.Array:
+        known_steps, known_values = shared.value
+        found = np.searchsorted(known_steps, positions.fill_null(0).to_numpy(), "right" if inclusive else "left") - 1
+        is_missing = (found < 0) | positions.is_null().to_numpy(zero_copy_only=False)
+        return known_values.take(pa.array(found, mask=is_missing))
+
+    return look_up(position)

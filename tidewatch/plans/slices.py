@@ -16,8 +16,8 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tidewatch.plans.lookup import array_literal, with_rank
 from tidewatch.settings import MIN_HOT_ROWS
 
 SLICE = "_slice"
@@ -68,10 +68,9 @@ class Sliced:
         last = F.try_element_at(F.expr(f"cast(map({entries}) as map<bigint, int>)"), self.key_hash)
         return F.col(SLICE) == F.coalesce(last, F.lit(0))
 
-    def within(self, backwards: bool = False) -> WindowSpec:
+    def within(self) -> WindowSpec:
         """The window over the rows of one slice, in order."""
-        direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*self.partition).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
 
     def across(self) -> WindowSpec:
         """The unordered window over all slices of a key. Use it on a few rows per slice only."""
@@ -111,8 +110,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], l
         return whole_keys(rows, keys, order)
 
     sliced = Sliced(rows, tuple(keys), tuple(order), last_slices)
-    ladder = array_literal(cuts, rows.select(point).schema[0].dataType)
-    return sliced.with_rows(with_rank(rows, SLICE, F.when(sliced.is_cut, point), ladder, len(cuts)))
+    return sliced.with_rows(_number_slices(rows, F.when(sliced.is_cut, point), cuts))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -150,3 +148,15 @@ def _choose_cuts(probes: list[Row], hot_size: float, slice_size: float) -> tuple
                 last_slices[key_hash] = len(cuts)
                 filled = 0
     return cuts, last_slices
+
+
+def _number_slices(rows: DataFrame, point: Column, cuts: Sequence[str]) -> DataFrame:
+    """Count the ``cuts`` below each row's ``point`` by binary search in a constant array, in generated code."""
+    ladder = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(point).schema[0].dataType))
+    searching = rows.withColumns({"_point": point, "_cuts": ladder, "_below": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << bit
+        step = f"_below + if(get(_cuts, _below + {stride - 1}) < _point, {stride}, 0)"
+        searching = searching.withColumn("_below", F.expr(step))
+    # Filters aren't pushed through a generator. One pushed into the search would double at each step.
+    return searching.select(*rows.columns, F.explode(F.array("_below")).alias(SLICE))

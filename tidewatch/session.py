@@ -9,6 +9,9 @@ LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording Python call sites costs several JVM calls per expression, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch generates much the same code, which should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 SQL_DEFAULTS = {

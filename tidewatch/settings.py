@@ -23,8 +23,8 @@ MIN_HOT_ROWS = Limit("spark.tidewatch.minHotRows", 50_000)
 # The most rows of one group that Python logic is given at once.
 MAX_GROUP_ROWS = Limit("spark.tidewatch.maxGroupRows", 1_000_000)
 
-# The most watermark steps that are sent to every task as a lookup array.
-MAX_WATERMARK_STEPS = Limit("spark.tidewatch.maxWatermarkSteps", 100_000)
+# The most rows of a narrow summary, such as one row per clock tick, that is sent to every task for lookups.
+MAX_LOOKUP_ROWS = Limit("spark.tidewatch.maxLookupRows", 2_000_000)
 
 # The most rows of a table that is broadcast for a join.
 MAX_BROADCAST_ROWS = Limit("spark.tidewatch.maxBroadcastRows", 200_000)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from functools import partial
 from typing import Protocol
 
@@ -47,11 +48,15 @@ def split_stream(
     split: Callable[[DataFrame], Mapping[str, DataFrame]],
     outputs: NamedOutputs,
     run: RunOptions = RunOptions(),
+    cache: bool = False,
 ) -> DataFrame:
-    """Compute each micro-batch once, write its named parts to ``outputs``, and return those together."""
+    """Write the named parts of each micro-batch to ``outputs``, and return those together.
+
+    Use ``cache`` if the stream's rows cost more to compute than a scan does.
+    """
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
+        with cached(rows) if cache else nullcontext():
             parts = outputs.receive(split(rows))
             side_by_side(rows.sparkSession, [partial(table.write, part, batch_id) for table, part in parts.items()])
 

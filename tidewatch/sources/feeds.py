@@ -19,7 +19,8 @@ from tidewatch.storage import Folder
 from tidewatch.streaming.options import RunOptions
 
 # File formats in the order in which they are looked for, with their reader options.
-FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true"}}
+TYPED_FORMATS = {"parquet": {}, "orc": {}}
+FORMATS = {**TYPED_FORMATS, "json": {"mode": "failfast"}, "csv": {"mode": "failfast", "header": "true"}}
 
 # The order of a feed's rows on the log's own clock.
 ARRIVAL = ("arrived_at", "seq")
@@ -84,13 +85,17 @@ class Feed:
         return rows.withColumn("reason", first_failure(self.checks())).where(F.col("reason").isNotNull())
 
     def require_schema(self, spark: SparkSession, data_dir: str) -> None:
-        """Raise ``SchemaMismatch`` unless the stored data has every declared column, as declared."""
+        """Raise ``SchemaMismatch`` unless the stored data has every declared column, as declared.
+
+        Text formats store no types; a value that doesn't fit its column fails when it is read.
+        """
         location, file_format = self._locate(spark, data_dir)
         stored = dict(spark.read.load(location.path, file_format, **FORMATS[file_format]).dtypes)
+        declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
         problems = [
-            f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-            for field in StructType.fromDDL(self.schema)
-            if stored.get(field.name) != field.dataType.simpleString()
+            f"{name} should be {kind} but is {stored.get(name, 'missing')}"
+            for name, kind in declared.items()
+            if name not in stored or (file_format in TYPED_FORMATS and stored[name] != kind)
         ]
         if problems:
             raise SchemaMismatch(f"{location.path}: {'; '.join(problems)}")

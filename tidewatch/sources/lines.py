@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import first_failure
 from tidewatch.functions.numbers import is_finite
+from tidewatch.functions.text import fill
 
 OK = "ok"
 LAST_EPOCH_MILLIS = 9_999_999_999_999
@@ -24,25 +25,30 @@ def parse_reading_lines(lines: DataFrame) -> DataFrame:
     # Spark's parser stops after the first value and overlooks any text behind it. So the line is
     # parsed inside an array, followed by its own hash: the hash is the second element only if the
     # line held exactly one value.
-    seal = F.xxhash64("line").cast("string")
-    parsed = lines.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), seal, F.lit("]"))))
-
-    def member(path: str, as_type: str) -> Column:
-        return F.try_variant_get("_json", path, as_type)
-
-    def json_type(name: str) -> Column:
-        return F.schema_of_variant(member(f"$[0].{name}", "variant"))
-
-    millis = member("$[0].timestamp", "bigint")
-    temperature = member("$[0].temperature", "double")
+    seal = F.xxhash64("line")
+    wrapped = lines.withColumn("_json", F.try_parse_json(fill("[{},{}]", "line", seal)))
+    members = F.try_variant_get("_json", "$[0]", "struct<id: variant, timestamp: variant, temperature: variant>")
+    parsed = wrapped.withColumn("_json", F.when(F.try_variant_get("_json", "$[1]", "bigint") == seal, members))
+
+    def member(name: str, as_type: str, *json_types: str) -> Column:
+        value = F.col("_json")[name]
+        return F.when(F.substring_index(F.schema_of_variant(value), "(", 1).isin(*json_types), value.try_cast(as_type))
+
+    typed = parsed.withColumns(
+        {
+            "sensor_id": member("id", "string", "STRING"),
+            "ts": member("timestamp", "bigint", "BIGINT"),
+            "temperature": member("temperature", "double", "BIGINT", "DECIMAL", "DOUBLE"),
+        }
+    )
     checks = {
-        "malformed": F.col("line").rlike(r"\A\s*\{") & (member("$[1]", "string") == seal),
-        "bad_id": json_type("id") == "STRING",
-        "bad_timestamp": (json_type("timestamp") == "BIGINT") & millis.between(0, LAST_EPOCH_MILLIS),
-        "bad_temperature": json_type("temperature").rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_finite(temperature),
+        "malformed": F.col("_json").isNotNull(),
+        "bad_id": F.col("sensor_id").isNotNull(),
+        "bad_timestamp": F.col("ts").between(0, LAST_EPOCH_MILLIS),
+        "bad_temperature": is_finite("temperature"),
     }
-    fields = {"sensor_id": member("$[0].id", "string"), "ts": F.timestamp_millis(millis), "temperature": temperature}
-    return _with_status(parsed, checks, fields).drop("_json")
+    fields = {"sensor_id": F.col("sensor_id"), "ts": F.timestamp_millis("ts"), "temperature": F.col("temperature")}
+    return _with_status(typed, checks, fields).drop("_json")
 
 
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:

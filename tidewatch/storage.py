@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_tables: ContextVar[list[Folder]] = ContextVar("temporary_tables")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -76,6 +79,9 @@ class Folder:
         if self.exists() or not self._files.rename(draft._location, self._location):
             raise OSError(f"Could not publish {self.path}; is another run writing to the same place?")
 
+    def _remove(self) -> None:
+        self._files.delete(self._location, True)
+
 
 class OwnFolders:
     """Publishes folders and remembers them, so that a run can remove what it made and nothing else."""
@@ -93,7 +99,7 @@ class OwnFolders:
         """Remove ``folder`` if it was published through this object; otherwise leave it alone."""
         if folder.path in self._made:
             self._made.remove(folder.path)
-            folder._files.delete(folder._location, True)
+            folder._remove()
 
 
 def scratch_folder(spark: SparkSession, name: str) -> Folder:
@@ -119,9 +125,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder.path)
+    _temporary_tables.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove what ``materialize`` writes during the block when that ends, so that a stream doesn't pile it up."""
+    made: list[Folder] = []
+    outer = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for folder in made:
+            folder._remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Their lineage stays, in case one is lost."""

@@ -95,7 +95,7 @@ class Carry:
         """``reuse`` for rows from which just one result derives, besides what is kept."""
         return rows if self.final else self.reuse(rows)
 
-    def release(self) -> None:
+    def close(self) -> None:
         for rows in reversed(self._cached):
             rows.unpersist()
 

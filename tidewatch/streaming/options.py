@@ -37,7 +37,7 @@ class RunOptions:
 
     mode: Mode = Mode.FINISH
     max_files_per_batch: int | None = None
-    trigger_interval: timedelta = timedelta(seconds=1)
+    trigger_interval: timedelta = timedelta(seconds=5)
     follow_for: timedelta | None = None
 
     def source_options(self) -> dict[str, str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from functools import partial, reduce
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from tidewatch.sinks.streams import BEFORE_STREAM, Sink, for_each_batch, no_rows, side_by_side
 from tidewatch.sinks.tables import AppendTable, NamedOutputs
-from tidewatch.storage import Folder, OwnFolders
+from tidewatch.storage import Folder, OwnFolders, temporary_tables
 from tidewatch.streaming.carry import Carry, Contents, Slot
 from tidewatch.streaming.options import Mode, RunOptions
 
@@ -128,16 +129,14 @@ class _Batches:
 
     def _run(self, rows: DataFrame, batch_id: int, last_input: int | None) -> None:
         spark = rows.sparkSession
-        carry = Carry(self._load(spark), final=last_input is not None)
-        try:
+        with temporary_tables(), closing(Carry(self._load(spark), final=last_input is not None)) as carry:
             rows = carry.reuse_for_keeping(rows)
-            if self._order and not (carry.final and self._done is None):
+            is_whole_input = carry.final and self._done is None
+            if self._order and not is_whole_input:
                 _require_order(rows, self._order, carry.slot("order"))
             writes = [partial(sink.write, result, batch_id) for sink, result in self._step(rows, carry).items()]
             with self._own.publish(self._at(batch_id)) as draft:
                 side_by_side(spark, [*writes, *self._saves(carry, draft, last_input)])
-        finally:
-            carry.release()
         self._done = batch_id
         self._own.discard(self._at(batch_id - 2))
 

@@ -80,17 +80,18 @@ def decisive_rows(rows: pd.DataFrame) -> pd.DataFrame:
     One that doesn't needs the ends of each level stretch, between which other parts may show a fall.
     This runs before the shuffle too, so a hot key reaches its task with a few rows per part.
     """
-    ordered = rows.sort_values("position", ignore_index=True)
-    keys = pd.Series(pd.factorize(ordered["key"])[0])
-    values = ordered["value"].groupby(keys)
-    step_in, step_out = values.diff(), -values.diff(-1)
-
-    def first(marked: pd.Series) -> pd.Series:
-        return marked & (marked.groupby(keys).cumsum() == 1)
-
-    proves_fall = first(step_in < 0) | first(step_out < 0)
-    ends_stretch = ~(step_in < 0).groupby(keys).transform("any") & ((step_in != 0) | (step_out != 0))
-    return ordered[proves_fall | ends_stretch | (values.cumcount(ascending=False) < 2)]
+    codes, _ = pd.factorize(rows["key"], use_na_sentinel=False)
+    order = np.lexsort((rows["position"].to_numpy(), codes))
+    keys, values = codes[order], rows["value"].to_numpy()[order]
+    # The step from each row to the next of its key, and NaN after the key's last.
+    steps = np.append(np.where(np.diff(keys) == 0, np.diff(values), np.nan), np.nan)
+
+    falls = np.flatnonzero(steps < 0)
+    fallen, firsts = np.unique(keys[falls], return_index=True)
+    keep = ~np.isin(keys, fallen) & ((steps != 0) | (np.roll(steps, 1) != 0))
+    keep[falls[firsts]] = keep[falls[firsts] + 1] = True
+    keep |= np.isnan(steps) | np.isnan(np.roll(steps, -1))
+    return rows.take(order[keep])
 
 
 def run_with_timers(
