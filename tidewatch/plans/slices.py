@@ -16,7 +16,6 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tidewatch.settings import MIN_HOT_ROWS
 
@@ -99,7 +98,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], l
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(tasks * SLICES_PER_TASK, MAX_CUTS)
     min_hot_rows = MIN_HOT_ROWS.of(rows)
-    point = F.struct(_key_hash(keys).alias("_key"), *order)
+    point = F.struct(_key_hash(keys).alias("_key"), *(F.col(name).alias(f"_{n}") for n, name in enumerate(order)))
     draw = F.xxhash64(*keys, *order)
     probes = _probe(rows if like is None else like, point, draw, slices * PROBES_PER_SLICE, min_hot_rows)
 
@@ -151,12 +150,14 @@ def _choose_cuts(probes: list[Row], hot_size: float, slice_size: float) -> tuple
 
 
 def _number_slices(rows: DataFrame, point: Column, cuts: Sequence[str]) -> DataFrame:
-    """Count the ``cuts`` below each row's ``point`` by binary search in a constant array, in generated code."""
-    ladder = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(point).schema[0].dataType))
-    searching = rows.withColumns({"_point": point, "_cuts": ladder, "_below": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        stride = 1 << bit
-        step = f"_below + if(get(_cuts, _below + {stride - 1}) < _point, {stride}, 0)"
-        searching = searching.withColumn("_below", F.expr(step))
-    # Filters aren't pushed through a generator. One pushed into the search would double at each step.
-    return searching.select(*rows.columns, F.explode(F.array("_below")).alias(SLICE))
+    """Count the ``cuts`` below each row's ``point``, by binary search in an array that is part of the query."""
+    [(_, point_type)] = rows.select(point).dtypes
+    ladder = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{point_type}>")
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    sought = F.col("_point")
+
+    def climb(last_below: Column, stride: Column) -> Column:
+        return F.when(F.get(ladder, last_below + stride) < sought, last_below + stride).otherwise(last_below)
+
+    number = F.when(sought.isNull(), 0).otherwise(F.aggregate(strides, F.lit(-1), climb) + 1)
+    return rows.withColumn("_point", point.cast(point_type)).withColumn(SLICE, number).drop("_point")
