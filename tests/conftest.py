@@ -6,20 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_feeds
-from tests.helpers import configured
-from tidewatch import settings
+from tests.helpers import TINY_LIMITS, configured
 from tidewatch.session import build_session
 from tidewatch.storage import Folder
 
-# Limits so low that a few hundred rows take the paths meant for hot keys and huge inputs.
-TINY_LIMITS = {
-    settings.MIN_HOT_ROWS.key: "1",
-    settings.MAX_GROUP_ROWS.key: "12",
-    settings.MAX_LOOKUP_ROWS.key: "3",
-    settings.MAX_BROADCAST_ROWS.key: "2",
-    settings.WARM_UP_ROWS.key: "4",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewatch import settings
 from tidewatch.sources.feeds import Feed
 from tidewatch.storage import materialize
 from tidewatch.streaming.carry import Carry, Contents
 
+# Limits so low that a few hundred rows take the paths meant for hot keys and huge inputs.
+TINY_LIMITS = {
+    settings.MIN_HOT_ROWS.key: "1",
+    settings.MAX_GROUP_ROWS.key: "12",
+    settings.MAX_LOOKUP_ROWS.key: "3",
+    settings.MAX_BROADCAST_ROWS.key: "2",
+    settings.WARM_UP_ROWS.key: "4",
+}
+
 
 def arrow_table(schema: str, rows: Sequence[Sequence]) -> pa.Table:
     target = to_arrow_schema(StructType.fromDDL(schema))
@@ -91,9 +101,9 @@ def in_micro_batches(
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+def configured(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
         spark.conf.set(key, value)
     try:
         yield

@@ -3,18 +3,28 @@
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.helpers import TINY_LIMITS
 from tidewatch.jobs.catalog import JOBS
 from tidewatch.jobs.definitions import definition, has_definition
 
 pytestmark = [pytest.mark.slow, pytest.mark.parametrize("job", [job for job in JOBS.values() if has_definition(job)])]
 
 
-def test_on_sample_feeds(spark, samples, job):
-    data_dir = samples / "sf0.001"
-    assert_same_rows(job(spark, str(data_dir)), run_sql(definition(job), data_dir))
+@pytest.fixture(scope="module")
+def on_samples(run_each, samples):
+    return run_each(lambda spark, job: job(spark, str(samples / "sf0.001")))
 
 
-def test_on_awkward_feeds_with_the_strategies_for_huge_inputs(spark, awkward_dir, tiny_limits, job):
+@pytest.fixture(scope="module")
+def on_awkward_feeds(run_each, awkward_dir):
+    return run_each(lambda spark, job: job(spark, str(awkward_dir)), TINY_LIMITS)
+
+
+def test_on_sample_feeds(on_samples, samples, job):
+    assert_same_rows(on_samples[job].result(), run_sql(definition(job), samples / "sf0.001"))
+
+
+def test_on_awkward_feeds_with_the_strategies_for_huge_inputs(on_awkward_feeds, awkward_dir, job):
     expected = run_sql(definition(job), awkward_dir)
     assert expected.num_rows
-    assert_same_rows(job(spark, str(awkward_dir)), expected)
+    assert_same_rows(on_awkward_feeds[job].result(), expected)

@@ -15,10 +15,15 @@ def empty_dir(tmp_path_factory):
     return str(data_dir)
 
 
+@pytest.fixture(scope="module")
+def results(run_each, empty_dir):
+    return run_each(lambda spark, job: job(spark, empty_dir))
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("job", [job for job in JOBS.values() if job is not watermark_delay_sweep])
-def test_no_input_gives_no_rows(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(results, job):
+    assert results[job].result().num_rows == 0
 
 
 def test_the_sweep_still_lists_every_setting(spark, empty_dir):

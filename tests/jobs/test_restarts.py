@@ -6,7 +6,7 @@ import pytest
 
 from tests import awkward_feeds
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import configured, forget_last_commit
+from tests.helpers import forget_last_commit
 from tidewatch.jobs.catalog import JOBS
 from tidewatch.jobs.definitions import definition, has_definition
 from tidewatch.settings import MIN_HOT_ROWS
@@ -20,17 +20,25 @@ STREAMING_JOBS = [
 ]
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("job", STREAMING_JOBS)
-def test_interrupted_run_equals_uninterrupted(spark, tmp_path, job):
-    data_dir, output = tmp_path / "feeds", tmp_path / "output"
-    with configured(spark, {MIN_HOT_ROWS.key: "1"}):
+@pytest.fixture(scope="module")
+def interrupted(run_each, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def crash_and_resume(spark, job):
+        data_dir, output = root / job.__name__ / "feeds", root / job.__name__ / "output"
         awkward_feeds.write_delivery(data_dir, 0)
         job(spark, str(data_dir), str(output), RunOptions(Mode.PAUSE))
         forget_last_commit(output)
 
         for number in range(1, awkward_feeds.DELIVERIES):
             awkward_feeds.write_delivery(data_dir, number)
-        resumed = job(spark, str(data_dir), str(output), RunOptions(Mode.FINISH, max_files_per_batch=1))
+        return job(spark, str(data_dir), str(output), RunOptions(Mode.FINISH, max_files_per_batch=1))
+
+    return run_each(crash_and_resume, {MIN_HOT_ROWS.key: "1"})
 
-    assert_same_rows(resumed, run_sql(definition(job), data_dir) if has_definition(job) else job(spark, str(data_dir)))
+
+@pytest.mark.slow
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_interrupted_run_equals_uninterrupted(spark, interrupted, awkward_dir, job):
+    expected = run_sql(definition(job), awkward_dir) if has_definition(job) else job(spark, str(awkward_dir))
+    assert_same_rows(interrupted[job].result(), expected)

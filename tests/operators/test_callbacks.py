@@ -8,6 +8,7 @@ from tests.helpers import configured, in_micro_batches, numbered, plan_of, value
 from tidewatch.operators.callbacks import keyed_process, rolling_reduce, window_apply
 from tidewatch.plans.groups import GroupTooLarge
 from tidewatch.settings import MIN_HOT_ROWS
+from tidewatch.streaming.carry import NO_CARRY
 
 SECOND = timedelta(seconds=1)
 TINY_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
@@ -32,7 +33,9 @@ def test_a_reducer_that_forgets_runs_in_parallel_slices_with_the_very_same_resul
     assert values(reduced, "n", by="seq") == list(accumulate(values(rows, "n", by="seq"), halfway))
 
 
-@pytest.mark.parametrize(("drain", "at_the_end"), [(False, []), (True, [("a", 3000, 3), ("b", 3500, 1)])])
+@pytest.mark.parametrize(
+    ("drain", "at_the_end"), [(False, []), (True, [("a", 3000, 3), ("b", 3500, 1), ("b", 4500, 2), ("b", 5500, 3)])]
+)
 def test_timers_can_set_timers_and_follow_the_clock_of_all_keys(spark, drain, at_the_end):
     def start_ticking(context, row):
         context.state = 0
@@ -44,7 +47,8 @@ def test_timers_can_set_timers_and_follow_the_clock_of_all_keys(spark, drain, at
     def tick(context, deadline):
         context.state += 1
         context.emit(deadline, context.state)
-        context.set_timer(deadline + 1_000_000)
+        if context.state < 3:
+            context.set_timer(deadline + 1_000_000)
 
     def step(rows, carry):
         return keyed_process(rows, ["id"], start_ticking, tick, "at timestamp, ticks int", drain=drain, carry=carry)
@@ -52,6 +56,7 @@ def test_timers_can_set_timers_and_follow_the_clock_of_all_keys(spark, drain, at
     rows = numbered(spark, "id string, arrived_at timestamp", [("a", 0), ("b", 2500)])
     fired = [values(batch) for batch in in_micro_batches(rows, [1, 2], step)]
     assert fired == [[], [("a", 1000, 1), ("a", 2000, 2)], at_the_end]
+    assert values(step(rows, NO_CARRY)) == [firing for batch in fired for firing in batch]
 
 
 def test_window_logic_gets_the_key_the_window_and_all_its_rows(spark):

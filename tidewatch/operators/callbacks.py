@@ -111,9 +111,10 @@ def keyed_process(
 ) -> DataFrame:
     """Call ``on_row`` for each of a key's rows, by ``clock`` and ``order``, and ``on_timer`` for each timer due.
 
-    A timer fires before any row with the same or a later ``clock``, of whichever key. Timers that are
-    still set when the input ends fire only if ``drain`` is true. If ``rows`` are a few per key and
-    clock tick, ``condensed_from`` a larger input, then that input moves the clock.
+    A timer fires before any row with the same or a later ``clock``, of whichever key. The clock stops
+    with the input; with ``drain`` it runs on until no timer is left, so those must not renew
+    themselves for good. If ``rows`` are a few per key and clock tick, ``condensed_from`` a larger
+    input, then that input moves the clock.
     """
     everything = rows if condensed_from is None else condensed_from
     now = END_OF_TIME if drain and carry.final else carry.latest(everything, clock)
@@ -132,8 +133,7 @@ def keyed_process(
 
     def close(key: tuple, saved: Any) -> Outcome:
         context = KeyContext(key, *saved)
-        # Draining stops at the timers already set, or logic that sets one from another would never end.
-        fire(context, max(context.timers, default=now) if now == END_OF_TIME else now)
+        fire(context, now)
         return (context.state, context.timers), transposed(context.results)
 
     fold = Fold(advance, schema, close)
