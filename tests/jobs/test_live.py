@@ -5,18 +5,19 @@ from datetime import timedelta
 from itertools import accumulate, pairwise
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, query, run_sql
-from tests.helpers import configured, deliver, values
+from tests.helpers import deliver, values
 from tidewatch.jobs.alarms.rise import rise_watch_wall_clock
 from tidewatch.jobs.definitions import definition
 from tidewatch.jobs.temperature.averages import average_temperature_periodic, window_average_history
 from tidewatch.jobs.temperature.changes import rolling_reduce_smoothing
 from tidewatch.sources.feeds import READINGS
 from tidewatch.streaming.options import Mode, RunOptions
-from tidewatch.streaming.wall_clock import decisive_rows, run_with_timers, wall_clock_rising_alerts
+from tidewatch.streaming.wall_clock import Watch, decisive_rows
 
 
 def test_smoothing_matches_a_plain_loop(spark, any_feeds):
@@ -56,13 +57,22 @@ def test_wall_clock_timers_fire_without_further_input_and_state_survives_a_resta
     assert values(rise_watch_wall_clock(*arguments), "sensor_id") == ["level", "rises", "single"]
 
 
-def test_a_fall_in_a_later_micro_batch_cancels_a_wall_clock_timer(spark, tmp_path, folder):
-    deliver(tmp_path, READINGS, [(1, "a", 0, 1, 0), (2, "b", 0, 1, 0), (3, "a", 0, 2, 0), (4, "b", 0, 2, 0)])
-    deliver(tmp_path, READINGS, [(5, "a", 0, 0, 0), (6, "b", 0, 3, 0)])
-    run, horizon = RunOptions(max_files_per_batch=1), timedelta(seconds=10)
-    alerts = wall_clock_rising_alerts(READINGS.stream(spark, str(tmp_path), run), "sensor_id", "temperature", horizon)
-    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
-        assert values(run_with_timers(alerts, horizon, folder, run), "sensor_id", "last_seq") == [("b", 6)]
+@pytest.mark.parametrize(
+    ("now", "temperatures", "deadline"),
+    [
+        pytest.param(499, [], 500, id="silence leaves the timer"),
+        pytest.param(499, [5, 6], 500, id="a rise does not extend it"),
+        pytest.param(499, [6, 4], None, id="a fall cancels it"),
+        pytest.param(499, [4, 4], 999, id="a rise after a fall sets a new one"),
+        pytest.param(500, [], None, id="it fires once"),
+        pytest.param(500, [6], 1000, id="a rise after it fired sets a new one"),
+    ],
+)
+def test_wall_clock_timer_rules(now, temperatures, deadline):
+    chunks = [pd.DataFrame({"key": ["a"], "position": seq, "value": value}) for seq, value in enumerate(temperatures)]
+    pending = Watch(last_value=5, last_seq=-1, deadline=500)
+    assert pending.is_due(now) == (now == 500)
+    assert pending.advance(reversed(chunks), now, timedelta(milliseconds=500)).deadline == deadline
 
 
 @settings(deadline=None, database=None, max_examples=60)

@@ -23,8 +23,10 @@ def test_a_missing_feed_is_named(spark, folder):
         SMOKE.read(spark, folder.path)
 
 
-def test_the_cut_between_history_and_stream_cannot_move(spark, awkward_dir, folder):
+def test_the_cut_between_history_and_stream_lies_in_the_stored_rows_and_cannot_move(spark, awkward_dir, folder):
     arguments = SMOKE, spark, str(awkward_dir), folder, RunOptions()
+    with pytest.raises(ValueError, match="don't reach"):
+        history_and_stream(*arguments, last_seq=2**41)
     history, _ = history_and_stream(*arguments, last_seq=2**39)
     assert history_and_stream(*arguments)[0].count() == history.count()
     with pytest.raises(ValueError, match="took its history"):

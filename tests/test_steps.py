@@ -7,6 +7,7 @@ from tests.helpers import deliver, values
 from tidewatch.operators.rolling import rolling_sum
 from tidewatch.sinks.tables import AppendTable
 from tidewatch.sources.feeds import Feed
+from tidewatch.storage import Folder, materialize
 from tidewatch.streaming.options import Mode, RunOptions
 from tidewatch.streaming.steps import run_steps, run_to_table
 
@@ -88,13 +89,37 @@ def test_a_resumed_job_does_not_read_finished_input_again(tmp_path, add, copy):
 
 def test_a_following_job_picks_up_files_as_they_appear(spark, folder, add):
     def step(rows, carry):
-        if values(rows, "seq") == [1]:
-            add(2)
+        [seq] = values(rows, "seq")
+        if seq == 3:
+            raise InterruptedError("seen enough")
+        add(seq + 1)
         return rows
 
     add(1)
-    run = RunOptions(Mode.FOLLOW, trigger_interval=timedelta(milliseconds=100), follow_for=timedelta(seconds=10))
-    assert values(run_to_table(NUMBERS.stream(spark, folder.path, run), step, folder, run), "seq") == [1, 2]
+    run = RunOptions(Mode.FOLLOW, trigger_interval=timedelta(milliseconds=100), follow_for=timedelta(minutes=5))
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        run_to_table(NUMBERS.stream(spark, folder.path, run), step, folder, run)
+    assert values(AppendTable(folder / "results").read(), "seq") == [1, 2]
+
+
+def test_a_following_job_can_be_given_a_time_limit(tmp_path, copy):
+    (tmp_path / "numbers.parquet").mkdir()
+    assert copy(RunOptions(Mode.FOLLOW, follow_for=timedelta(seconds=1))) == []
+
+
+def test_intermediate_tables_and_caches_do_not_outlive_their_micro_batch(spark, folder, add):
+    files, caches = [], []
+
+    def step(rows, carry):
+        stored = materialize(rows)
+        files.extend(stored.inputFiles())
+        caches.append(carry.reuse(stored))
+        return stored
+
+    add(1)
+    assert values(run_to_table(NUMBERS.stream(spark, folder.path), step, folder), "seq") == [1]
+    assert files and not any(Folder(spark, name).exists() for name in files)
+    assert not any(stored.is_cached for stored in caches)
 
 
 def test_a_run_clears_away_only_the_state_that_it_saved_itself(folder, add, copy):

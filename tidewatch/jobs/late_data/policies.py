@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch import rules
 from tidewatch.cli import run_one_of
-from tidewatch.functions.measures import greatest, row_count
 from tidewatch.functions.text import fill
-from tidewatch.operators.lateness import allowed_lateness, label_firings, late_readings
+from tidewatch.operators.lateness import allowed_lateness, label_firings, late_readings, window_count
 from tidewatch.operators.transforms import jitter_timestamps
 from tidewatch.operators.watermarks import EventTime
-from tidewatch.operators.windows import WINDOW_END, closed_windows
+from tidewatch.operators.windows import WINDOW_END
 from tidewatch.sinks.tables import NamedOutputs
 from tidewatch.sources.feeds import READINGS
 from tidewatch.storage import output_folder
@@ -62,8 +61,7 @@ def late_data_divert(
     """
 
     def step(readings: DataFrame, carry: Carry) -> dict[str, DataFrame]:
-        measures = {"seq": greatest("seq"), "cnt": row_count()}
-        counts, late = closed_windows(readings, ["sensor_id"], window, measures, EventTime(delay=delay), carry)
+        counts, late = window_count(readings, ["sensor_id"], window, EventTime(delay=delay), carry)
         notices = late.withColumn("message", fill(rules.LATE_MESSAGE, "sensor_id"))
         return {rules.MAIN_OUTPUT: counts, rules.LATE_OUTPUT: notices}
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import rules
-from tidewatch.functions.measures import of_partials, row_count, total
+from tidewatch.functions.measures import greatest, of_partials, row_count, total
 from tidewatch.functions.times import window_close
 from tidewatch.operators.ordered import with_running
 from tidewatch.operators.routing import Outputs, side_output
@@ -47,8 +47,12 @@ def window_count(
     event_time: EventTime = EventTime(),
     carry: Carry = NO_CARRY,
 ) -> Outputs:
-    """Count rows per key and window, as ``cnt``, and divert those whose window has closed to the side output."""
-    return closed_windows(rows, keys, size, {"cnt": row_count()}, event_time, carry)
+    """Count rows per key and window, and divert those whose window has closed to the side output.
+
+    Beside ``cnt``, a window's result holds the greatest arrival number that it covers.
+    """
+    measures = {event_time.order: greatest(event_time.order), "cnt": row_count()}
+    return closed_windows(rows, keys, size, measures, event_time, carry)
 
 
 def allowed_lateness(

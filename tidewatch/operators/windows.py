@@ -144,7 +144,8 @@ def trailing_totals(
     enter, read, leave = event(F.col(time), 1), event(F.col(time), 0), event(shifted(time, span), -1)
     events = rows.select("*", F.inline(F.array(enter, read, leave)))
     changes = {name: total(as_column(value) * F.col("_sign")) for name, value in totals.items()}
-    summed = with_running(slice_hot_keys(events, keys, ["_at", "_reads", order]), changes)
+    reads = rows.withColumns({"_at": F.col(time), "_reads": F.lit(True)})
+    summed = with_running(slice_hot_keys(events, keys, ["_at", "_reads", order], like=reads), changes)
     return summed.rows.where("_reads").select(*rows.columns, *totals)
 
 

@@ -19,6 +19,8 @@ def history_and_stream(
     stored = feed.read(spark, data_dir)
     saved = output / "checkpoint/handover"
     if not saved.exists():
+        if last_seq is not None and feed.read_raw(spark, data_dir).where(F.col("seq") >= last_seq).isEmpty():
+            raise ValueError(f"The stored {feed.name} don't reach seq {last_seq}; rows still to come would be skipped.")
         with saved.publish() as draft:
             draft.write_text("last_seq", str(halfway(stored) if last_seq is None else last_seq))
     cut = int(saved.read_text("last_seq"))

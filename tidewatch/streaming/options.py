@@ -57,7 +57,7 @@ class RunOptions:
     def execute(self, writer: DataStreamWriter, output: Folder) -> None:
         """Start the query and return when it has stopped."""
         query = self.start(writer, output)
-        limited = self.mode is Mode.FOLLOW and self.follow_for
+        limited = self.mode is Mode.FOLLOW and self.follow_for is not None
         try:
             query.awaitTermination(self.follow_for.total_seconds() if limited else None)
         finally:

@@ -1,8 +1,10 @@
 """Rising-value alerts with timers on the wall clock, kept in Spark's state store."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import timedelta
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,33 @@ POLL_SECONDS = 0.05
 TRIGGERS_PER_HORIZON = 5
 
 
+class Watch(NamedTuple):
+    """A key's latest row and the deadline of its pending timer, in epoch milliseconds."""
+
+    last_value: float = math.nan
+    last_seq: int | None = None
+    deadline: int | None = None
+
+    def is_due(self, now: int) -> bool:
+        return self.deadline is not None and self.deadline <= now
+
+    def advance(self, chunks: Iterable[pd.DataFrame], now: int, horizon: timedelta) -> "Watch":
+        """The state after a micro-batch that starts at ``now``, whose rows come in unordered ``chunks``."""
+        deadline = None if self.is_due(now) else self.deadline
+        rows = None
+        for chunk in chunks:
+            rows = decisive_rows(chunk if rows is None else pd.concat([rows, chunk]))
+        if rows is None:
+            return self._replace(deadline=deadline)
+
+        changes = np.diff(rows["value"].to_numpy(), prepend=self.last_value)
+        if (changes < 0).any():
+            deadline = None
+        if changes[-1] >= 0 and deadline is None:
+            deadline = now + horizon // MILLISECOND
+        return Watch(float(rows["value"].iloc[-1]), int(rows["position"].iloc[-1]), deadline)
+
+
 def wall_clock_rising_alerts(
     stream: DataFrame, key: str, value: str, horizon: timedelta = rules.RISE_HORIZON, order: str = "seq"
 ) -> DataFrame:
@@ -30,32 +59,19 @@ def wall_clock_rising_alerts(
     micro-batch. An alert has ``key``, its deadline as ``fired_at`` and the key's latest row as
     ``last_seq``. It comes with the first micro-batch after that deadline.
     """
-    horizon_ms = horizon // MILLISECOND
 
     def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return map(decisive_rows, chunks)
 
     def watch(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentProcessingTimeMs()
-        last_value, last_seq, deadline = state.get if state.exists else (np.nan, None, None)
-        if deadline is not None and deadline <= now:
-            yield pd.DataFrame({"key": group, "deadline": deadline, "last_seq": last_seq})
-            deadline = None
-
-        if not state.hasTimedOut:
-            rows = None
-            for chunk in chunks:
-                rows = decisive_rows(pd.concat([rows, chunk]))
-            changes = np.diff(rows["value"].to_numpy(), prepend=last_value)
-            if (changes < 0).any():
-                deadline = None
-            if changes[-1] >= 0 and deadline is None:
-                deadline = now + horizon_ms
-            last_value, last_seq = float(rows["value"].iloc[-1]), int(rows["position"].iloc[-1])
-
-        state.update((last_value, last_seq, deadline))
-        if deadline is not None:
-            state.setTimeoutDuration(deadline - now)
+        known = Watch(*state.get) if state.exists else Watch()
+        if known.is_due(now):
+            yield pd.DataFrame({"key": group, "deadline": known.deadline, "last_seq": known.last_seq})
+        known = known.advance([] if state.hasTimedOut else chunks, now, horizon)
+        state.update(tuple(known))
+        if known.deadline is not None:
+            state.setTimeoutDuration(known.deadline - now)
 
     narrow = stream.select(key, order, F.col(value).cast("double")).toDF("key", "position", "value")
     alerts = (
@@ -113,6 +129,7 @@ def run_with_timers(
 
 
 def _await_quiet(query: StreamingQuery, duration: timedelta) -> None:
+    """Wait for a micro-batch that began more than ``duration`` after the last one with input had ended."""
     quiet_since = None
     while not query.awaitTermination(POLL_SECONDS):
         for batch in query.recentProgress:
