@@ -33,6 +33,18 @@ def test_a_reducer_that_forgets_runs_in_parallel_slices_with_the_very_same_resul
     assert values(reduced, "n", by="seq") == list(accumulate(values(rows, "n", by="seq"), halfway))
 
 
+def test_a_long_memory_costs_only_the_cuts_that_it_spans(spark, tiny_limits):
+    def last_nonzero(so_far, number):
+        return number or so_far
+
+    numbers = [0 if 300 <= seq < 400 else seq for seq in range(1, 1000)]
+    rows = numbered(spark, "id string, n int", [("a", number) for number in numbers])
+    reduced = rolling_reduce(rows, ["id"], "n", last_nonzero)
+    assert "Union" in plan_of(reduced), "no cut was given up"
+    assert "MapInArrow" not in plan_of(reduced), "the key was run again in one piece"
+    assert values(reduced, "n", by="seq") == list(accumulate(numbers, last_nonzero))
+
+
 @pytest.mark.parametrize(
     ("drain", "at_the_end"), [(False, []), (True, [("a", 3000, 3), ("b", 3500, 1), ("b", 4500, 2), ("b", 5500, 3)])]
 )

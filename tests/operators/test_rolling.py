@@ -39,7 +39,7 @@ def test_null_is_a_key_and_a_value_like_any_other(spark, any_limits):
 @pytest.mark.parametrize(("inclusive", "expected"), [(True, [1, 3, 7, 15]), (False, [None, 1, 3, 7])])
 def test_running_measures_reach_across_slices(spark, tiny_limits, inclusive, expected):
     sliced = slice_hot_keys(series(spark, [1, 2, 4, 8]), [], ["seq"])
-    assert sliced.has_cuts
+    assert sliced.cuts
     summed = with_running(sliced, {"sum": total("temperature")}, inclusive=inclusive)
     assert values(summed.rows, "sum", by="seq") == expected
 

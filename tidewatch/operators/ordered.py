@@ -23,7 +23,7 @@ def with_running(sliced: Sliced, measures: Measures, *, inclusive: bool = True,
 
     within = sliced.within().rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     running = rows.withColumns({name: measure.aggregate(name).over(within) for name, measure in measures.items()})
-    if sliced.has_cuts:
+    if sliced.cuts:
         # One row per slice, so the broadcast is bounded by the number of cuts.
         inherited = F.broadcast(_from_earlier_slices(sliced.with_rows(rows), measures))
         combined = {name: measure.combine(F.col("_inherited")[name], F.col(name)) for name, measure in measures.items()}
@@ -62,7 +62,7 @@ def _look_back(sliced: Sliced, columns: Sequence[str], depth: int, added: Mappin
     if not carry.final:
         slot.keep(last_rows(needed, sliced.keys, sliced.order, depth).withColumn(SLICE, F.lit(0)))
 
-    if sliced.has_cuts:
+    if sliced.cuts:
         tails = last_rows(needed.where(sliced.is_cut), sliced.partition, sliced.order, depth)
         # A row is needed by every slice that begins within its reach, which is several if they are short.
         in_reach = F.collect_set(SLICE).over(sliced.across().orderBy(*sliced.order).rowsBetween(1, depth))

@@ -42,7 +42,7 @@ def runs(
     wanted = F.lit(True) if where is None else where
     sliced = slice_hot_keys(rows, keys, order)
     found = _runs_within_slices(sliced, columns, starts_run, measures)
-    if sliced.has_cuts:
+    if sliced.cuts:
         pieces = found.withColumn("_at_cut", sliced.is_cut & ((F.col("_run") == 1) | F.col("_ends_slice")))
         undecided = pieces.where(F.col("_at_cut") | wanted)
         found = _join_across_slices(sliced.with_rows(undecided), columns, starts_run, measures)

@@ -6,8 +6,8 @@ Each row's result depends on the state that all earlier rows left, which seems t
 one task. But most logic forgets: a moving average or a timer is in the same state after a long
 enough run of rows, however it started. So every slice of a hot key first warms up on the rows just
 before it, and all slices run at once. If each one's warmed-up state then equals the state in which
-its predecessor really ended, the results are exactly those of a single pass. A key that fails this
-check is run again in one piece.
+its predecessor really ended, the results are exactly those of a single pass. Where the states
+differ, the key is run again without that cut. Only logic that never forgets ends up in one piece.
 """
 
 import json
@@ -24,11 +24,12 @@ from pyspark.sql.types import StructType
 
 from tidewatch.plans.arrow import Block, keyed_schema, map_sorted, stretches, to_list
 from tidewatch.plans.groups import last_rows
-from tidewatch.plans.slices import SLICE, Sliced, whole_keys
+from tidewatch.plans.slices import SLICE, Sliced, cut_at
 from tidewatch.settings import WARM_UP_ROWS
 from tidewatch.storage import materialize
 
 STATE = "_state"
+REACH_GROWTH = 4
 
 _WARM_UP = "_warm_up"
 _IS_LAST = "_is_last"
@@ -53,23 +54,31 @@ class Fold:
     close: Callable[[tuple, Any], Outcome] | None = None
 
 
-def run_fold(sliced: Sliced, fold: Fold) -> DataFrame:
+def run_fold(sliced: Sliced, fold: Fold, reach: int = 1) -> DataFrame:
     """Run ``fold``; ``emitted`` and ``final_states`` take the result apart.
 
     The rows need a ``STATE`` column. It is null except on at most one row per key, with null order,
-    that holds the state to start from.
+    that holds the state to start from. From each cut at which the states differ, ``reach`` cuts are
+    given up. That number grows with every attempt, so there are only a few.
     """
-    if not sliced.has_cuts:
+    if not sliced.cuts:
         return _fold_slices(sliced, fold)
 
     attempt = materialize(_fold_slices(sliced, fold))
-    hashes = _mistaken_keys(sliced, attempt)
-    if not hashes:
+    broken = _broken_cuts(sliced, attempt)
+    if not broken:
         return attempt
 
-    failed = sliced.key_hash.isin(hashes)
-    again = whole_keys(sliced.unsliced().where(failed), sliced.keys, sliced.order)
-    return attempt.where(~failed).unionByName(_fold_slices(again, fold))
+    hashes = {sliced.cuts[index].key_hash for index in broken}
+    sound, resume_at = [], 0
+    for index, cut in enumerate(sliced.cuts):
+        if index in broken:
+            resume_at = index + reach
+        if index >= resume_at and cut.key_hash in hashes:
+            sound.append(cut)
+    failed = sliced.key_hash.isin(sorted(hashes))
+    again = cut_at(sliced.unsliced().where(failed), sliced.keys, sliced.order, sound)
+    return attempt.where(~failed).unionByName(run_fold(again, fold, reach * REACH_GROWTH))
 
 
 def emitted(folded: DataFrame) -> DataFrame:
@@ -82,14 +91,14 @@ def final_states(folded: DataFrame, keys: Iterable[str]) -> DataFrame:
     return folded.where(F.col(f"{_END}.{_IS_LAST}")).select(*keys, f"{_END}.{STATE}")
 
 
-def _mistaken_keys(sliced: Sliced, attempt: DataFrame) -> list[int]:
-    """The hashes of the cut keys whose slices don't link up, state to state, through to the last."""
+def _broken_cuts(sliced: Sliced, attempt: DataFrame) -> set[int]:
+    """The indexes of the cuts after which no slice began in the state in which the one before had ended."""
     ends = attempt.where(sliced.is_cut & F.col(_END).isNotNull()).select(*sliced.keys, f"{_END}.*")
-    in_order = sliced.across().orderBy(SLICE)
-    began_right = F.col("_assumed").eqNullSafe(F.lag(STATE).over(in_order))
-    is_followed = F.col(_IS_LAST) | F.lead(SLICE).over(in_order).isNotNull()
-    links = ends.select(sliced.key_hash.alias("key_hash"), (began_right & is_followed).alias("holds"))
-    return [link.key_hash for link in links.where(~F.col("holds")).distinct().collect()]
+    in_order, number = sliced.across().orderBy(SLICE), F.col(SLICE)
+    began_wrong = ~F.col("_assumed").eqNullSafe(F.lag(STATE).over(in_order))
+    is_dead_end = ~F.col(_IS_LAST) & F.lead(SLICE).over(in_order).isNull()
+    indexes = ends.select(F.when(began_wrong, number - 1).when(is_dead_end, number).alias("cut"))
+    return {row.cut for row in indexes.dropna().collect()}
 
 
 def _fold_slices(sliced: Sliced, fold: Fold) -> DataFrame:
@@ -128,7 +137,7 @@ def _fold_slices(sliced: Sliced, fold: Fold) -> DataFrame:
 def _with_warm_up(sliced: Sliced) -> DataFrame:
     """The rows, with the last ones of each slice copied to the front of the next."""
     own = sliced.rows.withColumn(_WARM_UP, F.lit(False))
-    if not sliced.has_cuts:
+    if not sliced.cuts:
         return own
     followed = own.where(sliced.is_cut & ~sliced.is_last)
     tails = last_rows(followed, sliced.partition, sliced.order, WARM_UP_ROWS.of(own))

@@ -10,9 +10,10 @@ A row's slice depends on nothing but its own values, so a task that is run again
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,21 +31,24 @@ PROBES_PER_SLICE = 8
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+class Cut(NamedTuple):
+    """The last row of a slice: the hash of its key, and as JSON its place in the order."""
+
+    key_hash: int
+    point: str
+
+
 @dataclass(frozen=True)
 class Sliced:
-    """Rows with a ``SLICE`` number that never falls along a key's order. Uncut keys are in slice 0.
+    """Rows with a ``SLICE`` number that never falls along a key's order.
 
-    ``last_slices`` maps the hash of each cut key to the number of its last slice.
+    A row of a cut key has the number of ``cuts`` that precede it. Uncut keys are in slice 0.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    last_slices: Mapping[int, int] = field(default_factory=dict)
-
-    @property
-    def has_cuts(self) -> bool:
-        return bool(self.last_slices)
+    cuts: tuple[Cut, ...] = ()
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -58,12 +62,13 @@ class Sliced:
     @property
     def is_cut(self) -> Column:
         """Whether a row's key was cut."""
-        return self.key_hash.isin(list(self.last_slices))
+        return self.key_hash.isin(sorted({cut.key_hash for cut in self.cuts}))
 
     @property
     def is_last(self) -> Column:
         """Whether a row lies in its key's last slice."""
-        entries = ", ".join(f"{key_hash}L, {last}" for key_hash, last in self.last_slices.items())
+        last_slices = {cut.key_hash: number for number, cut in enumerate(self.cuts, 1)}
+        entries = ", ".join(f"{key_hash}L, {last}" for key_hash, last in last_slices.items())
         last = F.try_element_at(F.expr(f"cast(map({entries}) as map<bigint, int>)"), self.key_hash)
         return F.col(SLICE) == F.coalesce(last, F.lit(0))
 
@@ -98,30 +103,35 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], l
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(tasks * SLICES_PER_TASK, MAX_CUTS)
     min_hot_rows = MIN_HOT_ROWS.of(rows)
-    point = F.struct(_key_hash(keys).alias("_key"), *(F.col(name).alias(f"_{n}") for n, name in enumerate(order)))
-    draw = F.xxhash64(*keys, *order)
-    probes = _probe(rows if like is None else like, point, draw, slices * PROBES_PER_SLICE, min_hot_rows)
+    probes = _probe(rows if like is None else like, keys, order, slices * PROBES_PER_SLICE, min_hot_rows)
 
     size = sum(probe.weight for probe in probes)
     hot_size = max(size * SLICES_PER_TASK / slices, min_hot_rows) if keys else 0
-    cuts, last_slices = _choose_cuts(probes, hot_size, size / slices)
+    return cut_at(rows, keys, order, _choose_cuts(probes, hot_size, size / slices))
+
+
+def cut_at(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Cut]) -> Sliced:
+    """Number the slices between the given ``cuts``, which must be in order."""
     if not cuts:
         return whole_keys(rows, keys, order)
-
-    sliced = Sliced(rows, tuple(keys), tuple(order), last_slices)
-    return sliced.with_rows(_number_slices(rows, F.when(sliced.is_cut, point), cuts))
+    sliced = Sliced(rows, tuple(keys), tuple(order), tuple(cuts))
+    return sliced.with_rows(_number_slices(rows, F.when(sliced.is_cut, _point(keys, order)), cuts))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def _probe(rows: DataFrame, point: Column, draw: Column, limit: int, min_hot_rows: int) -> list[Row]:
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_key_hash(keys).alias("_key"), *(F.col(name).alias(f"_{n}") for n, name in enumerate(order)))
+
+
+def _probe(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, min_hot_rows: int) -> list[Row]:
     """At most ``limit`` sorted points, each weighted by the number of rows that it stands for."""
     # Even the smallest hot key leaves some hundred rows after thinning.
     thinning = max(1, min_hot_rows // 500)
     return (
-        rows.select(point.alias("point"), draw.alias("draw"))
+        rows.select(_point(keys, order).alias("point"), F.xxhash64(*keys, *order).alias("draw"))
         .where(F.col("draw") <= 2**64 // thinning - 2**63 - 1)
         .groupBy(F.pmod("draw", F.lit(limit)))
         .agg(F.min_by("point", "draw").alias("point"), (F.count("*") * thinning).alias("weight"))
@@ -132,9 +142,9 @@ def _probe(rows: DataFrame, point: Column, draw: Column, limit: int, min_hot_row
     )
 
 
-def _choose_cuts(probes: list[Row], hot_size: float, slice_size: float) -> tuple[list[str], dict[int, int]]:
-    """The points after which to cut the keys with more than ``hot_size`` rows, and each one's last slice."""
-    cuts, last_slices = [], {}
+def _choose_cuts(probes: list[Row], hot_size: float, slice_size: float) -> list[Cut]:
+    """Where to cut the keys with more than ``hot_size`` rows."""
+    cuts = []
     for key_hash, group in groupby(probes, lambda probe: probe.key_hash):
         of_key = list(group)
         if sum(probe.weight for probe in of_key) <= hot_size:
@@ -143,16 +153,15 @@ def _choose_cuts(probes: list[Row], hot_size: float, slice_size: float) -> tuple
         for probe in of_key[:-1]:
             filled += probe.weight
             if filled >= slice_size:
-                cuts.append(probe.json)
-                last_slices[key_hash] = len(cuts)
+                cuts.append(Cut(key_hash, probe.json))
                 filled = 0
-    return cuts, last_slices
+    return cuts
 
 
-def _number_slices(rows: DataFrame, point: Column, cuts: Sequence[str]) -> DataFrame:
+def _number_slices(rows: DataFrame, point: Column, cuts: Sequence[Cut]) -> DataFrame:
     """Count the ``cuts`` below each row's ``point``, by binary search in an array that is part of the query."""
     [(_, point_type)] = rows.select(point).dtypes
-    ladder = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{point_type}>")
+    ladder = F.from_json(F.lit(f"[{','.join(cut.point for cut in cuts)}]"), f"array<{point_type}>")
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
     sought = F.col("_point")
 

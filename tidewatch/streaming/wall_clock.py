@@ -128,14 +128,15 @@ def run_with_timers(
     return read_stream_output(stream, output, name)
 
 
-def _await_quiet(query: StreamingQuery, duration: timedelta) -> None:
-    """Wait for a micro-batch that began more than ``duration`` after the last one with input had ended."""
-    quiet_since = None
+def _await_quiet(query: StreamingQuery, horizon: timedelta) -> None:
+    """Wait for a micro-batch that began more than ``horizon`` after the last one that can have set a timer."""
+    last_set = None
     while not query.awaitTermination(POLL_SECONDS):
         for batch in query.recentProgress:
             started = pd.Timestamp(batch.timestamp)
-            if batch.numInputRows or quiet_since is None:
-                ended = started + batch.batchDuration * MILLISECOND
-                quiet_since = max(quiet_since or ended, ended)
-            elif started - quiet_since > duration:
+            if batch.numInputRows or last_set is None:
+                # A micro-batch reads its clock after it starts, but before it turns to its rows.
+                set_by = started + (batch.batchDuration - batch.durationMs.get("addBatch", 0)) * MILLISECOND
+                last_set = max(last_set or set_by, set_by)
+            elif started - last_set > horizon:
                 return
