@@ -1,7 +1,7 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.helpers import deliver, values
 from tidewatch.operators.rolling import rolling_sum
@@ -71,6 +71,14 @@ def test_a_finished_job_can_be_rerun_but_takes_no_more_input(add, copy, run):
         copy(run)
 
 
+def test_a_run_that_failed_to_start_does_not_bind_the_next(spark, folder, add, copy):
+    add(1)
+    add(2)
+    with pytest.raises(AnalysisException, match="Sorting is not supported"):
+        run_to_table(NUMBERS.stream(spark, folder.path).orderBy("seq"), lambda rows, carry: rows, folder)
+    assert copy(RunOptions(max_files_per_batch=1)) == [1, 2]
+
+
 def test_a_job_can_start_before_its_first_input(tmp_path, add, copy):
     (tmp_path / "numbers.parquet").mkdir()
     assert copy(PAUSE) == []

@@ -42,11 +42,9 @@ def run_steps(
     job fails rather than process a micro-batch that goes back in it. ``history`` is a stored table
     that is processed once, before the stream, which then starts from the state that it left.
     """
-    batches = _Batches(step, output / "checkpoint/carry", order)
+    batches = _Batches(step, output / "checkpoint/carry", order, run.is_single_batch(output))
     if history is not None:
         batches.process(history, BEFORE_STREAM)
-    if run.is_single_batch(output):
-        batches.expect_single_batch()
     for_each_batch(stream, batches.process, output, run)
     if run.mode is Mode.FINISH:
         batches.finish(stream)
@@ -102,31 +100,32 @@ class _Batches:
     MANIFEST = "manifest.json"
     SINGLE_BATCH = "single-batch"
 
-    def __init__(self, step: Step, folder: Folder, order: Sequence[str]) -> None:
+    def __init__(self, step: Step, folder: Folder, order: Sequence[str], single_batch: bool) -> None:
         self._step = step
         self._folder = folder
         self._order = order
+        self._single_batch = single_batch
         self._own = OwnFolders()
         self._done = max(folder.numbers("batch"), default=None)
 
-    def expect_single_batch(self) -> None:
-        """Note that micro-batch 0 ends the input, so that it and any replay of it need keep nothing."""
-        if not (self._folder / self.SINGLE_BATCH).exists():
-            self._folder.write_text(self.SINGLE_BATCH, "")
-
     def process(self, rows: DataFrame, batch_id: int) -> None:
         last_input = self._manifest()["last_input"]
         if last_input is not None and batch_id > last_input:
             raise FeedOrderError("New input arrived after an earlier run had declared the end of input.")
         if self._done is None or batch_id > self._done:
-            is_all = batch_id == 0 and (self._folder / self.SINGLE_BATCH).exists()
-            self._run(rows, batch_id, last_input=0 if is_all else None)
+            self._run(rows, batch_id, last_input=0 if batch_id == 0 and self._first_is_last() else None)
 
     def finish(self, stream: DataFrame) -> None:
         """Let the operators release what they were holding back for more input."""
         if self._manifest()["last_input"] is None:
             self._run(no_rows(stream), self._done + 1, last_input=self._done)
 
+    def _first_is_last(self) -> bool:
+        """Whether micro-batch 0 ends the input. That is saved, because a replay must treat it the same way."""
+        if self._single_batch:
+            self._folder.write_text(self.SINGLE_BATCH, "")
+        return (self._folder / self.SINGLE_BATCH).exists()
+
     def _run(self, rows: DataFrame, batch_id: int, last_input: int | None) -> None:
         spark = rows.sparkSession
         with temporary_tables(), closing(Carry(self._load(spark), final=last_input is not None)) as carry:
