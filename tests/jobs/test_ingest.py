@@ -1,5 +1,6 @@
 import json
 import math
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,12 @@ import pytest
 from tests.compare import query
 from tests.helpers import deliver, values
 from tidewatch.jobs.counters.totals import running_totals_of
-from tidewatch.jobs.ingest.readings import export_reading_text, ingest_reading_lines, validate_readings
+from tidewatch.jobs.ingest.readings import (
+    compact_reading_log,
+    export_reading_text,
+    ingest_reading_lines,
+    validate_readings,
+)
 from tidewatch.jobs.ingest.transactions import ingest_transaction_lines, transaction_ledger_merge
 from tidewatch.sinks.tables import AppendTable, VersionedOutput
 from tidewatch.sources.feeds import (
@@ -19,6 +25,8 @@ from tidewatch.sources.feeds import (
     InvalidRows,
     SchemaMismatch,
 )
+from tidewatch.streaming.options import RunOptions
+from tidewatch.streaming.steps import run_to_table
 
 
 def message(sensor_id='"a"', timestamp="1", temperature="2", more=""):
@@ -113,6 +121,18 @@ def test_validation_names_missing_and_mistyped_columns(spark, tmp_path):
         validate_readings(spark, str(tmp_path))
 
 
+def test_a_compacted_log_is_whole_and_can_be_streamed_file_by_file(spark, awkward_dir, folder):
+    stretches = values(compact_reading_log(spark, str(awkward_dir), folder.path, rows_per_file=150))
+    assert len(stretches) == 6
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(stretches))
+
+    run = RunOptions(max_files_per_batch=1)
+    compacted = READINGS.stream_raw(spark, VersionedOutput(folder / "feeds").current().path, run)
+    streamed = run_to_table(compacted, lambda rows, carry: rows, folder, run, order=["seq"])
+    assert len(AppendTable(folder / "results").batches()) > len(stretches)
+    assert repr(values(streamed)) == repr(values(READINGS.read_raw(spark, str(awkward_dir))))
+
+
 def test_exported_text_has_one_line_per_reading_and_is_replaced_by_a_rerun(spark, awkward_dir, folder):
     for _ in range(2):
         lines = export_reading_text(spark, str(awkward_dir), folder.path)

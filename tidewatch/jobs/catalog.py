@@ -15,6 +15,7 @@ _ALL = (
     readings.ingest_reading_lines,
     readings.validate_readings,
     readings.dedupe_readings,
+    readings.compact_reading_log,
     readings.export_reading_text,
     transactions.ingest_transaction_lines,
     transactions.transaction_ledger_merge,

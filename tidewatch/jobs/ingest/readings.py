@@ -1,4 +1,4 @@
-"""Parsing, checking, deduplicating and exporting sensor readings."""
+"""Parsing, checking, deduplicating, compacting and exporting sensor readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tidewatch import rules
 from tidewatch.functions.text import fill
 from tidewatch.operators.duplicates import first_per
+from tidewatch.sinks.logs import write_log
 from tidewatch.sinks.streams import split_stream
 from tidewatch.sinks.tables import Ledger, NamedOutputs, VersionedOutput
 from tidewatch.sources.feeds import READING_LINES, READINGS, InvalidRows
 from tidewatch.sources.lines import OK, parse_reading_lines, split_by_status
-from tidewatch.storage import output_folder
+from tidewatch.storage import Folder, output_folder
 from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_steps
@@ -71,6 +72,25 @@ def dedupe_readings(
     return ledger.read()
 
 
+def compact_reading_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, rows_per_file: int = 250_000
+) -> DataFrame:
+    """Rewrite the raw readings as evenly sized files in log order, and list the stretch that each one holds.
+
+    A backlog of unordered files must be streamed as one micro-batch. With the version that this job
+    publishes as its data folder, a stream can take a few files at a time and save progress in between.
+    """
+    readings, name = READINGS.read_raw(spark, data_dir), f"{READINGS.name}.parquet"
+    feeds = VersionedOutput(output_folder(spark, output) / "feeds")
+    version = feeds.publish(lambda path: write_log(readings, Folder(spark, path) / name, rows_per_file))
+    return (
+        READINGS.read_raw(spark, version.path)
+        .groupBy("_metadata.file_name")
+        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("cnt"))
+        .drop("file_name")
+    )
+
+
 def export_reading_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every reading as a line of UTF-8 text, in place of any earlier export, and return the lines."""
     line = fill(rules.READING_TEXT, "sensor_id", F.unix_millis("ts"), "temperature")

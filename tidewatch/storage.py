@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -54,6 +55,13 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(int(number) for number in re.findall(rf"/{label}=(-?\d+)[,}}]", listing))
 
+    def date_parts_in_order(self) -> None:
+        """Date the files that Spark wrote here one second apart, in the order of their partitions, up to now."""
+        parts = [status.getPath() for status in self._files.globStatus((self / "part-*")._location)]
+        parts.sort(key=lambda part: int(part.getName().split("-")[1]))
+        for second, part in enumerate(parts, int(time.time()) - len(parts)):
+            self._files.setTimes(part, 1000 * second, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._location)
         try:
