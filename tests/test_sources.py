@@ -1,8 +1,9 @@
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
-from tests.helpers import table, values
+from tests.helpers import deliver, table, values
 from tidewatch.sinks.streams import append_stream
 from tidewatch.sources.feeds import SMOKE
 from tidewatch.sources.history import history_and_stream
@@ -14,10 +15,18 @@ from tidewatch.streaming.options import RunOptions
 def test_feeds_are_read_from_any_format_as_tables_and_streams(spark, folder, file_format):
     samples = table(spark, SMOKE.schema, [(1, 1709250300123, 0.5, 1709250300456), (2, None, 0.5, 1709250300456)])
     samples.write.save((folder / f"{SMOKE.name}.{file_format}").path, file_format, header=True)
+    SMOKE.require_schema(spark, folder.path)
     streamed = append_stream(SMOKE.stream(spark, folder.path), folder)
     assert values(SMOKE.read(spark, folder.path)) == values(streamed) == [(1, 1709250300123, 0.5, 1709250300456)]
 
 
+def test_times_without_a_zone_are_read_as_utc(spark, tmp_path):
+    naive = pa.array([1000], pa.timestamp("us"))
+    deliver(tmp_path, SMOKE, pa.table({"seq": [1], "ts": naive, "measure": [0.5], "arrived_at": naive}))
+    SMOKE.require_schema(spark, str(tmp_path))
+    assert values(SMOKE.read(spark, str(tmp_path))) == [(1, 1, 0.5, 1)]
+
+
 def test_a_missing_feed_is_named(spark, folder):
     with pytest.raises(FileNotFoundError, match=SMOKE.name):
         SMOKE.read(spark, folder.path)

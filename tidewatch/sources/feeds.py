@@ -87,10 +87,12 @@ class Feed:
     def require_schema(self, spark: SparkSession, data_dir: str) -> None:
         """Raise ``SchemaMismatch`` unless the stored data has every declared column, as declared.
 
-        Text formats store no types; a value that doesn't fit its column fails when it is read.
+        Times without a zone pass, and are read as UTC. Text formats store no types; a value that
+        doesn't fit its column fails when it is read.
         """
         location, file_format = self._locate(spark, data_dir)
-        stored = dict(spark.read.load(location.path, file_format, **FORMATS[file_format]).dtypes)
+        found = spark.read.load(location.path, file_format, **FORMATS[file_format]).dtypes
+        stored = {name: "timestamp" if kind == "timestamp_ntz" else kind for name, kind in found}
         declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
         problems = [
             f"{name} should be {kind} but is {stored.get(name, 'missing')}"
