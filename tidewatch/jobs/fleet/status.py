@@ -9,7 +9,7 @@ from tidewatch.functions.measures import row_count, total
 from tidewatch.functions.numbers import celsius
 from tidewatch.functions.times import micros
 from tidewatch.operators.callbacks import KeyContext, keyed_process
-from tidewatch.operators.runs import sessions
+from tidewatch.operators.runs import rows_around_gaps, sessions
 from tidewatch.sinks.streams import upsert_stream
 from tidewatch.sinks.tables import KeyedTable
 from tidewatch.sources.feeds import ARRIVAL, READINGS
@@ -60,8 +60,9 @@ def silent_sensor_alerts(
         sensor.emit(deadline, sensor.state)
 
     def step(readings: DataFrame, carry: Carry) -> DataFrame:
+        edges = rows_around_gaps(readings, ["sensor_id"], silence, *ARRIVAL)
         schema = "fired_at timestamp, last_seq bigint"
-        return keyed_process(readings, ["sensor_id"], on_reading, on_timer, schema, carry=carry)
+        return keyed_process(edges, ["sensor_id"], on_reading, on_timer, schema, condensed_from=readings, carry=carry)
 
     stream = READINGS.stream(spark, data_dir, run).select("sensor_id", *ARRIVAL)
     return run_to_table(stream, step, output_folder(spark, output), run, order=ARRIVAL, name="alerts")

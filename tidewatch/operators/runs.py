@@ -64,6 +64,16 @@ def sessions(rows: DataFrame, keys: Sequence[str], gap: timedelta, measures: Mea
     return numbered.groupBy(*keys, "_session").agg(*of_partials(measures)).drop("_session")
 
 
+def rows_around_gaps(rows: DataFrame, keys: Sequence[str], gap: timedelta, clock: str, order: str = "seq") -> DataFrame:
+    """The keys, ``clock`` and ``order`` of a few rows that show just the same silences of ``gap`` or more as all do.
+
+    They are the first and last of each window of length ``gap``, and are picked before the shuffle.
+    """
+    place = F.struct(clock, order)
+    ends = F.array_distinct(F.array(F.min(place), F.max(place))).alias("_ends")
+    return rows.groupBy(*keys, window_end(clock, gap)).agg(ends).select(*keys, F.inline("_ends"))
+
+
 def _runs_within_slices(sliced: Sliced, columns: Sequence[str], starts_run: StartsRun, measures: Measures) -> DataFrame:
     within = sliced.within()
     position = F.row_number().over(within)
