@@ -16,7 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tidewatch-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "3g",
             # Tests plan many small queries, for which the JVM's optimizing compiler never pays off.
             "spark.driver.extraJavaOptions": (

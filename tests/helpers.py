@@ -22,11 +22,13 @@ from tidewatch.streaming.carry import Carry, Contents
 # Limits so low that a few hundred rows take the paths meant for hot keys and huge inputs.
 TINY_LIMITS = {
     settings.MIN_HOT_ROWS.key: "1",
+    settings.MIN_SUMMARIZED_ROWS.key: "1",
     settings.MAX_GROUP_ROWS.key: "12",
     settings.MAX_LOOKUP_ROWS.key: "3",
     settings.MAX_BROADCAST_ROWS.key: "2",
     settings.WARM_UP_ROWS.key: "4",
 }
+TINY_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
 
 def arrow_table(schema: str, rows: Sequence[Sequence]) -> pa.Table:

@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, run_sql
 from tests.helpers import forget_last_commit
 from tidewatch.jobs.catalog import JOBS
 from tidewatch.jobs.definitions import definition, has_definition
-from tidewatch.settings import MIN_HOT_ROWS
+from tidewatch.settings import MIN_HOT_ROWS, MIN_SUMMARIZED_ROWS
 from tidewatch.streaming.options import Mode, RunOptions
 
 # These depend on when their input comes, by design. Their restarts are tested with the rest of their behaviour.
@@ -34,7 +34,7 @@ def interrupted(run_each, tmp_path_factory):
             awkward_feeds.write_delivery(data_dir, number)
         return job(spark, str(data_dir), str(output), RunOptions(Mode.FINISH, max_files_per_batch=1))
 
-    return run_each(crash_and_resume, {MIN_HOT_ROWS.key: "1"})
+    return run_each(crash_and_resume, {MIN_HOT_ROWS.key: "1", MIN_SUMMARIZED_ROWS.key: "1"})
 
 
 @pytest.mark.slow

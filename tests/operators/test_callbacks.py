@@ -1,17 +1,18 @@
+import operator
 from datetime import timedelta
 from itertools import accumulate
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import configured, in_micro_batches, numbered, plan_of, values
+from tests.helpers import TINY_ARROW_BATCHES, configured, in_micro_batches, numbered, plan_of, values
 from tidewatch.operators.callbacks import keyed_process, rolling_reduce, window_apply
 from tidewatch.plans.groups import GroupTooLarge
 from tidewatch.settings import MIN_HOT_ROWS
 from tidewatch.streaming.carry import NO_CARRY
 
 SECOND = timedelta(seconds=1)
-TINY_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
 
 def test_a_reducer_that_never_forgets_is_still_exact_on_a_hot_key(spark, any_limits):
@@ -33,6 +34,19 @@ def test_a_reducer_that_forgets_runs_in_parallel_slices_with_the_very_same_resul
     assert values(reduced, "n", by="seq") == list(accumulate(values(rows, "n", by="seq"), halfway))
 
 
+def test_an_associative_reducer_resumes_split_keys_even_if_they_share_a_hash(spark, tiny_limits):
+    def step(rows, carry):
+        return rolling_reduce(rows, ["left", "right"], "text", operator.add, carry=carry, associative=True)
+
+    # Nulls are skipped in hashing, so both keys get the same cuts, and each has slices without rows.
+    keys = [(None, "a"), ("a", None)]
+    delivered = [(*key, letter) for _ in range(2) for key in keys for letter in ascii_lowercase]
+    rows = numbered(spark, "left string, right string, text string", delivered)
+    first, second, _ = in_micro_batches(rows, [52, 104], step)
+    assert values(first, "text", by="seq") == 2 * list(accumulate(ascii_lowercase))
+    assert values(second, "text", by="seq") == 2 * list(accumulate(2 * ascii_lowercase))[26:]
+
+
 def test_a_long_memory_costs_only_the_cuts_that_it_spans(spark, tiny_limits):
     def last_nonzero(so_far, number):
         return number or so_far

@@ -1,6 +1,10 @@
+import random
 from datetime import timedelta
+from itertools import accumulate
 
-from tests.helpers import in_micro_batches, numbered, values
+import pytest
+
+from tests.helpers import TINY_ARROW_BATCHES, configured, in_micro_batches, numbered, values
 from tidewatch.operators.timers import rising_alerts, throttle
 
 SCHEMA = "id string, arrived_at timestamp, temperature double"
@@ -34,3 +38,49 @@ def test_held_back_rows_do_not_extend_the_pause(spark, any_limits):
     rows = numbered(spark, "id string, arrived_at timestamp", [("a", at) for at in (0, 0, 999, 1000, 1000, 1500, 2400)])
     passed = throttle(rows, ["id"], timedelta(seconds=1))
     assert values(passed, "seq", "arrived_at", "held_back") == [(1, 0, 0), (4, 1000, 2), (7, 2400, 2)]
+
+
+def mostly_stuck_readings():
+    """A hot sensor that seldom changes and a rare one, with tied times and long gaps."""
+    draw = random.Random(5)
+    times = accumulate(draw.choices([0, 1, 3, 90], [8, 8, 4, 0.2], k=900))
+    return [(draw.choice(["hot"] * 30 + [None]), at, draw.choice([20.0] * 70 + [19.0])) for at in times]
+
+
+def over_two_micro_batches(spark, readings, step, *columns):
+    with configured(spark, TINY_ARROW_BATCHES):
+        batches = in_micro_batches(numbered(spark, SCHEMA, readings), [400, len(readings)], step)
+    return sorted(row for batch in batches for row in values(batch, *columns))
+
+
+@pytest.mark.parametrize("pause", [4, 70])
+def test_throttling_a_split_key_equals_walking_it(spark, tiny_limits, pause):
+    def step(rows, carry):
+        return throttle(rows, ["id"], timedelta(milliseconds=pause), carry=carry)
+
+    readings, passed_at, held_back, expected = mostly_stuck_readings(), {}, {}, []
+    for seq, (key, at, _) in enumerate(readings, 1):
+        if key in passed_at and at < passed_at[key] + pause:
+            held_back[key] += 1
+        else:
+            expected.append((seq, held_back.get(key, 0)))
+            passed_at[key], held_back[key] = at, 0
+    assert over_two_micro_batches(spark, readings, step, "seq", "held_back") == expected
+
+
+@pytest.mark.parametrize("horizon", [4, 70])
+def test_timers_on_a_split_key_equal_walking_it(spark, tiny_limits, horizon):
+    def step(rows, carry):
+        return rising_alerts(rows, ["id"], "temperature", timedelta(milliseconds=horizon), carry=carry)
+
+    readings, latest, timers, expected = mostly_stuck_readings(), {}, {}, []
+    for seq, (key, at, temperature) in enumerate(readings, 1):
+        if key in timers and timers[key][1] <= at:
+            expected.append(timers.pop(key))
+        if key in latest and temperature >= latest[key]:
+            timers.setdefault(key, (seq, at + horizon))
+        else:
+            timers.pop(key, None)
+        latest[key] = temperature
+    expected.extend(timers.values())
+    assert over_two_micro_batches(spark, readings, step, "set_by_seq", "fired_at") == sorted(expected)

@@ -1,9 +1,14 @@
 from datetime import timedelta
+from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import deliver, values
+from tidewatch.operators.callbacks import rolling_reduce
+from tidewatch.operators.lateness import window_count
 from tidewatch.operators.rolling import rolling_sum
 from tidewatch.sinks.tables import AppendTable
 from tidewatch.sources.feeds import Feed
@@ -54,6 +59,40 @@ def test_a_crash_between_two_outputs_neither_loses_nor_repeats_rows(spark, folde
     assert values(first.read(), "total") == values(second.read(), "total") == [1, 3, 6]
 
 
+def test_tasks_that_die_midway_neither_lose_nor_repeat_rows(spark, folder, add, tiny_limits, tmp_path):
+    died = tmp_path / "died"
+
+    def fragile_sum(so_far, number):
+        if number == 20 and TaskContext.get().attemptNumber() == 0:
+            died.touch()
+            raise OSError("the machine went down")
+        return so_far + number
+
+    def step(rows, carry):
+        return rolling_reduce(rows, ["id"], "n", fragile_sum, carry=carry, associative=True)
+
+    add(*range(1, 301))
+    sums = run_to_table(NUMBERS.stream(spark, folder.path), step, folder)
+    assert died.exists()
+    assert values(sums, "n") == list(accumulate(range(1, 301)))
+
+
+def test_resuming_with_another_window_is_refused_and_does_no_harm(spark, folder, add):
+    def count(seconds, run):
+        def step(rows, carry):
+            timed = rows.withColumn("ts", F.timestamp_seconds("seq"))
+            return window_count(timed, ["id"], timedelta(seconds=seconds), carry=carry).main
+
+        return values(run_to_table(NUMBERS.stream(spark, folder.path), step, folder, run), "window_end", "cnt")
+
+    add(1, 2)
+    count(10, PAUSE)
+    add(3)
+    with pytest.raises(StreamingQueryException, match="saved state is for"):
+        count(60, PAUSE)
+    assert count(10, RunOptions()) == [(10_000, 3)]
+
+
 def test_input_that_goes_back_is_refused(add, copy):
     add(5)
     copy(PAUSE)

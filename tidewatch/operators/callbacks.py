@@ -10,6 +10,7 @@ from bisect import insort
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
+from functools import reduce
 from itertools import accumulate
 from typing import Any, NamedTuple
 
@@ -22,9 +23,10 @@ from tidewatch.operators.joins import latest_control_join
 from tidewatch.operators.watermarks import EventTime
 from tidewatch.operators.windows import WINDOW_END, closed_windows, tumbling_window
 from tidewatch.plans.arrow import transposed
-from tidewatch.plans.folds import STATE, Fold, Outcome, emitted, final_states, run_fold
+from tidewatch.plans.folds import STATE, Fold, Outcome, Shortcut, emitted, final_states, run_fold
 from tidewatch.plans.groups import Columns, DistributedLogic, apply_to_groups
 from tidewatch.plans.slices import slice_hot_keys, whole_keys
+from tidewatch.settings import MIN_HOT_ROWS, MIN_SUMMARIZED_ROWS
 from tidewatch.streaming.carry import NO_CARRY, Carry
 
 
@@ -69,7 +71,8 @@ def fold_by_key(
     """Run ``fold`` over each key's rows in ``order``. Rows ``aggregated`` by time aren't searched for hot keys."""
     slot = carry.slot("fold")
     seeded = slot.union(rows.withColumn(STATE, F.lit(None).cast("string")))
-    sliced = whole_keys(seeded, keys, order) if aggregated else slice_hot_keys(seeded, keys, order)
+    smallest = MIN_SUMMARIZED_ROWS if fold.shortcut else MIN_HOT_ROWS
+    sliced = whole_keys(seeded, keys, order) if aggregated else slice_hot_keys(seeded, keys, order, smallest=smallest)
     folded = carry.reuse_for_keeping(run_fold(sliced, fold))
     slot.keep(final_states(folded, keys))
     return emitted(folded)
@@ -82,18 +85,28 @@ def rolling_reduce(
     reducer: Callable[[Any, Any], Any],
     order: Sequence[str] = ("seq",),
     carry: Carry = NO_CARRY,
+    *,
+    associative: bool = False,
 ) -> DataFrame:
     """For every row, the keys, ``order`` and ``value`` replaced by ``reducer(result so far, value)``.
 
     A key's first value is its first result. The reducer need be neither associative nor commutative.
+    Say so if it is ``associative``, like a sum: hot keys are then split even though it never forgets.
     """
 
     def advance(key: tuple, so_far: Any, batch: dict[str, list]) -> Outcome:
         reduced = list(accumulate(batch[value], reducer, initial=so_far))[-len(batch[value]) :]
         return reduced[-1], [*(batch[name] for name in order), reduced]
 
+    def combine(so_far: Any, later: Any) -> Any:
+        return later if so_far is None else reducer(so_far, later)
+
+    def summarize(so_far: Any, batch: dict[str, list]) -> Any:
+        return combine(so_far, reduce(reducer, batch[value]))
+
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.select(*order, value).dtypes)
-    return fold_by_key(rows.select(*keys, *order, value), keys, order, Fold(advance, schema), carry)
+    fold = Fold(advance, schema, shortcut=Shortcut(summarize, combine) if associative else None)
+    return fold_by_key(rows.select(*keys, *order, value), keys, order, fold, carry)
 
 
 def keyed_process(

@@ -69,6 +69,7 @@ def allowed_lateness(
     ``late_cnt``. ``late_seq`` is the arrival number of the row that caused it, null for the firing
     at the close. Firings happen in the order of ``fired_at`` and ``late_seq``.
     """
+    carry.pin(window=size, lateness=lateness)
     progress = event_time.progress(rows, carry)
     # A late firing must be placed among the closes of later windows too, if the lateness reaches that far.
     graces = [*(number * size for number in range(lateness // size + 1)), lateness]

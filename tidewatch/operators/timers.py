@@ -1,5 +1,6 @@
 """Deadlines and pauses on a recorded clock, which make alerts repeatable from a stored log."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -8,14 +9,19 @@ from pyspark.sql import functions as F
 
 from tidewatch import rules
 from tidewatch.functions.columns import is_true
-from tidewatch.functions.times import micros, shifted
-from tidewatch.operators.callbacks import KeyContext, fold_by_key, keyed_process
+from tidewatch.functions.times import END_OF_TIME, micros, shifted
+from tidewatch.operators.callbacks import fold_by_key
 from tidewatch.operators.ordered import with_previous
+from tidewatch.operators.spacing import Chains, trace
 from tidewatch.plans.arrow import transposed
-from tidewatch.plans.folds import Fold, Outcome
+from tidewatch.plans.folds import Fold, Outcome, Shortcut
 from tidewatch.plans.slices import Sliced, slice_hot_keys
+from tidewatch.storage import materialize
 from tidewatch.streaming.carry import NO_CARRY, Carry
 
+# A pending timer's deadline and the position of the row that set it.
+Timer = Sequence[int] | None
+
 
 def throttle(
     rows: DataFrame,
@@ -29,26 +35,31 @@ def throttle(
 
     Returns the keys, ``clock`` and ``order`` of those that pass, and how many were ``held_back`` before each.
 
-    Every decision rests on the one before, so this part is sequential. But of the rows that share a
-    tick of the clock only the first can pass, so Spark reduces them to one. What is left of a key is
-    bounded by the ticks of the clock, however many rows it has.
+    Every decision rests on the one before, yet hot keys are split: see ``spacing``.
     """
+    carry.pin(pause=pause)
     wait = micros(pause)
 
-    def advance(key: tuple, state: list | None, ticks: dict[str, list]) -> Outcome:
-        free_at, held_back = state or (ticks["at"][0], 0)
-        passed = []
-        for at, first, size in zip(ticks["at"], ticks["first"], ticks["size"]):
-            if at >= free_at:
-                passed.append((at, first, held_back))
-                free_at, held_back = at + wait, size - 1
-            else:
-                held_back += size
-        return [free_at, held_back], transposed(passed)
+    def advance(key: tuple, state: list | None, batch: dict[str, list]) -> Outcome:
+        times = batch[clock]
+        free_at, held_back = state or (times[0], 0)
+        passed, start = [], 0
+        while (index := bisect_left(times, free_at, start)) < len(times):
+            passed.append((times[index], batch[order][index], held_back + index - start))
+            free_at, held_back, start = times[index] + wait, 0, index + 1
+        return [free_at, held_back + len(times) - start], transposed(passed)
+
+    def summarize(chains: Chains | None, batch: dict[str, list]) -> Chains:
+        return trace(chains, batch[clock], batch[order], wait)
+
+    def skip(state: list | None, summary: list) -> list:
+        (free_at, held_back), chains = state or (None, 0), Chains(*summary)
+        last = chains.last_pick(free_at)
+        return [last.time + wait, last.rows_after] if last else [free_at, held_back + chains.size]
 
-    ticks = rows.groupBy(*keys, F.col(clock).alias("at")).agg(F.min(order).alias("first"), F.count("*").alias("size"))
-    fold = Fold(advance, f"`{clock}` timestamp, `{order}` bigint, held_back bigint")
-    return fold_by_key(ticks, keys, ["at"], fold, carry, aggregated=True)
+    schema = f"`{clock}` timestamp, `{order}` bigint, held_back bigint"
+    fold = Fold(advance, schema, shortcut=Shortcut(summarize, skip))
+    return fold_by_key(rows.select(*keys, clock, order), keys, [clock, order], fold, carry)
 
 
 def rising_alerts(
@@ -66,24 +77,46 @@ def rising_alerts(
     cancels it. A timer fires before any row at its deadline, and at the latest when the input ends.
     Returns the keys, the deadline as ``fired_at``, and ``set_by_seq``.
     """
+    carry.pin(horizon=horizon)
+    sliced = slice_hot_keys(rows.select(*keys, clock, order, value), keys, [clock, order])
+    steps = _decisive_steps(with_previous(sliced, [value], carry), value, horizon)
+    now = END_OF_TIME if carry.final else carry.latest(rows, clock)
+    # A hot key that seldom falls is still hot among the steps. Finding that out reads them more than once.
+    steps = materialize(steps) if sliced.cuts else steps
+    return fold_by_key(steps, keys, ["at", "position"], _timers(horizon, now), carry, aggregated=not sliced.cuts)
+
+
+def _timers(horizon: timedelta, now: int | None) -> Fold:
+    """Set a timer on a rise and cancel it on a fall, and emit those that come due up to ``now``."""
     wait = micros(horizon)
 
-    def on_row(context: KeyContext, row: tuple) -> None:
-        if row.falls:
-            context.cancel_timers()
-        elif not context.timers:
-            context.state = row.position
-            context.set_timer(getattr(row, clock) + wait)
+    def advance(key: tuple, timer: Timer, steps: dict[str, list]) -> Outcome:
+        fired = []
+        for at, position, falls in zip(steps["at"], steps["position"], steps["falls"]):
+            if timer and timer[0] <= at:
+                fired.append(timer)
+                timer = None
+            timer = None if falls else timer or (at + wait, position)
+        return timer, transposed(fired)
 
-    def on_timer(context: KeyContext, deadline: int) -> None:
-        context.emit(deadline, context.state)
+    def close(key: tuple, timer: Timer) -> Outcome:
+        return (None, transposed([timer])) if timer and timer[0] <= now else (timer, [])
 
-    sliced = slice_hot_keys(rows.select(*keys, clock, order, value), keys, [clock, order])
-    decisive = _decisive_steps(with_previous(sliced, [value], carry), value, horizon)
-    schema = "fired_at timestamp, set_by_seq bigint"
-    return keyed_process(
-        decisive, keys, on_row, on_timer, schema, clock, "position", drain=True, condensed_from=rows, carry=carry
-    )
+    def summarize(summary: tuple | None, steps: dict[str, list]) -> tuple:
+        """Whether the slice holds a fall, and the chains of timers through the rises after the last one."""
+        (fell, chains), start = summary or (False, None), 0
+        if True in steps["falls"]:
+            fell, chains, start = True, None, len(steps["falls"]) - steps["falls"][::-1].index(True)
+        rises = steps["at"][start:]
+        return fell, trace(chains, rises, steps["position"][start:], wait) if rises else None
+
+    def skip(timer: Timer, summary: list) -> Timer:
+        fell, chains = summary
+        timer = None if fell else timer
+        last = Chains(*chains).last_pick(timer[0] if timer else None) if chains else None
+        return (last.time + wait, last.position) if last else timer
+
+    return Fold(advance, "fired_at timestamp, set_by_seq bigint", close, Shortcut(summarize, skip))
 
 
 def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> DataFrame:
@@ -108,4 +141,4 @@ def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> DataFra
     is_cancelled = is_true(F.col("_next_fall") < shifted(clock, horizon))
     kept = marked.where((falls & (F.col("_falls_so_far") == 1)) | (~falls & ~is_cancelled))
     firsts = kept.groupBy(*compared.partition, clock, "falls").agg(F.min(order).alias("position"))
-    return firsts.select(*compared.keys, clock, "position", "falls")
+    return firsts.select(*compared.keys, F.col(clock).alias("at"), "position", "falls")

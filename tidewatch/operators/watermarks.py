@@ -42,6 +42,7 @@ class EventTime:
 
     def progress(self, rows: DataFrame, carry: Carry) -> Progress:
         """The watermark before the first of ``rows`` and after the last."""
+        carry.pin(delay=self.delay)
         return Progress(*(shifted(latest, -self.delay) for latest in carry.progress(rows, self.time)))
 
 

@@ -73,6 +73,7 @@ def closed_windows(
 
     Rows that arrive after that are not counted but go to the side output, with their ``window_end``.
     """
+    carry.pin(window=size)
     progress = event_time.progress(rows, carry)
     on_time, late = _split_late(rows, size, event_time, progress.before)
     partials = on_time.groupBy(*keys, WINDOW_END).agg(*of_rows(measures))
@@ -94,6 +95,7 @@ def closed_sliding_windows(
     """
     if size % slide:
         raise ValueError(f"The window size, {size}, must be a whole multiple of the slide, {slide}.")
+    carry.pin(window=size, slide=slide)
     progress = event_time.progress(rows, carry)
     offsets = [number * slide for number in range(size // slide)]
     first_holding = window_end(event_time.time, slide)
@@ -115,6 +117,7 @@ def closed_window_rows(
     rows: DataFrame, size: timedelta, event_time: EventTime = EventTime(), carry: Carry = NO_CARRY
 ) -> Outputs:
     """Like ``closed_windows``, but the rows themselves are held until their window closes."""
+    carry.pin(window=size)
     progress = event_time.progress(rows, carry)
     on_time, late = _split_late(rows, size, event_time, progress.before)
     slot = carry.slot("window-rows")

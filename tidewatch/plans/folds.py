@@ -3,11 +3,15 @@
 Rows stream through the logic in sorted Arrow batches, so memory doesn't grow with a key's size.
 
 Each row's result depends on the state that all earlier rows left, which seems to tie a hot key to
-one task. But most logic forgets: a moving average or a timer is in the same state after a long
-enough run of rows, however it started. So every slice of a hot key first warms up on the rows just
-before it, and all slices run at once. If each one's warmed-up state then equals the state in which
-its predecessor really ended, the results are exactly those of a single pass. Where the states
-differ, the key is run again without that cut. Only logic that never forgets ends up in one piece.
+one task. There are two ways around that, and both give exactly the results of a single pass.
+
+Logic with a ``Shortcut`` first condenses every slice of a hot key into a small summary. The summaries
+tell in which state each slice begins, and then all slices run at once.
+
+Other logic mostly forgets: a moving average is in the same state after a long enough run of rows,
+however it started. So every slice warms up on the rows just before it, and its warmed-up state is
+compared with the one in which its predecessor really ended. Where they differ, the key is run again
+without that cut. Only logic that has no shortcut and never forgets ends up in one piece.
 """
 
 import json
@@ -24,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from tidewatch.plans.arrow import Block, keyed_schema, map_sorted, stretches, to_list
 from tidewatch.plans.groups import last_rows
-from tidewatch.plans.slices import SLICE, Sliced, cut_at
+from tidewatch.plans.slices import SLICE, Sliced, cut_at, whole_keys
 from tidewatch.settings import WARM_UP_ROWS
 from tidewatch.storage import materialize
 
@@ -40,6 +44,18 @@ _END_TYPE = f"struct<{SLICE}: int, {_IS_LAST}: boolean, _assumed: string, {STATE
 Outcome = tuple[Any, Sequence[Sequence]]
 
 
+@dataclass(frozen=True)
+class Shortcut:
+    """How to tell the state after a slice without knowing, while reading it, the state before it.
+
+    ``summarize(summary, rows)`` extends a slice's summary, at first ``None``, by its next rows.
+    ``skip(state, summary)`` gives the state in which the slice leaves ``state``. Summaries travel as JSON.
+    """
+
+    summarize: Callable[[Any, dict[str, list]], Any]
+    skip: Callable[[Any, Any], Any]
+
+
 @dataclass(frozen=True)
 class Fold:
     """Logic that walks each key's rows in order and gives results with the columns of ``schema``.
@@ -52,6 +68,7 @@ class Fold:
     advance: Callable[[tuple, Any, dict[str, list]], Outcome]
     schema: str
     close: Callable[[tuple, Any], Outcome] | None = None
+    shortcut: Shortcut | None = None
 
 
 def run_fold(sliced: Sliced, fold: Fold, reach: int = 1) -> DataFrame:
@@ -63,8 +80,10 @@ def run_fold(sliced: Sliced, fold: Fold, reach: int = 1) -> DataFrame:
     """
     if not sliced.cuts:
         return _fold_slices(sliced, fold)
+    if fold.shortcut:
+        return _fold_slices(_with_starts(sliced, fold.shortcut), fold)
 
-    attempt = materialize(_fold_slices(sliced, fold))
+    attempt = materialize(_fold_slices(sliced, fold, _warm_up_rows(sliced)))
     broken = _broken_cuts(sliced, attempt)
     if not broken:
         return attempt
@@ -87,8 +106,9 @@ def emitted(folded: DataFrame) -> DataFrame:
 
 
 def final_states(folded: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Each key with the ``STATE`` in which it ended."""
-    return folded.where(F.col(f"{_END}.{_IS_LAST}")).select(*keys, f"{_END}.{STATE}")
+    """Each key with the ``STATE`` in which it ended, unless that is ``None`` again."""
+    states = folded.where(F.col(f"{_END}.{_IS_LAST}")).select(*keys, f"{_END}.{STATE}")
+    return states.where(F.col(STATE) != json.dumps(None))
 
 
 def _broken_cuts(sliced: Sliced, attempt: DataFrame) -> set[int]:
@@ -101,7 +121,7 @@ def _broken_cuts(sliced: Sliced, attempt: DataFrame) -> set[int]:
     return {row.cut for row in indexes.dropna().collect()}
 
 
-def _fold_slices(sliced: Sliced, fold: Fold) -> DataFrame:
+def _fold_slices(sliced: Sliced, fold: Fold, warm_up: DataFrame | None = None) -> DataFrame:
     """The results of every slice, and for each a row that tells in which states it began and ended."""
     keys = sliced.keys
     no_result = [[None]] * len(StructType.fromDDL(fold.schema))
@@ -129,16 +149,52 @@ def _fold_slices(sliced: Sliced, fold: Fold) -> DataFrame:
                 yield Block((*key, None), results)
             yield Block((*key, (number, is_last, assumed, json.dumps(state))), no_result)
 
-    marked = _with_warm_up(sliced).withColumn(_IS_LAST, sliced.is_last)
+    marked = sliced.rows.withColumn(_WARM_UP, F.lit(False))
+    if warm_up is not None:
+        marked = marked.unionByName(warm_up.withColumn(_WARM_UP, F.lit(True)))
+    marked = marked.withColumn(_IS_LAST, sliced.is_last)
     schema = keyed_schema(marked, keys, f"{_END} {_END_TYPE}, {fold.schema}")
     return map_sorted(marked, sliced.partition, sliced.order, produce, schema)
 
 
-def _with_warm_up(sliced: Sliced) -> DataFrame:
-    """The rows, with the last ones of each slice copied to the front of the next."""
-    own = sliced.rows.withColumn(_WARM_UP, F.lit(False))
-    if not sliced.cuts:
-        return own
-    followed = own.where(sliced.is_cut & ~sliced.is_last)
-    tails = last_rows(followed, sliced.partition, sliced.order, WARM_UP_ROWS.of(own))
-    return own.unionByName(tails.withColumns({SLICE: F.col(SLICE) + 1, _WARM_UP: F.lit(True)}))
+def _warm_up_rows(sliced: Sliced) -> DataFrame:
+    """Copies of the last rows of each slice, numbered for the next."""
+    followed = sliced.rows.where(sliced.is_cut & ~sliced.is_last)
+    tails = last_rows(followed, sliced.partition, sliced.order, WARM_UP_ROWS.of(followed))
+    return tails.withColumn(SLICE, F.col(SLICE) + 1)
+
+
+def _with_starts(sliced: Sliced, shortcut: Shortcut) -> Sliced:
+    """Give each slice of a cut key a row with the ``STATE`` in which it begins, in place of the key's saved one."""
+
+    def pass_slices(key: tuple, state: Any, slices: dict[str, list]) -> Outcome:
+        starts = []
+        for summary in slices["_summary"]:
+            starts.append(json.dumps(state))
+            state = shortcut.skip(state, json.loads(summary))
+        return state, [slices["_number"], starts]
+
+    def reach_last(key: tuple, state: Any) -> Outcome:
+        return None, [[key[-1]], [json.dumps(state)]]
+
+    is_saved = sliced.is_cut & F.col(STATE).isNotNull()
+    saved = sliced.rows.where(is_saved).select(*sliced.keys, STATE)
+    links = _summaries(sliced, shortcut).unionByName(saved, allowMissingColumns=True)
+    by_key = whole_keys(links.withColumn("_last", sliced.last_slice), [*sliced.keys, "_last"], ["_number"])
+    linked = emitted(_fold_slices(by_key, Fold(pass_slices, "_number int, _start string", reach_last)))
+    starts = linked.select(*sliced.keys, F.col("_number").alias(SLICE), F.col("_start").alias(STATE))
+    return sliced.with_rows(sliced.rows.where(~is_saved).unionByName(starts, allowMissingColumns=True))
+
+
+def _summaries(sliced: Sliced, shortcut: Shortcut) -> DataFrame:
+    """The ``_number`` and ``_summary`` of each slice that another one follows."""
+
+    def summarize(key: tuple, summary: Any, rows: dict[str, list]) -> Outcome:
+        return shortcut.summarize(summary, rows), []
+
+    def hand_in(key: tuple, summary: Any) -> Outcome:
+        return None, [[json.dumps(summary)]]
+
+    followed = sliced.rows.where(sliced.is_cut & ~sliced.is_last & F.col(STATE).isNull())
+    by_slice = whole_keys(followed.withColumnRenamed(SLICE, "_number"), [*sliced.keys, "_number"], sliced.order)
+    return emitted(_fold_slices(by_slice, Fold(summarize, "_summary string", hand_in)))

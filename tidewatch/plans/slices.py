@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidewatch.settings import MIN_HOT_ROWS
+from tidewatch.settings import MIN_HOT_ROWS, Limit
 
 SLICE = "_slice"
 
@@ -65,12 +65,17 @@ class Sliced:
         return self.key_hash.isin(sorted({cut.key_hash for cut in self.cuts}))
 
     @property
-    def is_last(self) -> Column:
-        """Whether a row lies in its key's last slice."""
+    def last_slice(self) -> Column:
+        """The number of the last slice of a row's key."""
         last_slices = {cut.key_hash: number for number, cut in enumerate(self.cuts, 1)}
         entries = ", ".join(f"{key_hash}L, {last}" for key_hash, last in last_slices.items())
         last = F.try_element_at(F.expr(f"cast(map({entries}) as map<bigint, int>)"), self.key_hash)
-        return F.col(SLICE) == F.coalesce(last, F.lit(0))
+        return F.coalesce(last, F.lit(0))
+
+    @property
+    def is_last(self) -> Column:
+        """Whether a row lies in its key's last slice."""
+        return F.col(SLICE) == self.last_slice
 
     def within(self) -> WindowSpec:
         """The window over the rows of one slice, in order."""
@@ -94,15 +99,22 @@ def whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sl
     return Sliced(rows.withColumn(SLICE, F.lit(0)), tuple(keys), tuple(order))
 
 
-def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Sliced:
+def slice_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    like: DataFrame | None = None,
+    smallest: Limit = MIN_HOT_ROWS,
+) -> Sliced:
     """Find the hot keys with one light Spark job and number the slices of ``rows``.
 
     ``order`` must be unique within a key. Without ``keys`` all rows form one sequence. ``like`` is
-    probed in place of ``rows``, for when it is spread alike and cheaper to compute.
+    probed in place of ``rows``, for when it is spread alike and cheaper to compute. Keys with fewer
+    rows than ``smallest`` stay whole.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(tasks * SLICES_PER_TASK, MAX_CUTS)
-    min_hot_rows = MIN_HOT_ROWS.of(rows)
+    min_hot_rows = smallest.of(rows)
     probes = _probe(rows if like is None else like, keys, order, slices * PROBES_PER_SLICE, min_hot_rows)
 
     size = sum(probe.weight for probe in probes)

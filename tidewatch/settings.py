@@ -20,6 +20,9 @@ class Limit:
 # A key with fewer rows than this is never worth cutting into slices.
 MIN_HOT_ROWS = Limit("spark.tidewatch.minHotRows", 50_000)
 
+# A key with fewer rows than this is sooner walked in one task than summarized slice by slice.
+MIN_SUMMARIZED_ROWS = Limit("spark.tidewatch.minSummarizedRows", 1_000_000)
+
 # The most rows of one group that Python logic is given at once.
 MAX_GROUP_ROWS = Limit("spark.tidewatch.maxGroupRows", 1_000_000)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,10 @@ from tidewatch.functions.times import END_OF_TIME, instant
 CARRIED = "_carried"
 
 
+class SettingsChanged(ValueError):
+    """A job was resumed with settings under which its saved state would mean something else."""
+
+
 @dataclass
 class Contents:
     """A table, a small JSON value, or both."""
@@ -76,6 +81,13 @@ class Carry:
         self.slots[name] = Slot(self._earlier.get(name, Contents()))
         return self.slots[name]
 
+    def pin(self, **durations: timedelta) -> None:
+        """Raise ``SettingsChanged`` unless the earlier micro-batches ran with the same ``durations``."""
+        slot = self.slot("settings")
+        slot.kept.value = {name: str(duration) for name, duration in durations.items()}
+        if slot.earlier.value not in (None, slot.kept.value):
+            raise SettingsChanged(f"The saved state is for {slot.earlier.value}, not {slot.kept.value}.")
+
     def latest(self, rows: DataFrame, time: str) -> int | None:
         """The greatest ``time`` in this and all earlier micro-batches, in epoch microseconds."""
         return self.slot("clock").raise_to(rows, F.unix_micros(time))
