@@ -195,6 +195,8 @@ def _summaries(sliced: Sliced, shortcut: Shortcut) -> DataFrame:
     def hand_in(key: tuple, summary: Any) -> Outcome:
         return None, [[json.dumps(summary)]]
 
-    followed = sliced.rows.where(sliced.is_cut & ~sliced.is_last & F.col(STATE).isNull())
-    by_slice = whole_keys(followed.withColumnRenamed(SLICE, "_number"), [*sliced.keys, "_number"], sliced.order)
-    return emitted(_fold_slices(by_slice, Fold(summarize, "_summary string", hand_in)))
+    of_cut_keys = sliced.rows.where(sliced.is_cut & F.col(STATE).isNull())
+    by_slice = whole_keys(of_cut_keys.withColumnRenamed(SLICE, "_number"), [*sliced.keys, "_number"], sliced.order)
+    summaries = emitted(_fold_slices(by_slice, Fold(summarize, "_summary string", hand_in)))
+    # Leaving out the last slice's rows instead would make Spark number every row twice.
+    return summaries.where(F.col("_number") != sliced.last_slice)
