@@ -102,3 +102,13 @@ def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
 def owners_of(offsets: np.ndarray) -> np.ndarray:
     """For each element, the number of the part between ``offsets`` that it lies in."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from each ``starts[i]``, all in a row."""
+    offsets = offsets_of(counts)
+    return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
+
+
+def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

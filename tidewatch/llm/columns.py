@@ -25,6 +25,23 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def touching_runs(spans: Column) -> Column:
+    """The ``first`` and ``last`` span of each run that touches or overlaps.
+
+    ``spans`` is an array of structs that begin with ``start`` and ``stop``, none of which lies within another.
+    """
+
+    def runs(ordered: Column) -> Column:
+        def has_gap_before(index: Column) -> Column:
+            return F.coalesce(F.get(ordered, index - 1)["stop"] < F.get(ordered, index)["start"], F.lit(True))
+
+        firsts = F.filter(ordered, lambda _, index: has_gap_before(index))
+        lasts = F.filter(ordered, lambda _, index: has_gap_before(index + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+    return let(F.sort_array(spans), runs)
+
+
 def row_key(docs: DataFrame, id_column: str, text_column: str) -> list[Column]:
     """The ``ROW_KEY`` columns. They are never null, and tell rows apart unless both id and text are equal."""
     hashes = F.xxhash64(docs[id_column]), F.xxhash64(docs[text_column])
