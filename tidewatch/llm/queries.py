@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.columns import text_of
+from tidewatch.llm.decontamination import Benchmark, find_overlaps
 from tidewatch.llm.main_text import main_text
+from tidewatch.llm.paragraph_dedup import remove_repeated_paragraphs
 from tidewatch.llm.piece_model import PieceModel
 from tidewatch.llm.sharding import SHARD_BYTES, assign_shards, hash_prefix, write_shards
+from tidewatch.llm.simhash import near_duplicate_groups
+from tidewatch.llm.suffix_dedup import remove_repeats
+from tidewatch.llm.toxicity import TOXIC_SCORE, labelled_texts, train_model
 from tidewatch.llm.unigram import UnigramTokenizer
 from tidewatch.storage import output_folder
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +31,58 @@ def load_tokenizer(vocabulary: str | None = None) -> UnigramTokenizer:
     return UnigramTokenizer(PieceModel.read(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur again, and a digest of what is left."""
+    n_bytes = F.octet_length(text_of("text")).cast("long")
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` fifth."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    docs = read_table(spark, data_dir, "documents")
+    model = train_model(labelled_texts(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with the item that it covers most and how much of it."""
+    docs = read_table(spark, data_dir, "documents")
+    overlaps = find_overlaps(docs, Benchmark(read_table(spark, data_dir, "benchmark")))
+    worst = overlaps.groupBy(F.col("doc_id").alias("holder")).agg(F.max(F.struct("coverage", "item_id")).alias("worst"))
+    return docs.select("doc_id").join(worst, F.col("doc_id").eqNullSafe(F.col("holder")), "left").select(
+        "doc_id",
+        F.col("worst").isNotNull().alias("contaminated"),
+        F.coalesce("worst.coverage", F.lit(0.0)).alias("coverage"),
+        "worst.item_id",
+    )
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that repeat earlier paragraphs, and how much it lost."""
+    cut = remove_repeated_paragraphs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        F.col("kept_text").alias("text"),
+        F.size("removed_paragraphs").cast("long").alias("n_removed_paragraphs"),
+        (F.length(text_of("text")) - F.length("kept_text")).cast("long").alias("n_removed_chars"),
+    )
+
+
 def document_shards(
     spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -41,14 +99,7 @@ def document_shards(
 
 def document_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    tokenizer = load_tokenizer(vocabulary)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", "text", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.col("ids").alias("token_ids"),
-        F.size("ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("ids") == text_of("text")).alias("round_trip"),
-    )
+    return load_tokenizer(vocabulary).encode_documents(read_table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

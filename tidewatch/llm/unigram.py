@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.columns import ColumnOrName
@@ -73,6 +73,16 @@ class UnigramTokenizer:
 
         return F.make_valid_utf8(join_pieces(ids).cast("string"))
 
+    def encode_documents(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """For each row its id, ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether they decode to its text."""
+        encoded = docs.select(id_column, text_column, self.encode(text_column).alias("token_ids"))
+        return encoded.select(
+            id_column,
+            "token_ids",
+            F.size("token_ids").cast("long").alias("n_tokens"),
+            (self.decode("token_ids") == text_of(text_column)).alias("round_trip"),
+        )
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         """Where no piece reaches from one word into the next, each distinct word is segmented only once."""
         data, offsets = flat_bytes(texts)
