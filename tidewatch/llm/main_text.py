@@ -126,7 +126,7 @@ def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
     for path, own, parent in steps:
         flows = path.tag in PROSE or path.tag in TABLES or in_article[parent]
         # A headline belongs to whatever lies beside it, in however many boxes.
-        beside = best_below[parent] if path.tag == "h1" else ratios[parent]
+        beside = np.maximum(ratios[parent], best_below[parent]) if path.tag == "h1" else ratios[parent]
         ratios[own] = np.maximum(ratios[own], beside * (WITHIN_TEXT if flows else BETWEEN_BOXES))
     return ratios
 

@@ -73,11 +73,14 @@ class Page(NamedTuple):
 
 @dataclass
 class _Element:
+    """An open element, with the ``path`` of its own text and the ``branch`` that blocks within it continue."""
+
     tag: str
     path: TagPath
+    branch: TagPath
     is_read: bool = True
     is_link: bool = False
-    cells: int = 0
+    boxes: int = 0
 
 
 def split_page(html: str, unread_names: frozenset[str] = frozenset()) -> Page:
@@ -103,7 +106,7 @@ class _Reader:
         root = TagPath(None, "", frozenset(), 0)
         self.page = Page([], [root])
         self._unread_names = unread_names
-        self._stack = [_Element("", root)]
+        self._stack = [_Element("", root, root)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked = 0
@@ -136,20 +139,25 @@ class _Reader:
 
     def _open(self, tag: str, names: frozenset[str], is_hidden: bool) -> None:
         parent = self._stack[-1]
-        path = parent.path
+        branch = parent.branch
         if tag in BLOCKS:
-            # The columns of a table may be a page's menu and its article, so each gets a path of its own.
-            parent.cells += tag == "td"
-            step = tag, names, parent.cells
-            if step not in path.children:
-                path.children[step] = TagPath(path, tag, names, len(self.page.paths))
-                self.page.paths.append(path.children[step])
-            path = path.children[step]
-            path.elements += 1
-        elif tag in UNREAD or names & self._unread_names:
-            is_hidden = True
+            # Table columns, and the boxes of a layout without names, can be told apart by their position only.
+            is_numbered = tag == "td" or (tag == "div" and not names and not branch.names and branch.tag in ("", "div"))
+            parent.boxes += is_numbered
+            branch = self._step(parent.branch, tag, names, parent.boxes * is_numbered)
+            # Text that stands directly in such boxes is still one path, since they may serve as paragraphs.
+            path = self._step(parent.branch, tag, names, 0) if is_numbered and tag == "div" else branch
+        else:
+            path, is_hidden = parent.path, is_hidden or tag in UNREAD or bool(names & self._unread_names)
         self._depths[tag].append(len(self._stack))
-        self._stack.append(_Element(tag, path, parent.is_read and not is_hidden, parent.is_link or tag == "a"))
+        self._stack.append(_Element(tag, path, branch, parent.is_read and not is_hidden, parent.is_link or tag == "a"))
+
+    def _step(self, start: TagPath, tag: str, names: frozenset[str], position: int) -> TagPath:
+        if (path := start.children.get((tag, names, position))) is None:
+            path = start.children[tag, names, position] = TagPath(start, tag, names, len(self.page.paths))
+            self.page.paths.append(path)
+        path.elements += 1
+        return path
 
     def _close(self, tags: Iterable[str], shields: Iterable[str] = ()) -> None:
         """Close the innermost of ``tags`` and all within it, unless one of ``shields`` is open further in."""
