@@ -28,7 +28,13 @@ from tidewatch.llm.zstd_frames import FormatError, Frame, dictionary_frame, read
 from tidewatch.storage import Folder, temporary_tables
 
 RECORD_COLUMNS = """archive string, offset long, record_type string, record_id string, target_uri string,
-    fields map<string, string>, http_head string, payload binary, error string"""
+    refers_to string, fields map<string, string>, http_head string, payload binary, error string"""
+FIELD_COLUMNS = {
+    "record_type": "warc-type",
+    "record_id": "warc-record-id",
+    "target_uri": "warc-target-uri",
+    "refers_to": "warc-refers-to",
+}
 # The extension field in which a record names the page that it was made from.
 PAGE_ID_FIELD = "page-id"
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,7 +70,7 @@ def read_archives(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LO
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``original``: for a revisit, a struct of the ``columns`` of the record that it refers to, else null.
 
-    ``records`` is read twice, and needs ``record_id``, ``record_type`` and, as ``refers_to``, that field.
+    ``records`` is read three times, so stage the columns that you need of it first.
     """
     originals = stage(
         records.where(F.col("record_type") != "revisit")
@@ -141,8 +147,7 @@ def _record_columns(frame: Frame) -> dict:
         record = parse_record(frame.content)
     except FormatError as error:
         return {"error": str(error)}
-    named = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri"}
-    return record._asdict() | {column: record.fields.get(name) for column, name in named.items()}
+    return record._asdict() | {column: record.fields.get(name) for column, name in FIELD_COLUMNS.items()}
 
 
 def _learn_dictionary(captures: DataFrame) -> bytes:
