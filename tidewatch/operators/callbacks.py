@@ -30,11 +30,6 @@ from tidewatch.settings import MIN_HOT_ROWS, MIN_SUMMARIZED_ROWS
 from tidewatch.streaming.carry import NO_CARRY, Carry
 
 
-class TimeSpan(NamedTuple):
-    start: int
-    end: int
-
-
 class KeyContext:
     """What per-key logic works with: its ``key``, a ``state`` that it may replace, timers and an output."""
 
@@ -153,52 +148,61 @@ def keyed_process(
     return fold_by_key(rows, keys, [clock, order], fold, carry, aggregated=condensed_from is not None)
 
 
-def window_apply(
-    rows: DataFrame,
-    keys: Sequence[str],
-    size: timedelta,
-    logic: Callable[[tuple, TimeSpan, Columns], Iterable[tuple]],
-    schema: str,
-    time: str = "ts",
-    oversized: DistributedLogic | None = None,
-) -> DataFrame:
-    """Call ``logic(key, window, rows)`` with all rows of each key and window, as one NumPy array per column.
+@dataclass(frozen=True)
+class Windows:
+    """All ``rows`` of some windows, for logic that works on DataFrames, so that no window has to fit one task."""
 
-    Windows too large for one task go to ``oversized``; see ``apply_to_groups``. On a stream, pass
-    the rows through ``closed_window_rows`` first.
-    """
-    length = micros(size)
+    rows: DataFrame
+    keys: Sequence[str]
+    carry: Carry = NO_CARRY
+
+    @property
+    def group(self) -> list[str]:
+        """The columns that name a row's key and window."""
+        return [*self.keys, WINDOW_END]
+
+    def remember(self, summaries: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Store ``columns`` of each window's one row in its key's state, and add what was there as ``previous_*``."""
+        return with_previous(whole_keys(summaries, self.keys, [WINDOW_END]), columns, self.carry).unsliced()
 
-    def apply(group: tuple, columns: Columns) -> Iterable[tuple]:
-        return logic(group[:-1], TimeSpan(group[-1] - length, group[-1]), columns)
+    def process(self, summaries: DataFrame, logic: Callable[[KeyContext, Any], None], schema: str) -> DataFrame:
+        """Call ``logic(context, summary)`` on each window's one row, in order, with a state that outlives the window."""
+        summary_type = namedtuple("Summary", summaries.drop(*self.keys).columns, rename=True)
 
-    return apply_to_groups(tumbling_window(rows, size, time), [*keys, WINDOW_END], apply, schema, oversized)
+        def advance(key: tuple, state: Any, windows: dict[str, list]) -> Outcome:
+            context = KeyContext(key, state)
+            for summary in map(summary_type, *windows.values()):
+                logic(context, summary)
+            return context.state, transposed(context.results)
+
+        return fold_by_key(summaries, self.keys, [WINDOW_END], Fold(advance, schema), self.carry, aggregated=True)
+
+
+WindowLogic = Callable[[Windows], DataFrame]
+
+
+def window_apply(rows: DataFrame, keys: Sequence[str], size: timedelta, logic: WindowLogic, time: str = "ts") -> DataFrame:
+    """What ``logic`` makes of all stored rows of each key and window, however late they came."""
+    return logic(Windows(tumbling_window(rows, size, time), keys))
 
 
 def window_process(
     rows: DataFrame,
     keys: Sequence[str],
     size: timedelta,
-    measures: Measures,
-    logic: Callable[[KeyContext, Any], None],
-    schema: str,
+    logic: WindowLogic,
     event_time: EventTime = EventTime(),
     carry: Carry = NO_CARRY,
+    *,
+    measures: Measures | None = None,
 ) -> DataFrame:
-    """Call ``logic(context, window)`` on each of a key's windows as it closes. The state outlives the window.
+    """What ``logic`` makes of the on-time rows of each key and window, once, when the watermark closes it.
 
-    Spark first reduces a window's rows to ``measures``; ``window`` holds these and ``window_end``.
+    With ``measures``, rows are reduced to those as they come, and the logic gets one row per window.
     """
-    window_type = namedtuple("Window", [WINDOW_END, *measures], rename=True)
-
-    def advance(key: tuple, state: Any, windows: dict[str, list]) -> Outcome:
-        context = KeyContext(key, state)
-        for window in map(window_type, *windows.values()):
-            logic(context, window)
-        return context.state, transposed(context.results)
-
-    closed = closed_windows(rows, keys, size, measures, event_time, carry).main
-    return fold_by_key(closed, keys, [WINDOW_END], Fold(advance, schema), carry, aggregated=True)
+    if measures:
+        return logic(Windows(closed_windows(rows, keys, size, measures, event_time, carry).main, keys, carry))
+    return logic(Windows(closed_window_rows(rows, size, event_time, carry).main, keys, carry))
 
 
 def co_flat_map(

@@ -31,6 +31,22 @@ def with_running(sliced: Sliced, measures: Measures, *, inclusive: bool = True,
     return sliced.with_rows(fresh_only(running))
 
 
+def with_totals(sliced: Sliced, measures: Measures) -> Sliced:
+    """Add a column for each of ``measures``, over all rows of the key."""
+    rows = sliced.rows.withColumns({name: measure.value for name, measure in measures.items()})
+    whole_slice = Window.partitionBy(*sliced.partition)
+    totals = rows.withColumns({name: measure.aggregate(name).over(whole_slice) for name, measure in measures.items()})
+    if not sliced.cuts:
+        return sliced.with_rows(totals)
+
+    summaries = rows.where(sliced.is_cut).groupBy(*sliced.partition).agg(*of_partials(measures))
+    of_key = F.struct(*(measure.aggregate(name).over(sliced.across()).alias(name) for name, measure in measures.items()))
+    # One row per slice, so the broadcast is bounded by the number of cuts.
+    by_slice = F.broadcast(summaries.select(*sliced.partition, of_key.alias("_of_key")))
+    merged = {name: F.coalesce(F.col("_of_key")[name], F.col(name)) for name in measures}
+    return sliced.with_rows(join_on_keys(totals, by_slice, sliced.partition, "left").withColumns(merged).drop("_of_key"))
+
+
 def with_previous(sliced: Sliced, columns: Sequence[str], carry: Carry = NO_CARRY) -> Sliced:
     """Add ``previous_<column>`` for each of ``columns``: its value in the row before, null in a key's first."""
     previous = {f"previous_{name}": F.lag(name).over(sliced.within()) for name in columns}

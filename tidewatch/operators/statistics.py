@@ -1,37 +1,60 @@
 """Exact robust statistics per group, for groups of any size."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.measures import total
-from tidewatch.operators.ordered import with_running
+from tidewatch.functions.measures import greatest, total
+from tidewatch.functions.numbers import floor_divide
+from tidewatch.operators.ordered import with_running, with_totals
 from tidewatch.plans.groups import Columns, apply_to_groups, broadcast_if_few, join_on_keys
-from tidewatch.plans.slices import slice_hot_keys
+from tidewatch.plans.slices import Sliced, slice_hot_keys, whole_keys
 from tidewatch.storage import materialize
 
+TIMES = "_times"
+
 # Added to the clipping distance, so that rounding alone never removes a value from a constant series.
 CLIP_SLACK = 1e-6
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``cnt`` and ``median`` of each key's values, found by their ranks so that no task holds a whole group."""
-    frequencies = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_times")))
-    sizes = frequencies.groupBy(*keys).agg(F.sum("_times").alias("cnt"))
-    ranked = with_running(slice_hot_keys(frequencies, keys, [value]), {"_up_to": total("_times")}).unsliced()
-    at_middle = F.col("cnt").between(2 * (F.col("_up_to") - F.col("_times")), 2 * F.col("_up_to"))
-    return join_on_keys(ranked, sizes, keys).where(at_middle).groupBy(*keys, "cnt").agg(F.avg(value).alias("median"))
+def frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> Sliced:
+    """Each key's distinct values in order, and in ``TIMES`` how often each occurs.
+
+    Equal values collapse before the shuffle, and a key with very many others is cut into slices of them.
+    """
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias(TIMES))
+    if not slice_hot_keys(rows.withColumn("_row", F.monotonically_increasing_id()), keys, ["_row"]).cuts:
+        return whole_keys(counted, keys, [value])
+    return slice_hot_keys(materialize(counted), keys, [value])
+
+
+def with_ranked_values(counted: Sliced, ranks: Mapping[str, Column]) -> DataFrame:
+    """To sliced ``frequencies``, add the key's ``cnt`` and its values at ``ranks``, which may refer to ``cnt``.
+
+    The value is the first column of the order, and ranks count from 1.
+    """
+    ranked = with_totals(with_running(counted, {"_up_to": total(TIMES)}), {"cnt": total(TIMES)})
+    held = F.col("_up_to") - F.col(TIMES) + 1, F.col("_up_to")
+    picks = {name: greatest(F.when(rank.between(*held), F.col(counted.order[0]))) for name, rank in ranks.items()}
+    picked = with_totals(ranked, picks).unsliced().drop("_up_to")
+    # With cuts, each of these steps reads its input twice, and further steps must not multiply that.
+    return materialize(picked) if counted.cuts else picked
 
 
 def median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``exact_median`` with ``mad``, the median of the absolute differences from the median."""
-    medians = materialize(exact_median(rows, keys, value).select(*keys, F.col("median").alias("_centre")))
-    centred = join_on_keys(rows, broadcast_if_few(medians, medians.count()), keys)
-    spreads = exact_median(centred.withColumn(value, F.abs(F.col(value) - F.col("_centre"))), [*keys, "_centre"], value)
-    return spreads.select(*keys, "cnt", F.col("_centre").alias("median"), F.col("median").alias("mad"))
+    """Each key's ``cnt``, exact ``median``, and ``mad``: the median of the absolute differences from that."""
+
+    def with_median(counted: Sliced, name: str) -> DataFrame:
+        middles = {"_lower": floor_divide(F.col("cnt") + 1, 2), "_upper": floor_divide(F.col("cnt"), 2) + 1}
+        return with_ranked_values(counted, middles).withColumn(name, F.col("_lower") / 2 + F.col("_upper") / 2)
+
+    by_value = frequencies(rows, keys, value)
+    centred = with_median(by_value, "median").withColumn("_off", F.abs(F.col(value) - F.col("median")))
+    by_distance = (slice_hot_keys if by_value.cuts else whole_keys)(centred, keys, ["_off", value])
+    return with_median(by_distance, "mad").select(*keys, "cnt", "median", "mad").distinct()
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
@@ -43,22 +66,22 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
     """
 
     def clip_in_memory(key: tuple, columns: Columns) -> Iterator[tuple]:
-        values, times, passes = columns["_value"], columns["_times"], 0
+        values, times, passes = columns["_value"], columns[TIMES], 0
         while True:
             kept = times.sum()
             mean = values[0] + ((values - values[0]) * times).sum() / kept
             sd = np.sqrt(((values - mean) ** 2 * times).sum() / kept)
             outlying = np.abs(values - mean) > sigmas * sd + CLIP_SLACK
             if not outlying.any():
-                yield kept, columns["_times"].sum() - kept, passes, mean, sd
+                yield kept, columns[TIMES].sum() - kept, passes, mean, sd
                 return
             values, times, passes = values[~outlying], times[~outlying], passes + 1
 
     if sigmas < 1:
         raise ValueError("Clipping at less than one standard deviation can remove every value.")
-    frequencies = rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias("_times"))
+    counted = rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.count("*").alias(TIMES))
     return apply_to_groups(
-        materialize(frequencies),
+        materialize(counted),
         keys,
         clip_in_memory,
         "kept_cnt bigint, removed_cnt bigint, passes int, mean double, sd double",
@@ -66,20 +89,20 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float =
     )
 
 
-def _clip_distributed(frequencies: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+def _clip_distributed(counted: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     """``sigma_clip`` for large keys. What a key keeps is always one range of values, so only its ends are stored."""
-    value, times = F.col("_value"), F.col("_times")
+    value, times = F.col("_value"), F.col(TIMES)
     extent = [
         F.min(value).alias("_low"),
         F.max(value).alias("_high"),
         F.sum(times).alias("kept_cnt"),
         (F.sum(value * times) / F.sum(times)).alias("mean"),
     ]
-    ranges = materialize(frequencies.groupBy(*keys).agg(*extent, F.sum(times).alias("_all"), F.lit(0).alias("passes")))
+    ranges = materialize(counted.groupBy(*keys).agg(*extent, F.sum(times).alias("_all"), F.lit(0).alias("passes")))
     key_count = ranges.count()
 
     def kept_by(summary: DataFrame) -> DataFrame:
-        joined = join_on_keys(frequencies, broadcast_if_few(summary, key_count), keys)
+        joined = join_on_keys(counted, broadcast_if_few(summary, key_count), keys)
         return joined.where(value.between(F.col("_low"), F.col("_high")))
 
     sd = F.sqrt(F.sum((value - F.col("mean")) ** 2 * times) / F.sum(times))

@@ -19,10 +19,6 @@ GroupLogic = Callable[[tuple, Columns], Iterable[tuple]]
 DistributedLogic = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-class GroupTooLarge(RuntimeError):
-    """A group exceeds what Python logic may be given at once, and no other way to handle it was named."""
-
-
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``rows`` for broadcast if their known ``count`` is small, and for a shuffled join otherwise."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS.of(rows) else rows.hint("merge")
@@ -45,7 +41,7 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
 
 
 def apply_to_groups(
-    rows: DataFrame, keys: Sequence[str], logic: GroupLogic, schema: str, oversized: DistributedLogic | None = None
+    rows: DataFrame, keys: Sequence[str], logic: GroupLogic, schema: str, oversized: DistributedLogic
 ) -> DataFrame:
     """Call ``logic(key, columns)`` once per group and return the keys with the tuples that it yields.
 
@@ -55,8 +51,6 @@ def apply_to_groups(
     too_large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > MAX_GROUP_ROWS.of(rows))
     if too_large.isEmpty():
         return _apply_in_memory(rows, keys, logic, schema)
-    if oversized is None:
-        raise GroupTooLarge(f"{too_large.first()} is above {MAX_GROUP_ROWS.key}; pass logic for oversized groups.")
 
     stored = materialize(too_large.select(*keys))
     listed = broadcast_if_few(stored, stored.count())
