@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests.helpers import in_micro_batches, numbered, values
+from tidewatch.functions.measures import greatest, total
 from tidewatch.operators.lateness import allowed_lateness, label_firings, late_readings, window_count
 from tidewatch.operators.watermarks import assign_watermark
 
@@ -56,3 +57,18 @@ def test_a_keys_first_firing_need_not_be_in_its_first_window(spark):
     rows = numbered(spark, "id string, ts timestamp", [("a", 15000), ("b", 25000), ("a", 1000)])
     firings = label_firings(allowed_lateness(rows, ["id"], lateness=timedelta(seconds=30)), ["id"])
     assert values(firings.where("id = 'a'"), "window_end", "label") == [(10000, "update"), (20000, "first")]
+
+
+@pytest.mark.parametrize("last_seqs", [[11], [7, 11]])
+def test_firings_with_measures_depend_neither_on_size_limits_nor_on_micro_batches(readings, any_limits, last_seqs):
+    def step(rows, carry):
+        return allowed_lateness(rows, ["id"], carry=carry, measures={"seqs": total("seq"), "newest": greatest("ts")})
+
+    batches = in_micro_batches(readings, last_seqs, step)
+    assert [row for batch in batches for row in values(batch, "fired_at", "cnt", "seqs", "newest")] == [
+        (9999, 3, 7, 9500),
+        (9999, 4, 13, 9999),
+        (9999, 5, 21, 9999),
+        (19999, 4, 24, 19999),
+        (29999, 1, 11, 25000),
+    ]

@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 from typing import Literal
 
@@ -62,12 +63,15 @@ def allowed_lateness(
     lateness: timedelta = rules.ALLOWED_LATENESS,
     event_time: EventTime = EventTime(),
     carry: Carry = NO_CARRY,
+    *,
+    measures: Measures | None = None,
 ) -> DataFrame:
-    """Fire each window's count when it closes, and again for every row that comes within ``lateness`` of that.
+    """Fire each window when it closes, and again for every row that comes within ``lateness`` of that.
 
-    A firing has the keys, ``window_end``, the count so far in ``cnt`` and its late share in
-    ``late_cnt``. ``late_seq`` is the arrival number of the row that caused it, null for the firing
-    at the close. Firings happen in the order of ``fired_at`` and ``late_seq``.
+    A firing has the keys, ``window_end``, ``measures`` over the rows so far, their number in ``cnt`` and its
+    late share in ``late_cnt``. ``late_seq`` is the arrival number of the row that caused it, null for the
+    firing at the close. ``fired_at`` is the last close of any window that the watermark had reached by
+    then, so firings happen in the order of ``fired_at`` and ``late_seq``.
     """
     carry.pin(window=size, lateness=lateness)
     progress = event_time.progress(rows, carry)
@@ -76,24 +80,24 @@ def allowed_lateness(
     windowed = tumbling_window(rows, size, event_time.time)
     stamped = assign_window_watermark(windowed, event_time, size, graces, progress.before)
     window, is_late = [*keys, WINDOW_END], has_closed(WINDOW_END)
+    results = {"cnt": row_count(), "late_cnt": total(is_late.cast("long")), **(measures or {})}
     arrivals = stamped.where(~has_closed(WINDOW_END, lateness)).select(
         *window,
         F.when(is_late, F.col(event_time.order)).alias("late_seq"),
         F.when(is_late, F.col(WATERMARK)).alias("fired_at"),
-        F.lit(1).cast("long").alias("cnt"),
-        is_late.cast("long").alias("late_cnt"),
+        *(measure.value.alias(name) for name, measure in results.items()),
     )
 
     # On-time rows collapse into one row per window, together with all that earlier micro-batches counted.
     slot = carry.slot("lateness")
-    counts = {"cnt": total("cnt"), "late_cnt": total("late_cnt")}
-    steps = slot.union(arrivals).groupBy(*window, "late_seq", "fired_at").agg(*of_partials(counts))
+    partials = {name: replace(measure, value=F.col(name)) for name, measure in results.items()}
+    steps = slot.union(arrivals).groupBy(*window, "late_seq", "fired_at").agg(*of_partials(partials))
     if not carry.final:
         unexpired = carry.reuse(steps).where(~has_closed(WINDOW_END, lateness, progress.after))
-        slot.keep(unexpired.groupBy(*window).agg(*of_partials(counts)))
+        slot.keep(unexpired.groupBy(*window).agg(*of_partials(partials)))
 
     by_late_row = F.col("late_seq").isNotNull()
-    summed = with_running(slice_hot_keys(steps, window, ["late_seq"], like=arrivals.where(by_late_row)), counts)
+    summed = with_running(slice_hot_keys(steps, window, ["late_seq"], like=arrivals.where(by_late_row)), partials)
     just_closed = has_closed(WINDOW_END, watermark=progress.after) & ~has_closed(WINDOW_END, watermark=progress.before)
     firings = summed.unsliced().where(by_late_row | just_closed)
     return firings.withColumn("fired_at", F.coalesce("fired_at", window_close(WINDOW_END)))

@@ -77,8 +77,9 @@ def assign_window_watermark(
 ) -> DataFrame:
     """Add a ``watermark`` that is just precise enough for ``has_closed`` on a row's own window, with any of ``graces``.
 
-    That takes no search: rows join a table that tells for each window of length ``size`` at which
-    arrival the watermark passed each of those times. ``start`` is its value before ``rows``.
+    It is rounded down to the window's close plus one of ``graces``, and null before all of them. That takes
+    no search: rows join a table that tells for each window of length ``size`` at which arrival the
+    watermark passed each of those times. ``start`` is its value before ``rows``.
     """
     graces = sorted(set(graces), reverse=True)
     start = instant(None) if start is None else start
@@ -87,19 +88,10 @@ def assign_window_watermark(
     level = floor_to(_level(event_time) + tick, micros(common_grain(size, *graces))) - tick
     marks = keyed.groupBy("_close", level.alias("level")).agg(F.min(event_time.order).alias("position"))
     few = collect_if_few(marks.dropna())
-    if few is None:
-        return _by_shuffle(rows, event_time, start)
-
-    positions, levels = _staircase(few)
-    positions = np.append(positions, np.iinfo(np.int64).max)
-    closes = np.unique(few["_close"])
-    passings, reached = {}, []
-    for number, grace in enumerate(map(micros, graces)):
-        passings[f"_passed_{number}"] = positions[np.searchsorted(levels, closes + grace)]
-        reached.append(F.when(F.col(event_time.order) > F.col(f"_passed_{number}"), F.col("_close") + grace))
-    by_window = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_close": closes, **passings})))
-    watermark = F.greatest(F.timestamp_micros(F.coalesce(*reached)), start)
-    return keyed.join(by_window, "_close", "left").select(*rows.drop(WATERMARK).columns, watermark.alias(WATERMARK))
+    stamped = _by_shuffle(keyed, event_time, start) if few is None else _by_window(keyed, event_time, graces, few, start)
+    stops = [shifted(F.timestamp_micros("_close"), grace) for grace in graces]
+    rounded = F.coalesce(*(F.when(F.col(WATERMARK) >= stop, stop) for stop in stops))
+    return stamped.select(*rows.drop(WATERMARK).columns, rounded.alias(WATERMARK))
 
 
 def assign_periodic_watermark(rows: DataFrame, period_end: str, event_time: EventTime = EventTime()) -> DataFrame:
@@ -136,6 +128,21 @@ def _looked_up(rows: DataFrame, position: Column, marks: pa.Table) -> Column:
     return F.timestamp_micros(step_at(rows.sparkSession, position, positions, pa.array(levels), inclusive=False))
 
 
+def _by_window(
+    rows: DataFrame, event_time: EventTime, falling_graces: list[timedelta], marks: pa.Table, start: Column
+) -> DataFrame:
+    positions, levels = _staircase(marks)
+    positions = np.append(positions, np.iinfo(np.int64).max)
+    closes = np.unique(marks["_close"])
+    passings, reached = {}, []
+    for number, grace in enumerate(map(micros, falling_graces)):
+        passings[f"_passed_{number}"] = positions[np.searchsorted(levels, closes + grace)]
+        reached.append(F.when(F.col(event_time.order) > F.col(f"_passed_{number}"), F.col("_close") + grace))
+    by_window = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_close": closes, **passings})))
+    watermark = F.greatest(F.timestamp_micros(F.coalesce(*reached)), start)
+    return rows.join(by_window, "_close", "left").withColumn(WATERMARK, watermark)
+
+
 def _by_shuffle(rows: DataFrame, event_time: EventTime, start: Column) -> DataFrame:
     highest = {WATERMARK: greatest(F.timestamp_micros(_level(event_time)))}
     sliced = with_running(slice_hot_keys(rows, [], [event_time.order]), highest, inclusive=False)
