@@ -15,6 +15,7 @@ from tidewatch.jobs.alarms.rise import rise_watch_wall_clock
 from tidewatch.jobs.definitions import definition
 from tidewatch.jobs.temperature.averages import average_temperature_periodic, window_average_history
 from tidewatch.jobs.temperature.changes import rolling_reduce_smoothing
+from tidewatch.plans import folds
 from tidewatch.sources.feeds import READINGS
 from tidewatch.streaming.options import Mode, RunOptions
 from tidewatch.streaming.wall_clock import Watch, decisive_rows
@@ -28,6 +29,16 @@ def test_smoothing_matches_a_plain_loop(spark, any_feeds):
     assert values(rolling_reduce_smoothing(spark, str(any_feeds)), "smoothed", by="seq") == expected.tolist()
 
 
+def test_smoothing_keeps_all_cuts_of_a_hot_sensor_that_moves_once_and_then_sticks(spark, tmp_path, monkeypatch):
+    attempts, fold_slices = [], folds._fold_slices
+    monkeypatch.setattr(folds, "_fold_slices", lambda *args: attempts.append(args[0].cuts) or fold_slices(*args))
+    temperatures = [90.0] + [20.0] * 80_000
+    deliver(tmp_path, READINGS, [(seq, "stuck", 0, temperature, 0) for seq, temperature in enumerate(temperatures)])
+    smoothed = rolling_reduce_smoothing(spark, str(tmp_path)).toArrow().sort_by("seq")["smoothed"].to_pylist()
+    assert len(attempts) == 1 and len(attempts[0]) > 8
+    assert smoothed == pytest.approx(list(accumulate(temperatures, lambda old, new: 0.9 * old + 0.1 * new)), abs=1e-9)
+
+
 def test_a_periodic_watermark_drops_nothing_within_one_micro_batch(spark, awkward_dir):
     expected = run_sql(definition(window_average_history), awkward_dir)
     assert_same_rows(average_temperature_periodic(spark, str(awkward_dir)), expected)

@@ -1,5 +1,6 @@
 """How each sensor's temperature moves: steps, spikes, smoothing and trends."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_to_table
 
+ROUNDING = 1e-12
+
 
 def previous_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every reading the temperature that its sensor delivered just before."""
@@ -47,8 +50,12 @@ def rolling_reduce_smoothing(
     def smooth(so_far: float, temperature: float) -> float:
         return (1 - weight) * so_far + weight * temperature
 
+    def agree(left: float, right: float) -> bool:
+        # On a level series, rounding stops the average a little short of the level, by more the smaller the weight.
+        return math.isclose(left, right, rel_tol=ROUNDING, abs_tol=ROUNDING)
+
     def step(readings: DataFrame, carry: Carry) -> DataFrame:
-        smoothed = rolling_reduce(readings, ["sensor_id"], "temperature", smooth, carry=carry)
+        smoothed = rolling_reduce(readings, ["sensor_id"], "temperature", smooth, carry=carry, agree=agree)
         return smoothed.select("seq", "sensor_id", F.col("temperature").alias("smoothed"))
 
     stream = READINGS.stream(spark, data_dir, run).select("seq", "sensor_id", "temperature")

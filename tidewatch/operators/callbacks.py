@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import accumulate
-from typing import Any, NamedTuple
+from operator import eq
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,11 +83,13 @@ def rolling_reduce(
     carry: Carry = NO_CARRY,
     *,
     associative: bool = False,
+    agree: Callable[[Any, Any], bool] = eq,
 ) -> DataFrame:
     """For every row, the keys, ``order`` and ``value`` replaced by ``reducer(result so far, value)``.
 
     A key's first value is its first result. The reducer need be neither associative nor commutative.
     Say so if it is ``associative``, like a sum: hot keys are then split even though it never forgets.
+    If it forgets all but rounding errors, like a moving average, say when two results ``agree``.
     """
 
     def advance(key: tuple, so_far: Any, batch: dict[str, list]) -> Outcome:
@@ -100,7 +103,7 @@ def rolling_reduce(
         return combine(so_far, reduce(reducer, batch[value]))
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.select(*order, value).dtypes)
-    fold = Fold(advance, schema, shortcut=Shortcut(summarize, combine) if associative else None)
+    fold = Fold(advance, schema, shortcut=Shortcut(summarize, combine) if associative else None, agree=agree)
     return fold_by_key(rows.select(*keys, *order, value), keys, order, fold, carry)
 
 

@@ -3,7 +3,7 @@
 Rows stream through the logic in sorted Arrow batches, so memory doesn't grow with a key's size.
 
 Each row's result depends on the state that all earlier rows left, which seems to tie a hot key to
-one task. There are two ways around that, and both give exactly the results of a single pass.
+one task. There are two ways around that, and both give the results of a single pass.
 
 Logic with a ``Shortcut`` first condenses every slice of a hot key into a small summary. The summaries
 tell in which state each slice begins, and then all slices run at once.
@@ -18,7 +18,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
-from operator import itemgetter
+from operator import eq, itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -62,13 +62,14 @@ class Fold:
 
     ``advance(key, state, rows)`` takes the key's next rows, as one list per column name.
     ``close(key, state)`` follows the last rows at hand. State starts as ``None`` and is anything
-    that JSON can hold.
+    that JSON can hold. ``agree`` tells whether a warmed-up state is as good as the true one.
     """
 
     advance: Callable[[tuple, Any, dict[str, list]], Outcome]
     schema: str
     close: Callable[[tuple, Any], Outcome] | None = None
     shortcut: Shortcut | None = None
+    agree: Callable[[Any, Any], bool] = eq
 
 
 def run_fold(sliced: Sliced, fold: Fold, reach: int = 1) -> DataFrame:
@@ -84,7 +85,7 @@ def run_fold(sliced: Sliced, fold: Fold, reach: int = 1) -> DataFrame:
         return _fold_slices(_with_starts(sliced, fold.shortcut), fold)
 
     attempt = materialize(_fold_slices(sliced, fold, _warm_up_rows(sliced)))
-    broken = _broken_cuts(sliced, attempt)
+    broken = _broken_cuts(sliced, attempt, fold.agree)
     if not broken:
         return attempt
 
@@ -111,14 +112,19 @@ def final_states(folded: DataFrame, keys: Iterable[str]) -> DataFrame:
     return states.where(F.col(STATE) != json.dumps(None))
 
 
-def _broken_cuts(sliced: Sliced, attempt: DataFrame) -> set[int]:
+def _broken_cuts(sliced: Sliced, attempt: DataFrame, agree: Callable[[Any, Any], bool]) -> set[int]:
     """The indexes of the cuts after which no slice began in the state in which the one before had ended."""
     ends = attempt.where(sliced.is_cut & F.col(_END).isNotNull()).select(*sliced.keys, f"{_END}.*")
-    in_order, number = sliced.across().orderBy(SLICE), F.col(SLICE)
-    began_wrong = ~F.col("_assumed").eqNullSafe(F.lag(STATE).over(in_order))
+    in_order = sliced.across().orderBy(SLICE)
     is_dead_end = ~F.col(_IS_LAST) & F.lead(SLICE).over(in_order).isNull()
-    indexes = ends.select(F.when(began_wrong, number - 1).when(is_dead_end, number).alias("cut"))
-    return {row.cut for row in indexes.dropna().collect()}
+    broken = set()
+    # One row per slice, so the number of cuts bounds what is collected.
+    for number, stops_early, *states in ends.select(SLICE, is_dead_end, "_assumed", F.lag(STATE).over(in_order)).collect():
+        if not (eq(*states) or (all(states) and agree(*map(json.loads, states)))):
+            broken.add(number - 1)
+        elif stops_early:
+            broken.add(number)
+    return broken
 
 
 def _fold_slices(sliced: Sliced, fold: Fold, warm_up: DataFrame | None = None) -> DataFrame:
