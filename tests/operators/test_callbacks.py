@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import TINY_ARROW_BATCHES, configured, in_micro_batches, numbered, plan_of, values
-from tidewatch.operators.callbacks import keyed_process, rolling_reduce, window_apply
-from tidewatch.plans.groups import GroupTooLarge
+from tidewatch.operators.callbacks import keyed_process, rolling_reduce, window_apply, window_process
 from tidewatch.settings import MIN_HOT_ROWS
 from tidewatch.streaming.carry import NO_CARRY
 
@@ -85,20 +84,23 @@ def test_timers_can_set_timers_and_follow_the_clock_of_all_keys(spark, drain, at
     assert values(step(rows, NO_CARRY)) == [firing for batch in fired for firing in batch]
 
 
-def test_window_logic_gets_the_key_the_window_and_all_its_rows(spark):
-    def describe(key, window, rows):
-        yield f"{key} {window.start}-{window.end}", sorted(rows["seq"].tolist())
+def test_window_logic_gets_the_key_the_window_and_all_its_rows_however_many(spark, any_limits):
+    def describe(windows):
+        return windows.rows.groupBy(*windows.group).agg(F.sort_array(F.collect_list("seq")).alias("seqs"))
+
+    rows = numbered(spark, "id string, ts timestamp", [("a", time) for time in range(970, 1001)] + [(None, 0)])
+    described = values(window_apply(rows, ["id"], SECOND, describe))
+    assert described == [(None, 1000, [32]), ("a", 1000, list(range(1, 31))), ("a", 2000, [31])]
 
-    rows = numbered(spark, "id string, ts timestamp", [("a", time) for time in range(993, 1001)] + [(None, 0)])
-    with configured(spark, TINY_ARROW_BATCHES):
-        assert values(window_apply(rows, ["id"], SECOND, describe, "about string, seqs array<bigint>")) == [
-            (None, 1000, "(None,) 0-1000000", [9]),
-            ("a", 1000, "('a',) 0-1000000", [1, 2, 3, 4, 5, 6, 7]),
-            ("a", 2000, "('a',) 1000000-2000000", [8]),
-        ]
 
+def test_window_logic_has_both_the_rows_and_a_state_that_outlives_micro_batches(spark):
+    def above_last_peak(windows):
+        peaks = windows.remember(windows.rows.groupBy(*windows.group).agg(F.max("n").alias("peak")), ["peak"])
+        return windows.rows.join(peaks, windows.group).where("n > previous_peak")
+
+    def step(rows, carry):
+        return window_process(rows, ["id"], SECOND, above_last_peak, carry=carry)
 
-def test_an_oversized_window_is_refused_unless_there_is_logic_for_it(spark, tiny_limits):
-    rows = numbered(spark, "id string, ts timestamp", [("a", 0)] * 20)
-    with pytest.raises(GroupTooLarge):
-        window_apply(rows, ["id"], SECOND, lambda key, window, rows: [(1,)], "n int")
+    delivered = [("a", 0, 5), ("a", 1, 7), ("a", 9000, 7), ("a", 9001, 8), ("a", 20_000, 8), ("a", 20_001, 9)]
+    batches = in_micro_batches(numbered(spark, "id string, ts timestamp, n int", delivered), [3, 6], step)
+    assert [values(batch, "seq") for batch in batches] == [[], [4], [6]]

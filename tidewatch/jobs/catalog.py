@@ -36,6 +36,7 @@ _ALL = (
     extremes.hottest_sensors,
     quantiles.window_apply_median,
     quantiles.window_median_live,
+    quantiles.window_band_drift,
     quantiles.approx_temperature_quantiles,
     dispatch.flat_map_limit_breaches,
     dispatch.route_readings,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewatch import rules
 from tidewatch.functions.measures import greatest
 from tidewatch.functions.times import seconds_between
-from tidewatch.operators.callbacks import KeyContext, rolling_reduce, window_process
+from tidewatch.operators.callbacks import KeyContext, Windows, rolling_reduce, window_process
 from tidewatch.operators.rolling import previous_value, trailing_median
 from tidewatch.operators.windows import WINDOW_END, window_aggregate
 from tidewatch.sources.feeds import READINGS
@@ -78,10 +78,13 @@ def window_process_change(
         sensor.emit(closed.window_end, closed.peak_f, previous_end, change)
         sensor.state = [closed.window_end, closed.peak_f]
 
-    def step(readings: DataFrame, carry: Carry) -> DataFrame:
+    def follow_peaks(windows: Windows) -> DataFrame:
         schema = "window_end timestamp, peak_f double, previous_end timestamp, peak_change double"
+        return windows.process(windows.rows, compare_peaks, schema)
+
+    def step(readings: DataFrame, carry: Carry) -> DataFrame:
         peak = {"peak_f": greatest("temperature")}
-        return window_process(readings, ["sensor_id"], window, peak, compare_peaks, schema, carry=carry)
+        return window_process(readings, ["sensor_id"], window, follow_peaks, carry=carry, measures=peak)
 
     stream = READINGS.stream(spark, data_dir, run).drop("arrived_at")
     return run_to_table(stream, step, output_folder(spark, output), run, order=["seq"], name="changes")

@@ -1,17 +1,15 @@
 """Medians and percentiles of temperature."""
 
-from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import rules
-from tidewatch.operators.callbacks import TimeSpan, window_apply
-from tidewatch.operators.statistics import median_and_mad
-from tidewatch.operators.windows import WINDOW_END, closed_window_rows, window_aggregate
-from tidewatch.plans.groups import Columns
+from tidewatch.functions.numbers import floor_divide
+from tidewatch.operators.callbacks import Windows, window_apply, window_process
+from tidewatch.operators.statistics import TIMES, frequencies, median_and_mad, with_ranked_values
+from tidewatch.operators.windows import WINDOW_END, window_aggregate
 from tidewatch.sinks.streams import upsert_stream
 from tidewatch.sinks.tables import KeyedTable
 from tidewatch.sources.feeds import READINGS
@@ -28,7 +26,7 @@ SKETCH_ACCURACY = 1000
 
 def window_apply_median(spark: SparkSession, data_dir: str, *, window: timedelta = rules.COUNT_WINDOW) -> DataFrame:
     """The exact median temperature and median absolute deviation per sensor and window of stored readings."""
-    return _medians(READINGS.read(spark, data_dir), window)
+    return window_apply(READINGS.read(spark, data_dir), ["sensor_id"], window, _medians)
 
 
 def window_median_live(
@@ -42,12 +40,32 @@ def window_median_live(
     """Stream the same medians, each written once, when the watermark closes its window."""
 
     def step(readings: DataFrame, carry: Carry) -> DataFrame:
-        return _medians(closed_window_rows(readings, window, carry=carry).main, window)
+        return window_process(readings, ["sensor_id"], window, _medians, carry=carry)
 
     stream = READINGS.stream(spark, data_dir, run).drop("arrived_at")
     return run_to_table(stream, step, output_folder(spark, output), run, order=["seq"], name="medians")
 
 
+def window_band_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: RunOptions = RunOptions(),
+    *,
+    window: timedelta = rules.COUNT_WINDOW,
+) -> DataFrame:
+    """As each window closes, count the readings that left the temperature band of the sensor's window before.
+
+    A window's band runs from the end of its lowest tenth of readings to the start of its highest.
+    """
+
+    def step(readings: DataFrame, carry: Carry) -> DataFrame:
+        return window_process(readings, ["sensor_id"], window, _band_drift, carry=carry)
+
+    stream = READINGS.stream(spark, data_dir, run).drop("arrived_at")
+    return run_to_table(stream, step, output_folder(spark, output), run, order=["seq"], name="drift")
+
+
 def approx_temperature_quantiles(
     spark: SparkSession,
     data_dir: str,
@@ -71,24 +89,27 @@ def approx_temperature_quantiles(
     return stored.select(WINDOW_END, "pct", "cnt", "temperature_estimate")
 
 
-def _medians(readings: DataFrame, window: timedelta) -> DataFrame:
-    narrow = readings.select("sensor_id", "ts", "temperature")
-    schema = "cnt bigint, median double, mad double"
-    described = window_apply(narrow, ["sensor_id"], window, _describe, schema, oversized=_describe_oversized)
+def _medians(windows: Windows) -> DataFrame:
+    described = median_and_mad(windows.rows, windows.group, "temperature")
     return described.withColumnsRenamed({"median": "median_f", "mad": "mad_f"})
 
 
-def _describe(sensor: tuple, window: TimeSpan, readings: Columns) -> Iterator[tuple]:
-    temperatures = readings["temperature"]
-    median = _middle(temperatures)
-    yield len(temperatures), median, _middle(np.abs(temperatures - median))
-
-
-def _describe_oversized(readings: DataFrame, group: Sequence[str]) -> DataFrame:
-    return median_and_mad(readings, group, "temperature")
-
-
-def _middle(values: np.ndarray) -> float:
-    """The median; on the few values of a usual window ``np.median`` takes ten times as long."""
-    ordered = np.sort(values)
-    return ordered[(len(values) - 1) // 2] / 2 + ordered[len(values) // 2] / 2
+def _band_drift(windows: Windows) -> DataFrame:
+    tenth = floor_divide(F.col("cnt") + 9, 10)
+    counted = frequencies(windows.rows, windows.group, "temperature")
+    banded = windows.carry.reuse(with_ranked_values(counted, {"low_f": tenth, "high_f": F.col("cnt") - tenth + 1}))
+    bands = banded.select(*windows.group, "cnt", "low_f", "high_f").distinct()
+    compared = windows.remember(bands, [WINDOW_END, "low_f", "high_f"])
+
+    def readings_where(condition: Column) -> Column:
+        return F.sum(condition.cast("long") * F.col(TIMES))
+
+    return (
+        banded.select(*windows.group, "temperature", TIMES)
+        .join(compared, windows.group)
+        .groupBy(*bands.columns, F.col(f"previous_{WINDOW_END}").alias("previous_end"))
+        .agg(
+            readings_where(F.col("temperature") < F.col("previous_low_f")).alias("below_cnt"),
+            readings_where(F.col("temperature") > F.col("previous_high_f")).alias("above_cnt"),
+        )
+    )

@@ -1,6 +1,6 @@
-"""Operators that run the caller's own Python logic, for what no expression can state.
+"""Operators that run the caller's own logic, for what no single expression can state.
 
-The logic gets keys as tuples, rows as named tuples and timestamps as epoch microseconds. Its results
+Python logic gets keys as tuples, rows as named tuples and timestamps as epoch microseconds. Its results
 are tuples with the columns of ``schema``, and come back after the key columns. State is anything
 that JSON can hold. The logic must be deterministic and free of side effects, since a task may run
 more than once. Select the columns that it needs first: all others would be converted for nothing.
@@ -9,6 +9,7 @@ more than once. Select the columns that it needs first: all others would be conv
 from bisect import insort
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from itertools import accumulate
@@ -21,11 +22,11 @@ from pyspark.sql import functions as F
 from tidewatch.functions.measures import Measures
 from tidewatch.functions.times import END_OF_TIME, micros
 from tidewatch.operators.joins import latest_control_join
+from tidewatch.operators.ordered import with_previous
 from tidewatch.operators.watermarks import EventTime
-from tidewatch.operators.windows import WINDOW_END, closed_windows, tumbling_window
+from tidewatch.operators.windows import WINDOW_END, closed_window_rows, closed_windows, tumbling_window
 from tidewatch.plans.arrow import transposed
 from tidewatch.plans.folds import STATE, Fold, Outcome, Shortcut, emitted, final_states, run_fold
-from tidewatch.plans.groups import Columns, DistributedLogic, apply_to_groups
 from tidewatch.plans.slices import slice_hot_keys, whole_keys
 from tidewatch.settings import MIN_HOT_ROWS, MIN_SUMMARIZED_ROWS
 from tidewatch.streaming.carry import NO_CARRY, Carry

@@ -26,6 +26,7 @@ def frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> Sliced:
     Equal values collapse before the shuffle, and a key with very many others is cut into slices of them.
     """
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias(TIMES))
+    # Only a key with many rows can have many values, and looking for such a key takes no shuffle.
     if not slice_hot_keys(rows.withColumn("_row", F.monotonically_increasing_id()), keys, ["_row"]).cuts:
         return whole_keys(counted, keys, [value])
     return slice_hot_keys(materialize(counted), keys, [value])
