@@ -5,6 +5,9 @@ from tests import awkward_feeds
 from tests.helpers import values
 from tidewatch.jobs.catalog import JOBS
 from tidewatch.jobs.late_data.reports import watermark_delay_sweep
+from tidewatch.jobs.payments.alerts import payment_rule_scorecard
+
+WITH_FIXED_ROWS = (watermark_delay_sweep, payment_rule_scorecard)
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +24,7 @@ def results(run_each, empty_dir):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("job", [job for job in JOBS.values() if job is not watermark_delay_sweep])
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if job not in WITH_FIXED_ROWS])
 def test_no_input_gives_no_rows(results, job):
     assert results[job].result().num_rows == 0
 
@@ -29,3 +32,7 @@ def test_no_input_gives_no_rows(results, job):
 def test_the_sweep_still_lists_every_setting(spark, empty_dir):
     swept = watermark_delay_sweep(spark, empty_dir)
     assert values(swept, "on_time_cnt", "updating_cnt", "dropped_cnt") == [(0, 0, 0)] * 12
+
+
+def test_the_scorecard_still_lists_every_rule(spark, empty_dir):
+    assert values(payment_rule_scorecard(spark, empty_dir), "alert_cnt", "precision", "recall") == [(0, None, None)] * 4

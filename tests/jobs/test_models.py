@@ -160,7 +160,9 @@ def test_anomalies_are_relative_to_each_sensor_and_profiles_survive_a_restart(sp
 
     deliver(tmp_path, READINGS, readings(range(120, 130), {**usual, "freezer": 20, "newcomer": 100}))
     deliver(tmp_path, READINGS, readings(range(130, 139), usual) + readings([139], {**usual, "oven": 315}))
+    deliver(tmp_path, READINGS, [(2000, "oven", 0, 300.0, 140_000)])
     scored = sensor_anomaly_scores(*arguments)
+    assert values(spark.read.parquet(str(tmp_path / "output/side-output")), "seq") == [2000]
     assert scored.count() == 9
     assert values(scored.where("is_anomaly"), "sensor_id", "window_end", "cause") == [
         ("freezer", 130_000, "level"),

@@ -1,13 +1,14 @@
 """Getting readings and alerts of several kinds to where they are needed."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import rules
-from tidewatch.jobs.alarms.fire import fire_alerts, is_hot
+from tidewatch.jobs.alarms.fire import fire_alerts, is_hot, smoke_patience
 from tidewatch.jobs.alarms.freeze import is_freezing
 from tidewatch.operators.routing import process_rows
 from tidewatch.operators.transforms import flat_map_rows
@@ -57,17 +58,25 @@ def route_readings(
 
 
 def alert_outbox(
-    spark: SparkSession, data_dir: str, output: str | None = None, run: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: RunOptions = RunOptions(),
+    *,
+    patience: timedelta | None = None,
 ) -> DataFrame:
-    """Deliver freezing, fire and large-payment alerts from three streams to one sink, each exactly once."""
-    folder = output_folder(spark, output)
+    """Deliver freezing, fire and large-payment alerts from three streams to one sink, each exactly once.
+
+    Hot readings wait for the smoke feed as in ``fire_watch``.
+    """
+    folder, wait = output_folder(spark, output), smoke_patience(run, patience)
     outbox = Ledger(folder / rules.ALERT_SINK, ["kind", "seq"])
 
     def step(everything: DataFrame, carry: Carry) -> dict[Ledger, DataFrame]:
         readings, samples = feed(everything, "readings"), feed(everything, "smoke")
         alerts = [
             _as_alerts(readings.where(is_freezing()), "freeze", "sensor_id"),
-            _as_alerts(fire_alerts(readings, samples, "arrived_at", carry=carry), "fire", "sensor_id"),
+            _as_alerts(fire_alerts(readings, samples, "arrived_at", wait, carry), "fire", "sensor_id"),
             _as_alerts(feed(everything, "payments"), "account", "account_id").distinct(),
         ]
         return {outbox: reduce(DataFrame.unionByName, alerts)}

@@ -17,7 +17,7 @@ from tidewatch.plans.slices import slice_hot_keys
 from tidewatch.sources.feeds import ARRIVAL, READINGS, SMOKE
 from tidewatch.storage import output_folder
 from tidewatch.streaming.carry import NO_CARRY, Carry
-from tidewatch.streaming.options import RunOptions
+from tidewatch.streaming.options import Mode, RunOptions
 from tidewatch.streaming.steps import connect, feed, run_to_table
 
 
@@ -29,6 +29,11 @@ def is_smoky(level: str = "smoke_level") -> Column:
     return is_true(F.col(level) == rules.HIGH)
 
 
+def smoke_patience(run: RunOptions, patience: timedelta | None) -> timedelta | None:
+    """How long readings wait for the smoke feed: unless given, briefly when following, and else until it catches up."""
+    return rules.SMOKE_PATIENCE if patience is None and run.mode is Mode.FOLLOW else patience
+
+
 def fire_alerts(
     readings: DataFrame, samples: DataFrame, time: str, patience: timedelta | None = None, carry: Carry = NO_CARRY
 ) -> DataFrame:
@@ -50,11 +55,13 @@ def fire_watch(
     """Alert on streamed hot readings while the most recently received smoke level is high.
 
     A reading waits until the smoke feed has caught up with it, so it doesn't matter which feed's
-    files come first. Set ``patience`` to go by the last known level when that takes longer.
+    files come first. After ``patience``, by default five seconds when following the feeds and else
+    unlimited, it goes by the last known level.
     """
+    wait = smoke_patience(run, patience)
 
     def step(both: DataFrame, carry: Carry) -> DataFrame:
-        alerts = fire_alerts(feed(both, "readings"), feed(both, "smoke"), "arrived_at", patience, carry)
+        alerts = fire_alerts(feed(both, "readings"), feed(both, "smoke"), "arrived_at", wait, carry)
         return alerts.select("seq", "message", "ts")
 
     stream = _both_feeds(spark, data_dir, run).drop("sensor_id")
@@ -62,9 +69,18 @@ def fire_watch(
 
 
 def fire_alert_once_per_episode(
-    spark: SparkSession, data_dir: str, output: str | None = None, run: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: RunOptions = RunOptions(),
+    *,
+    patience: timedelta | None = None,
 ) -> DataFrame:
-    """Stream one fire alert per sensor until the smoke clears, naming the sample with which the smoke began."""
+    """Stream one fire alert per sensor until the smoke clears, naming the sample with which the smoke began.
+
+    Readings wait for the smoke feed as in ``fire_watch``.
+    """
+    wait = smoke_patience(run, patience)
 
     def on_smoke(samples: DataFrame, carry: Carry) -> DataFrame:
         levels = smoke_levels(samples).select(*ARRIVAL, "smoke_level")
@@ -78,7 +94,9 @@ def fire_alert_once_per_episode(
 
     def step(both: DataFrame, carry: Carry) -> DataFrame:
         readings, samples = feed(both, "readings"), feed(both, "smoke")
-        return co_flat_map(readings, samples, on_smoke, on_hot_readings, ["episode_seq"], where=is_hot(), carry=carry)
+        return co_flat_map(
+            readings, samples, on_smoke, on_hot_readings, ["episode_seq"], where=is_hot(), patience=wait, carry=carry
+        )
 
     stream = _both_feeds(spark, data_dir, run)
     return run_to_table(stream, step, output_folder(spark, output), run, order=ARRIVAL, name="alerts")

@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.functions.columns import is_true
 from tidewatch.functions.measures import greatest, row_count
-from tidewatch.functions.times import shifted
+from tidewatch.functions.times import instant, shifted
 from tidewatch.jobs.alarms.fire import is_hot, is_smoky
 from tidewatch.operators.joins import latest_control_join
 from tidewatch.operators.rolling import previous_value
 from tidewatch.operators.runs import changes_in, runs
 from tidewatch.operators.transforms import smoke_levels
+from tidewatch.plans.groups import last_rows
 from tidewatch.sources.feeds import ARRIVAL, READINGS, SMOKE
 from tidewatch.storage import materialize
 
@@ -54,20 +56,21 @@ def fire_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoke_feed_outages(spark: SparkSession, data_dir: str, *, at_least: timedelta = timedelta(seconds=1)) -> DataFrame:
-    """List the silences of the smoke feed, with the hot readings that were meanwhile judged by a stale level."""
+    """List the silences of the smoke feed, with the hot readings that were meanwhile judged by a stale level.
+
+    If readings have gone on arriving since the last sample, that silence is listed with a null ``silent_until``.
+    """
     levels = smoke_levels(SMOKE.read(spark, data_dir)).select(*ARRIVAL, "smoke_level")
+    readings = READINGS.read(spark, data_dir)
     pairs = previous_value(levels, [], levels.columns, ARRIVAL)
-    outages = materialize(
-        pairs.where(F.col("arrived_at") >= shifted("previous_arrived_at", at_least)).select(
-            F.col("previous_seq").alias("last_seq"),
-            F.col("previous_arrived_at").alias("silent_from"),
-            F.col("arrived_at").alias("silent_until"),
-            F.col("previous_smoke_level").alias("assumed_level"),
-        )
-    )
+    ended = pairs.select("previous_seq", "previous_arrived_at", "arrived_at", "previous_smoke_level")
+    ongoing = last_rows(levels, [], ARRIVAL).select("seq", "arrived_at", instant(None), "smoke_level")
+    silences = ended.union(ongoing).toDF("last_seq", "silent_from", "silent_until", "assumed_level")
+    now = instant(readings.agg(F.unix_micros(F.max("arrived_at"))).first()[0])
+    outages = materialize(silences.where(F.coalesce("silent_until", now) >= shifted("silent_from", at_least)))
+
     onsets = outages.withColumns({"arrived_at": F.col("silent_from"), "seq": F.col("last_seq")})
-    readings = READINGS.read(spark, data_dir)
     placed = latest_control_join(readings, onsets, ["last_seq", "silent_until"], "arrived_at", where=is_hot())
-    affected = placed.where(F.col("arrived_at") < F.col("silent_until"))
+    affected = placed.where(~is_true(F.col("arrived_at") >= F.col("silent_until")))
     counts = affected.groupBy("last_seq").agg(F.count("*").alias("hot_cnt"))
     return outages.join(counts, "last_seq", "left").fillna({"hot_cnt": 0})

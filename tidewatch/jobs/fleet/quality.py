@@ -25,9 +25,11 @@ def sensor_clock_offsets(
     """Find the sensors whose clocks are off, which makes their own readings late or everyone else's.
 
     The network only ever adds delay, so the quickest delivery shows a clock best: ``offset_ms`` is
-    the greatest event time minus arrival time. ``reset_cnt`` counts readings dated over a day back.
+    the greatest event time minus arrival time. ``reset_cnt`` counts readings dated over a day back,
+    any of which mark the ``clock`` as ``reset``. Otherwise it is ``ahead``, ``behind`` or ``in step``.
     """
     offset, limit = F.col("offset_ms"), tolerance // MILLISECOND
+    fault = F.when(F.col("reset_cnt") > 0, "reset").when(offset > limit, "ahead").when(offset < -limit, "behind")
     return (
         READINGS.read(spark, data_dir)
         .groupBy("sensor_id")
@@ -36,7 +38,7 @@ def sensor_clock_offsets(
             F.count_if(F.col("ts") < shifted("arrived_at", -CLOCK_RESET)).alias("reset_cnt"),
             F.max(millis_between("arrived_at", "ts")).alias("offset_ms"),
         )
-        .withColumn("clock", F.when(offset > limit, "ahead").when(offset < -limit, "behind").otherwise("in step"))
+        .withColumn("clock", fault.otherwise("in step"))
     )
 
 

@@ -9,13 +9,13 @@ from tidewatch import rules
 from tidewatch.functions.measures import Measures, greatest, least, of_rows, row_count, total
 from tidewatch.operators.windows import WINDOW_END, closed_windows, window_aggregate
 from tidewatch.plans.groups import broadcast_if_few
-from tidewatch.sinks.tables import VersionedOutput
+from tidewatch.sinks.tables import AppendTable, VersionedOutput
 from tidewatch.sources.feeds import READINGS
 from tidewatch.sources.history import history_and_stream
 from tidewatch.storage import cached, output_folder
 from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
-from tidewatch.streaming.steps import run_to_table
+from tidewatch.streaming.steps import run_steps
 
 TRAITS = ("mean_f", "range_f")
 
@@ -44,6 +44,7 @@ def sensor_anomaly_scores(
     Readings up to the seq ``history_until``, by default the first half of the log, are learned from;
     all later ones are streamed. The ``score`` is the number of usual spreads by which the window's
     most unusual trait, its ``cause``, is off. The profiles are saved, and a resumed job keeps them.
+    Readings that come after their window was scored go to a side output.
     """
     folder = output_folder(spark, output)
     history, stream = history_and_stream(READINGS, spark, data_dir, folder, run, history_until)
@@ -54,12 +55,15 @@ def sensor_anomaly_scores(
     profiles = saved.read()
     fleet = profiles.where(F.col("sensor_id").isNull()).first()
     by_sensor = broadcast_if_few(profiles, profiles.count())
+    scores, too_late = AppendTable(folder / "scores"), AppendTable(folder / rules.LATE_OUTPUT)
 
-    def step(readings: DataFrame, carry: Carry) -> DataFrame:
-        closed = _traits(closed_windows(readings, ["sensor_id"], window, _measures(), carry=carry).main)
-        return score_windows(closed, by_sensor, fleet).withColumn("is_anomaly", F.col("score") > threshold)
+    def step(readings: DataFrame, carry: Carry) -> dict[AppendTable, DataFrame]:
+        closed, late = closed_windows(readings, ["sensor_id"], window, _measures(), carry=carry)
+        scored = score_windows(_traits(closed), by_sensor, fleet)
+        return {scores: scored.withColumn("is_anomaly", F.col("score") > threshold), too_late: late}
 
-    return run_to_table(stream.drop("arrived_at"), step, folder, run, order=["seq"], name="scores")
+    run_steps(stream.drop("arrived_at"), step, folder, run, order=["seq"])
+    return scores.read()
 
 
 def learn_profiles(windows: DataFrame) -> DataFrame:

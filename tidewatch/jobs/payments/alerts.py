@@ -80,7 +80,10 @@ def account_velocity_alerts(
 
 
 def payment_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each alert rule by the reviewed transactions: how often it is right, and how much fraud it catches."""
+    """Judge each alert rule by the reviewed transactions: how often it is right, and how much fraud it catches.
+
+    Every rule gets a row. ``precision`` is null if none of its alerts was reviewed, and ``recall`` if no fraud is known.
+    """
     transactions = TRANSACTIONS.read(spark, data_dir).distinct()
     by_rule = {
         "large": transactions.where(F.col("amount") > rules.LARGE_PAYMENT),
@@ -102,7 +105,7 @@ def payment_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     grades = F.array(grade("every", F.lit(True)), *(grade(name, F.col(name)) for name in by_rule))
-    return judged.agg(grades.alias("grades")).select(F.inline("grades")).where(F.col("alert_cnt") > 0)
+    return judged.agg(grades.alias("grades")).select(F.inline("grades"))
 
 
 def main() -> None:

@@ -20,11 +20,10 @@ verdicts AS (
 )
 SELECT
     rule,
-    count(*) AS alert_cnt,
-    count(is_fraud) AS reviewed_cnt,
-    avg(is_fraud::INT) AS precision,
-    count(*) FILTER (is_fraud) / (SELECT nullif(count(*), 0) FROM verdicts WHERE is_fraud) AS recall
-FROM (UNPIVOT flagged ON every, large, small_then_large, velocity INTO NAME rule VALUE alerted)
+    count(*) FILTER (alerted) AS alert_cnt,
+    count(is_fraud) FILTER (alerted) AS reviewed_cnt,
+    avg(is_fraud::INT) FILTER (alerted) AS precision,
+    count(*) FILTER (alerted AND is_fraud) / (SELECT nullif(count(*), 0) FROM verdicts WHERE is_fraud) AS recall
+FROM (FROM flagged UNPIVOT INCLUDE NULLS (alerted FOR rule IN (every, large, small_then_large, velocity)))
 LEFT JOIN verdicts USING (seq)
-WHERE alerted
 GROUP BY rule

@@ -217,6 +217,7 @@ def co_flat_map(
     shared: Sequence[str],
     time: str = "arrived_at",
     where: Column | None = None,
+    patience: timedelta | None = None,
     carry: Carry = NO_CARRY,
 ) -> DataFrame:
     """Two-input logic, with state that the control feed sets for all keys.
@@ -224,6 +225,10 @@ def co_flat_map(
     ``on_control`` returns the control rows that set the state, with its new value in the ``shared`` columns.
     ``on_rows`` gets the rows that meet ``where``, each with the state in force at its ``time``, and
     returns the result. Both work on DataFrames, so neither feed has to pass through a single task.
+    On a stream, a row waits for a lagging control feed no longer than ``patience``.
     """
     changes = on_control(control, carry)
-    return on_rows(latest_control_join(rows, control, shared, time, where=where, changes=changes, carry=carry), carry)
+    joined = latest_control_join(
+        rows, control, shared, time, where=where, changes=changes, patience=patience, carry=carry
+    )
+    return on_rows(joined, carry)

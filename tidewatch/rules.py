@@ -12,6 +12,9 @@ SMOKE_LIMIT = 0.8
 HIGH = "HIGH"
 LOW = "LOW"
 
+# How long a live reading waits for a silent smoke feed before it is judged by the last known level.
+SMOKE_PATIENCE = timedelta(seconds=5)
+
 # Payment limits, in currency units, and how soon a large payment must follow a small one.
 SMALL_PAYMENT = 1.0
 LARGE_PAYMENT = 500.0
