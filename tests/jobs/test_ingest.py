@@ -11,6 +11,7 @@ from tests.helpers import deliver, values
 from tidewatch.jobs.counters.totals import running_totals_of
 from tidewatch.jobs.ingest.readings import (
     compact_reading_log,
+    dedupe_readings,
     export_reading_text,
     ingest_reading_lines,
     validate_readings,
@@ -121,18 +122,27 @@ def test_validation_names_missing_and_mistyped_columns(spark, tmp_path):
         validate_readings(spark, str(tmp_path))
 
 
-def test_a_compacted_log_is_whole_and_can_be_streamed_file_by_file(spark, awkward_dir, folder):
-    stretches = values(compact_reading_log(spark, str(awkward_dir), folder.path, rows_per_file=150))
+def test_a_compacted_log_is_whole_with_its_order_in_the_folder_names(spark, awkward_dir, folder, monkeypatch):
+    monkeypatch.setattr("tidewatch.jobs.ingest.readings.FILES_PER_RANGE", 2)
+    file_bytes = math.ceil((awkward_dir / "sensor_readings.parquet").stat().st_size / 6)
+    stretches = values(compact_reading_log(spark, str(awkward_dir), folder.path, file_bytes=file_bytes))
     assert len(stretches) == 6
     assert all(earlier[1] < later[0] for earlier, later in pairwise(stretches))
 
-    run = RunOptions(max_files_per_batch=1)
-    compacted = READINGS.stream_raw(spark, VersionedOutput(folder / "feeds").current().path, run)
-    streamed = run_to_table(compacted, lambda rows, carry: rows, folder, run, order=["seq"])
-    assert len(AppendTable(folder / "results").batches()) > len(stretches)
+    version = VersionedOutput(folder / "feeds").current()
+    ranges = values(spark.read.parquet((version / "sensor_readings.parquet").path), "range", by="seq")
+    assert ranges == sorted(ranges) and set(ranges) == {0, 1, 2}
+    streamed = run_to_table(READINGS.stream_raw(spark, version.path), lambda rows, carry: rows, folder, order=["seq"])
     assert repr(values(streamed)) == repr(values(READINGS.read_raw(spark, str(awkward_dir))))
 
 
+def test_a_second_default_run_takes_new_readings_and_still_knows_resends(spark, tmp_path, folder):
+    deliver(tmp_path, READINGS, [(1, "a", 0, 50, 0)])
+    dedupe_readings(spark, str(tmp_path), folder.path)
+    deliver(tmp_path, READINGS, [(2, "a", 0, 50, 0), (3, "a", 1, 50, 0)])
+    assert values(dedupe_readings(spark, str(tmp_path), folder.path), "seq") == [1, 3]
+
+
 def test_exported_text_has_one_line_per_reading_and_is_replaced_by_a_rerun(spark, awkward_dir, folder):
     for _ in range(2):
         lines = export_reading_text(spark, str(awkward_dir), folder.path)

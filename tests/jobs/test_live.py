@@ -8,15 +8,19 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, query, run_sql
 from tests.helpers import deliver, values
+from tidewatch.jobs.alarms.dispatch import alert_outbox
+from tidewatch.jobs.alarms.fire import fire_alert_once_per_episode, fire_watch
 from tidewatch.jobs.alarms.rise import rise_watch_wall_clock
 from tidewatch.jobs.definitions import definition
+from tidewatch.jobs.payments.alerts import small_then_large_fraud
 from tidewatch.jobs.temperature.averages import average_temperature_periodic, window_average_history
 from tidewatch.jobs.temperature.changes import rolling_reduce_smoothing
 from tidewatch.plans import folds
-from tidewatch.sources.feeds import READINGS
+from tidewatch.sources.feeds import READINGS, SMOKE, TRANSACTIONS
 from tidewatch.streaming.options import Mode, RunOptions
 from tidewatch.streaming.wall_clock import Watch, decisive_rows
 
@@ -54,6 +58,34 @@ def test_a_periodic_watermark_closes_windows_between_micro_batches_and_at_the_en
     finished = average_temperature_periodic(*arguments, RunOptions(Mode.FINISH, max_files_per_batch=1))
     assert values(finished) == [("a", 1000, 1, 0.0), ("a", 7000, 2, 15.0)]
 
+    assert values(average_temperature_periodic(*arguments)) == values(finished)
+    deliver(tmp_path, READINGS, [(5, "a", 9000, 68, 0)])
+    with pytest.raises(StreamingQueryException, match="declared the end of input"):
+        average_temperature_periodic(*arguments)
+
+
+def test_an_old_transaction_must_be_a_redelivery(spark, tmp_path):
+    arguments = spark, str(tmp_path), str(tmp_path / "output"), RunOptions(Mode.PAUSE, max_files_per_batch=1)
+    deliver(tmp_path, TRANSACTIONS, [(2, 7, 0, 0.5)])
+    deliver(tmp_path, TRANSACTIONS, [(2, 7, 0, 0.5), (3, 7, 1, 900.0)])
+    assert values(small_then_large_fraud(*arguments), "seq") == [3]
+    deliver(tmp_path, TRANSACTIONS, [(1, 8, 0, 0.5)])
+    with pytest.raises(StreamingQueryException, match="Transaction 1 came for the first time"):
+        small_then_large_fraud(*arguments)
+
+
+@pytest.mark.parametrize("fire_job", [fire_watch, fire_alert_once_per_episode, alert_outbox])
+def test_following_jobs_alert_and_print_while_the_smoke_feed_is_silent(spark, tmp_path, monkeypatch, fire_job):
+    def stop_with(rows, shown):
+        raise InterruptedError(f"printed {values(rows, 'seq')}")
+
+    monkeypatch.setattr("tidewatch.sinks.streams.print_rows", stop_with)
+    deliver(tmp_path, SMOKE, [(1, 0, 0.9, 0)])
+    deliver(tmp_path, READINGS, [(seq, f"sensor {seq}", 0, 150, 10_000 * seq) for seq in range(1, 7)])
+    deliver(tmp_path, TRANSACTIONS, [])
+    with pytest.raises(StreamingQueryException, match=r"printed \[1, 2, 3, 4, 5]"):
+        fire_job(spark, str(tmp_path), run=RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=2), show=9))
+
 
 def test_wall_clock_timers_fire_without_further_input_and_state_survives_a_restart(spark, tmp_path):
     arguments = spark, str(tmp_path), str(tmp_path / "output")

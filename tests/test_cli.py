@@ -26,10 +26,11 @@ def call(spark, monkeypatch):
     return call_main
 
 
-def test_the_default_job_sends_account_alerts(spark, tmp_path, call):
+def test_the_default_job_sends_account_alerts(spark, tmp_path, call, capsys):
     deliver(tmp_path, TRANSACTIONS, [(1, 7, 0, 5.0), (2, 8, 0, 900.0)])
-    call(package, "--data-dir", tmp_path, "--output", tmp_path / "output", "--where", "amount > 500")
+    call(package, "--data-dir", tmp_path, "--output", tmp_path / "output", "--where", "amount > 500", "--show", "5")
     assert values(spark.read.parquet(str(tmp_path / "output/send-alerts"))) == [(2, 8)]
+    assert len(re.findall(r"\|2 *\|8 *\|", capsys.readouterr().out)) == 1
 
 
 def test_a_jobs_parameters_are_options_and_its_result_is_stored(tmp_path, folder, call, capsys):

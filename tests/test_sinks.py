@@ -50,6 +50,18 @@ def test_a_ledger_recognises_repeats_from_any_day(spark, folder, days):
     assert values(ledger.read()) == values(entries)
 
 
+def test_a_ledger_opens_only_the_touched_days_of_a_few_merged_stretches(spark, folder):
+    ledger = Ledger(folder, ["seq"], merge_every=2)
+    entries = numbered(spark, "ts timestamp", [(seq % 2 * DAY_MS,) for seq in range(7)] + [(9 * DAY_MS,)])
+    for batch_id in range(7):
+        ledger.write(entries.where(F.col("seq") <= batch_id + 1), batch_id)
+    assert values(ledger.read(), "seq") == list(range(1, 8))
+    assert ledger.unseen(entries.where("seq = 8"), 7).inputFiles() == []
+    opened = {"/".join(Path(name).parts[-3:-1]) for name in ledger.unseen(entries.where("seq = 1"), 7).inputFiles()}
+    assert opened == {f"{stretch}/day=1970-01-01" for stretch in ("0-3", "4-5", "batch=6")}
+    assert len(list(Ledger(folder, ["seq"]).stretches(3000))) == 18
+
+
 def test_upserts_accumulate_once_each_through_replays_and_compaction(spark, folder):
     keyed = KeyedTable(folder, ["id"], compact_every=2)
     deliveries = [[("a", 1), ("b", 9)], [("a", 5)], [("c", 2)], [("a", 3), ("a", 4)]]

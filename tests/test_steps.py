@@ -1,3 +1,4 @@
+import random
 from datetime import timedelta
 from itertools import accumulate
 
@@ -6,10 +7,11 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import deliver, values
+from tests.helpers import configured, deliver, values
 from tidewatch.operators.callbacks import rolling_reduce
 from tidewatch.operators.lateness import window_count
 from tidewatch.operators.rolling import rolling_sum
+from tidewatch.settings import STEP_BYTES_PER_CORE
 from tidewatch.sinks.tables import AppendTable
 from tidewatch.sources.feeds import Feed
 from tidewatch.storage import Folder, materialize
@@ -25,6 +27,10 @@ class CrashingTable(AppendTable):
         raise OSError("the machine went down")
 
 
+def summed(rows, carry):
+    return rolling_sum(rows, ["id"], "n", carry=carry)
+
+
 @pytest.fixture
 def add(tmp_path):
     return lambda *seqs: deliver(tmp_path, NUMBERS, [(seq, "a", seq) for seq in seqs])
@@ -102,14 +108,63 @@ def test_input_that_goes_back_is_refused(add, copy):
 
 
 @pytest.mark.parametrize("run", [RunOptions(), RunOptions(max_files_per_batch=1)])
-def test_a_finished_job_can_be_rerun_but_takes_no_more_input(add, copy, run):
+def test_a_finished_job_can_be_rerun_but_takes_no_more_input(spark, folder, add, run):
+    def totals():
+        return values(run_to_table(NUMBERS.stream(spark, folder.path, run), summed, folder, run), "total")
+
     add(1)
-    assert copy(run) == copy(run) == [1]
+    assert totals() == totals() == [1]
     add(2)
     with pytest.raises(StreamingQueryException, match="declared the end of input"):
+        totals()
+
+
+@pytest.mark.parametrize("run", [RunOptions(), RunOptions(max_files_per_batch=1)])
+def test_a_finished_job_that_held_nothing_back_takes_more_input_in_order(add, copy, run):
+    add(1)
+    assert copy(run) == copy(run) == [1]
+    add(3)
+    assert copy(run) == [1, 3]
+    add(2)
+    with pytest.raises(StreamingQueryException, match="went back from 3 to 2"):
         copy(run)
 
 
+def test_a_shuffled_backlog_is_saved_range_by_range_and_resumed_where_it_stopped(spark, folder, add):
+    attempted = []
+
+    def crashes_once(rows, carry):
+        attempted.append(carry.batch_id)
+        if attempted == [0, 1, 2]:
+            raise OSError("the machine went down")
+        return summed(rows, carry)
+
+    def run_job():
+        return run_to_table(NUMBERS.stream(spark, folder.path), crashes_once, folder, order=["seq"])
+
+    seqs = random.Random(0).sample(range(1000), 1000)
+    add(*seqs[:500])
+    add(*seqs[500:])
+    small_steps = {STEP_BYTES_PER_CORE.key: str(3000 // spark.sparkContext.defaultParallelism)}
+    with configured(spark, small_steps), pytest.raises(StreamingQueryException, match="went down"):
+        run_job()
+    assert values(run_job(), "total") == list(accumulate(range(1000)))
+    assert len(attempted) > 4 and attempted == [0, 1, 2, *range(2, len(attempted) - 1)]
+
+
+def test_a_step_saves_only_the_keys_that_it_touches_until_the_layers_pile_up(spark, folder, tmp_path, monkeypatch):
+    def saved_rows(step):
+        return spark.read.parquet((folder / f"checkpoint/carry/batch={step}/running-0").path).count()
+
+    monkeypatch.setattr("tidewatch.streaming.saved.MAX_LAYERS", 3)
+    deliveries = [[None, *map(str, range(99))], [None], ["7"], ["7"], [None, "8"]]
+    for step, keys in enumerate(deliveries):
+        deliver(tmp_path, NUMBERS, [(100 * step + place, key, 1) for place, key in enumerate(keys)])
+        totals = run_to_table(NUMBERS.stream(spark, folder.path), summed, folder, PAUSE)
+    assert list(map(saved_rows, range(5))) == [100, 1, 1, 100, 2]
+    assert values(totals, "total", by="seq")[100:] == [2, 2, 3, 3, 2]
+
+
 def test_a_run_that_failed_to_start_does_not_bind_the_next(spark, folder, add, copy):
     add(1)
     add(2)

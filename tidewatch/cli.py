@@ -22,19 +22,20 @@ def run_job(job: Job, argv: Sequence[str] | None = None, program: str | None = N
     """Run ``job`` as ``argv`` says. Jobs that don't write by themselves have their result stored in Parquet."""
     parameters = inspect.signature(job).parameters
     settings = [parameter for parameter in parameters.values() if parameter.kind is parameter.KEYWORD_ONLY]
-    given = _parser(job, settings, "run" in parameters, program).parse_args(argv)
+    defaults = parameters["run"].default if "run" in parameters else None
+    given = _parser(job, settings, defaults, program).parse_args(argv)
 
     arguments = {setting.name: getattr(given, setting.name) for setting in settings}
-    if "run" in parameters:
+    if defaults:
         arguments["run"] = RunOptions(
-            Mode(given.mode), given.max_files_per_batch, given.trigger_interval, given.follow_for
+            Mode(given.mode), given.max_files_per_batch, given.trigger_interval, given.follow_for, given.show
         )
     spark = build_session(job.__name__)
     if "output" in parameters:
         result = job(spark, given.data_dir, given.output, **arguments)
     else:
         result = VersionedOutput(Folder(spark, given.output)).replace(job(spark, given.data_dir, **arguments))
-    if given.show:
+    if given.show and not defaults:
         print_rows(result, given.show)
 
 
@@ -58,19 +59,19 @@ def seconds(text: str) -> timedelta:
 
 
 def _parser(
-    job: Job, settings: Sequence[inspect.Parameter], streams: bool, program: str | None
+    job: Job, settings: Sequence[inspect.Parameter], defaults: RunOptions | None, program: str | None
 ) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         program, description=inspect.getdoc(job), formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("--data-dir", required=True, help="the folder that holds the feeds")
     parser.add_argument("--output", required=True, help="the folder for results and saved progress")
-    parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
+    parser.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of each new result")
     for setting in settings:
         parser.add_argument(f"--{setting.name.replace('_', '-')}", help="default: %(default)s", **_option(setting))
 
-    if streams:
-        defaults = RunOptions()
+    if defaults:
+        parser.set_defaults(show=defaults.show)
         group = parser.add_argument_group("streaming")
         group.add_argument(
             "--mode",

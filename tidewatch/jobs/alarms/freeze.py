@@ -35,7 +35,7 @@ def freeze_watch(
         return side_output(readings, is_freezing(), message=message).named(rules.FREEZE_OUTPUT)
 
     outputs = NamedOutputs(output_folder(spark, output), [rules.MAIN_OUTPUT, rules.FREEZE_OUTPUT])
-    return split_stream(READINGS.stream(spark, data_dir, run).drop("arrived_at"), split, outputs, run)
+    return split_stream(READINGS.stream(spark, data_dir, run, any_order=True).drop("arrived_at"), split, outputs, run)
 
 
 def throttled_freeze_alarms(

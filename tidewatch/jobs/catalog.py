@@ -57,6 +57,7 @@ _ALL = (
     smoke.fire_incidents,
     smoke.smoke_feed_outages,
     corrections.window_count_upsert,
+    corrections.late_corrected_average,
     corrections.late_repair_merge,
     policies.late_data_flag,
     policies.late_data_divert,

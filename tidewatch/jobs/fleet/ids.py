@@ -26,7 +26,7 @@ def sensor_id_tokens(
     at_least: float = rules.DEEP_COLD_F,
 ) -> DataFrame:
     """Stream the underscore-separated tokens of the sensor id of every reading of ``at_least`` degrees."""
-    tokens = split_ids(project_ids(filter_readings(READINGS.stream(spark, data_dir, run), at_least)))
+    tokens = split_ids(project_ids(filter_readings(READINGS.stream(spark, data_dir, run, any_order=True), at_least)))
     return append_stream(tokens, output_folder(spark, output), run, "tokens")
 
 

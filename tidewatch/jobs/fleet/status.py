@@ -26,7 +26,7 @@ def sensor_status_upsert(
 ) -> DataFrame:
     """Keep a table of each sensor's latest and hottest reading up to date. The later arrival wins a tie."""
     summaries = (
-        READINGS.stream(spark, data_dir, run)
+        READINGS.stream(spark, data_dir, run, any_order=True)
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("cnt"),

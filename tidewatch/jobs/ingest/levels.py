@@ -22,5 +22,5 @@ def ingest_smoke_levels(
 
     The table keeps ``seq`` and ``arrived_at``, so the order of arrival can be replayed from it.
     """
-    levels = smoke_levels(SMOKE.stream(spark, data_dir, run), limit).drop("measure")
+    levels = smoke_levels(SMOKE.stream(spark, data_dir, run, any_order=True), limit).drop("measure")
     return append_stream(levels, output_folder(spark, output), run, "smoke-levels").drop("arrived_at")

@@ -1,21 +1,25 @@
 """Parsing, checking, deduplicating, compacting and exporting sensor readings."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import rules
 from tidewatch.functions.text import fill
 from tidewatch.operators.duplicates import first_per
-from tidewatch.sinks.logs import write_log
+from tidewatch.sinks.logs import write_ranges
 from tidewatch.sinks.streams import split_stream
 from tidewatch.sinks.tables import Ledger, NamedOutputs, VersionedOutput
 from tidewatch.sources.feeds import READING_LINES, READINGS, InvalidRows
 from tidewatch.sources.lines import OK, parse_reading_lines, split_by_status
-from tidewatch.storage import Folder, output_folder
+from tidewatch.storage import Folder, estimated_bytes, output_folder
 from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_steps
 
+FILES_PER_RANGE = 1_000
+
 
 def ingest_reading_lines(
     spark: SparkSession, data_dir: str, output: str | None = None, run: RunOptions = RunOptions()
@@ -30,7 +34,7 @@ def ingest_reading_lines(
         return {"readings": typed, rules.QUARANTINE: refused}
 
     outputs = NamedOutputs(output_folder(spark, output), ["readings", rules.QUARANTINE])
-    lines = READING_LINES.stream(spark, data_dir, run)
+    lines = READING_LINES.stream(spark, data_dir, run, any_order=True)
     stored = split_stream(parse_reading_lines(lines), split, outputs, run, cache=True)
     return stored.select("seq", "status", "sensor_id", "ts", "temperature").fillna({"status": OK})
 
@@ -73,21 +77,25 @@ def dedupe_readings(
 
 
 def compact_reading_log(
-    spark: SparkSession, data_dir: str, output: str | None = None, *, rows_per_file: int = 250_000
+    spark: SparkSession, data_dir: str, output: str | None = None, *, file_bytes: int = 256 << 20
 ) -> DataFrame:
-    """Rewrite the raw readings as evenly sized files in log order, and list the stretch that each one holds.
+    """Rewrite the raw readings as files of about ``file_bytes`` in log order, and list the stretch that each holds.
 
-    A backlog of unordered files must be streamed as one micro-batch. With the version that this job
-    publishes as its data folder, a stream can take a few files at a time and save progress in between.
+    The version that this job publishes serves as a data folder. Its folders are numbered in log order, and
+    a job that asks for a stretch of ``seq`` skips the files outside it.
     """
     readings, name = READINGS.read_raw(spark, data_dir), f"{READINGS.name}.parquet"
-    feeds = VersionedOutput(output_folder(spark, output) / "feeds")
-    version = feeds.publish(lambda path: write_log(readings, Folder(spark, path) / name, rows_per_file))
+    files = max(1, math.ceil(estimated_bytes(readings) / file_bytes))
+    ranges = math.ceil(files / FILES_PER_RANGE)
+    version = VersionedOutput(output_folder(spark, output) / "feeds").publish(
+        lambda path: write_ranges(readings, Folder(spark, path) / name, ["seq"], ranges, math.ceil(files / ranges))
+    )
     return (
-        READINGS.read_raw(spark, version.path)
-        .groupBy("_metadata.file_name")
+        spark.read.schema(readings.schema)
+        .parquet((version / name).path)
+        .groupBy("_metadata.file_path")
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("cnt"))
-        .drop("file_name")
+        .drop("file_path")
     )
 
 

@@ -51,5 +51,5 @@ def transaction_ledger_merge(
         quarantine.write(TRANSACTIONS.rejected(delivered), batch_id)
         ledger.write(ledger_entries(TRANSACTIONS.valid(delivered)), batch_id)
 
-    for_each_batch(TRANSACTIONS.stream_raw(spark, data_dir, run), merge, folder, run)
+    for_each_batch(TRANSACTIONS.stream_raw(spark, data_dir, run, any_order=True), merge, folder, run, shown=[ledger])
     return ledger.read()

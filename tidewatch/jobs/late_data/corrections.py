@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import rules
+from tidewatch.functions.measures import greatest, total
 from tidewatch.functions.numbers import celsius
 from tidewatch.operators.lateness import allowed_lateness
 from tidewatch.operators.windows import WINDOW_END, closed_window_rows
@@ -14,7 +15,7 @@ from tidewatch.sources.feeds import READINGS
 from tidewatch.storage import output_folder
 from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
-from tidewatch.streaming.steps import run_steps
+from tidewatch.streaming.steps import run_steps, run_to_table
 
 SENSOR_WINDOW = ["sensor_id", WINDOW_END]
 
@@ -41,6 +42,30 @@ def window_count_upsert(
     return table.read()
 
 
+def late_corrected_average(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: RunOptions = RunOptions(show=20),
+    *,
+    window: timedelta = rules.COUNT_WINDOW,
+    lateness: timedelta = rules.ALLOWED_LATENESS,
+) -> DataFrame:
+    """Stream each sensor's mean and peak Celsius temperature per window, corrected for every late reading.
+
+    A correction names its reading in ``late_seq``. New firings are printed as the job runs.
+    """
+    measures = {"sum_celsius": total(celsius("temperature")), "max_celsius": greatest(celsius("temperature"))}
+
+    def step(readings: DataFrame, carry: Carry) -> DataFrame:
+        firings = allowed_lateness(readings, ["sensor_id"], window, lateness, carry=carry, measures=measures)
+        average = (F.col("sum_celsius") / F.col("cnt")).alias("avg_celsius")
+        return firings.select(*SENSOR_WINDOW, "cnt", "late_seq", average, "max_celsius")
+
+    stream = READINGS.stream(spark, data_dir, run).drop("arrived_at")
+    return run_to_table(stream, step, output_folder(spark, output), run, order=["seq"], name="firings")
+
+
 def late_repair_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, *, window: timedelta = rules.AVERAGE_WINDOW
 ) -> DataFrame:
@@ -76,7 +101,7 @@ def merge_late_readings(table: KeyedTable, late: DataFrame) -> DataFrame:
     stored = table.read().select(*SENSOR_WINDOW, "on_time_cnt", "on_time_sum")
     merged = stored.join(_sums(late, "late"), SENSOR_WINDOW, "right").fillna(0, ["on_time_cnt", "on_time_sum"])
     table.write(_with_average(merged), batch_id)
-    return table.changed_by(batch_id)
+    return table.added_by(batch_id)
 
 
 def _sums(readings: DataFrame, share: str) -> DataFrame:

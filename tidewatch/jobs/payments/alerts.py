@@ -13,12 +13,13 @@ from tidewatch.operators.duplicates import first_deliveries
 from tidewatch.operators.rolling import previous_value
 from tidewatch.operators.transforms import transaction_alerts
 from tidewatch.operators.windows import trailing_totals
-from tidewatch.sinks.streams import append_stream
+from tidewatch.sinks.streams import Sink, append_stream
+from tidewatch.sinks.tables import AppendTable, Ledger
 from tidewatch.sources.feeds import FRAUD_LABELS, TRANSACTIONS
 from tidewatch.storage import output_folder
 from tidewatch.streaming.carry import NO_CARRY, Carry
 from tidewatch.streaming.options import RunOptions
-from tidewatch.streaming.steps import run_to_table
+from tidewatch.streaming.steps import FeedOrderError, run_steps
 
 
 def small_then_large(
@@ -47,7 +48,7 @@ def account_alerts(
 
     ``where`` narrows that down with an SQL condition, such as ``amount > 500``.
     """
-    alerts = transaction_alerts(TRANSACTIONS.stream_raw(spark, data_dir, run), F.expr(where) if where else None)
+    alerts = transaction_alerts(TRANSACTIONS.stream_raw(spark, data_dir, run, any_order=True), F.expr(where) if where else None)
     return append_stream(alerts, output_folder(spark, output), run, rules.ALERT_SINK)
 
 
@@ -61,13 +62,22 @@ def small_then_large_fraud(
     large: float = rules.LARGE_PAYMENT,
     within: timedelta = rules.PAYMENT_SPAN,
 ) -> DataFrame:
-    """Alert when an account's tiny payment is directly followed by a large one, as when a stolen card is tried out."""
+    """Alert when an account's tiny payment is directly followed by a large one, as when a stolen card is tried out.
 
-    def step(delivered: DataFrame, carry: Carry) -> DataFrame:
-        return small_then_large(first_deliveries(delivered, carry=carry), small, large, within, carry)
+    A transaction with an old ``seq`` must be a redelivery. One that was never seen fails the job, since
+    its account's later transactions have been judged without it.
+    """
+    folder = output_folder(spark, output)
+    alerts, seen = AppendTable(folder / rules.ALERT_SINK), Ledger(folder / "seen", ["seq"])
+
+    def step(delivered: DataFrame, carry: Carry) -> dict[Sink, DataFrame]:
+        fresh, old = first_deliveries(delivered, carry=carry)
+        if straggler := seen.unseen(old, carry.batch_id).first():
+            raise FeedOrderError(f"Transaction {straggler.seq} came for the first time after later ones.")
+        return {alerts: small_then_large(fresh, small, large, within, carry), seen: fresh.select("seq", "ts")}
 
-    stream = TRANSACTIONS.stream(spark, data_dir, run)
-    return run_to_table(stream, step, output_folder(spark, output), run, name=rules.ALERT_SINK)
+    run_steps(TRANSACTIONS.stream(spark, data_dir, run), step, folder, run, order=["seq"], redelivers=True)
+    return alerts.read()
 
 
 def account_velocity_alerts(

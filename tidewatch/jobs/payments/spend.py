@@ -38,5 +38,5 @@ def hourly_account_spend(
         ledger.write(ledger_entries(delivered), batch_id)
         report.accumulate(tumbling_window(ledger.added_by(batch_id), timedelta(hours=1)), measures, batch_id)
 
-    for_each_batch(TRANSACTIONS.stream(spark, data_dir, run), update, folder, run)
+    for_each_batch(TRANSACTIONS.stream(spark, data_dir, run, any_order=True), update, folder, run, shown=[report])
     return report.read()

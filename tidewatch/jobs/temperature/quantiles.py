@@ -79,7 +79,7 @@ def approx_temperature_quantiles(
     The state is one small sketch per window, which a reading updates however late it is.
     """
     estimates = F.percentile_approx("temperature", [pct / 100 for pct in PERCENTILES], SKETCH_ACCURACY)
-    readings = READINGS.stream(spark, data_dir, run)
+    readings = READINGS.stream(spark, data_dir, run, any_order=True)
     sketched = window_aggregate(readings, [], window, F.count("*").alias("cnt"), estimates.alias("estimates"))
     by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     percentiles = sketched.select(WINDOW_END, "cnt", F.explode(by_percentile).alias("pct", "temperature_estimate"))

@@ -27,7 +27,7 @@ from tidewatch.operators.watermarks import EventTime
 from tidewatch.operators.windows import WINDOW_END, closed_window_rows, closed_windows, tumbling_window
 from tidewatch.plans.arrow import transposed
 from tidewatch.plans.folds import STATE, Fold, Outcome, Shortcut, emitted, final_states, run_fold
-from tidewatch.plans.slices import slice_hot_keys, whole_keys
+from tidewatch.plans.slices import SLICE, Sliced, slice_hot_keys, whole_keys
 from tidewatch.settings import MIN_HOT_ROWS, MIN_SUMMARIZED_ROWS
 from tidewatch.streaming.carry import NO_CARRY, Carry
 
@@ -66,12 +66,21 @@ def fold_by_key(
     aggregated: bool = False,
 ) -> DataFrame:
     """Run ``fold`` over each key's rows in ``order``. Rows ``aggregated`` by time aren't searched for hot keys."""
-    slot = carry.slot("fold")
-    seeded = slot.union(rows.withColumn(STATE, F.lit(None).cast("string")))
     smallest = MIN_SUMMARIZED_ROWS if fold.shortcut else MIN_HOT_ROWS
-    sliced = whole_keys(seeded, keys, order) if aggregated else slice_hot_keys(seeded, keys, order, smallest=smallest)
-    folded = carry.reuse_for_keeping(run_fold(sliced, fold))
-    slot.keep(final_states(folded, keys))
+    sliced = whole_keys(rows, keys, order) if aggregated else slice_hot_keys(rows, keys, order, smallest=smallest)
+    return fold_slices(sliced, fold, carry)
+
+
+def fold_slices(sliced: Sliced, fold: Fold, carry: Carry = NO_CARRY) -> DataFrame:
+    """``fold_by_key`` for rows that are sliced already."""
+    slot = carry.slot("fold")
+    # Logic that closes may act on any key, as when a timer comes due. Other logic needs only the keys with rows.
+    if not fold.close:
+        slot.narrow_to(sliced.rows, sliced.keys)
+    seeded = slot.union(sliced.rows.withColumn(STATE, F.lit(None).cast("string")))
+    seeded = seeded.withColumn(SLICE, F.coalesce(SLICE, sliced.first_slice))
+    folded = carry.reuse_for_keeping(run_fold(sliced.with_rows(seeded), fold))
+    slot.keep(final_states(folded, sliced.keys, with_cleared=not fold.close))
     return emitted(folded)
 
 

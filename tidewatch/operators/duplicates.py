@@ -5,20 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.columns import is_true
+from tidewatch.operators.routing import Outputs, side_output
 from tidewatch.plans.groups import last_rows
 from tidewatch.streaming.carry import NO_CARRY, Carry, fresh_only
 
 
-def first_deliveries(rows: DataFrame, order: str = "seq", carry: Carry = NO_CARRY) -> DataFrame:
-    """Drop exact redeliveries from a feed whose first deliveries come in ``order``.
+def first_deliveries(rows: DataFrame, order: str = "seq", carry: Carry = NO_CARRY) -> Outputs:
+    """Each row once, from a feed whose first deliveries come in ``order`` and whose redeliveries are exact.
 
-    Whatever isn't past the position already reached is then a redelivery, so one number is all that is kept.
+    Rows that aren't past the position of earlier micro-batches go to the side output. If the feed kept
+    its order, they are all redeliveries.
     """
     slot = carry.slot("first-deliveries")
     if not carry.final:
         slot.raise_to(rows, F.col(order))
-    reached = slot.earlier.value
-    return (rows if reached is None else rows.where(F.col(order) > reached)).distinct()
+    return side_output(rows.distinct(), is_true(F.col(order) <= F.lit(slot.earlier.value)), divert=True)
 
 
 def first_per(rows: DataFrame, identity: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -32,7 +34,7 @@ def first_per_period(
     rows: DataFrame, keys: Sequence[str], period: str, order: Sequence[str] = ("seq",), carry: Carry = NO_CARRY
 ) -> DataFrame:
     """Each key's first row in each ``period``. Periods never return, so a stream remembers just a key's latest."""
-    slot = carry.slot("first-per-period")
+    slot = carry.slot("first-per-period").narrow_to(rows, keys)
     firsts = carry.reuse_for_keeping(first_per(slot.prepend(rows), [*keys, period], order))
     slot.keep(last_rows(firsts, keys, order))
     return fresh_only(firsts)

@@ -111,8 +111,8 @@ def label_firings(
     if scope == "window":
         return firings.withColumn("label", _label(opens_window))
 
-    slot = carry.slot("fired-keys")
-    known = slot.prepend(carry.reuse_for_keeping(firings))
+    slot = carry.slot("fired-keys").narrow_to(carry.reuse_for_keeping(firings), keys)
+    known = slot.prepend(firings)
     slot.keep(known.select(*keys).distinct())
     # Only a window's first firing can be its key's first. The others stay apart, however many there are.
     rivals = Window.partitionBy(*keys, F.when(~opens_window, F.col("late_seq")))

@@ -16,7 +16,7 @@ from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry, fresh_only
 
 def with_running(sliced: Sliced, measures: Measures, *, inclusive: bool = True, carry: Carry = NO_CARRY) -> Sliced:
     """Add a column for each of ``measures``, over the key's earlier rows and, if ``inclusive``, the row itself."""
-    slot = carry.slot("running")
+    slot = carry.slot("running").narrow_to(sliced.rows, sliced.keys)
     rows = slot.prepend(sliced.rows.withColumns({name: measure.value for name, measure in measures.items()}))
     if not carry.final:
         slot.keep(rows.groupBy(*sliced.keys, F.lit(0).alias(SLICE)).agg(*of_partials(measures)))
@@ -72,7 +72,7 @@ def _from_earlier_slices(sliced: Sliced, measures: Measures) -> DataFrame:
 
 def _look_back(sliced: Sliced, columns: Sequence[str], depth: int, added: Mapping[str, Column], carry: Carry) -> Sliced:
     """Add window expressions that reach ``depth`` rows back, after copying as many rows in front of each slice."""
-    slot = carry.slot("look-back")
+    slot = carry.slot("look-back").narrow_to(sliced.rows, sliced.keys)
     rows = slot.prepend(sliced.rows)
     needed = rows.select(*dict.fromkeys([*sliced.partition, *sliced.order, *columns]))
     if not carry.final:

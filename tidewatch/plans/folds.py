@@ -106,10 +106,10 @@ def emitted(folded: DataFrame) -> DataFrame:
     return folded.where(F.col(_END).isNull()).drop(_END)
 
 
-def final_states(folded: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Each key with the ``STATE`` in which it ended, unless that is ``None`` again."""
+def final_states(folded: DataFrame, keys: Iterable[str], with_cleared: bool) -> DataFrame:
+    """Each key with the ``STATE`` in which it ended; only ``with_cleared`` also those where that is ``None`` again."""
     states = folded.where(F.col(f"{_END}.{_IS_LAST}")).select(*keys, f"{_END}.{STATE}")
-    return states.where(F.col(STATE) != json.dumps(None))
+    return states if with_cleared else states.where(F.col(STATE) != json.dumps(None))
 
 
 def _broken_cuts(sliced: Sliced, attempt: DataFrame, agree: Callable[[Any, Any], bool]) -> set[int]:

@@ -64,13 +64,15 @@ class Sliced:
         """Whether a row's key was cut."""
         return self.key_hash.isin(sorted({cut.key_hash for cut in self.cuts}))
 
+    @property
+    def first_slice(self) -> Column:
+        """The number of the first slice of a row's key."""
+        return self._by_key({cut.key_hash: number for number, cut in reversed(list(enumerate(self.cuts)))})
+
     @property
     def last_slice(self) -> Column:
         """The number of the last slice of a row's key."""
-        last_slices = {cut.key_hash: number for number, cut in enumerate(self.cuts, 1)}
-        entries = ", ".join(f"{key_hash}L, {last}" for key_hash, last in last_slices.items())
-        last = F.try_element_at(F.expr(f"cast(map({entries}) as map<bigint, int>)"), self.key_hash)
-        return F.coalesce(last, F.lit(0))
+        return self._by_key({cut.key_hash: number for number, cut in enumerate(self.cuts, 1)})
 
     @property
     def is_last(self) -> Column:
@@ -93,6 +95,11 @@ class Sliced:
     def unsliced(self) -> DataFrame:
         return self.rows.drop(SLICE)
 
+    def _by_key(self, numbers: dict[int, int]) -> Column:
+        entries = ", ".join(f"{key_hash}L, {number}" for key_hash, number in numbers.items())
+        found = F.try_element_at(F.expr(f"cast(map({entries}) as map<bigint, int>)"), self.key_hash)
+        return F.coalesce(found, F.lit(0))
+
 
 def whole_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
     """One slice per key, for rows that were aggregated so far that no key can dominate them."""

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -14,7 +14,10 @@ class Limit:
 
     def of(self, rows: DataFrame) -> int:
         """The value in force for the session that ``rows`` belongs to."""
-        return int(rows.sparkSession.conf.get(self.key, str(self.default)))
+        return self.in_session(rows.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # A key with fewer rows than this is never worth cutting into slices.
@@ -23,7 +26,7 @@ MIN_HOT_ROWS = Limit("spark.tidewatch.minHotRows", 50_000)
 # A key with fewer rows than this is sooner walked in one task than summarized slice by slice.
 MIN_SUMMARIZED_ROWS = Limit("spark.tidewatch.minSummarizedRows", 1_000_000)
 
-# The most rows of one group that Python logic is given at once.
+# The most rows of one group that are iterated over in the memory of one task.
 MAX_GROUP_ROWS = Limit("spark.tidewatch.maxGroupRows", 1_000_000)
 
 # The most rows of a narrow summary, such as one row per clock tick, that is sent to every task for lookups.
@@ -32,5 +35,8 @@ MAX_LOOKUP_ROWS = Limit("spark.tidewatch.maxLookupRows", 2_000_000)
 # The most rows of a table that is broadcast for a join.
 MAX_BROADCAST_ROWS = Limit("spark.tidewatch.maxBroadcastRows", 200_000)
 
+# The input bytes per core of the cluster that a stream takes on between two saves, which is some seconds of work.
+STEP_BYTES_PER_CORE = Limit("spark.tidewatch.stepBytesPerCore", 8 << 20)
+
 # The number of preceding rows on which sequential logic warms up for a slice of a hot key.
 WARM_UP_ROWS = Limit("spark.tidewatch.warmUpRows", 1_000)

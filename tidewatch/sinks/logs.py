@@ -1,15 +1,25 @@
-"""Storing a feed so that a stream can take it a few files at a time."""
+"""Storing a log in ranges of its order, so that it can be taken a range at a time."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewatch.storage import Folder
 
+RANGE = "range"
 
-def write_log(rows: DataFrame, folder: Folder, rows_per_file: int, order: str = "seq") -> None:
-    """Write ``rows`` as Parquet files of about ``rows_per_file`` rows, each continuing the last in ``order``."""
-    files = max(1, math.ceil(rows.count() / rows_per_file))
-    rows.repartitionByRange(files, order).sortWithinPartitions(order).write.parquet(folder.path)
-    # Tasks finish in any order, but a file stream goes by modification time.
-    folder.date_parts_in_order()
+
+def write_ranges(
+    rows: DataFrame, folder: Folder, order: Sequence[str], ranges: int, files_per_range: int = 1
+) -> None:
+    """Write ``rows`` into about equally large folders ``range=<n>``, each of which continues the last in ``order``."""
+    # Rows without a place in the order come first, and must not all land in one file.
+    scattered = F.when(F.col(order[0]).isNull(), F.xxhash64(*rows.columns))
+    (
+        rows.repartitionByRange(ranges * files_per_range, *order, scattered)
+        .withColumn(RANGE, F.floor(F.spark_partition_id() / files_per_range))
+        .sortWithinPartitions(RANGE, *order)
+        .write.partitionBy(RANGE)
+        .parquet(folder.path)
+    )

@@ -1,15 +1,16 @@
 """Sinks for streams whose state, if they have any, is kept by Spark or in the output itself."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from functools import partial
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.sinks.tables import KeyedTable, NamedOutputs
 from tidewatch.storage import Folder, cached, scratch_folder
@@ -23,6 +24,9 @@ class Sink(Protocol):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``; a second call with the same ``batch_id`` must change nothing."""
 
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows that one write stored."""
+
 
 def append_stream(
     stream: DataFrame, output: Folder, run: RunOptions = RunOptions(), name: str = "results"
@@ -31,16 +35,22 @@ def append_stream(
 
     Spark's file sink logs the files of each micro-batch, so a retried delivery adds no rows.
     """
-    run.execute(file_writer(stream, output, name), output)
-    return read_stream_output(stream, output, name)
-
+    reader, path = stream.sparkSession.read.schema(stream.schema), (output / name).path
+    printed_files = set(reader.parquet(path).inputFiles() if run.show and (output / name).exists() else ())
+    printed_batch = None
 
-def file_writer(stream: DataFrame, output: Folder, name: str) -> DataStreamWriter:
-    return stream.writeStream.queryName(name).format("parquet").option("path", (output / name).path)
+    def print_new_files(query: StreamingQuery) -> None:
+        nonlocal printed_batch
+        written = [progress.batchId for progress in query.recentProgress if "addBatch" in progress.durationMs]
+        if written and written[-1] != printed_batch:
+            printed_batch = written[-1]
+            if new_files := set(reader.parquet(path).inputFiles()) - printed_files:
+                printed_files.update(new_files)
+                print_rows(reader.parquet(*map(unquote, new_files)), run.show)
 
-
-def read_stream_output(stream: DataFrame, output: Folder, name: str) -> DataFrame:
-    return stream.sparkSession.read.schema(stream.schema).parquet((output / name).path)
+    writer = stream.writeStream.queryName(name).format("parquet").option("path", path)
+    run.execute(writer, output, print_new_files if run.show else None)
+    return reader.parquet(path)
 
 
 def split_stream(
@@ -60,7 +70,7 @@ def split_stream(
             parts = outputs.receive(split(rows))
             side_by_side(rows.sparkSession, [partial(table.write, part, batch_id) for table, part in parts.items()])
 
-    for_each_batch(stream, write, outputs.folder, run)
+    for_each_batch(stream, write, outputs.folder, run, shown=outputs.tables.values())
     return outputs.read()
 
 
@@ -73,7 +83,7 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, output: Folder, run: Run
             changes.write.format("noop").mode("append").save()
         table.write(changes, batch_id)
 
-    for_each_batch(stream, upsert, output, run, output_mode="update")
+    for_each_batch(stream, upsert, output, run, output_mode="update", shown=[table])
     return table.read()
 
 
@@ -86,20 +96,31 @@ def print_rows(rows: DataFrame, shown: int = 20, run: RunOptions = RunOptions())
         rows.show(shown, truncate=False)
 
 
+def print_added(sinks: Iterable[Sink], batch_id: int, shown: int) -> None:
+    """Show the first rows that one write added to each of ``sinks``, unless ``shown`` is 0."""
+    for sink in sinks if shown else ():
+        print_rows(sink.added_by(batch_id), shown)
+
+
 def for_each_batch(
     stream: DataFrame,
     write: Callable[[DataFrame, int], None],
     output: Folder,
     run: RunOptions = RunOptions(),
     output_mode: str = "append",
+    shown: Iterable[Sink] = (),
 ) -> None:
-    """Call ``write`` on every micro-batch. A run without any gets an empty one, so its outputs exist."""
+    """Call ``write`` on every micro-batch, and print what it added to the ``shown`` sinks if ``run`` says so.
+
+    A run without any micro-batch gets an empty one, so that its outputs exist.
+    """
     had_input = False
 
     def deliver(rows: DataFrame, batch_id: int) -> None:
         nonlocal had_input
         had_input = True
         write(rows, batch_id)
+        print_added(shown, batch_id, run.show)
 
     run.execute(stream.writeStream.outputMode(output_mode).foreachBatch(deliver), output)
     if not had_input:

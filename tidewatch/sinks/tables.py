@@ -1,12 +1,13 @@
 """Parquet tables that are appended to, merged into or replaced.
 
-Every write goes to a numbered subfolder that appears in one rename. Nothing is overwritten or
+Every write goes to a numbered subfolder that appears in one rename. No result is overwritten or
 removed, so a failed write can't damage what is stored.
 """
 
 import json
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,8 @@ class AppendTable:
         if not self._about.exists():
             with self._about.publish() as draft:
                 draft.write_text("schema.json", rows.schema.json())
-        if not self._part(batch_id).exists():
-            with self._part(batch_id).publish() as draft:
+        if not self.part(batch_id).exists():
+            with self.part(batch_id).publish() as draft:
                 rows.write.partitionBy(*self._partition_by).parquet(draft.path)
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -48,58 +49,91 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop(BATCH)
 
+    def added_by(self, batch_id: int) -> DataFrame:
+        return self.read_batches([batch_id]).drop(BATCH)
+
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given micro-batches, with their id in the column ``batch``."""
         if not batch_ids:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
         schema = StructType.fromJson(json.loads(self._about.read_text("schema.json"))).add(BATCH, "long")
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self._part(batch_id).path for batch_id in batch_ids)).select(*schema.names)
+        return reader.parquet(*(self.part(batch_id).path for batch_id in batch_ids)).select(*schema.names)
 
-    def _part(self, batch_id: int) -> Folder:
+    def part(self, batch_id: int) -> Folder:
         return self.folder / f"{BATCH}={batch_id}"
 
 
 class Ledger:
     """A growing table that holds each ``identity`` once, however late a repeat of it comes.
 
-    The table itself is the memory of what was seen. Repeats share their ``time``, so it is
-    partitioned by day, and a micro-batch is compared only with the stretches of time that it touches.
+    Repeats share their ``time``, so a micro-batch opens only the days that it touches. Whenever
+    ``merge_every`` micro-batches, or as many earlier merges, have piled up, their identities are merged.
+    The folders to look at thus grow only with the logarithm of the number of micro-batches.
     """
 
-    def __init__(self, folder: Folder, identity: Sequence[str], time: str = "ts") -> None:
+    def __init__(self, folder: Folder, identity: Sequence[str], time: str = "ts", merge_every: int = 8) -> None:
         self._table = AppendTable(folder, partition_by=[DAY])
         self._identity = list(identity)
         self._time = time
+        self._merge_every = merge_every
+        self._merges = OwnFolders()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add those of ``rows``, at most one per identity, that no earlier micro-batch brought."""
-        dated = rows.withColumn(DAY, utc_date(self._time))
-        earlier = self._table.batches(before=batch_id)
-        if not earlier:
-            self._table.write(dated, batch_id)
-            return
-        with cached(dated):
-            stored = self._table.read_batches(earlier).where(self._overlaps(dated))
-            self._table.write(dated.join(stored, self._identity, "left_anti"), batch_id)
+        with cached(rows) if batch_id > 0 else nullcontext():
+            self._table.write(self.unseen(rows, batch_id).withColumn(DAY, utc_date(self._time)), batch_id)
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Those of ``rows`` that none of the micro-batches from 0 to just before ``batch_id`` brought."""
+        if batch_id <= 0:
+            return rows
+        known = rows.select(*dict.fromkeys([*self._identity, self._time])).schema
+        stretches = [self._stretch(first, size, known) for first, size in self.stretches(batch_id)]
+        time = F.unix_micros(self._time)
+        spans = rows.groupBy(utc_date(self._time).cast("string")).agg(F.min(time), F.max(time)).take(MAX_SEARCHED_DAYS + 1)
+        if len(spans) > MAX_SEARCHED_DAYS:
+            stored = self._read(stretches, known)
+        else:
+            within = (F.col(self._time).between(instant(first), instant(last)) for _, first, last in spans)
+            days = [stretch / f"{DAY}={day}" for stretch in stretches for day, _, _ in spans]
+            stored = self._read(days, known).where(reduce(operator.or_, within, F.lit(False)))
+        return rows.join(stored, self._identity, "left_anti").select(*rows.columns)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(DAY)
 
     def added_by(self, batch_id: int) -> DataFrame:
         """The rows that were new in one micro-batch."""
-        return self._table.read_batches([batch_id]).drop(BATCH, DAY)
-
-    def _overlaps(self, dated: DataFrame) -> Column:
-        time = F.unix_micros(self._time)
-        spans = dated.groupBy(DAY).agg(F.min(time), F.max(time)).take(MAX_SEARCHED_DAYS + 1)
-        if len(spans) > MAX_SEARCHED_DAYS:
-            return F.lit(True)
-        within = (
-            (F.col(DAY) == utc_date(instant(first))) & F.col(self._time).between(instant(first), instant(last))
-            for _, first, last in spans
-        )
-        return reduce(operator.or_, within, F.lit(False))
+        return self._table.added_by(batch_id).drop(DAY)
+
+    def stretches(self, batches: int) -> Iterator[tuple[int, int]]:
+        """The first id and the size of each merged stretch that so many ``batches`` are made up of."""
+        size = 1
+        while batches:
+            if batches % (size * self._merge_every):
+                batches -= size
+                yield batches, size
+            else:
+                size *= self._merge_every
+
+    def _stretch(self, first: int, size: int, known: StructType) -> Folder:
+        if size == 1:
+            return self._table.part(first)
+        merged = self._table.folder / f"_merged/{first}-{first + size - 1}"
+        if not merged.exists():
+            step = size // self._merge_every
+            parts = [self._stretch(start, step, known) for start in range(first, first + size, step)]
+            dated = self._read(parts, known).withColumn(DAY, utc_date(self._time))
+            with self._merges.publish(merged) as draft:
+                dated.orderBy(DAY, self._time, *self._identity).write.partitionBy(DAY).parquet(draft.path)
+            for part in parts:
+                self._merges.discard(part)
+        return merged
+
+    def _read(self, folders: Sequence[Folder], known: StructType) -> DataFrame:
+        paths = [folder.path for folder in folders if folder.exists()]
+        return self._table.folder.spark.read.schema(known).parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable:
@@ -139,9 +173,9 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been written to {self._changes.folder.path}")
         return current
 
-    def changed_by(self, batch_id: int) -> DataFrame:
+    def added_by(self, batch_id: int) -> DataFrame:
         """The rows that one upsert inserted or replaced."""
-        return self._changes.read_batches([batch_id]).drop(BATCH)
+        return self._changes.added_by(batch_id)
 
     def read_before(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame | None:
         """The table as micro-batch ``batch_id`` first found it, or ``None`` if nothing was there.

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tidewatch import rules
 from tidewatch.functions.columns import first_failure
 from tidewatch.functions.numbers import is_finite
+from tidewatch.sinks.logs import RANGE
 from tidewatch.storage import Folder
 from tidewatch.streaming.options import RunOptions
 
@@ -50,23 +51,27 @@ class Feed:
         """The valid rows, as a table."""
         return self.valid(self.read_raw(spark, data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, run: RunOptions = RunOptions()) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, data_dir: str, run: RunOptions = RunOptions(), *, any_order: bool = False
+    ) -> DataFrame:
         """The valid rows, as a stream."""
-        return self.valid(self.stream_raw(spark, data_dir, run))
+        return self.valid(self.stream_raw(spark, data_dir, run, any_order=any_order))
 
     def read_raw(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows, as a table."""
         location, file_format = self._locate(spark, data_dir)
-        return spark.read.load(location.path, file_format, self.schema, **FORMATS[file_format])
+        return spark.read.load(location.path, file_format, self.schema, **FORMATS[file_format]).drop(RANGE)
 
-    def stream_raw(self, spark: SparkSession, data_dir: str, run: RunOptions = RunOptions()) -> DataFrame:
-        """All rows, as a stream that picks up files from oldest to newest."""
+    def stream_raw(
+        self, spark: SparkSession, data_dir: str, run: RunOptions = RunOptions(), *, any_order: bool = False
+    ) -> DataFrame:
+        """All rows, as a stream. If they may come in ``any_order``, a backlog is taken a few files at a time."""
         location, file_format = self._locate(spark, data_dir)
         if location.is_file():
             # File streams take folders and patterns only, so a lone file is named by a pattern.
             location = Folder(spark, str(data_dir)) / f"{{{self.name}.{file_format}}}"
-        options = {**FORMATS[file_format], **run.source_options()}
-        return spark.readStream.load(location.path, file_format, self.schema, **options)
+        options = {**FORMATS[file_format], **run.source_options(spark, any_order)}
+        return spark.readStream.load(location.path, file_format, self.schema, **options).drop(RANGE)
 
     def from_elements(self, spark: SparkSession, elements: Iterable[Sequence]) -> DataFrame:
         """The valid ones among literal rows. They are given without ``seq``: list position sets it."""

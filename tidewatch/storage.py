@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import tempfile
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -55,13 +54,6 @@ class Folder:
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(int(number) for number in re.findall(rf"/{label}=(-?\d+)[,}}]", listing))
 
-    def date_parts_in_order(self) -> None:
-        """Date the files that Spark wrote here one second apart, in the order of their partitions, up to now."""
-        parts = [status.getPath() for status in self._files.globStatus((self / "part-*")._location)]
-        parts.sort(key=lambda part: int(part.getName().split("-")[1]))
-        for second, part in enumerate(parts, int(time.time()) - len(parts)):
-            self._files.setTimes(part, 1000 * second, -1)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._location)
         try:
@@ -104,9 +96,9 @@ class OwnFolders:
         self._made.add(folder.path)
 
     def discard(self, folder: Folder) -> None:
-        """Remove ``folder`` if it was published through this object; otherwise leave it alone."""
-        if folder.path in self._made:
-            self._made.remove(folder.path)
+        """Remove ``folder`` if it, or the one that holds it, was published through this object. Else leave it alone."""
+        if self._made & {folder.path, folder.path.rpartition("/")[0]}:
+            self._made.discard(folder.path)
             folder._remove()
 
 
@@ -137,6 +129,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from that of the files behind them. It takes no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove what ``materialize`` writes during the block when that ends, so that a stream doesn't pile it up."""

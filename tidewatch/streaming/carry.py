@@ -8,7 +8,7 @@ each key's last row, the totals of open windows, the latest time seen. With the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Any, NamedTuple
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import END_OF_TIME, instant
+from tidewatch.plans.groups import join_on_keys
 
 CARRIED = "_carried"
 
@@ -39,6 +40,18 @@ class Slot:
 
     earlier: Contents
     kept: Contents = field(default_factory=Contents)
+    # Once narrowed: the key columns, the earlier rows of all other keys, and the part of ``kept`` that is new.
+    keys: Sequence[str] = ()
+    untouched: DataFrame | None = None
+    changes: DataFrame | None = None
+
+    def narrow_to(self, rows: DataFrame, keys: Sequence[str]) -> Slot:
+        """Deal only with the ``keys`` that occur in ``rows``, each of which must keep a row. All others rest."""
+        if keys and self.earlier.rows is not None:
+            touched, everything = rows.select(*keys).distinct(), self.earlier.rows
+            self.earlier = Contents(join_on_keys(everything, touched, keys, "semi"), self.earlier.value)
+            self.keys, self.untouched = keys, join_on_keys(everything, touched, keys, "anti")
+        return self
 
     def union(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the rows kept earlier. Columns that one side lacks are null there."""
@@ -51,6 +64,8 @@ class Slot:
     def keep(self, rows: DataFrame) -> None:
         """Leave ``rows`` for the next micro-batch, in place of the earlier ones."""
         self.kept.rows = rows.drop(CARRIED)
+        if self.untouched is not None:
+            self.changes, self.kept.rows = self.kept.rows, self.kept.rows.unionByName(self.untouched)
 
     def raise_to(self, rows: DataFrame, value: Column) -> int | None:
         """Keep and return the greatest ``value``, a whole number, in ``rows`` and all earlier micro-batches."""
@@ -69,8 +84,9 @@ class Progress(NamedTuple):
 class Carry:
     """The slots of one micro-batch. ``final`` tells that no input will follow, so nothing need be kept."""
 
-    def __init__(self, earlier: Mapping[str, Contents], final: bool = False) -> None:
+    def __init__(self, earlier: Mapping[str, Contents], final: bool = False, batch_id: int = 0) -> None:
         self.final = final
+        self.batch_id = batch_id
         self.slots: dict[str, Slot] = {}
         self._earlier = earlier
         self._cached: list[DataFrame] = []

@@ -1,14 +1,21 @@
 """How long a streaming job runs and how much it takes on at a time."""
 
+import math
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewatch.functions.times import interval
+from tidewatch.settings import STEP_BYTES_PER_CORE
 from tidewatch.storage import Folder
 
+POLL_SECONDS = 0.1
+
 
 class Mode(Enum):
     """What a job does once it has processed the input that is there."""
@@ -27,21 +34,26 @@ class Mode(Enum):
 class RunOptions:
     """Options shared by all streaming jobs.
 
-    Progress and state are saved with every micro-batch. When following a feed, one starts every
-    ``trigger_interval``, until ``follow_for`` has passed or for good.
+    Progress and state are saved after every step, which takes on ``step_bytes`` of input at most. When
+    following a feed, a micro-batch starts every ``trigger_interval``, until ``follow_for`` has passed or
+    for good. The first ``show`` rows that each step adds to an output are printed as the job runs.
 
-    A micro-batch takes all waiting files unless ``max_files_per_batch`` is set. Rows may lie in any
-    order within a micro-batch, but order-dependent jobs need each one to continue where the last
-    ended, so set the limit only for feeds whose files were written in log order.
+    An order-dependent job takes all waiting files at once, with their rows in any order, and sorts a
+    large backlog into steps by itself. It needs each micro-batch to continue where the last ended, so
+    set ``max_files_per_batch`` only for feeds whose files were written in log order.
     """
 
     mode: Mode = Mode.FINISH
     max_files_per_batch: int | None = None
     trigger_interval: timedelta = timedelta(seconds=5)
     follow_for: timedelta | None = None
+    show: int = 0
 
-    def source_options(self) -> dict[str, str]:
-        return {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
+    def source_options(self, spark: SparkSession, any_order: bool) -> dict[str, str]:
+        """If a job can take its files in ``any_order``, Spark's own limit on a micro-batch makes the steps."""
+        if self.max_files_per_batch:
+            return {"maxFilesPerTrigger": str(self.max_files_per_batch)}
+        return {"maxBytesPerTrigger": str(step_bytes(spark))} if any_order else {}
 
     def is_single_batch(self, output: Folder) -> bool:
         """Whether the job that writes to ``output`` is about to get its entire input in one micro-batch."""
@@ -54,16 +66,27 @@ class RunOptions:
             return writer.trigger(processingTime=interval(self.trigger_interval)).start()
         return writer.trigger(availableNow=True).start()
 
-    def execute(self, writer: DataStreamWriter, output: Folder) -> None:
-        """Start the query and return when it has stopped."""
+    def execute(
+        self, writer: DataStreamWriter, output: Folder, watch: Callable[[StreamingQuery], None] | None = None
+    ) -> None:
+        """Start the query and return when it has stopped. Meanwhile, and at the end, ``watch`` gets to look at it."""
         query = self.start(writer, output)
         limited = self.mode is Mode.FOLLOW and self.follow_for is not None
+        stop_at = time.monotonic() + self.follow_for.total_seconds() if limited else math.inf
         try:
-            query.awaitTermination(self.follow_for.total_seconds() if limited else None)
+            has_stopped = False
+            while not has_stopped and time.monotonic() < stop_at:
+                has_stopped = query.awaitTermination(POLL_SECONDS)
+                if watch:
+                    watch(query)
         finally:
             query.stop()
 
 
+def step_bytes(spark: SparkSession) -> int:
+    return STEP_BYTES_PER_CORE.in_session(spark) * spark.sparkContext.defaultParallelism
+
+
 def progress_folder(output: Folder) -> Folder:
     """Where Spark keeps the offsets and the state store of the job that writes to ``output``."""
     return output / "checkpoint/progress"

@@ -11,6 +11,7 @@ from tidewatch.operators.watermarks import EventTime
 from tidewatch.sinks.streams import append_stream
 from tidewatch.storage import Folder
 from tidewatch.streaming.options import Mode, RunOptions
+from tidewatch.streaming.steps import INPUT_AFTER_END
 
 # Spark's watermark starts at 1970 and finds anything older late, so times are moved at least this far ahead of it.
 HEAD_START = timedelta(days=2000 * 366)
@@ -29,9 +30,11 @@ def run_periodic_windows(
     """Append ``aggregates`` per key and ``window_end`` to ``output / name`` as windows close, and return that table.
 
     The watermark moves between micro-batches, so a late row still counts if it comes before the next
-    move. At the end of input a marker moves it past all times; any input after that is dropped as late.
+    move. At the end of input a marker moves it past all times; any input after that fails the job.
     """
-    time = event_time.time
+    time, finished = event_time.time, output / "checkpoint/finished"
+    if finished.exists():
+        stream = stream.withColumn(time, F.raise_error(F.lit(INPUT_AFTER_END)).cast("timestamp"))
     offset = (HEAD_START // size + 1) * size
     markers = stream.sparkSession.readStream.text((output / "checkpoint/end-of-*").path)
     totals = (
@@ -50,4 +53,7 @@ def run_periodic_windows(
             append_stream(results, output, run, name)
         with marker.publish() as draft:
             draft.write_text("marker.txt", "end")
-    return append_stream(results, output, run, name)
+    stored = append_stream(results, output, run, name)
+    if marker.exists() and not finished.exists():
+        finished.write_text("marker.txt", "finished")
+    return stored

@@ -1,24 +1,25 @@
 """Applying table operators to every micro-batch of a stream, exactly once."""
 
-from __future__ import annotations
-
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from functools import partial, reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from tidewatch.sinks.streams import BEFORE_STREAM, Sink, for_each_batch, no_rows, side_by_side
+from tidewatch.sinks.logs import RANGE, write_ranges
+from tidewatch.sinks.streams import BEFORE_STREAM, Sink, for_each_batch, no_rows, print_added
 from tidewatch.sinks.tables import AppendTable, NamedOutputs
-from tidewatch.storage import Folder, OwnFolders, temporary_tables
-from tidewatch.streaming.carry import Carry, Contents, Slot
-from tidewatch.streaming.options import Mode, RunOptions
+from tidewatch.storage import Folder, OwnFolders, estimated_bytes, temporary_tables
+from tidewatch.streaming.carry import Carry, Slot
+from tidewatch.streaming.options import Mode, RunOptions, step_bytes
+from tidewatch.streaming.saved import SavedCarry
 
 FEED = "_feed"
+INPUT_AFTER_END = "New input arrived after an earlier run had declared the end of input."
 
 Step = Callable[[DataFrame, Carry], Mapping[Sink, DataFrame]]
 
@@ -35,14 +36,16 @@ def run_steps(
     *,
     order: Sequence[str] = (),
     history: DataFrame | None = None,
+    redelivers: bool = False,
 ) -> None:
     """Call ``step`` on every micro-batch of ``stream`` and write what it returns to each sink.
 
-    A later run with the same ``output`` resumes where this one stopped. If ``order`` is given, the
-    job fails rather than process a micro-batch that goes back in it. ``history`` is a stored table
-    that is processed once, before the stream, which then starts from the state that it left.
+    A later run with the same ``output`` resumes where this one stopped. If ``order`` is given, a large
+    backlog is taken in ranges of it, and the job fails rather than process a micro-batch that goes back
+    in it, unless its feed ``redelivers`` old rows. ``history`` is a stored table that is processed once,
+    before the stream, which then starts from the state that it left.
     """
-    batches = _Batches(step, output / "checkpoint/carry", order, run.is_single_batch(output))
+    batches = _Batches(step, output, run, order, redelivers)
     if history is not None:
         batches.process(history, BEFORE_STREAM)
     for_each_batch(stream, batches.process, output, run)
@@ -91,82 +94,71 @@ def feed(rows: DataFrame, name: str) -> DataFrame:
 
 
 class _Batches:
-    """Processes micro-batches and saves the carry after each, as ``batch=<id>`` under ``folder``.
+    """Processes each micro-batch as one step or, if it is a large backlog, as one step per range of its order.
 
-    The carry is published after all outputs. A micro-batch that is replayed therefore either finds
-    itself done, or starts from the same carry as before and completes the missing outputs.
+    The carry is published after all outputs of a step, and how a micro-batch is cut is published before
+    the first. A replay therefore skips the completed steps, and completes the outputs of the next.
     """
 
-    MANIFEST = "manifest.json"
-    SINGLE_BATCH = "single-batch"
+    PLAN = "plan.json"
 
-    def __init__(self, step: Step, folder: Folder, order: Sequence[str], single_batch: bool) -> None:
+    def __init__(self, step: Step, output: Folder, run: RunOptions, order: Sequence[str], redelivers: bool) -> None:
         self._step = step
-        self._folder = folder
         self._order = order
-        self._single_batch = single_batch
+        self._checks_order = bool(order) and not redelivers
+        self._shown = run.show
+        self._single_batch = run.is_single_batch(output)
+        self._inputs = output / "checkpoint/inputs"
+        self._saved = SavedCarry(output / "checkpoint/carry")
         self._own = OwnFolders()
-        self._done = max(folder.numbers("batch"), default=None)
+        self._has_finished = False
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        last_input = self._manifest()["last_input"]
-        if last_input is not None and batch_id > last_input:
-            raise FeedOrderError("New input arrived after an earlier run had declared the end of input.")
-        if self._done is None or batch_id > self._done:
-            self._run(rows, batch_id, last_input=0 if batch_id == 0 and self._first_is_last() else None)
+        if batch_id == BEFORE_STREAM:
+            if self._saved.step is None:
+                self._run(rows, BEFORE_STREAM, final=False)
+            return
+        planned = self._inputs / f"batch={batch_id}"
+        if not planned.exists():
+            self._plan(rows, planned, is_last=self._single_batch and batch_id == 0)
+        first_step, is_last = json.loads(planned.read_text(self.PLAN))
+        ranges, reader = planned / "ranges", rows.sparkSession.read.schema(rows.schema)
+        parts = ranges.numbers(RANGE) or [None]
+        for step, number in enumerate(parts, first_step):
+            if step >= self._next_step():
+                part = rows if number is None else reader.parquet((ranges / f"{RANGE}={number}").path)
+                self._run(part, step, final=is_last and number == parts[-1])
+        self._own.discard(ranges)
+        self._own.discard(self._inputs / f"batch={batch_id - 2}")
 
     def finish(self, stream: DataFrame) -> None:
         """Let the operators release what they were holding back for more input."""
-        if self._manifest()["last_input"] is None:
-            self._run(no_rows(stream), self._done + 1, last_input=self._done)
-
-    def _first_is_last(self) -> bool:
-        """Whether micro-batch 0 ends the input. That is saved, because a replay must treat it the same way."""
-        if self._single_batch:
-            self._folder.write_text(self.SINGLE_BATCH, "")
-        return (self._folder / self.SINGLE_BATCH).exists()
-
-    def _run(self, rows: DataFrame, batch_id: int, last_input: int | None) -> None:
-        spark = rows.sparkSession
-        with temporary_tables(), closing(Carry(self._load(spark), final=last_input is not None)) as carry:
-            rows = carry.reuse_for_keeping(rows)
-            is_whole_input = carry.final and self._done is None
-            if self._order and not is_whole_input:
+        if not (self._saved.has_ended or self._has_finished):
+            self._run(no_rows(stream), self._next_step(), final=True)
+
+    def _next_step(self) -> int:
+        return 0 if self._saved.step is None else self._saved.step + 1
+
+    def _plan(self, rows: DataFrame, planned: Folder, is_last: bool) -> None:
+        if self._saved.has_ended:
+            raise FeedOrderError(INPUT_AFTER_END)
+        ranges = math.ceil(estimated_bytes(rows) / step_bytes(rows.sparkSession)) if self._order else 1
+        with self._own.publish(planned) as draft:
+            if ranges > 1:
+                cores = rows.sparkSession.sparkContext.defaultParallelism
+                write_ranges(rows, draft / "ranges", self._order, ranges, files_per_range=cores)
+            draft.write_text(self.PLAN, json.dumps([self._next_step(), is_last]))
+
+    def _run(self, rows: DataFrame, step: int, final: bool) -> None:
+        with temporary_tables(), closing(Carry(self._saved.load(rows.sparkSession), final, step)) as carry:
+            results = self._step(carry.reuse_for_keeping(rows), carry)
+            # A job that holds nothing back loses nothing at the end of input, so it can take more later.
+            has_ended = final and bool(carry.slots)
+            if self._checks_order and not (has_ended and self._saved.step is None):
                 _require_order(rows, self._order, carry.slot("order"))
-            writes = [partial(sink.write, result, batch_id) for sink, result in self._step(rows, carry).items()]
-            with self._own.publish(self._at(batch_id)) as draft:
-                side_by_side(spark, [*writes, *self._saves(carry, draft, last_input)])
-        self._done = batch_id
-        self._own.discard(self._at(batch_id - 2))
-
-    def _at(self, batch_id: int) -> Folder:
-        return self._folder / f"batch={batch_id}"
-
-    def _manifest(self) -> dict[str, Any]:
-        """The slots that the last micro-batch left, and the id of the last one with input once that has ended."""
-        if self._done is None:
-            return {"last_input": None, "slots": {}}
-        return json.loads(self._at(self._done).read_text(self.MANIFEST))
-
-    def _load(self, spark: SparkSession) -> dict[str, Contents]:
-        loaded = {}
-        for name, saved in self._manifest()["slots"].items():
-            loaded[name] = Contents(value=saved["value"])
-            if saved["schema"]:
-                reader = spark.read.schema(StructType.fromJson(saved["schema"]))
-                loaded[name].rows = reader.parquet((self._at(self._done) / name).path)
-        return loaded
-
-    def _saves(self, carry: Carry, draft: Folder, last_input: int | None) -> list[Callable[[], None]]:
-        kept = {} if carry.final else {name: slot.kept for name, slot in carry.slots.items()}
-        tables = {name: contents.rows for name, contents in kept.items() if contents.rows is not None}
-        slots = {
-            name: {"value": contents.value, "schema": tables[name].schema.jsonValue() if name in tables else None}
-            for name, contents in kept.items()
-        }
-        manifest = json.dumps({"last_input": last_input, "slots": slots})
-        writes = [partial(rows.write.parquet, (draft / name).path) for name, rows in tables.items()]
-        return [*writes, partial(draft.write_text, self.MANIFEST, manifest)]
+            self._saved.save(carry, has_ended, [partial(sink.write, part, step) for sink, part in results.items()])
+        self._has_finished = final
+        print_added(results, step, self._shown)
 
 
 def _require_order(rows: DataFrame, order: Sequence[str], slot: Slot) -> None:
