@@ -16,13 +16,15 @@ from tidewatch.jobs.alarms.dispatch import alert_outbox
 from tidewatch.jobs.alarms.fire import fire_alert_once_per_episode, fire_watch
 from tidewatch.jobs.alarms.rise import rise_watch_wall_clock
 from tidewatch.jobs.definitions import definition
+from tidewatch.jobs.fleet.status import dead_feed_alerts
 from tidewatch.jobs.payments.alerts import small_then_large_fraud
 from tidewatch.jobs.temperature.averages import average_temperature_periodic, window_average_history
 from tidewatch.jobs.temperature.changes import rolling_reduce_smoothing
+from tidewatch.operators.callbacks import KeyContext
 from tidewatch.plans import folds
 from tidewatch.sources.feeds import READINGS, SMOKE, TRANSACTIONS
 from tidewatch.streaming.options import Mode, RunOptions
-from tidewatch.streaming.wall_clock import Watch, decisive_rows
+from tidewatch.streaming.rises import condensed, decisive_rows, follow_values
 
 
 def test_smoothing_matches_a_plain_loop(spark, any_feeds):
@@ -113,9 +115,12 @@ def test_wall_clock_timers_fire_without_further_input_and_state_survives_a_resta
 )
 def test_wall_clock_timer_rules(now, temperatures, deadline):
     chunks = [pd.DataFrame({"key": ["a"], "position": seq, "value": value}) for seq, value in enumerate(temperatures)]
-    pending = Watch(last_value=5, last_seq=-1, deadline=500)
-    assert pending.is_due(now) == (now == 500)
-    assert pending.advance(reversed(chunks), now, timedelta(milliseconds=500)).deadline == deadline
+    pending = KeyContext(("a",), {"value": 5, "position": -1}, [500])
+    pending.fire(KeyContext.emit, now)
+    assert pending.results == [(500,)] * (now == 500)
+    if chunks:
+        follow_values(pending, reversed(chunks), now, timedelta(microseconds=500))
+    assert pending.timers == ([deadline] if deadline else [])
 
 
 @settings(deadline=None, database=None, max_examples=60)
@@ -129,3 +134,45 @@ def test_thinning_parts_of_a_micro_batch_keeps_what_decides_a_timer(steps_and_pa
     rows = pd.DataFrame({"key": "a", "position": range(len(steps)), "value": list(accumulate(steps))})
     thinned = pd.concat(decisive_rows(part) for _, part in rows.groupby(pd.Series(parts)))
     assert decision(thinned) == decision(rows)
+
+
+@pytest.mark.parametrize("gap", [1, 100_000])
+def test_a_hot_key_that_only_rises_reaches_its_state_as_three_rows(spark, gap):
+    rows = spark.range(10_000).repartition(4).selectExpr("'hot' AS key", f"id * {gap} AS position", "double(id) AS value")
+    assert values(condensed(rows), "value") == [0, 9998, 9999]
+
+
+def test_rise_warnings_come_while_following_a_silent_feed(spark, tmp_path, monkeypatch):
+    def stop_with(rows, shown):
+        raise InterruptedError(f"printed {values(rows, 'sensor_id', 'last_seq')}")
+
+    monkeypatch.setattr("tidewatch.sinks.streams.print_rows", stop_with)
+    deliver(tmp_path, READINGS, [(1, "a", 0, 1, 0), (2, "a", 0, 2, 0)])
+    with pytest.raises(StreamingQueryException, match=r"printed \[\('a', 2\)]"):
+        rise_watch_wall_clock(spark, str(tmp_path), run=RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=2), show=9))
+
+
+def test_a_callers_timer_fires_once_for_each_silence_of_a_followed_feed(spark, tmp_path, monkeypatch):
+    alerts = []
+
+    def revive_once(rows, shown):
+        alerts.extend(values(rows))
+        if len(alerts) == 2:
+            raise InterruptedError("seen enough")
+        deliver(tmp_path, READINGS, [(9, "a", 0, 1, 0)])
+
+    monkeypatch.setattr("tidewatch.sinks.streams.print_rows", revive_once)
+    deliver(tmp_path, READINGS, [(5, None, None, None, 0), (2, "a", 0, 1, 0)])
+    deliver(tmp_path, SMOKE, [])
+    started, run = time.time() * 1000, RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=2), show=9)
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        dead_feed_alerts(spark, str(tmp_path), run=run, silence=timedelta(seconds=1))
+    assert [alert[:3] for alert in alerts] == [("sensor_readings", 5, 2), ("sensor_readings", 9, 3)]
+    (*_, first_heard, first_fired), (*_, heard_again, fired_again) = alerts
+    assert started <= first_heard == first_fired - 1000 < first_fired <= heard_again == fired_again - 1000
+
+
+def test_a_finished_run_outlasts_the_timers_of_both_feeds(spark, awkward_dir):
+    tallies = (f"SELECT '{feed.name}' AS feed, max(seq) AS last_seq, count(*) AS row_cnt FROM {feed.name}" for feed in (READINGS, SMOKE))
+    alerts = dead_feed_alerts(spark, str(awkward_dir), silence=timedelta(seconds=1))
+    assert_same_rows(alerts.drop("heard_at", "fired_at"), run_sql(" UNION ".join(tallies), awkward_dir))

@@ -16,8 +16,9 @@ from tidewatch.sources.feeds import ARRIVAL, READINGS
 from tidewatch.storage import output_folder
 from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
+from tidewatch.streaming.rises import wall_clock_rising_alerts
 from tidewatch.streaming.steps import run_to_table
-from tidewatch.streaming.wall_clock import run_with_timers, wall_clock_rising_alerts
+from tidewatch.streaming.wall_clock import run_with_timers
 
 
 def rise_watch(

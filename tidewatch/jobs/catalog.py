@@ -76,6 +76,7 @@ _ALL = (
     quality.sensor_clock_offsets,
     status.sensor_status_upsert,
     status.silent_sensor_alerts,
+    status.dead_feed_alerts,
     status.sensor_sessions,
     traffic.approx_active_sensors,
     traffic.approx_busiest_sensors,

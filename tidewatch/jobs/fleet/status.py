@@ -1,7 +1,12 @@
 """Whether sensors are alive: their current status, their silences and their periods of activity."""
 
+import math
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +17,12 @@ from tidewatch.operators.callbacks import KeyContext, keyed_process
 from tidewatch.operators.runs import rows_around_gaps, sessions
 from tidewatch.sinks.streams import upsert_stream
 from tidewatch.sinks.tables import KeyedTable
-from tidewatch.sources.feeds import ARRIVAL, READINGS
+from tidewatch.sources.feeds import ARRIVAL, READINGS, SMOKE, Feed
 from tidewatch.storage import output_folder
 from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_to_table
+from tidewatch.streaming.wall_clock import run_with_timers, wall_clock_process
 
 SILENCE = timedelta(seconds=10)
 
@@ -68,6 +74,44 @@ def silent_sensor_alerts(
     return run_to_table(stream, step, output_folder(spark, output), run, order=ARRIVAL, name="alerts")
 
 
+def dead_feed_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: RunOptions = RunOptions(show=20),
+    *,
+    silence: timedelta = timedelta(seconds=5),
+) -> DataFrame:
+    """Alert once whenever the whole reading or smoke feed delivers nothing for ``silence`` on the wall clock.
+
+    Every row is a sign of life, valid or not. An alert tells how far the feed had come, and when it was last heard.
+    """
+    wait = micros(silence)
+
+    def tally(feed: Feed) -> DataFrame:
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if tallies := [(pc.max(batch["seq"]).as_py(), batch.num_rows) for batch in batches if batch.num_rows]:
+                seqs, counts = zip(*tallies)
+                yield pa.record_batch({"last_seq": [max(seqs)], "row_cnt": [sum(counts)]})
+
+        tallied = feed.stream_raw(spark, data_dir, run).select("seq").mapInArrow(per_task, "last_seq long, row_cnt long")
+        return tallied.withColumn("feed", F.lit(feed.name))
+
+    def on_delivery(feed: KeyContext, chunks: Iterator[pd.DataFrame], now: int) -> None:
+        for tallies in chunks:
+            last_seq, row_cnt = feed.state or (-math.inf, 0)
+            feed.state = max(last_seq, int(tallies["last_seq"].max())), row_cnt + int(tallies["row_cnt"].sum())
+        feed.cancel_timers()
+        feed.set_timer(now + wait)
+
+    def on_timer(feed: KeyContext, deadline: int) -> None:
+        feed.emit(*feed.state, deadline - wait, deadline)
+
+    schema = "last_seq bigint, row_cnt bigint, heard_at timestamp, fired_at timestamp"
+    alerts = wall_clock_process(tally(READINGS).union(tally(SMOKE)), ["feed"], on_delivery, on_timer, schema)
+    return run_with_timers(alerts, silence, output_folder(spark, output), run, "alerts")
+
+
 def sensor_sessions(spark: SparkSession, data_dir: str, *, silence: timedelta = SILENCE) -> DataFrame:
     """Split each sensor's stored history into periods of activity, with at least ``silence`` between them."""
     measures = {"cnt": row_count(), "sum_celsius": total(celsius("temperature"))}

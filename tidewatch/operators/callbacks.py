@@ -56,6 +56,11 @@ class KeyContext:
     def cancel_timers(self) -> None:
         self.timers.clear()
 
+    def fire(self, on_timer: Callable[["KeyContext", int], None], until: int) -> None:
+        """Call ``on_timer`` for each timer that is due by ``until``, including those that it sets itself."""
+        while self.timers and self.timers[0] <= until:
+            on_timer(self, self.timers.pop(0))
+
 
 def fold_by_key(
     rows: DataFrame,
@@ -141,20 +146,16 @@ def keyed_process(
     now = END_OF_TIME if drain and carry.final else carry.latest(everything, clock)
     row_type = namedtuple("Row", rows.drop(*keys).columns, rename=True)
 
-    def fire(context: KeyContext, until: int) -> None:
-        while context.timers and context.timers[0] <= until:
-            on_timer(context, context.timers.pop(0))
-
     def advance(key: tuple, saved: Any, batch: dict[str, list]) -> Outcome:
         context = KeyContext(key, *(saved or ()))
         for time, row in zip(batch[clock], map(row_type, *batch.values())):
-            fire(context, time)
+            context.fire(on_timer, time)
             on_row(context, row)
         return (context.state, context.timers), transposed(context.results)
 
     def close(key: tuple, saved: Any) -> Outcome:
         context = KeyContext(key, *saved)
-        fire(context, now)
+        context.fire(on_timer, now)
         return (context.state, context.timers), transposed(context.results)
 
     fold = Fold(advance, schema, close)

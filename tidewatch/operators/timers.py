@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import compress, count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewatch import rules
 from tidewatch.functions.columns import is_true
 from tidewatch.functions.times import END_OF_TIME, micros, shifted
-from tidewatch.operators.callbacks import fold_by_key
+from tidewatch.operators.callbacks import fold_by_key, fold_slices
 from tidewatch.operators.ordered import with_previous
 from tidewatch.operators.spacing import Chains, trace
 from tidewatch.plans.arrow import transposed
@@ -81,9 +82,10 @@ def rising_alerts(
     sliced = slice_hot_keys(rows.select(*keys, clock, order, value), keys, [clock, order])
     steps = _decisive_steps(with_previous(sliced, [value], carry), value, horizon)
     now = END_OF_TIME if carry.final else carry.latest(rows, clock)
-    # A hot key that seldom falls is still hot among the steps. Finding that out reads them more than once.
-    steps = materialize(steps) if sliced.cuts else steps
-    return fold_by_key(steps, keys, ["at", "position"], _timers(horizon, now), carry, aggregated=not sliced.cuts)
+    if steps.cuts:
+        # The slices of a cut key are read twice: to summarize them, and to walk them.
+        steps = steps.with_rows(materialize(steps.rows))
+    return fold_slices(steps, _timers(horizon, now), carry)
 
 
 def _timers(horizon: timedelta, now: int | None) -> Fold:
@@ -91,12 +93,15 @@ def _timers(horizon: timedelta, now: int | None) -> Fold:
     wait = micros(horizon)
 
     def advance(key: tuple, timer: Timer, steps: dict[str, list]) -> Outcome:
-        fired = []
-        for at, position, falls in zip(steps["at"], steps["position"], steps["falls"]):
-            if timer and timer[0] <= at:
-                fired.append(timer)
-                timer = None
-            timer = None if falls else timer or (at + wait, position)
+        """Jump from each timer to its deadline or the next fall, since the steps in between change nothing."""
+        times, fired, index = steps["at"], [], 0
+        for fall in [*compress(count(), steps["falls"]), len(times)]:
+            while index < min(fall + 1, len(times)):
+                if timer and timer[0] <= times[index]:
+                    fired.append(timer)
+                    timer = None
+                timer = None if index == fall else timer or (times[index] + wait, steps["position"][index])
+                index = bisect_left(times, timer[0], index + 1, fall) if timer else index + 1
         return timer, transposed(fired)
 
     def close(key: tuple, timer: Timer) -> Outcome:
@@ -119,7 +124,7 @@ def _timers(horizon: timedelta, now: int | None) -> Fold:
     return Fold(advance, "fired_at timestamp, set_by_seq bigint", close, Shortcut(summarize, skip))
 
 
-def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> DataFrame:
+def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> Sliced:
     """The few rows that the sequential timer logic has to see, found in parallel over all slices.
 
     A rise that its slice's next fall cancels in time is left out, and then that fall isn't needed
@@ -141,4 +146,4 @@ def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> DataFra
     is_cancelled = is_true(F.col("_next_fall") < shifted(clock, horizon))
     kept = marked.where((falls & (F.col("_falls_so_far") == 1)) | (~falls & ~is_cancelled))
     firsts = kept.groupBy(*compared.partition, clock, "falls").agg(F.min(order).alias("position"))
-    return firsts.select(*compared.keys, F.col(clock).alias("at"), "position", "falls")
+    return Sliced(firsts.withColumnRenamed(clock, "at"), compared.keys, ("at", "position"), compared.cuts)

@@ -67,9 +67,9 @@ class RunOptions:
         return writer.trigger(availableNow=True).start()
 
     def execute(
-        self, writer: DataStreamWriter, output: Folder, watch: Callable[[StreamingQuery], None] | None = None
+        self, writer: DataStreamWriter, output: Folder, watch: Callable[[StreamingQuery], bool | None] | None = None
     ) -> None:
-        """Start the query and return when it has stopped. Meanwhile, and at the end, ``watch`` gets to look at it."""
+        """Start the query and return when it has stopped. ``watch`` keeps looking at it, and stops it by saying so."""
         query = self.start(writer, output)
         limited = self.mode is Mode.FOLLOW and self.follow_for is not None
         stop_at = time.monotonic() + self.follow_for.total_seconds() if limited else math.inf
@@ -77,8 +77,8 @@ class RunOptions:
             has_stopped = False
             while not has_stopped and time.monotonic() < stop_at:
                 has_stopped = query.awaitTermination(POLL_SECONDS)
-                if watch:
-                    watch(query)
+                if watch and watch(query):
+                    break
         finally:
             query.stop()
 

@@ -1,137 +1,92 @@
-"""Rising-value alerts with timers on the wall clock, kept in Spark's state store."""
+"""A caller's per-key logic with timers on the wall clock, kept in Spark's state store."""
 
-import math
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import timedelta
-from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidewatch import rules
-from tidewatch.functions.times import MILLISECOND
-from tidewatch.sinks.streams import append_stream, file_writer, read_stream_output
-from tidewatch.storage import Folder
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+from tidewatch.functions.times import MILLISECOND, micros
+from tidewatch.operators.callbacks import KeyContext
+from tidewatch.plans.arrow import keyed_schema
+from tidewatch.sinks.streams import BEFORE_STREAM, no_rows, print_added
+from tidewatch.sinks.tables import AppendTable
+from tidewatch.storage import Folder, cached
 from tidewatch.streaming.options import Mode, RunOptions
 
-POLL_SECONDS = 0.05
 TRIGGERS_PER_HORIZON = 5
 
 
-class Watch(NamedTuple):
-    """A key's latest row and the deadline of its pending timer, in epoch milliseconds."""
-
-    last_value: float = math.nan
-    last_seq: int | None = None
-    deadline: int | None = None
-
-    def is_due(self, now: int) -> bool:
-        return self.deadline is not None and self.deadline <= now
-
-    def advance(self, chunks: Iterable[pd.DataFrame], now: int, horizon: timedelta) -> "Watch":
-        """The state after a micro-batch that starts at ``now``, whose rows come in unordered ``chunks``."""
-        deadline = None if self.is_due(now) else self.deadline
-        rows = None
-        for chunk in chunks:
-            rows = decisive_rows(chunk if rows is None else pd.concat([rows, chunk]))
-        if rows is None:
-            return self._replace(deadline=deadline)
-
-        changes = np.diff(rows["value"].to_numpy(), prepend=self.last_value)
-        if (changes < 0).any():
-            deadline = None
-        if changes[-1] >= 0 and deadline is None:
-            deadline = now + horizon // MILLISECOND
-        return Watch(float(rows["value"].iloc[-1]), int(rows["position"].iloc[-1]), deadline)
-
-
-def wall_clock_rising_alerts(
-    stream: DataFrame, key: str, value: str, horizon: timedelta = rules.RISE_HORIZON, order: str = "seq"
+def wall_clock_process(
+    stream: DataFrame,
+    keys: Sequence[str],
+    on_delivery: Callable[[KeyContext, Iterator[pd.DataFrame], int], None],
+    on_timer: Callable[[KeyContext, int], None],
+    schema: str,
 ) -> DataFrame:
-    """Alert when a key's ``value`` has not fallen for ``horizon`` of real time, even if the feed goes quiet.
-
-    The rules are those of ``operators.timers.rising_alerts``, but a row's clock is the start of its
-    micro-batch. An alert has ``key``, its deadline as ``fired_at`` and the key's latest row as
-    ``last_seq``. It comes with the first micro-batch after that deadline.
-    """
+    """Like ``keyed_process``, but timers fire even while no row arrives.
 
-    def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(decisive_rows, chunks)
-
-    def watch(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        known = Watch(*state.get) if state.exists else Watch()
-        if known.is_due(now):
-            yield pd.DataFrame({"key": group, "deadline": known.deadline, "last_seq": known.last_seq})
-        known = known.advance([] if state.hasTimedOut else chunks, now, horizon)
-        state.update(tuple(known))
-        if known.deadline is not None:
-            state.setTimeoutDuration(known.deadline - now)
-
-    narrow = stream.select(key, order, F.col(value).cast("double")).toDF("key", "position", "value")
-    alerts = (
-        narrow.mapInPandas(thin_out, narrow.schema)
-        .groupBy("key")
-        .applyInPandasWithState(
-            watch,
-            outputStructType=f"key {narrow.schema['key'].dataType.simpleString()}, deadline bigint, last_seq bigint",
-            stateStructType="last_value double, last_seq bigint, deadline bigint",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
-        )
-    )
-    return alerts.select(F.col("key").alias(key), F.timestamp_millis("deadline").alias("fired_at"), "last_seq")
-
-
-def decisive_rows(rows: pd.DataFrame) -> pd.DataFrame:
-    """Those of a part of a micro-batch that can decide a timer, in order.
-
-    All rows of a micro-batch share one clock. So only two things count: whether the value fell at
-    all, and the step between the last two rows. A key that falls needs just one such pair as proof.
-    One that doesn't needs the ends of each level stretch, between which other parts may show a fall.
-    This runs before the shuffle too, so a hot key reaches its task with a few rows per part.
+    ``on_delivery(context, chunks, now)`` gets a key's rows of one micro-batch, in no order, and the time at
+    which that began. ``on_timer(context, deadline)`` is called by the first micro-batch at or after a deadline,
+    ahead of any delivery. All of a key's rows meet in one task, so condense those of hot keys first.
     """
-    codes, _ = pd.factorize(rows["key"], use_na_sentinel=False)
-    order = np.lexsort((rows["position"].to_numpy(), codes))
-    keys, values = codes[order], rows["value"].to_numpy()[order]
-    # The step from each row to the next of its key, and NaN after the key's last.
-    steps = np.append(np.where(np.diff(keys) == 0, np.diff(values), np.nan), np.nan)
-
-    falls = np.flatnonzero(steps < 0)
-    fallen, firsts = np.unique(keys[falls], return_index=True)
-    keep = ~np.isin(keys, fallen) & ((steps != 0) | (np.roll(steps, 1) != 0))
-    keep[falls[firsts]] = keep[falls[firsts] + 1] = True
-    keep |= np.isnan(steps) | np.isnan(np.roll(steps, -1))
-    return rows.take(order[keep])
+    results = keyed_schema(stream, keys, schema)
+    times = [field.name for field in results if field.dataType == TimestampType()]
+    in_micros = StructType([StructField(field.name, LongType()) if field.name in times else field for field in results])
+    tick = micros(MILLISECOND)
+
+    def process(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs() * tick
+        context = KeyContext(key, *(json.loads(state.get[0]) if state.exists else ()))
+        context.fire(on_timer, now)
+        if not state.hasTimedOut:
+            on_delivery(context, chunks, now)
+        state.update((json.dumps([context.state, context.timers]),))
+        if context.timers:
+            state.setTimeoutDuration(max((context.timers[0] - now) // tick, 1))
+        if context.results:
+            yield pd.DataFrame([(*key, *result) for result in context.results], columns=results.names, dtype=object)
+
+    timeout = GroupStateTimeout.ProcessingTimeTimeout
+    processed = stream.groupBy(*keys).applyInPandasWithState(process, in_micros, "saved string", "append", timeout)
+    return processed.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
 def run_with_timers(
     stream: DataFrame, horizon: timedelta, output: Folder, run: RunOptions = RunOptions(), name: str = "results"
 ) -> DataFrame:
-    """``append_stream`` for a query with wall-clock timers, which Spark never ends by itself.
+    """Append a query with timers of at most ``horizon`` to ``output / name``, and return that table.
 
-    Unless it follows its feed, it is stopped once no input has come for ``horizon``, so all timers have fired.
+    Spark never ends such a query. Unless it follows its feed, it is stopped once all timers have fired.
     """
-    if run.mode is Mode.FOLLOW:
-        punctual = replace(run, trigger_interval=min(run.trigger_interval, horizon / TRIGGERS_PER_HORIZON))
-        return append_stream(stream, output, punctual, name)
-    query = run.start(file_writer(stream, output, name), output)
-    try:
-        _await_quiet(query, horizon)
-    finally:
-        query.stop()
-    return read_stream_output(stream, output, name)
-
-
-def _await_quiet(query: StreamingQuery, horizon: timedelta) -> None:
-    """Wait for a micro-batch that began more than ``horizon`` after the last one that can have set a timer."""
+    table = AppendTable(output / name)
+    table.write(no_rows(stream), BEFORE_STREAM)
+
+    def write(fired: DataFrame, batch_id: int) -> None:
+        # Most micro-batches only look at the clock, and should leave no folder behind.
+        with cached(fired):
+            if fired.count():
+                table.write(fired, batch_id)
+                print_added([table], batch_id, run.show)
+
+    punctual = replace(run, trigger_interval=min(run.trigger_interval, horizon / TRIGGERS_PER_HORIZON))
+    watch = None if run.mode is Mode.FOLLOW else _until_quiet(horizon)
+    punctual.execute(stream.writeStream.foreachBatch(write), output, watch)
+    return table.read()
+
+
+def _until_quiet(horizon: timedelta) -> Callable[[StreamingQuery], bool]:
+    """Watch for a micro-batch that began more than ``horizon`` after the last one that can have set a timer."""
     last_set = None
-    while not query.awaitTermination(POLL_SECONDS):
+
+    def watch(query: StreamingQuery) -> bool:
+        nonlocal last_set
         for batch in query.recentProgress:
             started = pd.Timestamp(batch.timestamp)
             if batch.numInputRows or last_set is None:
@@ -139,4 +94,7 @@ def _await_quiet(query: StreamingQuery, horizon: timedelta) -> None:
                 set_by = started + (batch.batchDuration - batch.durationMs.get("addBatch", 0)) * MILLISECOND
                 last_set = max(last_set or set_by, set_by)
             elif started - last_set > horizon:
-                return
+                return True
+        return False
+
+    return watch
