@@ -14,6 +14,7 @@ from tidewatch.jobs.ingest.readings import (
     dedupe_readings,
     export_reading_text,
     ingest_reading_lines,
+    raw_lines_to_report,
     validate_readings,
 )
 from tidewatch.jobs.ingest.transactions import ingest_transaction_lines, transaction_ledger_merge
@@ -143,6 +144,19 @@ def test_a_second_default_run_takes_new_readings_and_still_knows_resends(spark,
     assert values(dedupe_readings(spark, str(tmp_path), folder.path), "seq") == [1, 3]
 
 
+def test_the_line_report_counts_resends_once_across_runs_and_quarantines_bad_lines(spark, tmp_path, folder):
+    def deliver_lines(*messages):
+        lines = [message and '{"id": "a", "timestamp": %s, "temperature": %s}' % message for message in messages]
+        deliver(tmp_path, READING_LINES, list(enumerate(lines)))
+        return values(raw_lines_to_report(spark, str(tmp_path), folder.path))
+
+    first = deliver_lines((0, "-0.0"), (0, "0"), (59_999, "32"), (60_000, "50"), None, (1, '"32"'))
+    assert first == [("a", 60_000, 3, 2, 1, pytest.approx(-80 / 9)), ("a", 120_000, 1, 1, 0, 10)]
+    second = deliver_lines((0, "-0e0"), (59_999, "3.2e1"), (59_999, "64"))
+    assert second == [("a", 60_000, 6, 3, 1, pytest.approx(0)), first[1]]
+    assert values(AppendTable(folder / "quarantine").read(), "status") == ["bad_temperature", "malformed"]
+
+
 def test_exported_text_has_one_line_per_reading_and_is_replaced_by_a_rerun(spark, awkward_dir, folder):
     for _ in range(2):
         lines = export_reading_text(spark, str(awkward_dir), folder.path)

@@ -13,6 +13,7 @@ from tidewatch.jobs.temperature import averages, changes, extremes, quantiles
 _ALL = (
     levels.ingest_smoke_levels,
     readings.ingest_reading_lines,
+    readings.raw_lines_to_report,
     readings.validate_readings,
     readings.dedupe_readings,
     readings.compact_reading_log,
@@ -27,6 +28,7 @@ _ALL = (
     averages.temperature_rollup,
     changes.previous_temperature,
     changes.temperature_spikes,
+    changes.resample_readings,
     changes.rolling_reduce_smoothing,
     changes.window_process_change,
     changes.temperature_trends,

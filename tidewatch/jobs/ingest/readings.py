@@ -1,16 +1,22 @@
 """Parsing, checking, deduplicating, compacting and exporting sensor readings."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch import rules
+from tidewatch.cli import run_job
+from tidewatch.functions.measures import total
+from tidewatch.functions.numbers import celsius
 from tidewatch.functions.text import fill
+from tidewatch.jobs.alarms.freeze import is_freezing
 from tidewatch.operators.duplicates import first_per
+from tidewatch.operators.windows import WINDOW_END, tumbling_window
 from tidewatch.sinks.logs import write_ranges
-from tidewatch.sinks.streams import split_stream
-from tidewatch.sinks.tables import Ledger, NamedOutputs, VersionedOutput
+from tidewatch.sinks.streams import for_each_batch, split_stream
+from tidewatch.sinks.tables import AppendTable, KeyedTable, Ledger, NamedOutputs, VersionedOutput
 from tidewatch.sources.feeds import READING_LINES, READINGS, InvalidRows
 from tidewatch.sources.lines import OK, parse_reading_lines, split_by_status
 from tidewatch.storage import Folder, estimated_bytes, output_folder
@@ -18,6 +24,7 @@ from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_steps
 
+MEASUREMENT = ["sensor_id", "ts", "temperature"]
 FILES_PER_RANGE = 1_000
 
 
@@ -39,6 +46,44 @@ def ingest_reading_lines(
     return stored.select("seq", "status", "sensor_id", "ts", "temperature").fillna({"status": OK})
 
 
+def raw_lines_to_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run: RunOptions = RunOptions(),
+    *,
+    window: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """Keep a report per sensor and minute up to date from raw JSON messages, which may come in any order.
+
+    Bad lines are quarantined. ``line_cnt`` counts all good ones; the other figures take each measurement
+    once, however late it is resent.
+    """
+    folder = output_folder(spark, output)
+    quarantine, ledger = AppendTable(folder / rules.QUARANTINE), Ledger(folder / "measurements", MEASUREMENT)
+    report = KeyedTable(folder / "report", ["sensor_id", WINDOW_END])
+    is_new = F.col("is_new").cast("long")
+    measures = {
+        "line_cnt": total(1 - is_new),
+        "cnt": total(is_new),
+        "freezing_cnt": total(is_new * is_freezing().cast("long")),
+        "sum_celsius": total(is_new * celsius("temperature")),
+    }
+
+    def update(lines: DataFrame, batch_id: int) -> None:
+        with cached(parse_reading_lines(lines)) as parsed:
+            good, bad = split_by_status(parsed)
+            quarantine.write(bad, batch_id)
+            delivered = good.select(*MEASUREMENT)
+            ledger.write(delivered.distinct(), batch_id)
+            new = ledger.added_by(batch_id).withColumn("is_new", F.lit(True))
+            counted = delivered.withColumn("is_new", F.lit(False)).unionByName(new)
+            report.accumulate(tumbling_window(counted, window), measures, batch_id)
+
+    for_each_batch(READING_LINES.stream(spark, data_dir, run, any_order=True), update, folder, run, shown=[report])
+    return report.read().withColumn("avg_celsius", F.col("sum_celsius") / F.col("cnt")).drop("sum_celsius")
+
+
 def validate_readings(
     spark: SparkSession, data_dir: str, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -65,7 +110,7 @@ def dedupe_readings(
     Resends are recognised however late they come, across restarts too.
     """
     folder = output_folder(spark, output)
-    ledger = Ledger(folder / "readings", ["sensor_id", "ts", "temperature"])
+    ledger = Ledger(folder / "readings", MEASUREMENT)
 
     def step(readings: DataFrame, carry: Carry) -> dict[Ledger, DataFrame]:
         # Grouping turns -0.0 into 0.0, so it works on a copy and the delivered value stays as it was.
@@ -105,3 +150,11 @@ def export_reading_text(spark: SparkSession, data_dir: str, output: str | None =
     lines = READINGS.read(spark, data_dir).select("seq", line.alias("line"))
     VersionedOutput(output_folder(spark, output) / "text").publish(lines.select("line").write.text)
     return lines
+
+
+def main() -> None:
+    run_job(raw_lines_to_report)
+
+
+if __name__ == "__main__":
+    main()

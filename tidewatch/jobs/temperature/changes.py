@@ -10,6 +10,7 @@ from tidewatch import rules
 from tidewatch.functions.measures import greatest
 from tidewatch.functions.times import seconds_between
 from tidewatch.operators.callbacks import KeyContext, Windows, rolling_reduce, window_process
+from tidewatch.operators.resampling import resample
 from tidewatch.operators.rolling import previous_value, trailing_median
 from tidewatch.operators.windows import WINDOW_END, window_aggregate
 from tidewatch.sources.feeds import READINGS
@@ -37,6 +38,20 @@ def temperature_spikes(spark: SparkSession, data_dir: str, *, lookback: int = 9,
     return compared.where(F.abs(F.col("temperature") - F.col("baseline")) > jump)
 
 
+def resample_readings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    step: timedelta = timedelta(seconds=1),
+    max_gap: timedelta = timedelta(seconds=10),
+) -> DataFrame:
+    """Put every sensor's stored readings on one grid of times, so that sensors can be compared instant by instant.
+
+    Gaps shorter than ``max_gap`` are bridged by a straight line. Longer ones stay empty.
+    """
+    return resample(READINGS.read(spark, data_dir), ["sensor_id"], "temperature", step, max_gap)
+
+
 def rolling_reduce_smoothing(
     spark: SparkSession,
     data_dir: str,
