@@ -54,7 +54,7 @@ def _tiles_for_outsiders(crowd: DataFrame, tile_rows: int) -> DataFrame:
     own_column = F.sequence(_part(columns), rows * columns - 1, columns)
     own_row = F.sequence(_part(rows) * columns, (_part(rows) + 1) * columns - 1)
     tiles = F.when(F.col("root") == F.col("main"), own_column).otherwise(F.array_union(own_column, own_row))
-    return crowd.join(grids.where(rows > 0), "bucket").withColumn("tile", F.explode(tiles))
+    return crowd.join(stage(grids.where(rows > 0)), "bucket").withColumn("tile", F.explode(tiles))
 
 
 def _verify(tiles: DataFrame, linker: Linker) -> DataFrame:

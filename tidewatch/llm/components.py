@@ -45,10 +45,10 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     """
     while True:
         stars = stage(map_groups(edges, ["node"], _contract, EDGE_COLUMNS, block_edges))
-        if _are_disjoint(stars):
+        overlaps = stage(_overlaps(stars))
+        if overlaps.isEmpty():
             return stars
-        above = stars.groupBy(F.col("node").alias("below")).agg(F.min("root").alias("above"))
-        joined = stars.join(above, F.col("root") == F.col("below"), "left")
+        joined = stars.join(overlaps, F.col("root") == F.col("member"), "left")
         edges = joined.select("node", F.coalesce("above", "root").alias("root"))
 
 
@@ -58,8 +58,9 @@ def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
     return forest.stars()
 
 
-def _are_disjoint(stars: DataFrame) -> bool:
-    """Whether each node is in one star only, as its root or as a leaf."""
-    roles = stars.select("node", F.lit(1).alias("leaf")).union(stars.select("root", F.lit(0)))
-    memberships = roles.groupBy("node").agg((F.sum("leaf") + 1 - F.min("leaf")).alias("stars"))
-    return memberships.where("stars > 1").isEmpty()
+def _overlaps(stars: DataFrame) -> DataFrame:
+    """Each ``member`` of several stars, as a root or as a leaf, with the smallest root ``above`` it."""
+    roles = stars.union(stars.select("root", F.lit(None)))
+    memberships = F.count("root") + F.max(F.isnull("root").cast("int"))
+    by_node = roles.groupBy(F.col("node").alias("member")).agg(F.min("root").alias("above"), memberships.alias("stars"))
+    return by_node.where("stars > 1")

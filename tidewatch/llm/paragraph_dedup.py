@@ -85,7 +85,7 @@ def _removals(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
     place = F.struct(F.isnull("id"), "id", "text_hash", "number")
     grouped = paragraphs.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    repeats = grouped.join(firsts, "root").where(place > F.col("first"))
+    repeats = grouped.join(stage(firsts), "root").where(place > F.col("first"))
 
     runs = touching_runs(F.collect_set(F.struct("start", "stop", "number")))
     passages = F.filter(runs, lambda run: run["last"]["stop"] - run["first"]["start"] >= rules.min_words)
@@ -121,7 +121,7 @@ def _collisions(paragraphs: DataFrame, banding: Banding) -> DataFrame:
     def of_bands(first: int) -> DataFrame:
         members = paragraphs.select(F.explode(F.slice("buckets", first + 1, BANDS_PER_SHUFFLE)).alias("bucket"), "node")
         shared = members.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("is_shared")).where("is_shared")
-        return stage(members.join(shared, "bucket", "semi").distinct())
+        return stage(members.join(stage(shared), "bucket", "semi").distinct())
 
     return reduce(lambda earlier, later: earlier.union(later), map(of_bands, range(0, banding.bands, BANDS_PER_SHUFFLE)))
 
@@ -129,7 +129,7 @@ def _collisions(paragraphs: DataFrame, banding: Banding) -> DataFrame:
 def _texts_of(nodes: DataFrame, paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
     """Each ``node`` with the text of one ``paragraph`` that it stands for."""
     wanted = (
-        paragraphs.join(nodes.select("node").distinct(), "node", "semi")
+        paragraphs.join(stage(nodes.select("node").distinct()), "node", "semi")
         .groupBy("node")
         .agg(F.min(F.struct(*ROW_KEY, "number")).alias("place"))
         .groupBy(*(F.col("place")[name].alias(name) for name in ROW_KEY))
@@ -139,7 +139,7 @@ def _texts_of(nodes: DataFrame, paragraphs: DataFrame, texts: DataFrame, rules:
     def fetch(parts: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("paragraph", F.get(parts, one["number"])))
 
-    fetched = texts.join(wanted, list(ROW_KEY)).select(F.inline(let(_split(F.col("text"), rules), fetch)))
+    fetched = texts.join(stage(wanted), list(ROW_KEY)).select(F.inline(let(_split(F.col("text"), rules), fetch)))
     return fetched.select("node", "paragraph").distinct()
 
 

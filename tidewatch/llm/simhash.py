@@ -53,7 +53,7 @@ def near_duplicate_groups(
     """
     members = _members(docs, shingle_words, max_distance, id_column, text_column)
     groups = members.groupBy("root").agg(F.min("id").alias("component_id"))
-    return members.join(groups, "root").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return members.join(stage(groups), "root").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

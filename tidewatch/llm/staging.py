@@ -11,20 +11,29 @@ from pyspark.sql import DataFrame
 
 from tidewatch.storage import materialize, temporary_tables
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Shuffle files can be as large as the corpus, and nothing reads them once the table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 Arguments = ParamSpec("Arguments")
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` as a table and free the shuffle files behind them, which can be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+    """Store ``rows`` as a table and free the shuffle files behind them.
+
+    Spark can't split a hot key of a join while one side is still an aggregation by that key, so stage that side.
+    """
+    conf = rows.sparkSession.conf
+    before = {key: conf.get(key) for key in _SETTINGS}
     try:
+        for key, value in _SETTINGS.items():
+            conf.set(key, value)
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def staged(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:

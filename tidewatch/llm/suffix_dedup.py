@@ -89,12 +89,16 @@ def _repeats(texts: DataFrame, shape: Shape, block_segments: int) -> DataFrame:
 @staged
 def _with_shared_anchors(texts: DataFrame, shape: Shape) -> DataFrame:
     segments = stage(texts.select(*ROW_KEY, F.inline(segments_of(F.col("data"), shape))))
-    return segments.join(segments.groupBy("anchor").count().where("count > 1"), "anchor", "semi")
+    return segments.join(_shared_anchors(segments), "anchor", "semi")
+
+
+def _shared_anchors(segments: DataFrame) -> DataFrame:
+    return stage(segments.groupBy("anchor").count().where("count > 1"))
 
 
 def _rivals(texts: DataFrame, variants: DataFrame) -> DataFrame:
     """The bytes of the distinct segments that share their anchor with different ones, ``count`` in all."""
-    contested = variants.join(variants.groupBy("anchor").count().where("count > 1"), "anchor").select("*", "place.*")
+    contested = variants.join(_shared_anchors(variants), "anchor").select("*", "place.*")
     wanted = F.collect_list(F.struct(*_VARIANT, "count", "anchor_offset", "start", "size")).alias("wanted")
 
     def fetch(data: Column, segment: Column) -> Column:
@@ -102,7 +106,7 @@ def _rivals(texts: DataFrame, variants: DataFrame) -> DataFrame:
         return fetched.dropFields("start", "size")
 
     parts = let(F.col("data"), lambda data: F.transform("wanted", lambda segment: fetch(data, segment)))
-    return texts.join(contested.groupBy(*ROW_KEY).agg(wanted), list(ROW_KEY)).select(F.inline(parts)).distinct()
+    return texts.join(stage(contested.groupBy(*ROW_KEY).agg(wanted)), list(ROW_KEY)).select(F.inline(parts)).distinct()
 
 
 def _repeats_in_block(block: pa.RecordBatch, shape: Shape, scratch: str) -> pa.RecordBatch:

@@ -166,7 +166,7 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The ``id`` and ``digest`` of each page that repeats the payload of the page ``original``."""
     digests = stage(captures.where(F.length("payload") >= min_bytes).select("id", "digest"))
     repeated = digests.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("copies"))
-    later = digests.join(repeated.where("copies > 1"), "digest").where(F.col("id") > F.col("original"))
+    later = digests.join(stage(repeated.where("copies > 1")), "digest").where(F.col("id") > F.col("original"))
     return stage(later.select("id", "digest", "original").distinct())
 
 
