@@ -57,6 +57,8 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample feeds at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -27,7 +27,6 @@ from tidewatch.sources.feeds import (
     InvalidRows,
     SchemaMismatch,
 )
-from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_to_table
 
 

@@ -19,7 +19,7 @@ from tidewatch.sinks.streams import for_each_batch, split_stream
 from tidewatch.sinks.tables import AppendTable, KeyedTable, Ledger, NamedOutputs, VersionedOutput
 from tidewatch.sources.feeds import READING_LINES, READINGS, InvalidRows
 from tidewatch.sources.lines import OK, parse_reading_lines, split_by_status
-from tidewatch.storage import Folder, estimated_bytes, output_folder
+from tidewatch.storage import Folder, cached, estimated_bytes, output_folder
 from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
 from tidewatch.streaming.steps import run_steps

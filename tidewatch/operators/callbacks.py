@@ -8,7 +8,7 @@ more than once. Select the columns that it needs first: all others would be conv
 
 from bisect import insort
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.measures import Measures
-from tidewatch.functions.times import END_OF_TIME, micros
+from tidewatch.functions.times import END_OF_TIME
 from tidewatch.operators.joins import latest_control_join
 from tidewatch.operators.ordered import with_previous
 from tidewatch.operators.watermarks import EventTime

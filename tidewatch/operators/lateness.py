@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch import rules
-from tidewatch.functions.measures import greatest, of_partials, row_count, total
+from tidewatch.functions.measures import Measures, greatest, of_partials, row_count, total
 from tidewatch.functions.times import window_close
 from tidewatch.operators.ordered import with_running
 from tidewatch.operators.routing import Outputs, side_output

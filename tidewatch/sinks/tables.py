@@ -10,13 +10,13 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import nullcontext
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.measures import Measures, of_partials, of_rows
 from tidewatch.functions.times import instant, utc_date
-from tidewatch.storage import Folder, cached
+from tidewatch.storage import Folder, OwnFolders, cached
 
 BATCH = "batch"
 DAY = "day"

@@ -6,9 +6,9 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from tidewatch.sinks.logs import RANGE, write_ranges
 from tidewatch.sinks.streams import BEFORE_STREAM, Sink, for_each_batch, no_rows, print_added
