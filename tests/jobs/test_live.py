@@ -26,6 +26,8 @@ from tidewatch.sources.feeds import READINGS, SMOKE, TRANSACTIONS
 from tidewatch.streaming.options import Mode, RunOptions
 from tidewatch.streaming.rises import condensed, decisive_rows, follow_values
 
+FOLLOW = RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=2), show=9)
+
 
 def test_smoothing_matches_a_plain_loop(spark, any_feeds):
     def smooth(temperatures):
@@ -86,7 +88,7 @@ def test_following_jobs_alert_and_print_while_the_smoke_feed_is_silent(spark, tm
     deliver(tmp_path, READINGS, [(seq, f"sensor {seq}", 0, 150, 10_000 * seq) for seq in range(1, 7)])
     deliver(tmp_path, TRANSACTIONS, [])
     with pytest.raises(StreamingQueryException, match=r"printed \[1, 2, 3, 4, 5]"):
-        fire_job(spark, str(tmp_path), run=RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=2), show=9))
+        fire_job(spark, str(tmp_path), run=FOLLOW)
 
 
 def test_wall_clock_timers_fire_without_further_input_and_state_survives_a_restart(spark, tmp_path):
@@ -138,8 +140,8 @@ def test_thinning_parts_of_a_micro_batch_keeps_what_decides_a_timer(steps_and_pa
 
 @pytest.mark.parametrize("gap", [1, 100_000])
 def test_a_hot_key_that_only_rises_reaches_its_state_as_three_rows(spark, gap):
-    rows = spark.range(10_000).repartition(4).selectExpr("'hot' AS key", f"id * {gap} AS position", "double(id) AS value")
-    assert values(condensed(rows), "value") == [0, 9998, 9999]
+    rows = spark.range(10_000).selectExpr("'hot' AS key", f"id * {gap} AS position", "double(id) AS value")
+    assert values(condensed(rows.repartition(4)), "value") == [0, 9998, 9999]
 
 
 def test_rise_warnings_come_while_following_a_silent_feed(spark, tmp_path, monkeypatch):
@@ -149,7 +151,7 @@ def test_rise_warnings_come_while_following_a_silent_feed(spark, tmp_path, monke
     monkeypatch.setattr("tidewatch.sinks.streams.print_rows", stop_with)
     deliver(tmp_path, READINGS, [(1, "a", 0, 1, 0), (2, "a", 0, 2, 0)])
     with pytest.raises(StreamingQueryException, match=r"printed \[\('a', 2\)]"):
-        rise_watch_wall_clock(spark, str(tmp_path), run=RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=2), show=9))
+        rise_watch_wall_clock(spark, str(tmp_path), run=FOLLOW)
 
 
 def test_a_callers_timer_fires_once_for_each_silence_of_a_followed_feed(spark, tmp_path, monkeypatch):
@@ -164,15 +166,16 @@ def test_a_callers_timer_fires_once_for_each_silence_of_a_followed_feed(spark, t
     monkeypatch.setattr("tidewatch.sinks.streams.print_rows", revive_once)
     deliver(tmp_path, READINGS, [(5, None, None, None, 0), (2, "a", 0, 1, 0)])
     deliver(tmp_path, SMOKE, [])
-    started, run = time.time() * 1000, RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=2), show=9)
+    started = time.time() * 1000
     with pytest.raises(StreamingQueryException, match="seen enough"):
-        dead_feed_alerts(spark, str(tmp_path), run=run, silence=timedelta(seconds=1))
+        dead_feed_alerts(spark, str(tmp_path), run=FOLLOW, silence=timedelta(seconds=1))
     assert [alert[:3] for alert in alerts] == [("sensor_readings", 5, 2), ("sensor_readings", 9, 3)]
     (*_, first_heard, first_fired), (*_, heard_again, fired_again) = alerts
     assert started <= first_heard == first_fired - 1000 < first_fired <= heard_again == fired_again - 1000
 
 
 def test_a_finished_run_outlasts_the_timers_of_both_feeds(spark, awkward_dir):
-    tallies = (f"SELECT '{feed.name}' AS feed, max(seq) AS last_seq, count(*) AS row_cnt FROM {feed.name}" for feed in (READINGS, SMOKE))
+    feeds = READINGS.name, SMOKE.name
+    tallies = (f"SELECT '{feed}' AS feed, max(seq) AS last_seq, count(*) AS row_cnt FROM {feed}" for feed in feeds)
     alerts = dead_feed_alerts(spark, str(awkward_dir), silence=timedelta(seconds=1))
     assert_same_rows(alerts.drop("heard_at", "fired_at"), run_sql(" UNION ".join(tallies), awkward_dir))

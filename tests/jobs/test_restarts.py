@@ -13,7 +13,12 @@ from tidewatch.settings import MIN_HOT_ROWS, MIN_SUMMARIZED_ROWS
 from tidewatch.streaming.options import Mode, RunOptions
 
 # These depend on when their input comes, by design. Their restarts are tested with the rest of their behaviour.
-TIMING_DEPENDENT = {"average_temperature_periodic", "dead_feed_alerts", "rise_watch_wall_clock", "sensor_anomaly_scores"}
+TIMING_DEPENDENT = {
+    "average_temperature_periodic",
+    "dead_feed_alerts",
+    "rise_watch_wall_clock",
+    "sensor_anomaly_scores",
+}
 
 STREAMING_JOBS = [
     job for name, job in JOBS.items() if "run" in inspect.signature(job).parameters and name not in TIMING_DEPENDENT

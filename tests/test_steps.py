@@ -65,6 +65,30 @@ def test_a_crash_between_two_outputs_neither_loses_nor_repeats_rows(spark, folde
     assert values(first.read(), "total") == values(second.read(), "total") == [1, 3, 6]
 
 
+def test_input_after_a_crash_in_the_last_step_is_not_lost_under_its_id(spark, folder, add):
+    first, second = AppendTable(folder / "first"), AppendTable(folder / "second")
+
+    def run_into(*sinks, run=RunOptions()):
+        run_steps(NUMBERS.stream(spark, folder.path), lambda rows, carry: dict.fromkeys(sinks, rows), folder, run)
+
+    add(1)
+    run_into(first, second, run=PAUSE)
+    with pytest.raises(OSError, match="went down"):
+        run_into(first, CrashingTable(second.folder))
+    add(2)
+    run_into(first, second)
+    assert values(first.read(), "seq") == values(second.read(), "seq") == [1, 2]
+
+
+def test_a_source_of_unknown_size_is_counted_rather_than_cut_into_endless_ranges(spark, folder):
+    def stop(rows, carry):
+        raise InterruptedError(f"got {rows.count()} rows")
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=7)
+    with pytest.raises(StreamingQueryException, match="got 7 rows"):
+        run_steps(ticks, stop, folder, RunOptions(Mode.FOLLOW, follow_for=timedelta(minutes=1)), order=["value"])
+
+
 def test_tasks_that_die_midway_neither_lose_nor_repeat_rows(spark, folder, add, tiny_limits, tmp_path):
     died = tmp_path / "died"
 

@@ -94,8 +94,8 @@ def dead_feed_alerts(
                 seqs, counts = zip(*tallies)
                 yield pa.record_batch({"last_seq": [max(seqs)], "row_cnt": [sum(counts)]})
 
-        tallied = feed.stream_raw(spark, data_dir, run).select("seq").mapInArrow(per_task, "last_seq long, row_cnt long")
-        return tallied.withColumn("feed", F.lit(feed.name))
+        positions = feed.stream_raw(spark, data_dir, run).select("seq")
+        return positions.mapInArrow(per_task, "last_seq long, row_cnt long").withColumn("feed", F.lit(feed.name))
 
     def on_delivery(feed: KeyContext, chunks: Iterator[pd.DataFrame], now: int) -> None:
         for tallies in chunks:

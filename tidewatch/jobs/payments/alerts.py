@@ -48,7 +48,8 @@ def account_alerts(
 
     ``where`` narrows that down with an SQL condition, such as ``amount > 500``.
     """
-    alerts = transaction_alerts(TRANSACTIONS.stream_raw(spark, data_dir, run, any_order=True), F.expr(where) if where else None)
+    transactions = TRANSACTIONS.stream_raw(spark, data_dir, run, any_order=True)
+    alerts = transaction_alerts(transactions, F.expr(where) if where else None)
     return append_stream(alerts, output_folder(spark, output), run, rules.ALERT_SINK)
 
 
@@ -92,7 +93,7 @@ def account_velocity_alerts(
 def payment_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each alert rule by the reviewed transactions: how often it is right, and how much fraud it catches.
 
-    Every rule gets a row. ``precision`` is null if none of its alerts was reviewed, and ``recall`` if no fraud is known.
+    Every rule gets a row. ``precision`` is null without reviewed alerts, and ``recall`` if no fraud is known.
     """
     transactions = TRANSACTIONS.read(spark, data_dir).distinct()
     by_rule = {

@@ -180,7 +180,7 @@ class Windows:
         return with_previous(whole_keys(summaries, self.keys, [WINDOW_END]), columns, self.carry).unsliced()
 
     def process(self, summaries: DataFrame, logic: Callable[[KeyContext, Any], None], schema: str) -> DataFrame:
-        """Call ``logic(context, summary)`` on each window's one row, in order, with a state that outlives the window."""
+        """Call ``logic(context, summary)`` on each window's one row, in order, with a state that outlives it."""
         summary_type = namedtuple("Summary", summaries.drop(*self.keys).columns, rename=True)
 
         def advance(key: tuple, state: Any, windows: dict[str, list]) -> Outcome:
@@ -195,7 +195,9 @@ class Windows:
 WindowLogic = Callable[[Windows], DataFrame]
 
 
-def window_apply(rows: DataFrame, keys: Sequence[str], size: timedelta, logic: WindowLogic, time: str = "ts") -> DataFrame:
+def window_apply(
+    rows: DataFrame, keys: Sequence[str], size: timedelta, logic: WindowLogic, time: str = "ts"
+) -> DataFrame:
     """What ``logic`` makes of all stored rows of each key and window, however late they came."""
     return logic(Windows(tumbling_window(rows, size, time), keys))
 

@@ -40,11 +40,12 @@ def with_totals(sliced: Sliced, measures: Measures) -> Sliced:
         return sliced.with_rows(totals)
 
     summaries = rows.where(sliced.is_cut).groupBy(*sliced.partition).agg(*of_partials(measures))
-    of_key = F.struct(*(measure.aggregate(name).over(sliced.across()).alias(name) for name, measure in measures.items()))
+    of_key = [measure.aggregate(name).over(sliced.across()).alias(name) for name, measure in measures.items()]
     # One row per slice, so the broadcast is bounded by the number of cuts.
-    by_slice = F.broadcast(summaries.select(*sliced.partition, of_key.alias("_of_key")))
+    by_slice = F.broadcast(summaries.select(*sliced.partition, F.struct(*of_key).alias("_of_key")))
     merged = {name: F.coalesce(F.col("_of_key")[name], F.col(name)) for name in measures}
-    return sliced.with_rows(join_on_keys(totals, by_slice, sliced.partition, "left").withColumns(merged).drop("_of_key"))
+    joined = join_on_keys(totals, by_slice, sliced.partition, "left")
+    return sliced.with_rows(joined.withColumns(merged).drop("_of_key"))
 
 
 def with_previous(sliced: Sliced, columns: Sequence[str], carry: Carry = NO_CARRY) -> Sliced:

@@ -88,7 +88,10 @@ def assign_window_watermark(
     level = floor_to(_level(event_time) + tick, micros(common_grain(size, *graces))) - tick
     marks = keyed.groupBy("_close", level.alias("level")).agg(F.min(event_time.order).alias("position"))
     few = collect_if_few(marks.dropna())
-    stamped = _by_shuffle(keyed, event_time, start) if few is None else _by_window(keyed, event_time, graces, few, start)
+    if few is None:
+        stamped = _by_shuffle(keyed, event_time, start)
+    else:
+        stamped = _by_window(keyed, event_time, graces, few, start)
     stops = [shifted(F.timestamp_micros("_close"), grace) for grace in graces]
     rounded = F.coalesce(*(F.when(F.col(WATERMARK) >= stop, stop) for stop in stops))
     return stamped.select(*rows.drop(WATERMARK).columns, rounded.alias(WATERMARK))

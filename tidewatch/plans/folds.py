@@ -117,9 +117,9 @@ def _broken_cuts(sliced: Sliced, attempt: DataFrame, agree: Callable[[Any, Any],
     ends = attempt.where(sliced.is_cut & F.col(_END).isNotNull()).select(*sliced.keys, f"{_END}.*")
     in_order = sliced.across().orderBy(SLICE)
     is_dead_end = ~F.col(_IS_LAST) & F.lead(SLICE).over(in_order).isNull()
-    broken = set()
+    links, broken = ends.select(SLICE, is_dead_end, "_assumed", F.lag(STATE).over(in_order)), set()
     # One row per slice, so the number of cuts bounds what is collected.
-    for number, stops_early, *states in ends.select(SLICE, is_dead_end, "_assumed", F.lag(STATE).over(in_order)).collect():
+    for number, stops_early, *states in links.collect():
         if not (eq(*states) or (all(states) and agree(*map(json.loads, states)))):
             broken.add(number - 1)
         elif stops_early:

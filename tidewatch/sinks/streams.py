@@ -12,13 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.sinks.tables import KeyedTable, NamedOutputs
+from tidewatch.sinks.tables import BEFORE_STREAM, KeyedTable, NamedOutputs
 from tidewatch.storage import Folder, cached, scratch_folder
 from tidewatch.streaming.options import RunOptions
 
-# The batch id of what is written ahead of a stream's own micro-batches, which count from 0.
-BEFORE_STREAM = -1
-
 
 class Sink(Protocol):
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -78,7 +75,7 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, output: Folder, run: Run
     """Upsert the changed rows of a streaming aggregation into ``table``, and return the table."""
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        if batch_id < table.next_batch():
+        if table.has(batch_id):
             # A replayed micro-batch is already stored, but Spark saves its state only if it is computed.
             changes.write.format("noop").mode("append").save()
         table.write(changes, batch_id)

@@ -9,6 +9,7 @@ import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import nullcontext
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from tidewatch.storage import Folder, OwnFolders, cached
 BATCH = "batch"
 DAY = "day"
 
+# The batch id of what is written ahead of a stream's own micro-batches, which count from 0.
+BEFORE_STREAM = -1
+
 # A micro-batch that touches more days than this is compared with the whole of a ledger.
 MAX_SEARCHED_DAYS = 64
 
@@ -38,13 +42,16 @@ class AppendTable:
         if not self._about.exists():
             with self._about.publish() as draft:
                 draft.write_text("schema.json", rows.schema.json())
-        if not self.part(batch_id).exists():
+        if not self.has(batch_id):
             with self.part(batch_id).publish() as draft:
                 rows.write.partitionBy(*self._partition_by).parquet(draft.path)
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def has(self, batch_id: int) -> bool:
+        return self.part(batch_id).exists()
+
+    def batches(self) -> list[int]:
         """The ids of the micro-batches written, in rising order."""
-        return [written for written in self.folder.numbers(BATCH) if before is None or written < before]
+        return self.folder.numbers(BATCH)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop(BATCH)
@@ -90,8 +97,8 @@ class Ledger:
             return rows
         known = rows.select(*dict.fromkeys([*self._identity, self._time])).schema
         stretches = [self._stretch(first, size, known) for first, size in self.stretches(batch_id)]
-        time = F.unix_micros(self._time)
-        spans = rows.groupBy(utc_date(self._time).cast("string")).agg(F.min(time), F.max(time)).take(MAX_SEARCHED_DAYS + 1)
+        date, time = utc_date(self._time).cast("string"), F.unix_micros(self._time)
+        spans = rows.groupBy(date).agg(F.min(time), F.max(time)).take(MAX_SEARCHED_DAYS + 1)
         if len(spans) > MAX_SEARCHED_DAYS:
             stored = self._read(stretches, known)
         else:
@@ -163,6 +170,9 @@ class KeyedTable:
                 partials = partials.unionByName(stored).groupBy(*self.keys).agg(*of_partials(measures))
             self.write(partials, batch_id)
 
+    def has(self, batch_id: int) -> bool:
+        return self._changes.has(batch_id)
+
     def next_batch(self) -> int:
         """The id that follows all those written."""
         return max(self._changes.batches(), default=-1) + 1
@@ -182,10 +192,10 @@ class KeyedTable:
 
         With ``matching``, only its keys are looked up, and only their versions are compared.
         """
-        snapshot = self._snapshots.batches(before=batch_id)[-1:]
-        changes = self._changes.batches(before=batch_id)
-        if snapshot:
-            changes = [written for written in changes if written > snapshot[0]]
+        # The ids follow from ``batch_id``, so the folders of all earlier upserts needn't be listed.
+        due = reversed(range(self._compact_every, batch_id, self._compact_every))
+        snapshot = list(islice(filter(self._snapshots.has, due), 1))
+        changes = list(filter(self._changes.has, range(snapshot[0] + 1 if snapshot else BEFORE_STREAM, batch_id)))
         sources = [(table, ids) for table, ids in ((self._snapshots, snapshot), (self._changes, changes)) if ids]
         if not sources:
             return None

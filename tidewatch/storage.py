@@ -14,6 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Spark takes a source of unknown size to have 2^63 bytes, and scales that down for the columns that are left out.
+UNKNOWN_SIZE = 1 << 52
 
 _temporary_tables: ContextVar[list[Folder]] = ContextVar("temporary_tables")
 
@@ -130,8 +132,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, from that of the files behind them. It takes no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Spark's estimate of the size of ``rows``, from that of the files behind them. Other sources are counted."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate if estimate < UNKNOWN_SIZE else rows.count() * rows._jdf.schema().defaultSize()
 
 
 @contextmanager

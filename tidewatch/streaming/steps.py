@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tidewatch.sinks.logs import RANGE, write_ranges
-from tidewatch.sinks.streams import BEFORE_STREAM, Sink, for_each_batch, no_rows, print_added
-from tidewatch.sinks.tables import AppendTable, NamedOutputs
+from tidewatch.sinks.streams import Sink, for_each_batch, no_rows, print_added
+from tidewatch.sinks.tables import BEFORE_STREAM, AppendTable, NamedOutputs
 from tidewatch.storage import Folder, OwnFolders, estimated_bytes, temporary_tables
 from tidewatch.streaming.carry import Carry, Slot
 from tidewatch.streaming.options import Mode, RunOptions, step_bytes
@@ -134,12 +134,20 @@ class _Batches:
     def finish(self, stream: DataFrame) -> None:
         """Let the operators release what they were holding back for more input."""
         if not (self._saved.has_ended or self._has_finished):
+            if not self._end_mark().exists():
+                self._end_mark().write_text(self.PLAN, "")
             self._run(no_rows(stream), self._next_step(), final=True)
 
     def _next_step(self) -> int:
         return 0 if self._saved.step is None else self._saved.step + 1
 
+    def _end_mark(self) -> Folder:
+        """Exists if the next step was begun as the end of input. Outputs may hold its id, so it must stay that."""
+        return self._inputs / f"end={self._next_step()}"
+
     def _plan(self, rows: DataFrame, planned: Folder, is_last: bool) -> None:
+        if self._end_mark().exists():
+            self._run(no_rows(rows), self._next_step(), final=True)
         if self._saved.has_ended:
             raise FeedOrderError(INPUT_AFTER_END)
         ranges = math.ceil(estimated_bytes(rows) / step_bytes(rows.sparkSession)) if self._order else 1

@@ -15,8 +15,8 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from tidewatch.functions.times import MILLISECOND, micros
 from tidewatch.operators.callbacks import KeyContext
 from tidewatch.plans.arrow import keyed_schema
-from tidewatch.sinks.streams import BEFORE_STREAM, no_rows, print_added
-from tidewatch.sinks.tables import AppendTable
+from tidewatch.sinks.streams import no_rows, print_added
+from tidewatch.sinks.tables import BEFORE_STREAM, AppendTable
 from tidewatch.storage import Folder, cached
 from tidewatch.streaming.options import Mode, RunOptions
 
