@@ -95,8 +95,8 @@ def test_the_corpus_is_not_shuffled(spark, samples):
 
 
 def test_the_job_on_sample_documents(spark, samples):
-    def words(name):
-        rows = pq.read_table(samples / f"sf0.001/{name}.parquet").sort_by("doc_id" if name == "documents" else "item_id")
+    def words(name, key):
+        rows = pq.read_table(samples / f"sf0.001/{name}.parquet").sort_by(key)
         return [re.findall(r"[^\W_]+", text.lower()) for text in rows["text"].to_pylist()]
 
     def coverage(item, doc):
@@ -104,8 +104,8 @@ def test_the_job_on_sample_documents(spark, samples):
             return 0
         return sum(length for _, _, length in plain_tiles(item, doc, 4)) / len(item)
 
-    items = words("benchmark")
-    best = [max(coverage(item, doc) for item in items) for doc in words("documents")]
+    items = words("benchmark", "item_id")
+    best = [max(coverage(item, doc) for item in items) for doc in words("documents", "doc_id")]
     result = benchmark_contamination(spark, str(samples / "sf0.001"))
     assert max(best) == 1
     assert values(result, "contaminated", "coverage", by="doc_id") == [(x >= 0.5, x * (x >= 0.5)) for x in best]

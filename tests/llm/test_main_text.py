@@ -12,7 +12,7 @@ from tidewatch.llm.main_text import extract, main_text
 from tidewatch.llm.queries import page_texts
 
 TITLE = "Tides explained"
-FIRST = "The moon pulls on the sea, and the sea follows. Twice a day it rises, and twice it falls, on nearly every coast."
+FIRST = "The moon pulls on the sea, and the sea follows. Twice a day it rises, and twice it falls, on most coasts."
 SECOND = "The sun helps, too. When both line up, as they do at full moon, the tide runs higher, and sailors take care."
 BODY = f"<p>{FIRST}</p><h2>Spring tides</h2><p>{SECOND}</p><ul><li>High</li><li>Low</li></ul><p>End</p>"
 ARTICLE = "\n\n".join([TITLE, FIRST, "Spring tides", SECOND, "High", "Low", "End"])
@@ -39,7 +39,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_in_any_layout(layout):
-    assert extract(f"<!DOCTYPE html><html><head><title>Site</title></head><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
+    page = f"<!DOCTYPE html><html><head><title>Site</title></head><body>{LAYOUTS[layout]}</body></html>"
+    assert extract(page) == ARTICLE
 
 
 @pytest.mark.parametrize(

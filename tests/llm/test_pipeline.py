@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, without_repeats
 from tests.helpers import table, values
 from tests.llm.corpus import ODD_ROWS, as_dicts, assert_clashing_columns_survive, prose, with_clashing_columns
 from tidewatch.llm.queries import load_tokenizer
@@ -33,7 +33,8 @@ def test_every_stage_takes_effect(spark, data_dir):
     corpus(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
 
     decoded = run(spark, data_dir).withColumn("text", load_tokenizer().decode("token_ids"))
-    assert values(decoded, "doc_id", "text") == [copies[0], (3, f"{prose(3, 300)} <>"), (4, f"[] {prose(4, 300)}"), *clean]
+    shortened = [(3, f"{prose(3, 300)} <>"), (4, f"[] {prose(4, 300)}")]
+    assert values(decoded, "doc_id", "text") == [copies[0], *shortened, *clean]
 
 
 @pytest.mark.parametrize(("name", "rows_left"), list(zip(dict(STAGES), [13, 8, 9, 13, 13])))
@@ -51,4 +52,4 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, rows_
 
 def test_shortened_texts_are_counted_anew(spark, data_dir):
     docs = corpus(spark, [(1, f"ä{PASSAGE}x"), (2, f"b{PASSAGE}yz")])
-    assert values(dict(STAGES)["suffix_array_dedup"](spark, docs, data_dir), "text", "n_chars") == [("byz", 3), ("äx", 2)]
+    assert values(without_repeats(spark, docs, data_dir), "text", "n_chars") == [("byz", 3), ("äx", 2)]

@@ -45,16 +45,16 @@ def test_the_code_has_the_golay_weights_and_words_decode_to_one_or_six_codewords
 
 
 def test_every_pattern_of_up_to_four_differing_bits_leaves_a_key_in_common():
-    flips = np.array([sum(1 << bit for bit in bits) for n in range(5) for bits in combinations(range(64), n)], np.uint64)
+    flips = [sum(1 << bit for bit in bits) for count in range(5) for bits in combinations(range(64), count)]
     chance = np.random.default_rng(0)
-    for part in np.array_split(flips.view(np.int64), 40):
+    for part in np.array_split(np.array(flips, np.uint64).view(np.int64), 40):
         originals = chance.integers(-(2**63), 2**63, len(part))
         left, right = (fuzzy_keys(side, segments_per_key(4)) for side in (originals, originals ^ part))
         assert (left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).all()
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = [None, "", " \v\f ", "One", "a B\tc", "a b c d e", "É\xa0É x\x1cy z w v", "go go go go go stop", prose(1, 300)]
+    texts = [None, "", " \v\f ", "One", "a B\tc", "a b c d e", "É\xa0É x\x1cy z w v", "o o o o o x", prose(1, 300)]
     computed = documents(spark, enumerate(texts)).withColumn("bits", simhash("text"))
     assert [bits % 2**64 for bits in values(computed, "bits", by="doc_id")] == list(map(plain_simhash, texts))
 

@@ -35,9 +35,11 @@ def unigram_file(model):
     def nested(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    pieces = [nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in model.pieces]
+    def message(piece):
+        return nested(1, piece.text.encode()) + struct.pack("<BfBB", 0x15, piece.score, 0x18, piece.kind)
+
     settings = nested(2, b"\x18\x01\x98\x02\x01") + nested(3, bytes([0x18, model.dummy_prefix, 0x20, 0]))
-    return b"".join(nested(1, piece) for piece in pieces) + settings
+    return b"".join(nested(1, message(piece)) for piece in model.pieces) + settings
 
 
 def encode(spark, model, texts):
@@ -58,8 +60,8 @@ def test_the_trie_finds_every_occurrence_of_every_key(keys, text):
     entries = {key.encode("latin-1"): number for number, key in enumerate(keys)}
     data = text.encode("latin-1")
     found = DoubleArrayTrie.build(entries).matches(frombuffer(data, uint8))
-    expected = [(at, at + len(key), n) for key, n in entries.items() for at in range(len(data)) if data.startswith(key, at)]
-    assert sorted(zip(*found)) == sorted(expected)
+    occurrences = [(at, key) for key in entries for at in range(len(data)) if data.startswith(key, at)]
+    assert sorted(zip(*found)) == sorted((at, at + len(key), entries[key]) for at, key in occurrences)
 
 
 def test_the_likeliest_cut_beats_the_longest_match_and_unknown_characters_become_bytes(spark):
@@ -78,7 +80,8 @@ def test_the_likeliest_cut_beats_the_longest_match_and_unknown_characters_become
 def test_ids_equal_those_of_the_sentencepiece_library(spark, tmp_path, letters, dummy_prefix):
     chance = random.Random(1)
     spelt = sorted({chance.choice("abé▁") + "".join(chance.sample(letters, chance.randint(0, 3))) for _ in range(60)})
-    (tmp_path / "toy.model").write_bytes(unigram_file(toy_model({x: -chance.uniform(1, 9) for x in spelt}, dummy_prefix)))
+    model = toy_model({piece: -chance.uniform(1, 9) for piece in spelt}, dummy_prefix)
+    (tmp_path / "toy.model").write_bytes(unigram_file(model))
     texts = ["".join(chance.choices("aabbé  c\n🦀", k=chance.randint(0, 30))) for _ in range(200)]
     library = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "toy.model"))
     assert encode(spark, PieceModel.read(tmp_path / "toy.model"), texts) == library.encode(texts)
@@ -114,7 +117,8 @@ def test_odd_rows_survive_the_round_trip(spark, public_model):
 def test_decoding_odd_ids(spark):
     model = toy_model({"▁a": -1})
     word, stray_byte = len(BASICS), 2 + 0xC3
-    rows = table(spark, "n int, ids array<int>", list(enumerate([None, [], [1, word, word], [word, -1, None], [stray_byte]])))
+    id_lists = [None, [], [1, word, word], [word, -1, None], [stray_byte]]
+    rows = table(spark, "n int, ids array<int>", list(enumerate(id_lists)))
     decoded = values(rows.withColumn("text", UnigramTokenizer(model).decode("ids")), "text", by="n")
     assert decoded == ["", "", "a a", "a" + 2 * UNKNOWN_TEXT, "�"]
 

@@ -112,7 +112,7 @@ def test_repeated_payloads_of_100_bytes_become_revisits_of_the_smallest_id(spark
 
 def test_odd_pages(spark, folder):
     text, huge = prose(1, 50), prose(2, 400_000)
-    pages = [(None, None, None), (None, "", text), (1, "u", text), (1, "u", text), (2, "a b\r\nX: é", text), (3, "u", huge)]
+    pages = [(None, None, None), (None, "", text), *[(1, "u", text)] * 2, (2, "a b\r\nX: é", text), (3, "u", huge)]
     read = round_trip(spark, folder, with_clashing_columns(table(spark, PAGES, pages)))
     assert Counter(values(read, "page_id", "target_uri", "record_type", "payload", "error")) == {
         (None, "about:blank", "response", b"", None): 1,

@@ -19,10 +19,10 @@ def map_texts(
     """One result for each of ``texts``, none of which may be null, from a ``kernel`` that takes many at once."""
 
     @F.arrow_udf(result_type)
-    def in_portions(batch: pa.Array) -> pa.Array:
+    def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(batch[part]) for part in portions(batch, portion_bytes)])
 
-    return in_portions(texts)
+    return apply(texts)
 
 
 def map_groups(
@@ -71,11 +71,21 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> list[slice]:
-    """Consecutive slices of ``texts``, each of which exceeds ``portion_bytes`` by one text at most."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    """Consecutive slices of ``texts``, each of which exceeds ``portion_bytes`` by one text at most.
+
+    Texts may also be lists of ids, each of which then counts as a byte.
+    """
+    sizes = texts.value_lengths() if pa.types.is_nested(texts.type) else pc.binary_length(texts)
+    starts = offsets_of(sizes.to_numpy())[:-1]
     return [slice(*ends) for ends in pairwise(run_bounds(starts // portion_bytes).tolist())]
 
 
+def in_portions(
+    batches: Iterable[pa.RecordBatch], column: str, portion_bytes: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in portions(batch[column], portion_bytes))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` in a row, and the offsets that part them."""
     wide = texts.cast(pa.large_binary())

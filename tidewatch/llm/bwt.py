@@ -161,7 +161,8 @@ def _find_kin(chunk: _Chunk) -> _Kin:
     rows = by_symbol[places]
     first, last = starts[chunk.symbols[rows]], stops[chunk.symbols[rows]] - 1
     previous, following = by_symbol[np.maximum(places - 1, first)], by_symbol[np.minimum(places + 1, last)]
-    return _Kin(rows, places - first, previous, following, stops - starts, np.sort(by_symbol[stops[stops > starts] - 1]))
+    lasts = np.sort(by_symbol[stops[stops > starts] - 1])
+    return _Kin(rows, places - first, previous, following, stops - starts, lasts)
 
 
 def _prefixes_between(prefixes: np.ndarray, kin: _Kin) -> np.ndarray:

@@ -54,7 +54,7 @@ def join_by_row(docs: DataFrame, key: list[Column], findings: DataFrame, how: st
 
 
 def with_results(joined: DataFrame, docs: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """From a join of ``docs`` with other tables, the columns of ``docs`` and the ``results``, which replace namesakes."""
+    """From a join with other tables, the columns of ``docs`` and the ``results``, which replace their namesakes."""
     replaced = {name.lower() for name in results}
     kept = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name.lower() not in replaced]
     return joined.select(*kept, *(result.alias(name) for name, result in results.items()))

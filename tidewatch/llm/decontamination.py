@@ -44,7 +44,9 @@ class Benchmark:
     block_characters: int = 8_000_000
 
 
-def find_overlaps(docs: DataFrame, benchmark: Benchmark, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_overlaps(
+    docs: DataFrame, benchmark: Benchmark, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """For each row of ``docs`` and each item that it holds: its id, ``item_id``, ``coverage`` and ``tiles``.
 
     Positions in tiles count words from 0. Ids are only passed on, so they may be null or repeated.
@@ -52,7 +54,7 @@ def find_overlaps(docs: DataFrame, benchmark: Benchmark, id_column: str = "doc_i
     found = (
         stage(docs.select(id_column, F.inline(block.overlaps(docs[text_column])))) for block in _blocks(benchmark)
     )
-    return reduce(lambda earlier, later: earlier.union(later), found)
+    return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: Benchmark, text_column: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.columns import ColumnOrName
-from tidewatch.llm.batches import lists, map_texts, owners_of, portions, run_bounds, structs
+from tidewatch.llm.batches import in_portions, lists, map_texts, owners_of, run_bounds, structs
 from tidewatch.llm.columns import text_of
 from tidewatch.llm.hashing import KarpRabin, lower_code_points
 from tidewatch.llm.staging import stage
@@ -143,10 +143,9 @@ def _telling_features(labelled: DataFrame, count: int) -> Features:
 def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's texts have each slot, in the cells ``2 * slot + label``."""
     counts = np.zeros(2 << SLOT_BITS, np.int32)
-    for batch in batches:
-        for part in portions(batch["text"], PORTION_BYTES):
-            rows, slots, _ = _count_ngrams(batch["text"][part])
-            np.add.at(counts, 2 * slots + batch["label"][part].to_numpy()[rows], np.int32(1))
+    for batch in in_portions(batches, "text", PORTION_BYTES):
+        rows, slots, _ = _count_ngrams(batch["text"])
+        np.add.at(counts, 2 * slots + batch["label"].to_numpy()[rows], np.int32(1))
     cells = np.flatnonzero(counts).astype(np.int32)
     offsets = np.searchsorted(cells, np.arange(SLOT_RANGES + 1) * (len(counts) // SLOT_RANGES))
     ranges = np.arange(SLOT_RANGES, dtype=np.int32)
@@ -177,7 +176,4 @@ def _as_vectors(labelled: DataFrame, features: Features) -> DataFrame:
         )
         return pa.record_batch({"features": sparse_vectors, "label": batch["label"]}).cast(arrow_schema)
 
-    return labelled.mapInArrow(
-        lambda batches: (vectorize(batch[part]) for batch in batches for part in portions(batch["text"], PORTION_BYTES)),
-        schema,
-    )
+    return labelled.mapInArrow(lambda batches: map(vectorize, in_portions(batches, "text", PORTION_BYTES)), schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidewatch.llm.batches import PORTION_BYTES, portions
+from tidewatch.llm.batches import PORTION_BYTES, in_portions
 from tidewatch.llm.columns import text_of, with_results
 from tidewatch.llm.staging import stage, task_file_system
 from tidewatch.llm.warc_records import format_record, parse_record
@@ -98,9 +98,8 @@ def write_archives(
     and the others are revisits of it. Rows that tie for that id, and rows without an id, are all responses.
     Null HTML is an empty payload, and a null or empty URL is ``about:blank``. No pages give no files.
     """
-    captures = pages.select(
-        pages[id_column].alias("id"), pages[url_column].alias("url"), text_of(html_column).cast("binary").alias("payload")
-    ).withColumn("digest", F.sha2("payload", 256))
+    payload = text_of(html_column).cast("binary")
+    captures = pages.select(id_column, url_column, payload, F.sha2(payload, 256)).toDF("id", "url", "payload", "digest")
     dictionary = _learn_dictionary(captures)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -116,7 +115,7 @@ def write_archives(
         target = draft.path
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for part in portions(batch["payload"]) for row in batch[part].to_pylist())
+            rows = (row for batch in in_portions(batches, "payload") for row in batch.to_pylist())
             _write_archive(target, (_page_record(row, date) for row in rows), dictionary)
             return iter(())
 

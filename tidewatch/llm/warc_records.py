@@ -37,7 +37,8 @@ class Record(NamedTuple):
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those ``fields`` that have a value, and the length of ``block``."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    complete = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in complete.items() if value is not None]
     return "\r\n".join([VERSIONS[-1], *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
