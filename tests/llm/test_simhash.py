@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     with_word_changed,
 )
 from tidewatch.llm.components import connected_components
-from tidewatch.llm.golay import fuzzy_keys, nearby_codewords, segments_per_key, syndromes
+from tidewatch.llm.golay import fuzzy_keys, nearby_codewords, syndromes
 from tidewatch.llm.queries import simhash_groups
 from tidewatch.llm.simhash import drop_near_duplicates, hamming_components, near_duplicate_groups, simhash
 
@@ -41,16 +41,18 @@ def test_the_code_has_the_golay_weights_and_words_decode_to_one_or_six_codewords
     messages = np.arange(4096) << 11
     weights = Counter(np.bitwise_count(messages | syndromes(messages)).tolist())
     assert weights == {0: 1, 7: 253, 8: 506, 11: 1288, 12: 1288, 15: 506, 16: 253, 23: 1}
-    assert Counter(len(set(row)) for row in nearby_codewords(np.arange(2048)).tolist()) == {1: 277, 6: 1771}
+    assert Counter(len(set(row)) for row in nearby_codewords(np.arange(2048), 1).tolist()) == {1: 277, 6: 1771}
 
 
-def test_every_pattern_of_up_to_four_differing_bits_leaves_a_key_in_common():
+@pytest.mark.parametrize("segments", [1, 2, 3])
+def test_every_pattern_of_up_to_four_differing_bits_leaves_a_key_in_common(segments):
     flips = [sum(1 << bit for bit in bits) for count in range(5) for bits in combinations(range(64), count)]
     chance = np.random.default_rng(0)
     for part in np.array_split(np.array(flips, np.uint64).view(np.int64), 40):
         originals = chance.integers(-(2**63), 2**63, len(part))
-        left, right = (fuzzy_keys(side, segments_per_key(4)) for side in (originals, originals ^ part))
-        assert (left[:, :, None] == right[:, None, :]).any(axis=(1, 2)).all()
+        left, right = (fuzzy_keys(side, 4, segments) for side in (originals, originals ^ part))
+        # Marked with their side and sorted, only equal keys of different sides are 1 apart.
+        assert (np.diff(np.sort(np.hstack([4 * left, 4 * right + 1]))) == 1).any(axis=1).all()
 
 
 def test_fingerprints_follow_their_definition(spark):
@@ -59,8 +61,8 @@ def test_fingerprints_follow_their_definition(spark):
     assert [bits % 2**64 for bits in values(computed, "bits", by="doc_id")] == list(map(plain_simhash, texts))
 
 
-@pytest.mark.parametrize(("distance", "tile_rows"), [(2, 1000), (4, 3), (7, 1000)])
-def test_no_link_is_lost_even_in_crowded_buckets(spark, distance, tile_rows):
+@pytest.mark.parametrize(("distance", "count", "tile_rows"), [(2, 1, 999), (4, 10**6, 3), (4, 10**9, 999), (7, 1, 999)])
+def test_no_link_is_lost_with_any_keys_even_in_crowded_buckets(spark, distance, count, tile_rows):
     chance = random.Random(distance)
     centres = [chance.getrandbits(63), -chance.getrandbits(63)]
     flips = [sum(1 << bit for bit in chance.sample(range(20, 44), chance.randint(3, 12))) for _ in range(260)]
@@ -68,7 +70,7 @@ def test_no_link_is_lost_even_in_crowded_buckets(spark, distance, tile_rows):
     roots = smallest_reachable(len(fingerprints), close_pairs(fingerprints, distance))
     expected = [(node, fingerprints[root]) for node, root in zip(fingerprints, roots) if node != fingerprints[root]]
     nodes = table(spark, "node bigint", [(node,) for node in fingerprints])
-    assert values(hamming_components(nodes, distance, tile_rows)) == expected
+    assert values(hamming_components(nodes, count, distance, tile_rows)) == expected
 
 
 def test_components_of_long_chains_that_no_block_sees_whole(spark):

@@ -1,18 +1,19 @@
 """Fuzzy hash keys for 64-bit fingerprints from the perfect Golay code (Berkovich and El-Qawasmeh, 2000).
 
-Every 23-bit word is within three bits of exactly one of the code's 4,096 codewords. Decoding a word and
-its 23 neighbours gives one or six codewords, and two words that differ in at most two bits share one of
-them: that of a word halfway between.
+Every 23-bit word is within three bits of exactly one of the code's 4,096 codewords. A fingerprint is cut
+into three segments, and a key joins the codewords of some of them. By the pigeonhole principle, some choice
+of segments holds few of the bits in which two close fingerprints differ. Both take the keys of all words
+within half that many bits, so they share the key of a word halfway between them.
 """
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
 LENGTH, PARITY_BITS, RADIUS = 23, 11, 3
 # The generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
-MOST_CODEWORDS = 6
+MAX_REACH = 2
 
 # The lowest bit and the width of each segment of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -25,44 +26,45 @@ def syndromes(words: np.ndarray) -> np.ndarray:
     return words
 
 
-def _corrections() -> np.ndarray:
-    """For each syndrome, the bits to flip to reach the nearest codeword and then those of the neighbours."""
+def _corrections() -> list[np.ndarray]:
+    """For each reach and syndrome, the bits to flip to get the codewords that words within that reach decode to."""
     flips = [1 << bit for bit in range(LENGTH)]
-    errors = np.array([sum(bits) for weight in range(RADIUS + 1) for bits in combinations(flips, weight)])
-    nearest = errors[np.argsort(syndromes(errors))]
-    via_neighbours = flips ^ nearest[syndromes(nearest[:, None] ^ flips)]
-    options = np.column_stack([nearest, via_neighbours]).tolist()
-    return np.array([np.resize(list(dict.fromkeys(row)), MOST_CODEWORDS) for row in options], np.int32)
+    errors = np.array([sum(bits) for weight in range(RADIUS + MAX_REACH + 1) for bits in combinations(flips, weight)])
+    tables = []
+    for reach in range(MAX_REACH + 1):
+        within = errors[np.bitwise_count(errors) <= RADIUS + reach]
+        counts = np.bincount(syndromes(within))[:, None]
+        places = np.cumsum(counts, axis=0) - counts + np.arange(counts.max()) % counts
+        tables.append(within[np.argsort(syndromes(within), kind="stable")][places].astype(np.int32))
+    return tables
 
 
 _CORRECTIONS = _corrections()
 
 
-def nearby_codewords(words: np.ndarray) -> np.ndarray:
-    """Six 12-bit codeword indices for each word, the nearest first. They are all equal or all different."""
-    return (words[:, None] ^ _CORRECTIONS[syndromes(words)]) >> PARITY_BITS
+def nearby_codewords(words: np.ndarray, reach: int) -> np.ndarray:
+    """For each word, a row of the 12-bit indices that words within ``reach`` bits decode to, with repeats."""
+    return (words[:, None] ^ _CORRECTIONS[reach][syndromes(words)]) >> PARITY_BITS
 
 
-def segments_per_key(max_distance: int) -> int:
-    """By the pigeonhole principle, so many segments differ in two bits at most between them."""
-    for count, distance in ((3, 2), (2, 4), (1, 8)):
-        if 0 <= max_distance <= distance:
-            return count
-    raise ValueError("max_distance must be from 0 to 8.")
+def needed_reach(max_distance: int, segments: int) -> int:
+    """Half the differing bits that the best so many ``segments`` hold if all are spread as evenly as they can be."""
+    return (sum((max_distance + place) // len(SEGMENTS) for place in range(segments)) + 1) // 2
 
 
-def fuzzy_keys(fingerprints: np.ndarray, segments: int) -> np.ndarray:
-    """A row of keys for each fingerprint, with repeats.
+def fuzzy_keys(fingerprints: np.ndarray, max_distance: int, segments: int) -> np.ndarray:
+    """A row of keys for each fingerprint, with repeats. Those within ``max_distance`` bits share at least one.
 
-    For every choice of so many ``segments``, a key joins their nearest codewords, of which one at a time
-    is replaced by its alternatives. Fingerprints that differ there in two bits at most share a key.
+    At a distance of four bits, keys of two ``segments`` are some 29 distinct ones, and of three some 120.
     """
-    indices = [nearby_codewords(fingerprints >> lowest & (1 << width) - 1) for lowest, width in SEGMENTS]
-    keys = []
-    for choice, chosen in enumerate(combinations(indices, segments)):
-        for varied in chosen:
-            key = choice
-            for options in chosen:
-                key = key << LENGTH - PARITY_BITS | (options if options is varied else options[:, :1])
-            keys.append(key)
-    return np.hstack(keys)
+    reach = needed_reach(max_distance, segments)
+    words = [fingerprints >> lowest & (1 << width) - 1 for lowest, width in SEGMENTS]
+    sharings = [shares for shares in product(range(reach + 1), repeat=segments) if sum(shares) == reach]
+    rows = []
+    for (choice, chosen), shares in product(enumerate(combinations(words, segments)), sharings):
+        keys = np.full((len(fingerprints), 1), choice)
+        for segment, share in zip(chosen, shares):
+            indices = nearby_codewords(segment, share)
+            keys = (keys[:, :, None] << LENGTH - PARITY_BITS | indices[:, None, :]).reshape(len(keys), -1)
+        rows.append(keys)
+    return np.hstack(rows)

@@ -18,12 +18,14 @@ from tidewatch.functions.columns import ColumnOrName
 from tidewatch.llm.batches import lists, map_texts, offsets_of
 from tidewatch.llm.buckets import TILE_ROWS, linked_components
 from tidewatch.llm.columns import ROW_KEY, row_key, text_of
-from tidewatch.llm.golay import fuzzy_keys, segments_per_key
+from tidewatch.llm.golay import MAX_REACH, fuzzy_keys, needed_reach
 from tidewatch.llm.staging import stage, staged
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
+# How many fingerprints keys of one, two and three segments serve before chance alone fills their buckets.
+KEY_CAPACITIES = {1: 1 << 12, 2: 1 << 28, 3: 1 << 36}
 
 
 def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -73,13 +75,19 @@ def drop_near_duplicates(
     return rows.dropDuplicates(ROW_KEY).join(firsts.select("first.*"), list(ROW_KEY), "semi").select("row.*")
 
 
-def hamming_components(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """``connected_components`` of the distinct fingerprints in the column ``node``."""
-    segments = segments_per_key(max_distance)
+def hamming_components(fingerprints: DataFrame, count: int, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """``connected_components`` of the distinct fingerprints in the column ``node``.
+
+    ``count`` is about how many they are. More of them get more and longer keys, which find the same links.
+    """
+    possible = [segments for segments in KEY_CAPACITIES if needed_reach(max_distance, segments) <= MAX_REACH]
+    if max_distance < 0 or not possible:
+        raise ValueError("max_distance must be from 0 to 14.")
+    segments = next((length for length in possible if count <= KEY_CAPACITIES[length]), possible[-1])
 
     @F.arrow_udf("array<long>")
     def distinct_keys(batch: pa.Array) -> pa.Array:
-        keys = np.sort(fuzzy_keys(batch.to_numpy(), segments))
+        keys = np.sort(fuzzy_keys(batch.to_numpy(), max_distance, segments))
         is_new = np.diff(keys, prepend=-1) != 0
         return lists(keys[is_new], offsets_of(is_new.sum(axis=1)))
 
@@ -95,7 +103,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, id_column:
     # Fingerprints are few bytes but many keys, so Spark must not merge their partitions by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = rows.select(F.col("fingerprint").alias("node")).distinct().repartition(tasks, F.xxhash64("node"))
-    joined = rows.join(hamming_components(nodes, max_distance), F.col("fingerprint") == F.col("node"), "left")
+    components = hamming_components(nodes, rows.count(), max_distance)
+    joined = rows.join(components, F.col("fingerprint") == F.col("node"), "left")
     return joined.select(*rows.columns, F.coalesce("root", "fingerprint").alias("root"))
 
 
