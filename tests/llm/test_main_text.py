@@ -18,6 +18,7 @@ BODY = f"<p>{FIRST}</p><h2>Spring tides</h2><p>{SECOND}</p><ul><li>High</li><li>
 ARTICLE = "\n\n".join([TITLE, FIRST, "Spring tides", SECOND, "High", "Low", "End"])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(9)) + "</ul>"
 CHATTER = "<p>I disagree, strongly, and I will say why at great length, with many commas, again and again. </p>" * 9
+THREAD = CHATTER.replace("<p>", "<div class=c9><b>Someone</b><p>").replace("</p>", "</p></div>")
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><p>Our motto.</p></header><nav>{LINKS}</nav>
@@ -29,6 +30,12 @@ LAYOUTS = {
     "meaningless names": f"""<div class="xa">{LINKS}</div><div class="xb">Buy now.</div>
         <div class="xc"><h1>{TITLE}</h1><div class="xd">{BODY}</div></div>
         <div class="xe"><h3>More</h3><p>About us</p></div><div class="xf">Made in 2020</div>""",
+    "numbered names": f"""<div class="c1"><p>We use cookies, as everyone does. Do you agree, or not?</p></div>
+        <div class="c2"><div class="c3"><h1>{TITLE}</h1></div><div class="c4">{BODY}<div class="c5">Buy now.</div></div>
+        </div><div id="b1"><p>{FIRST[::-1]}</p></div><div id="b2"><h3>Replies</h3>{THREAD}</div>""",
+    "tagged post": f"""<div class="post tag-social"><div class="post-header"><h1>{TITLE}</h1><p>Today</p></div>
+        <div class="text">{BODY}</div></div><div class="comments">{THREAD}</div>""",
+    "loose text in the article": f"<article><h1>{TITLE}</h1><div class=x>Buy now.</div><div>{BODY}</div></article>",
     "no names": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div><div>Made in 2020</div>",
     "table": f"<table><tr><td>{LINKS}<p>Hello</p><td><h1>{TITLE}</h1>{BODY}<td><p>Buy now.</table>",
     "misleading wrapper": f"""<form><div class="page has-sidebar"><div><h1>{TITLE}</h1>{BODY}</div>

@@ -1,7 +1,7 @@
 """Finding the article in a web page by tag-path ratios (Wu et al., 2013).
 
-The blocks of an article share a few tag paths, which hold much text and much punctuation, in all and per
-block. These four ratios are smoothed over related paths, so that headings and lists profit from the
+The blocks of an article share a few tag paths, which hold much text and much punctuation: in all, per block
+and per enclosing box. These ratios are smoothed over related paths, so that headings and lists profit from the
 paragraphs beside them, and fused into one score. Blocks are kept if their path scores near the page's best.
 What the markup itself says, as with ``<nav>`` or ``class="comments"``, weighs a path's ratios.
 """
@@ -17,7 +17,8 @@ from tidewatch.llm.batches import map_texts
 from tidewatch.llm.columns import text_of
 from tidewatch.llm.tag_paths import FURNITURE, HEADINGS, PROSE, TABLES, Page, TagPath, split_page
 
-# Words of classes, ids and roles that mark what is not the article.
+# Words of classes, ids and roles that mark an article, and what is not one.
+ARTICLE_NAMES = frozenset("article post entry story".split())
 ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo".split())
 HEADER_NAMES = frozenset("header head masthead topbar".split())
 FURNITURE_NAMES = ADVERT_NAMES | frozenset(
@@ -29,10 +30,10 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     comment comments reply replies respond responses disqus""".split()
 )
 
-THRESHOLD = 0.5
+THRESHOLD = 0.6
 MAX_LINKED_SHARE = 0.6
 # The weight of paths outside the element that a page marks as its article, and outside the one with its headline.
-OUTSIDE_ARTICLE, APART_FROM_HEADLINE = 0.05, 0.4
+OUTSIDE_ARTICLE, APART_FROM_HEADLINE = 0.05, 0.2
 # The share of a ratio that smoothing carries over one step of a path: within running text, and to another box.
 WITHIN_TEXT, BETWEEN_BOXES = 0.97, 0.2
 
@@ -70,7 +71,8 @@ def path_scores(page: Page) -> np.ndarray:
 
     is_eligible = (linked < MAX_LINKED_SHARE * length) & ~_is_furniture(page.paths, length - linked)
     sums = np.array([length - linked, punctuation + 1])
-    ratios = np.vstack([sums, sums / np.maximum(blocks, 1)]) * _weights(page.paths, is_eligible)
+    boxes = [max((path.parent or path).elements, 1) for path in page.paths]
+    ratios = np.vstack([sums, sums / np.maximum(blocks, 1), sums / boxes]) * _weights(page.paths, is_eligible)
     return _smooth(page.paths, ratios.T.copy()).prod(axis=1) ** (1 / len(ratios)) * is_eligible
 
 
@@ -78,7 +80,8 @@ def _is_furniture(paths: list[TagPath], length: np.ndarray) -> np.ndarray:
     """Whether each path leads through an element that is marked as something other than the article."""
     text_below = _sum_below(paths, length.tolist())
     titles_below = _sum_below(paths, [path.tag in ("h1", "main") for path in paths])
-    in_article = _is_within(paths, [_is_article(path) for path in paths])
+    is_article = [_is_article(path) or bool(path.names & ARTICLE_NAMES) for path in paths]
+    in_article = _is_within(paths, is_article)
 
     def is_header(path: TagPath) -> bool:
         return path.tag == "header" or (path.tag not in HEADINGS | TABLES and bool(path.names & HEADER_NAMES))
@@ -86,8 +89,9 @@ def _is_furniture(paths: list[TagPath], length: np.ndarray) -> np.ndarray:
     def is_marked(path: TagPath) -> bool:
         if path.parent is None or path.tag in FURNITURE:
             return path.tag in FURNITURE
-        if titles_below[path.number] and 2 * text_below[path.number] > text_below[0] and not is_header(path):
-            # A form or a "has-sidebar" box around most of the page says nothing about what it holds.
+        is_central = is_article[path.number] or 2 * text_below[path.number] > text_below[0]
+        if is_central and titles_below[path.number] and not is_header(path):
+            # A form or a "has-sidebar" box around most of the page, or a "post tag-social", is no furniture.
             return False
         if path.tag == "form" or path.names & FURNITURE_NAMES:
             return True
@@ -104,6 +108,8 @@ def _weights(paths: list[TagPath], is_eligible: np.ndarray) -> np.ndarray:
     is_body = [eligible and path.tag != "h1" for path, eligible in zip(paths, is_eligible.tolist())]
     body_below = _sum_below(paths, is_body)
     headed = {path.parent for path in paths if path.tag == "h1" and is_eligible[path.number]}
+    # A headline may have a box to itself, next to that of the body.
+    headed = {box if body_below[box.number] else box.parent for box in headed}
     weights = is_eligible.astype(float)
     for is_landmark, outside in ((_is_article, OUTSIDE_ARTICLE), (headed.__contains__, APART_FROM_HEADLINE)):
         landmarks = [is_landmark(path) and body_below[path.number] > 0 for path in paths]
@@ -115,7 +121,9 @@ def _weights(paths: list[TagPath], is_eligible: np.ndarray) -> np.ndarray:
 def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
     """Raise each path's ratios to those of its relatives, less a share for every step between them."""
     in_article = _is_within(paths, [path.tag == "article" for path in paths]).tolist()
-    with_text = _sum_below(paths, ratios.any(axis=1).tolist())
+    has_text = ratios.any(axis=1).tolist()
+    with_text = _sum_below(paths, has_text)
+    headlines = _sum_below(paths, [path.tag == "h1" and has_text[path.number] for path in paths])
     steps = [(path, path.number, path.parent.number) for path in paths[1:] if with_text[path.number]]
     best_below = ratios.copy()
     for path, own, parent in reversed(steps):
@@ -124,10 +132,12 @@ def _smooth(paths: list[TagPath], ratios: np.ndarray) -> np.ndarray:
         ratios[parent] = np.maximum(ratios[parent], ratios[own] * (WITHIN_TEXT if flows else BETWEEN_BOXES))
         best_below[parent] = np.maximum(best_below[parent], best_below[own])
     for path, own, parent in steps:
-        flows = path.tag in PROSE or path.tag in TABLES or in_article[parent]
+        is_loose_text = path.tag == "div" and not path.children
+        flows = path.tag in PROSE or path.tag in TABLES or (in_article[parent] and not is_loose_text)
         # A headline belongs to whatever lies beside it, in however many boxes.
-        beside = np.maximum(ratios[parent], best_below[parent]) if path.tag == "h1" else ratios[parent]
-        ratios[own] = np.maximum(ratios[own], beside * (WITHIN_TEXT if flows else BETWEEN_BOXES))
+        is_headline = with_text[own] == headlines[own] and (path.tag == "h1" or parent > 0)
+        beside = np.maximum(ratios[parent], best_below[parent]) if is_headline else ratios[parent]
+        ratios[own] = np.maximum(ratios[own], beside * (WITHIN_TEXT if flows or is_headline else BETWEEN_BOXES))
     return ratios
 
 

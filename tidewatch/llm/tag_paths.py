@@ -46,7 +46,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root through block elements, each known by its tag and the words of its class, id and role."""
+    """A path from the root through block elements, with the last one's ``names``: its class, id and role words."""
 
     parent: TagPath | None
     tag: str
@@ -71,6 +71,13 @@ class Page(NamedTuple):
     paths: list[TagPath]
 
 
+class _Label(NamedTuple):
+    classes: str = ""
+    id: str = ""
+    names: frozenset[str] = frozenset()
+    is_hidden: bool = False
+
+
 @dataclass
 class _Element:
     """An open element, with the ``path`` of its own text and the ``branch`` that blocks within it continue."""
@@ -132,29 +139,32 @@ class _Reader:
         if tag == "br":
             self.read(" ")
         if tag not in VOID and tag not in IMPLIED and not (tag in UNREAD and attributes.endswith("/")):
-            self._open(tag, *_describe(attributes))
+            self._open(tag, _label(attributes))
 
     def end(self, tag: str) -> None:
         self._close(HEADINGS if tag in HEADINGS else (tag,))
 
-    def _open(self, tag: str, names: frozenset[str], is_hidden: bool) -> None:
+    def _open(self, tag: str, label: _Label) -> None:
         parent = self._stack[-1]
-        branch = parent.branch
+        path, branch, is_hidden = parent.path, parent.branch, label.is_hidden
         if tag in BLOCKS:
             # Table columns, and the boxes of a layout without names, can be told apart by their position only.
-            is_numbered = tag == "td" or (tag == "div" and not names and not branch.names and branch.tag in ("", "div"))
-            parent.boxes += is_numbered
-            branch = self._step(parent.branch, tag, names, parent.boxes * is_numbered)
-            # Text that stands directly in such boxes is still one path, since they may serve as paragraphs.
-            path = self._step(parent.branch, tag, names, 0) if is_numbered and tag == "div" else branch
+            is_nameless = tag == "div" and branch.tag in ("", "div") and not (label.names or branch.names)
+            parent.boxes += is_nameless or tag == "td"
+            place = parent.boxes if is_nameless or tag == "td" else label.id if tag == "div" else ""
+            path = branch = self._step(parent.branch, tag, label, place)
+            if tag == "div" and place:
+                # Text that stands directly in boxes of one kind is one path, since they may serve as paragraphs.
+                path = self._step(parent.branch, tag, label, "")
         else:
-            path, is_hidden = parent.path, is_hidden or tag in UNREAD or bool(names & self._unread_names)
+            is_hidden = is_hidden or tag in UNREAD or bool(label.names & self._unread_names)
         self._depths[tag].append(len(self._stack))
         self._stack.append(_Element(tag, path, branch, parent.is_read and not is_hidden, parent.is_link or tag == "a"))
 
-    def _step(self, start: TagPath, tag: str, names: frozenset[str], position: int) -> TagPath:
-        if (path := start.children.get((tag, names, position))) is None:
-            path = start.children[tag, names, position] = TagPath(start, tag, names, len(self.page.paths))
+    def _step(self, start: TagPath, tag: str, label: _Label, place: int | str) -> TagPath:
+        step = tag, label.classes, label.names, place
+        if (path := start.children.get(step)) is None:
+            path = start.children[step] = TagPath(start, tag, label.names, len(self.page.paths))
             self.page.paths.append(path)
         path.elements += 1
         return path
@@ -173,11 +183,10 @@ class _Reader:
         return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _label(attributes: str) -> _Label:
     if not attributes:
-        return frozenset(), False
+        return _Label()
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(" ".join([values.get(name, "") for name in ("class", "id", "role")]))
-    is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) is not None
-    return frozenset(map(str.lower, words)), is_hidden
+    classes, own_id, role, style = (values.get(name, "") for name in ("class", "id", "role", "style"))
+    names = frozenset(map(str.lower, _NAME_WORD.findall(f"{classes} {own_id} {role}")))
+    return _Label(classes, own_id, names, "hidden" in values or _INVISIBLE_STYLE.search(style) is not None)
