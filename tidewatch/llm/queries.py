@@ -84,7 +84,7 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = SHARD_BYTES
+    spark: SparkSession, data_dir: str, output: str | None = None, *, max_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Write the documents as shards of at most ``max_bytes`` of text, and list where each one went."""
     assigned = assign_shards(read_table(spark, data_dir, "documents"), max_bytes)
@@ -97,7 +97,7 @@ def document_shards(
     )
 
 
-def document_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def document_pieces(spark: SparkSession, data_dir: str, *, vocabulary: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     return load_tokenizer(vocabulary).encode_documents(read_table(spark, data_dir, "documents"))
 
