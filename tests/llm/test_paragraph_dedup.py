@@ -23,10 +23,12 @@ from tidewatch.llm.minhash import Banding, jaccard_matrix
 from tidewatch.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs
 from tidewatch.llm.queries import repeated_paragraphs
 
+WORD = re.compile(r"[^\W_]+")
+
 
 def by_brute_force(texts, min_words):
     """What is kept of ``texts``, from comparing all paragraphs that have any shingle in common."""
-    lines = [(doc, line, re.findall(r"[^\W_]+", line.lower())) for doc, text in enumerate(texts) for line in text.split("\n")]
+    lines = [(doc, line, WORD.findall(line.lower())) for doc, text in enumerate(texts) for line in text.split("\n")]
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for _, _, words in lines]
     holders = defaultdict(list)
     for number, shingles in enumerate(sets):
@@ -49,7 +51,8 @@ def test_tuned_bands_find_pairs_at_the_threshold_as_often_as_promised():
     banding, pairs = Banding.tuned(0.8, 0.999), 20_000
     assert banding.recall_at(0.8) >= 0.999 and banding.recall_at(0.3) < 0.05
     elements = np.random.default_rng(0).integers(0, 2**64, (pairs, 50), np.uint64)
-    left, right = (banding.keys(Words(part.ravel(), np.arange(pairs + 1) * 45)) for part in (elements[:, 5:], elements[:, :45]))
+    offsets = np.arange(pairs + 1) * 45
+    left, right = (banding.keys(Words(part.ravel(), offsets)) for part in (elements[:, 5:], elements[:, :45]))
     assert (left == right).any(axis=1).mean() > 0.998
     assert (left == right).mean() == pytest.approx(0.8**banding.rows, abs=0.01)
 
@@ -84,7 +87,8 @@ def test_later_near_copies_go_if_they_make_a_long_passage(spark):
     ]
 
 
-def test_crowded_buckets_lose_no_link(spark):
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("tidewatch.llm.paragraph_dedup.PROBE_SPACING", 2)
     chance, texts = random.Random(0), [prose(1, 70)]
     for number in range(70):
         texts.append(with_word_changed(chance.choice(texts), chance.randrange(70), f"w{number}"))

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import lists, map_texts, owners_of, portions, structs
@@ -21,10 +21,12 @@ from tidewatch.llm.buckets import TILE_ROWS, linked_components
 from tidewatch.llm.columns import ROW_KEY, indices, join_by_row, let, row_key, text_of, touching_runs, with_results
 from tidewatch.llm.hashing import KarpRabin, Words, words_of
 from tidewatch.llm.minhash import Banding, jaccard_matrix, shingles_of
-from tidewatch.llm.staging import stage, staged
+from tidewatch.llm.staging import stage, staged, workspace
 
 # Band keys are shuffled a few bands at a time, which bounds the disk space that they take.
 BANDS_PER_SHUFFLE = 6
+# One paragraph in so many is probed for buckets that are too crowded for one task.
+PROBE_SPACING = 500
 _PARAGRAPH_TYPE = "struct<start int, stop int, number int, node long, buckets array<long>>"
 
 
@@ -77,8 +79,9 @@ def remove_repeated_paragraphs(
 @staged
 def _removals(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
     described = map_texts(F.col("text"), partial(_describe, rules=rules), f"array<{_PARAGRAPH_TYPE}>")
-    paragraphs = stage(texts.select(*ROW_KEY, "id", F.inline(described)))
-    collisions = _collisions(paragraphs, rules.banding)
+    with workspace() as keep:
+        banded = stage(texts.select(*ROW_KEY, "id", F.inline(described)))
+        collisions, paragraphs = keep(_collisions(banded, rules.banding)), keep(banded.drop("buckets"))
     members = collisions.join(stage(_texts_of(collisions, paragraphs, texts, rules)), "node")
     components = linked_components(members, partial(_similar_pairs, rules=rules), rules.tile_rows)
 
@@ -116,14 +119,23 @@ def _describe(texts: pa.Array, rules: ParagraphRules) -> pa.Array:
 
 
 def _collisions(paragraphs: DataFrame, banding: Banding) -> DataFrame:
-    """The distinct pairs of ``bucket`` and ``node``, for the buckets that have more than one node."""
+    """The distinct pairs of ``bucket`` and ``node``, without the buckets that prove to have a single node.
 
-    def of_bands(first: int) -> DataFrame:
-        members = paragraphs.select(F.explode(F.slice("buckets", first + 1, BANDS_PER_SHUFFLE)).alias("bucket"), "node")
-        shared = members.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("is_shared")).where("is_shared")
-        return stage(members.join(stage(shared), "bucket", "semi").distinct())
+    Crowded buckets are kept without being gathered. Which ones the probe finds affects only the balance.
+    """
+
+    def members(rows: DataFrame, first_band: int = 0, bands: int = banding.bands) -> DataFrame:
+        return rows.select(F.explode(F.slice("buckets", first_band + 1, bands)).alias("bucket"), "node")
+
+    def ordinary(first_band: int) -> DataFrame:
+        mates = Window.partitionBy("bucket")
+        others = members(paragraphs, first_band, BANDS_PER_SHUFFLE).join(crowded, "bucket", "anti")
+        judged = others.withColumn("collides", F.min("node").over(mates) < F.max("node").over(mates))
+        return stage(judged.where("collides").drop("collides"))
 
-    return reduce(lambda earlier, later: earlier.union(later), map(of_bands, range(0, banding.bands, BANDS_PER_SHUFFLE)))
+    crowded = stage(members(paragraphs.sample(1 / PROBE_SPACING, seed=0)).groupBy("bucket").count().where("count > 2"))
+    waves = map(ordinary, range(0, banding.bands, BANDS_PER_SHUFFLE))
+    return reduce(DataFrame.union, waves, members(paragraphs).join(crowded, "bucket", "semi")).distinct()
 
 
 def _texts_of(nodes: DataFrame, paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:

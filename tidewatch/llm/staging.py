@@ -1,9 +1,10 @@
 """Intermediate results on shared storage, where they outlive the executors that made them."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
-from functools import wraps
+from functools import partial, wraps
 from typing import ParamSpec
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -36,14 +37,21 @@ def stage(rows: DataFrame) -> DataFrame:
             conf.set(key, value)
 
 
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is staged during the block when that ends. Yields a ``stage`` for the tables that are to stay."""
+    caller = copy_context()
+    with temporary_tables():
+        yield partial(caller.run, stage)
+
+
 def staged(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Stage what ``build`` returns, and then remove the tables that it staged on the way."""
 
     @wraps(build)
     def build_and_tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        caller = copy_context()
-        with temporary_tables():
-            return caller.run(stage, build(*args, **kwargs))
+        with workspace() as keep:
+            return keep(build(*args, **kwargs))
 
     return build_and_tidy
 
