@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import plan_of, values
 from tests.llm.corpus import ODD_ROWS, as_dicts, assert_clashing_columns_survive, documents, with_clashing_columns
 from tidewatch.llm.queries import document_shards
-from tidewatch.llm.sharding import assign_shards, hash_prefix, write_shards
+from tidewatch.llm.sharding import CONTENT_BITS, KEY_BITS, assign_shards, hash_prefix, write_shards
 
 
 def by_insertion(rows, max_bytes):
@@ -29,8 +29,12 @@ def by_insertion(rows, max_bytes):
 
 
 def assert_extendible(assigned, max_bytes):
-    rows = as_dicts(assigned.withColumns({"bits": F.xxhash64("doc_id"), "prefix": hash_prefix("shard_id")}))
-    inserted = [(f"{row['bits'] % 2**64:064b}", len((row["text"] or "").encode())) for row in rows]
+    def bits(name, count):
+        return F.left(F.lpad(F.bin(F.xxhash64(name)), 64, "0"), F.lit(count))
+
+    whole_hash = F.concat(bits("doc_id", KEY_BITS), bits("text", CONTENT_BITS))
+    rows = as_dicts(assigned.withColumns({"bits": whole_hash, "prefix": hash_prefix("shard_id")}))
+    inserted = [(row["bits"], len((row["text"] or "").encode())) for row in rows]
     assert [(row["prefix"], row["shard_bytes"]) for row in rows] == by_insertion(inserted, max_bytes)
     return rows
 
@@ -49,11 +53,19 @@ def test_a_shard_may_be_exactly_full(spark):
     assert values(assign_shards(docs, 5), "shard_bytes") == [3, 3]
 
 
-def test_odd_rows_and_keys_that_are_too_large_by_themselves(spark):
+def test_a_hot_key_is_split_and_all_others_stay_together(spark):
+    docs = documents(spark, [(n % 50 if n % 3 else -1, f"{n:010}") for n in range(600)])
+    rows = assert_extendible(assign_shards(docs, 300), 300)
+    shards_per_key = Counter(key for key, _ in {(row["doc_id"], row["shard_id"]) for row in rows})
+    assert [key for key, shards in shards_per_key.items() if shards > 1] == [-1]
+    assert max(row["shard_bytes"] for row in rows) <= 300
+
+
+def test_odd_rows_and_those_that_are_too_large_by_themselves(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn("Shard_ID", F.lit("stale"))
     rows = assert_extendible(assign_shards(docs, 1_000), 1_000)
     assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(ODD_ROWS)
-    assert {row["doc_id"] for row in rows if row["shard_bytes"] > 1_000} == {None, 5, 6, 2**63 - 1}
+    assert {row["doc_id"] for row in rows if row["shard_bytes"] > 1_000} == {5, 2**63 - 1}
     assert_clashing_columns_survive(rows)
 
 

@@ -1,6 +1,6 @@
 """Dealing rows into shards of bounded size by extendible hashing (Fagin et al., 1979).
 
-A bucket holds the rows whose key hashes begin with the same bits. Only a bucket that is too large
+A bucket holds the rows whose hashes begin with the same bits. Only a bucket that is too large
 splits, on the next bit, so a corpus that grows keeps all its other shards. A shard's id is its
 prefix with a 1 bit in front: shard 1 holds everything, and shard ``n`` splits into ``2n`` and ``2n + 1``.
 
@@ -21,7 +21,9 @@ from tidewatch.settings import MAX_LOOKUP_ROWS
 from tidewatch.storage import Folder
 
 SHARD_BYTES = 64 << 20
-HASH_BITS = 62
+# A row's hash starts with bits from its key. Only a key that is too large by itself splits on the further ones.
+KEY_BITS, CONTENT_BITS = 38, 24
+HASH_BITS = KEY_BITS + CONTENT_BITS
 # The first page reaches this much deeper than evenly filled shards would need.
 SPARE_BITS = 2
 PAGE_BITS = 10
@@ -36,18 +38,19 @@ class Page(NamedTuple):
 
 
 def assign_shards(
-    rows: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", size: Column | None = None
+    rows: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id", content: str = "text"
 ) -> DataFrame:
-    """Add ``shard_id`` and ``shard_bytes``, the total ``size`` of the shard's rows.
+    """Add ``shard_id`` and ``shard_bytes``, the total size of the ``content`` of the shard's rows.
 
-    ``size`` defaults to the UTF-8 length of ``text``, and a null size counts as 0. Null is a key like any
-    other. Rows with equal keys stay together, so a shard exceeds ``max_bytes`` only if it holds a single
-    key that is that large by itself. An empty table has no shards.
+    Null content has no size, and null is a key like any other. Rows with equal keys stay together unless
+    they are too large for one shard. So a shard exceeds ``max_bytes`` only if a single row does, together
+    with its exact repeats. An empty table has no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive.")
-    path = F.shiftrightunsigned(F.xxhash64(rows[key]), 64 - HASH_BITS).bitwiseOR(1 << HASH_BITS)
-    weight = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("long")
+    leading = F.shiftleft(_hash_bits(rows[key], KEY_BITS) + (1 << KEY_BITS), CONTENT_BITS)
+    path = leading + _hash_bits(rows[content], CONTENT_BITS)
+    weight = F.coalesce(F.octet_length(content), F.lit(0)).cast("long")
     entries = stage(rows.select(path.alias("path"), weight.alias("bytes")))
 
     placed, targets = rows, []
@@ -67,7 +70,7 @@ def write_shards(assigned: DataFrame, folder: Folder) -> DataFrame:
 
 
 def hash_prefix(shard_id: ColumnOrName) -> Column:
-    """The bits that the key hashes of a shard begin with, as a text of zeros and ones."""
+    """The bits that the hashes of a shard begin with, as a text of zeros and ones."""
     return F.substr(F.bin(shard_id), F.lit(2))
 
 
@@ -85,6 +88,10 @@ def directory(entries: DataFrame, max_bytes: int) -> Iterator[Page]:
         shallowest, depth, size = depth + 1, min(depth + PAGE_BITS, HASH_BITS), crowded.count() << PAGE_BITS
 
 
+def _hash_bits(value: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
+
+
 def _bucket_at(depth: Column, path: Column) -> Column:
     return F.call_function("shiftright", path, HASH_BITS - depth)
 
