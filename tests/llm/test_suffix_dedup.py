@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import values
 from tests.llm.corpus import (
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
 )
 from tidewatch.llm.bwt import MAX_PREFIX, suffix_array
 from tidewatch.llm.queries import repeated_bytes
+from tidewatch.llm.segments import Shape, segments_of
 from tidewatch.llm.suffix_dedup import remove_repeats
 
 
@@ -97,6 +99,13 @@ def test_a_passage_in_very_many_contexts_is_split_by_longer_anchors(spark):
     assert_exact(result, 400)
 
 
+def test_periodic_text_of_any_length_is_a_few_segments(spark):
+    docs = documents(spark, [(1, "<" + "a" * 500_000 + ">"), (2, "[" + "word " * 200_000 + "]")])
+    counts = docs.select(F.size(segments_of(F.col("text").cast("binary"), Shape.of(400))).alias("count"))
+    assert max(values(counts)) < 10
+    assert values(remove_repeats(docs), "kept_text") == ["<>", "[]"]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     result = as_dicts(remove_repeats(with_clashing_columns(documents(spark, ODD_ROWS))))
     assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(ODD_ROWS)

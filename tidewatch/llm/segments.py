@@ -19,7 +19,7 @@ from tidewatch.llm.hashing import KarpRabin
 # More slack gives fewer segments, but shorter anchors, which more unrelated segments share.
 MAX_SLACK = 144
 CHUNK_WINDOWS = 1 << 15
-SEGMENT_TYPE = "struct<start int, size int, anchor_offset int, anchor long, digest long>"
+SEGMENT_TYPE = "struct<start int, stop int, size int, anchor_offset int, anchor long, digest long>"
 
 
 class Shape(NamedTuple):
@@ -44,7 +44,10 @@ class Shape(NamedTuple):
 
 
 def segments_of(data: Column, shape: Shape) -> Column:
-    """The segments of the bytes ``data``, with hashes of their ``anchor`` and, as ``digest``, of all their bytes."""
+    """The segments of the bytes ``data``, with hashes of their ``anchor`` and, as ``digest``, of all ``size`` bytes.
+
+    Equal segments in a row, as in periodic text, are given once, with the ``stop`` of the last.
+    """
     return map_texts(data, lambda texts: _cut(texts, shape), f"array<{SEGMENT_TYPE}>")
 
 
@@ -61,12 +64,18 @@ def _cut(texts: pa.Array, shape: Shape) -> pa.Array:
     owners = np.searchsorted(offsets, bounds[:-1], "right") - 1
     is_inside = bounds[:-1] < limits[owners]
     starts, stops = bounds[:-1][is_inside], bounds[1:][is_inside] + shape.length - 1
+    digests, text_starts = _digests(data, starts, stops), offsets[owners[is_inside]]
+
+    runs = run_bounds(text_starts, digests)
+    firsts, lasts = runs[:-1], runs[1:] - 1
+    starts, text_starts = starts[firsts], text_starts[firsts]
     found = structs(
-        start=(starts - offsets[owners[is_inside]]).astype(np.int32),
-        size=(stops - starts).astype(np.int32),
+        start=(starts - text_starts).astype(np.int32),
+        stop=(stops[lasts] - text_starts).astype(np.int32),
+        size=(stops[firsts] - starts).astype(np.int32),
         anchor_offset=(anchors[starts] - starts).astype(np.int32),
         anchor=_digests(data, anchors[starts], anchors[starts] + shape.anchor_length),
-        digest=_digests(data, starts, stops),
+        digest=digests[firsts],
     )
     return lists(found, np.searchsorted(starts, offsets))
 

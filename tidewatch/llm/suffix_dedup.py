@@ -67,7 +67,7 @@ def _repeats(texts: DataFrame, shape: Shape, block_segments: int) -> DataFrame:
     """The ``ROW_KEY``, ``start`` and ``stop`` of stretches that together hold all repeated windows of ``texts``."""
     segments = _with_shared_anchors(texts, shape)
     place = F.min(F.struct(*ROW_KEY, "start", "size", "anchor_offset")).alias("place")
-    variants = stage(segments.groupBy(*_VARIANT).agg(F.count("*").alias("copies"), place))
+    variants = stage(segments.groupBy(*_VARIANT).agg(F.sum(_occurrences()).alias("copies"), place))
     copied = segments.join(variants.where("copies > 1"), _VARIANT, "semi")
 
     rivals = stage(_rivals(texts, variants))
@@ -83,22 +83,27 @@ def _repeats(texts: DataFrame, shape: Shape, block_segments: int) -> DataFrame:
     placed = matched.join(variants.where("copies = 1"), _VARIANT).select(
         *(F.col("place")[name] for name in ROW_KEY), *(F.col("place.start") + F.col(end) for end in ("start", "stop"))
     )
-    return copied.select(*ROW_KEY, "start", (F.col("start") + F.col("size")).alias("stop")).union(placed)
+    return copied.select(*ROW_KEY, "start", "stop").union(placed)
 
 
 @staged
 def _with_shared_anchors(texts: DataFrame, shape: Shape) -> DataFrame:
     segments = stage(texts.select(*ROW_KEY, F.inline(segments_of(F.col("data"), shape))))
-    return segments.join(_shared_anchors(segments), "anchor", "semi")
+    return segments.join(_shared_anchors(segments, _occurrences()), "anchor", "semi")
 
 
-def _shared_anchors(segments: DataFrame) -> DataFrame:
-    return stage(segments.groupBy("anchor").count().where("count > 1"))
+def _occurrences() -> Column:
+    """How many segments a row stands for, as far as it matters: one, or more."""
+    return F.when(F.col("stop") - F.col("start") > F.col("size"), 2).otherwise(1)
+
+
+def _shared_anchors(segments: DataFrame, weight: Column) -> DataFrame:
+    return stage(segments.groupBy("anchor").agg(F.sum(weight).alias("count")).where("count > 1"))
 
 
 def _rivals(texts: DataFrame, variants: DataFrame) -> DataFrame:
     """The bytes of the distinct segments that share their anchor with different ones, ``count`` in all."""
-    contested = variants.join(_shared_anchors(variants), "anchor").select("*", "place.*")
+    contested = variants.join(_shared_anchors(variants, F.lit(1)), "anchor").select("*", "place.*")
     wanted = F.collect_list(F.struct(*_VARIANT, "count", "anchor_offset", "start", "size")).alias("wanted")
 
     def fetch(data: Column, segment: Column) -> Column:
