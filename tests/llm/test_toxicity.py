@@ -6,7 +6,7 @@ import pytest
 from tests.helpers import table, values
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tidewatch.llm.queries import toxicity_scores
-from tidewatch.llm.toxicity import PRIOR_SCORE, labelled_texts, train_model
+from tidewatch.llm.toxicity import PRIOR_SCORE, labelled_texts, load_model, save_model, train_model
 
 # The insult is made up for the test.
 INSULT = "grumbleworm"
@@ -38,6 +38,12 @@ def test_texts_are_scored_whole_and_apart_from_their_neighbours(spark, model):
     assert halves[2] == halves[3] == halves[1] == calm
 
 
+def test_a_saved_model_scores_alike(spark, model, folder):
+    save_model(model, folder / "model")
+    texts = [INSULT, prose(1, 30)]
+    assert scores(spark, load_model(folder / "model"), texts) == scores(spark, model, texts)
+
+
 def test_a_document_is_toxic_if_any_label_says_so(spark, tiny_limits):
     labels = table(spark, LABELS, [(1, 0), (1, 1), (2, None), (None, 1), (3, 0), (9, 1)])
     docs = documents(spark, [(1, "a"), (2, "b"), (None, "c"), (3, None)])

@@ -5,6 +5,7 @@ Each is scaled by its log-count ratio: how much likelier it is in toxic texts th
 counts and the regression cover all labelled rows, on the executors. The model's size is fixed.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from tidewatch.llm.columns import text_of
 from tidewatch.llm.hashing import KarpRabin, lower_code_points
 from tidewatch.llm.staging import stage
 from tidewatch.settings import MAX_LOOKUP_ROWS
-from tidewatch.storage import temporary_tables
+from tidewatch.storage import Folder, temporary_tables
 
 TOXIC_SCORE = 0.5
 NGRAM_LENGTHS = (4, 5, 6, 7)
@@ -42,6 +43,7 @@ PRIOR_SCORE = 0.1
 # A feature grows with the root of its count, and is worth half at 16 times this many characters.
 LENGTH_SCALE = 1_000
 PORTION_BYTES = 1 << 18
+MODEL_FILE = "model.json"
 
 
 class Features(NamedTuple):
@@ -95,6 +97,18 @@ def train_model(examples: DataFrame, features: int = FEATURES) -> ToxicityModel:
     return ToxicityModel(chosen, fitted.coefficients.toArray(), fitted.intercept)
 
 
+def save_model(model: ToxicityModel, folder: Folder) -> None:
+    """Store ``model`` in the new ``folder``, so that later crawls can be scored alike."""
+    arrays = [array.tolist() for array in (*model.features, model.weights)]
+    with folder.publish() as draft:
+        draft.write_text(MODEL_FILE, json.dumps([*arrays, model.bias]))
+
+
+def load_model(folder: Folder) -> ToxicityModel:
+    slots, ratios, weights, bias = json.loads(folder.read_text(MODEL_FILE))
+    return ToxicityModel(Features(np.array(slots, np.int64), np.array(ratios)), np.array(weights), bias)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Examples for ``train_model``: the ``text`` of each ``doc_id`` that ``labels`` marks ``toxic`` or not.
 
