@@ -6,11 +6,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # NumPy needs some tens of bytes of working memory for each byte of text.
 PORTION_BYTES = 1 << 20
+# Both the JVM and the worker hold several copies of a batch, and keep the memory afterwards.
+BATCH_BYTES = 4 << 20
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session sets a limit of its own, lower Spark's for one Arrow batch, which is meant for narrow rows."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(BATCH_BYTES)))
 
 
 def map_texts(
@@ -22,6 +30,7 @@ def map_texts(
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(batch[part]) for part in portions(batch, portion_bytes)])
 
+    keep_batches_small(SparkSession.active())
     return apply(texts)
 
 

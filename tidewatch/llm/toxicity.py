@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidewatch.functions.columns import ColumnOrName
-from tidewatch.llm.batches import in_portions, lists, map_texts, owners_of, run_bounds, structs
+from tidewatch.llm.batches import in_portions, keep_batches_small, lists, map_texts, owners_of, run_bounds, structs
 from tidewatch.llm.columns import text_of
 from tidewatch.llm.hashing import KarpRabin, lower_code_points
 from tidewatch.llm.staging import stage
@@ -84,6 +84,7 @@ def train_model(examples: DataFrame, features: int = FEATURES) -> ToxicityModel:
     Rows with a null label are ignored, and repeated rows count as often as they come. Without examples
     of both kinds, or without any n-gram to tell them apart, every text scores the smoothed share of toxic ones.
     """
+    keep_batches_small(examples.sparkSession)
     with temporary_tables():
         label = (F.col("label").cast("double") != 0).cast("int").alias("label")
         labelled = stage(examples.select(text_of("text").alias("text"), label).dropna())

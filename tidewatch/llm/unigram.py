@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.columns import ColumnOrName
-from tidewatch.llm.batches import byte_strings, flat_bytes, lists, map_texts, offsets_of, run_bounds
+from tidewatch.functions.columns import ColumnOrName, as_column
+from tidewatch.llm.batches import byte_strings, flat_bytes, lists, map_texts, offsets_of, run_bounds, structs
 from tidewatch.llm.columns import text_of
 from tidewatch.llm.piece_model import Kind, Piece, PieceModel
 from tidewatch.llm.trie import DoubleArrayTrie, Matches
@@ -30,6 +30,8 @@ UNKNOWN_PENALTY = 10.0
 SPACE = ord(" ")
 # UTF-8 never has this byte, so no piece reaches across it.
 SEPARATOR = 0xFF
+# The lattice takes some hundred bytes for each byte of text.
+PORTION_SIZE = 1 << 18
 
 
 class UnigramTokenizer:
@@ -56,36 +58,34 @@ class UnigramTokenizer:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The piece ids of ``text``, none for an empty or null one. On a tie, the longer last piece wins."""
-        whole = text_of(text)
-        if self._dummy_prefix:
-            whole = F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), whole)).otherwise("")
-        return map_texts(whole, self._encode, "array<int>")
+        return map_texts(text_of(text), self._encode, "array<int>", PORTION_SIZE)
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of an array of piece ids, which is empty for an empty or null array.
 
         Control pieces give nothing, null and foreign ids ``UNKNOWN_TEXT``, and stray bytes U+FFFD.
         """
+        known = F.coalesce(as_column(ids), F.array())
+        return F.make_valid_utf8(map_texts(known, self._decode, "binary", PORTION_SIZE).cast("string"))
 
-        @F.arrow_udf("binary")
-        def join_pieces(batch: pa.Array) -> pa.Array:
-            return self._decode(batch)
+    def encode_documents(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """Each row's id, ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether they decode to its text."""
 
-        return F.make_valid_utf8(join_pieces(ids).cast("string"))
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            round_trip = pc.equal(self._decode(ids), texts.cast(pa.binary()))
+            return structs(token_ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trip=round_trip)
 
-    def encode_documents(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """For each row its id, ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether they decode to its text."""
-        encoded = docs.select(id_column, text_column, self.encode(text_column).alias("token_ids"))
-        return encoded.select(
-            id_column,
-            "token_ids",
-            F.size("token_ids").cast("long").alias("n_tokens"),
-            (self.decode("token_ids") == text_of(text_column)).alias("round_trip"),
-        )
+        result_type = "struct<token_ids array<int>, n_tokens long, round_trip boolean>"
+        encoded = map_texts(text_of(text_column), there_and_back, result_type, PORTION_SIZE)
+        return docs.select(id_column, encoded.alias("encoded")).select(id_column, "encoded.*")
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         """Where no piece reaches from one word into the next, each distinct word is segmented only once."""
         data, offsets = flat_bytes(texts)
+        if self._dummy_prefix:
+            is_filled = np.diff(offsets) > 0
+            data, offsets = np.insert(data, offsets[:-1][is_filled], SPACE), offsets + offsets_of(is_filled)
         is_bound = np.zeros(len(data) + 1, bool)
         if not self._spans_words:
             is_bound[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
@@ -106,7 +106,7 @@ class UnigramTokenizer:
         ids = batch.flatten().fill_null(-1).to_numpy()
         foreign = len(self._surfaces) - 1
         data, offsets = flat_bytes(self._surfaces.take(np.where((ids >= 0) & (ids < foreign), ids, foreign)))
-        texts = byte_strings(data, offsets[offsets_of(batch.value_lengths().fill_null(0).to_numpy())])
+        texts = byte_strings(data, offsets[offsets_of(batch.value_lengths().to_numpy())])
         if not self._dummy_prefix:
             return texts
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)

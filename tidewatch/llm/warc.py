@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidewatch.llm.batches import PORTION_BYTES, in_portions
+from tidewatch.llm.batches import PORTION_BYTES, in_portions, keep_batches_small
 from tidewatch.llm.columns import text_of, with_results
 from tidewatch.llm.staging import stage, task_file_system
 from tidewatch.llm.warc_records import format_record, parse_record
@@ -53,6 +53,7 @@ def read_archives(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LO
     ``error``, and reading goes on with the next frame. Empty files and folders give no rows. Spark loads the
     files of up to ``max_loaded_bytes``; larger ones are streamed by the task, so that they needn't fit in memory.
     """
+    keep_batches_small(spark)
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
     loaded = files.where(F.col("length") <= max_loaded_bytes).select("path", "content")
     streamed = files.where(F.col("length") > max_loaded_bytes).select("path")
@@ -98,6 +99,7 @@ def write_archives(
     and the others are revisits of it. Rows that tie for that id, and rows without an id, are all responses.
     Null HTML is an empty payload, and a null or empty URL is ``about:blank``. No pages give no files.
     """
+    keep_batches_small(pages.sparkSession)
     payload = text_of(html_column).cast("binary")
     captures = pages.select(id_column, url_column, payload, F.sha2(payload, 256)).toDF("id", "url", "payload", "digest")
     dictionary = _learn_dictionary(captures)
