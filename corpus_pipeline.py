@@ -34,10 +34,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     ``n_chars`` is counted anew where a text changes. All other rows stay as they are, nulls included.
     """
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", others))
     is_whole = F.size("removed_spans") == 0
     shortened = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text"))
-    rows = F.when(is_whole, F.col("row")).otherwise(shortened).alias("row")
+    rows = F.when(is_whole, F.col("row").withField("text", F.col("text"))).otherwise(shortened).alias("row")
     return cut.where(is_whole | (F.col("kept_text") != "")).select(rows).select("row.*")
 
 
