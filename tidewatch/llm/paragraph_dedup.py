@@ -22,10 +22,11 @@ from tidewatch.llm.columns import ROW_KEY, indices, join_by_row, let, row_key, t
 from tidewatch.llm.hashing import KarpRabin, Words, words_of
 from tidewatch.llm.minhash import Banding, jaccard_matrix, shingles_of
 from tidewatch.llm.staging import stage, staged, workspace
+from tidewatch.plans.groups import broadcast_if_few
 
 # Band keys are shuffled a few bands at a time, which bounds the disk space that they take.
 BANDS_PER_SHUFFLE = 6
-# One paragraph in so many is probed for buckets that are too crowded for one task.
+# One paragraph in so many is probed for groups that are too large for one task.
 PROBE_SPACING = 500
 _PARAGRAPH_TYPE = "struct<start int, stop int, number int, node long, buckets array<long>>"
 
@@ -121,21 +122,27 @@ def _describe(texts: pa.Array, rules: ParagraphRules) -> pa.Array:
 def _collisions(paragraphs: DataFrame, banding: Banding) -> DataFrame:
     """The distinct pairs of ``bucket`` and ``node``, without the buckets that prove to have a single node.
 
-    Crowded buckets are kept without being gathered. Which ones the probe finds affects only the balance.
+    A probe finds the nodes with very many copies, which are collapsed, and the buckets with very many nodes,
+    which are kept without being gathered. What it finds affects only the balance.
     """
+    probed = paragraphs.sample(1 / PROBE_SPACING, seed=0).groupBy("node")
+    probed = stage(probed.agg(F.first("buckets").alias("buckets"), F.count("*").alias("copies")))
+    common = probed.where("copies > 1").drop("copies")
+    rare = paragraphs.join(broadcast_if_few(common.select("node"), common.count()), "node", "anti")
+    nodes = rare.select(*common.columns).union(common)
+    crowded = stage(probed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where("count > 2"))
 
-    def members(rows: DataFrame, first_band: int = 0, bands: int = banding.bands) -> DataFrame:
-        return rows.select(F.explode(F.slice("buckets", first_band + 1, bands)).alias("bucket"), "node")
+    def members(buckets: Column) -> DataFrame:
+        return nodes.select(F.explode(buckets).alias("bucket"), "node")
 
     def ordinary(first_band: int) -> DataFrame:
         mates = Window.partitionBy("bucket")
-        others = members(paragraphs, first_band, BANDS_PER_SHUFFLE).join(crowded, "bucket", "anti")
+        others = members(F.slice("buckets", first_band + 1, BANDS_PER_SHUFFLE)).join(crowded, "bucket", "anti")
         judged = others.withColumn("collides", F.min("node").over(mates) < F.max("node").over(mates))
         return stage(judged.where("collides").drop("collides"))
 
-    crowded = stage(members(paragraphs.sample(1 / PROBE_SPACING, seed=0)).groupBy("bucket").count().where("count > 2"))
     waves = map(ordinary, range(0, banding.bands, BANDS_PER_SHUFFLE))
-    return reduce(DataFrame.union, waves, members(paragraphs).join(crowded, "bucket", "semi")).distinct()
+    return reduce(DataFrame.union, waves, members(F.col("buckets")).join(crowded, "bucket", "semi")).distinct()
 
 
 def _texts_of(nodes: DataFrame, paragraphs: DataFrame, texts: DataFrame, rules: ParagraphRules) -> DataFrame:
