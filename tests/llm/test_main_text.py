@@ -40,6 +40,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<p>Hello</p><td><h1>{TITLE}</h1>{BODY}<td><p>Buy now.</table>",
     "misleading wrapper": f"""<form><div class="page has-sidebar"><div><h1>{TITLE}</h1>{BODY}</div>
         <div class="sidebar">Elsewhere.</div></div></form>""",
+    "misleading box": f'<div class="content with-sidebar"><h1>{TITLE}</h1>{BODY}</div><aside>{CHATTER}</aside>',
     "unmarked comments": f"<article><h1>{TITLE}</h1>{BODY}</article><div><div>{CHATTER}</div></div>",
 }
 

@@ -3,7 +3,7 @@
 Nothing else in the library depends on this package. Its operators agree on odd input:
 
 - A null text is an empty text, and bytes that aren't valid UTF-8 become U+FFFD. Texts are always processed whole.
-- Ids may be null or repeated. Every input row is judged, and a repeated row is a copy like any other.
+- Ids may be null or repeated. Every input row is judged; each operator says what repeated rows and ties give.
 - An empty table gives an empty result with the usual columns.
 - Other columns pass through untouched, whatever their names. Only a column that has the name of a
   result column is replaced, as with ``withColumn``.

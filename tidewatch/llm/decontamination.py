@@ -50,6 +50,7 @@ def find_overlaps(
     """For each row of ``docs`` and each item that it holds: its id, ``item_id``, ``coverage`` and ``tiles``.
 
     Positions in tiles count words from 0. Ids are only passed on, so they may be null or repeated.
+    Texts of any length are searched whole, other columns are ignored, and if either table is empty, so is the result.
     """
     found = (
         stage(docs.select(id_column, F.inline(block.overlaps(docs[text_column])))) for block in _blocks(benchmark)

@@ -44,7 +44,7 @@ def main_text(html: ColumnOrName, threshold: float = THRESHOLD) -> Column:
     """The article of each page: its blocks in page order, parted by blank lines.
 
     Character references are decoded, and white space within a block becomes one space. A page without an
-    article gives an empty text, as does an empty or null one. Broken markup is read as far as it goes.
+    article gives an empty text, as does an empty or null one. Pages of any length and depth are read whole, broken ones too.
     A path is chosen if it scores at least ``threshold`` times the best, so paths that tie are all kept.
     """
 
@@ -89,7 +89,7 @@ def _is_furniture(paths: list[TagPath], length: np.ndarray) -> np.ndarray:
     def is_marked(path: TagPath) -> bool:
         if path.parent is None or path.tag in FURNITURE:
             return path.tag in FURNITURE
-        is_central = is_article[path.number] or 2 * text_below[path.number] > text_below[0]
+        is_central = is_article[path.number] or "content" in path.names or 2 * text_below[path.number] > text_below[0]
         if is_central and titles_below[path.number] and not is_header(path):
             # A form or a "has-sidebar" box around most of the page, or a "post tag-social", is no furniture.
             return False

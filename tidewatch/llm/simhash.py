@@ -52,6 +52,7 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, so all texts without words are one
     group. Repeated rows are repeated in the result. ``component_id`` is null only if all the group's ids are.
+    Texts of any length count whole, other columns are ignored, and an empty table has no groups.
     """
     members = _members(docs, shingle_words, max_distance, id_column, text_column)
     groups = members.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -68,6 +69,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``: that with the smallest id, null ids last.
 
     A hash of the text decides between equal ids, and any one stays of rows that agree in both.
+    Rows keep all their columns, whatever those are called.
     """
     members = _members(docs, shingle_words, max_distance, id_column, text_column)
     firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("id"), "id", *ROW_KEY)).alias("first"))

@@ -43,6 +43,7 @@ def remove_repeats(
     others in a row. ``kept_text`` is the same without the characters that were removed in part.
     No occurrence is spared, so repeated rows and exact copies are all emptied. Texts shorter than ``length``,
     empty and null ones included, lose nothing. Ids only help to spread the rows, and may be null or equal.
+    There is one row for each input row, however long its text, and all other columns pass through.
     """
     key = row_key(docs, id_column, text_column)
     data = text_of(docs[text_column]).cast("binary")

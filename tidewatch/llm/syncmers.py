@@ -21,6 +21,8 @@ def anchors(text: ColumnOrName, k: int = 8, s: int = 3, token: str = WORDS) -> C
 
     Tokens are the matches of the pattern ``token`` in the text as it is, and ``position`` counts them
     from 0. A text that is too short to hold a syncmer, even an empty or null one, is its own single anchor.
+    If an inner run at an edge ties for the smallest hash, the run is a syncmer. Texts of any length are
+    read whole, and equal texts have equal anchors.
     """
     if not 0 < s < k:
         raise ValueError("s must lie between 0 and k.")

@@ -69,7 +69,10 @@ class UnigramTokenizer:
         return F.make_valid_utf8(map_texts(known, self._decode, "binary", PORTION_SIZE).cast("string"))
 
     def encode_documents(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Each row's id, ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether they decode to its text."""
+        """Each row's id, ``token_ids`` and ``n_tokens``, and as ``round_trip`` whether they decode to its text.
+
+        Texts of any length are encoded whole. Null and repeated ids are passed on, and other columns ignored.
+        """
 
         def there_and_back(texts: pa.Array) -> pa.Array:
             ids = self._encode(texts)

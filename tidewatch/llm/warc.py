@@ -98,6 +98,7 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response
     and the others are revisits of it. Rows that tie for that id, and rows without an id, are all responses.
     Null HTML is an empty payload, and a null or empty URL is ``about:blank``. No pages give no files.
+    Payloads of any length are written whole, and other columns are ignored.
     """
     keep_batches_small(pages.sparkSession)
     payload = text_of(html_column).cast("binary")
