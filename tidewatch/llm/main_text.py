@@ -44,7 +44,7 @@ def main_text(html: ColumnOrName, threshold: float = THRESHOLD) -> Column:
     """The article of each page: its blocks in page order, parted by blank lines.
 
     Character references are decoded, and white space within a block becomes one space. A page without an
-    article gives an empty text, as does an empty or null one. Pages of any length and depth are read whole, broken ones too.
+    article gives an empty text, as does an empty or null one. Long, deep and broken pages are read whole.
     A path is chosen if it scores at least ``threshold`` times the best, so paths that tie are all kept.
     """
 
