@@ -26,7 +26,19 @@ from tidewatch.llm.queries import repeated_paragraphs
 WORD = re.compile(r"[^\W_]+")
 
 
-def by_brute_force(texts, min_words):
+def copied_characters(texts, length):
+    """For each text, the positions that its runs of ``length`` words cover, if an earlier text has them too."""
+    seen = set()
+    for text in texts:
+        found = list(re.finditer(rf"({WORD.pattern})(?:[^\w\n]|_)*", text))
+        words = [match[1].lower() for match in found]
+        windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+        spans = [(found[at].start(), found[at + length - 1].end()) for at, run in enumerate(windows) if run in seen]
+        yield {position for span in spans for position in range(*span)}
+        seen.update(windows)
+
+
+def by_brute_force(texts, min_words, passage_words=50):
     """What is kept of ``texts``, from comparing all paragraphs that have any shingle in common."""
     lines = [(doc, line, WORD.findall(line.lower())) for doc, text in enumerate(texts) for line in text.split("\n")]
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for _, _, words in lines]
@@ -43,8 +55,17 @@ def by_brute_force(texts, min_words):
         numbers = list(run)
         if is_repeat and sum(len(lines[number][2]) for number in numbers) >= min_words:
             removed.update(range(numbers[0], numbers[-1] + 1))
-    by_doc = groupby(enumerate(lines), lambda numbered: numbered[1][0])
-    return ["\n".join(line for number, (_, line, _) in own if number not in removed) for _, own in by_doc]
+
+    gone = list(copied_characters(texts, passage_words)) if passage_words else [set() for _ in texts]
+    reached = Counter()
+    for number, (doc, line, _) in enumerate(lines):
+        if number in removed:
+            gone[doc].update(range(reached[doc], reached[doc] + len(line) + 1))
+        reached[doc] += len(line) + 1
+    return [
+        "".join(character for at, character in enumerate(f"{text}\n") if at not in own).removesuffix("\n")
+        for text, own in zip(texts, gone)
+    ]
 
 
 def test_tuned_bands_find_pairs_at_the_threshold_as_often_as_promised():
@@ -87,16 +108,40 @@ def test_later_near_copies_go_if_they_make_a_long_passage(spark):
     ]
 
 
+def test_a_passage_goes_from_within_later_paragraphs(spark):
+    passage, too_short = prose(1, 50), prose(2, 49)
+    before, after = prose(3, 40), prose(4, 40)
+    texts = [
+        f"{prose(5, 80)} {passage} {prose(6, 80)} {too_short}",
+        f"🦀 {before}. {passage.replace('a', 'A')}. {after}",
+        f"{prose(7, 30)}: {passage.replace(' ', chr(10), 3)}!\nend",
+        f"{prose(8, 30)} {too_short} {prose(9, 30)}",
+    ]
+    docs = documents(spark, enumerate(texts))
+    kept = [texts[0], f"🦀 {before}. {after}", f"{prose(7, 30)}: \nend", texts[3]]
+    assert values(remove_repeated_paragraphs(docs), "kept_text", by="doc_id") == kept
+
+
+@pytest.mark.parametrize("length", [1, 9])
+def test_overlapping_and_periodic_passages_are_all_found(spark, length):
+    chance = random.Random(length)
+    parts = ["a ", "a, ", "é ", "é\n", "word. "]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(120))) for _ in range(40)]
+    texts += ["b " * 300, "x " + "b " * 200 + "y", "b c " * 90, "z " + "c b " * 70]
+    result = remove_repeated_paragraphs(documents(spark, enumerate(texts)), ParagraphRules(passage_words=length))
+    assert values(result, "kept_text", by="doc_id") == by_brute_force(texts, 50, length)
+
+
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr("tidewatch.llm.paragraph_dedup.PROBE_SPACING", 2)
     chance, texts = random.Random(0), [prose(1, 70)]
     for number in range(70):
         texts.append(with_word_changed(chance.choice(texts), chance.randrange(70), f"w{number}"))
     texts = chance.sample(texts, 50)
-    result = remove_repeated_paragraphs(documents(spark, enumerate(texts)), ParagraphRules(tile_rows=4))
-    kept = values(result, "kept_text", by="doc_id")
+    rules = ParagraphRules(tile_rows=4, passage_words=None)
+    kept = values(remove_repeated_paragraphs(documents(spark, enumerate(texts)), rules), "kept_text", by="doc_id")
     assert 1 < kept.count("") < 49
-    assert kept == by_brute_force(texts, 50)
+    assert kept == by_brute_force(texts, 50, None)
 
 
 def test_odd_rows_clashing_columns_and_another_separator(spark):

@@ -42,6 +42,24 @@ def touching_runs(spans: Column) -> Column:
     return let(F.sort_array(spans), runs)
 
 
+def merged_spans(spans: Column) -> Column:
+    """The maximal ``(start, stop)`` runs that the array ``spans`` covers, in order."""
+
+    def span(start: Column, stop: Column) -> Column:
+        return F.struct(start.alias("start"), stop.alias("stop"))
+
+    # Starts and stops that are sorted apart cover the same, and no span then lies within another.
+    unnested = F.zip_with(F.sort_array(spans["start"]), F.sort_array(spans["stop"]), span)
+    return F.transform(touching_runs(unnested), lambda run: span(run["first"]["start"], run["last"]["stop"]))
+
+
+def without_spans(data: Column, spans: Column) -> Column:
+    """The bytes of ``data`` between the ordered ``spans``, joined as a string."""
+    starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data))
+    parts = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
+    return F.array_join(parts, "")
+
+
 def row_key(docs: DataFrame, id_column: str, text_column: str) -> list[Column]:
     """The ``ROW_KEY`` columns. They are never null, and tell rows apart unless both id and text are equal."""
     hashes = F.xxhash64(docs[id_column]), F.xxhash64(docs[text_column])

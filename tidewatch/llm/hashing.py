@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidewatch.llm.batches import offsets_of
+from tidewatch.llm.batches import flat_bytes, offsets_of, owners_of
 
 BASE = 0x9E3779B97F4A7C15
 # The multipliers of the SplitMix64 finalizer.
@@ -61,11 +61,22 @@ def lower_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def words_of(texts: pa.Array) -> Words:
     """Words are runs of letters and digits, whatever their case."""
+    return _find_words(texts)[0]
+
+
+def placed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """``words_of(texts)``, and where each word starts in their ``flat_bytes``."""
+    words, padded_starts = _find_words(texts)
+    character_starts = np.flatnonzero((flat_bytes(texts)[0] & 0xC0) != 0x80)
+    return words, character_starts[padded_starts - 2 * owners_of(words.offsets) - 1]
+
+
+def _find_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     points, offsets = lower_code_points(texts)
     kinds = _KINDS.take(points, mode="clip")
     is_edge = (kinds[1:] != LETTER) | (kinds[:-1] != LETTER)
     starts, stops = (np.flatnonzero(is_edge & (side != GAP)) + 1 for side in (kinds[1:], kinds[:-1]))
-    return Words(KarpRabin(points).spans(starts, stops), np.searchsorted(starts, offsets))
+    return Words(KarpRabin(points).spans(starts, stops), np.searchsorted(starts, offsets)), starts
 
 
 def _powers(base: int, count: int) -> np.ndarray:

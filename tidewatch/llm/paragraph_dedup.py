@@ -2,7 +2,8 @@
 
 Paragraphs with the same words are one node, known by a 64-bit hash. Nodes that collide in a band are verified
 by the exact Jaccard similarity of their word shingles, and each component of verified links keeps its first
-paragraph. Only the texts of colliding paragraphs are ever fetched.
+paragraph. Only the texts of colliding paragraphs are ever fetched. What is copied into an otherwise different
+paragraph is found by ``passages``.
 """
 
 from collections.abc import Iterator
@@ -18,9 +19,20 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import lists, map_texts, owners_of, portions, structs
 from tidewatch.llm.buckets import TILE_ROWS, linked_components
-from tidewatch.llm.columns import ROW_KEY, indices, join_by_row, let, row_key, text_of, touching_runs, with_results
+from tidewatch.llm.columns import (
+    ROW_KEY,
+    join_by_row,
+    let,
+    merged_spans,
+    row_key,
+    text_of,
+    touching_runs,
+    with_results,
+    without_spans,
+)
 from tidewatch.llm.hashing import KarpRabin, Words, words_of
 from tidewatch.llm.minhash import Banding, jaccard_matrix, shingles_of
+from tidewatch.llm.passages import copied_spans, paragraph_spans
 from tidewatch.llm.staging import stage, staged, workspace
 from tidewatch.plans.groups import broadcast_if_few
 
@@ -28,7 +40,9 @@ from tidewatch.plans.groups import broadcast_if_few
 BANDS_PER_SHUFFLE = 6
 # One paragraph in so many is probed for groups that are too large for one task.
 PROBE_SPACING = 500
-_PARAGRAPH_TYPE = "struct<start int, stop int, number int, node long, buckets array<long>>"
+_PARAGRAPH_TYPE = (
+    "struct<start int, stop int, number int, span struct<start int, stop int>, node long, buckets array<long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +52,8 @@ class ParagraphRules:
     Paragraphs are alike if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
     ``threshold``, whatever their case and punctuation. Bands are tuned to find a pair that is just that similar
     with the probability ``recall``. Repeats go only where they add up to ``min_words`` words in a row, so a
-    common heading or greeting in an original text stays.
+    common heading or greeting in an original text stays. A run of ``passage_words`` words that an earlier text
+    has too goes wherever it starts and ends; with None, only whole paragraphs go.
     """
 
     separator: str = "\n"
@@ -47,6 +62,7 @@ class ParagraphRules:
     recall: float = 0.999
     min_words: int = 50
     tile_rows: int = TILE_ROWS
+    passage_words: int | None = 50
 
     @property
     def banding(self) -> Banding:
@@ -56,7 +72,7 @@ class ParagraphRules:
 def remove_repeated_paragraphs(
     docs: DataFrame, rules: ParagraphRules = ParagraphRules(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Add ``removed_paragraphs``, numbered from 0, and ``kept_text``, which has all the others.
+    """Add ``removed_paragraphs``, numbered from 0, and ``kept_text``: the others, less their copied passages.
 
     The first paragraph of a component is the first in the text with the smallest id. Null ids come last, a hash
     of the text decides between equal ids, and rows that agree in both are one document with one result.
@@ -65,21 +81,34 @@ def remove_repeated_paragraphs(
     """
     key, text = row_key(docs, id_column, text_column), text_of(docs[text_column])
     found = _removals(docs.select(*key, docs[id_column].alias("id"), text.alias("text")), rules)
-    removed = F.coalesce(found["numbers"], F.array())
 
-    def kept(paragraphs: Column) -> Column:
-        numbers = F.array_except(indices(F.size(paragraphs)), removed)
-        return F.array_join(F.transform(numbers, lambda number: F.get(paragraphs, number)), rules.separator)
+    # A paragraph goes with the separator after it, so the last one is lent one.
+    data = F.concat(text, F.lit(rules.separator)).cast("binary")
+    kept = let(data, lambda whole: without_spans(whole, found["spans"]))
+
+    def without_last_separator(rest: Column) -> Column:
+        shortened = F.left(rest, F.length(rest) - len(rules.separator))
+        return F.when(rest.endswith(rules.separator), shortened).otherwise(rest)
 
     results = {
-        "removed_paragraphs": removed,
-        "kept_text": F.when(found["numbers"].isNull(), text).otherwise(let(_split(text, rules), kept)),
+        "removed_paragraphs": F.coalesce(found["numbers"], F.array()),
+        "kept_text": F.when(found["spans"].isNull(), text).otherwise(let(kept, without_last_separator)),
     }
     return with_results(join_by_row(docs, key, found, "left"), docs, results)
 
 
 @staged
 def _removals(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """By ``ROW_KEY``, the ``numbers`` of the paragraphs that go whole, and the byte ``spans`` of all that goes."""
+    found = _repeated_paragraphs(texts, rules)
+    if rules.passage_words is not None:
+        found = found.unionByName(copied_spans(texts, rules.passage_words, rules.separator), allowMissingColumns=True)
+    numbers, spans = (F.flatten(F.collect_list(name)) for name in ("numbers", "spans"))
+    return found.groupBy(*ROW_KEY).agg(numbers.alias("numbers"), merged_spans(spans).alias("spans"))
+
+
+@staged
+def _repeated_paragraphs(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
     described = map_texts(F.col("text"), partial(_describe, rules=rules), f"array<{_PARAGRAPH_TYPE}>")
     with workspace() as keep:
         banded = stage(texts.select(*ROW_KEY, "id", F.inline(described)))
@@ -92,10 +121,12 @@ def _removals(texts: DataFrame, rules: ParagraphRules) -> DataFrame:
     firsts = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     repeats = grouped.join(stage(firsts), "root").where(place > F.col("first"))
 
-    runs = touching_runs(F.collect_set(F.struct("start", "stop", "number")))
+    runs = touching_runs(F.collect_set(F.struct("start", "stop", "number", "span")))
     passages = F.filter(runs, lambda run: run["last"]["stop"] - run["first"]["start"] >= rules.min_words)
-    numbers = F.flatten(F.transform(passages, lambda run: F.sequence(run["first"]["number"], run["last"]["number"])))
-    return repeats.groupBy(*ROW_KEY).agg(numbers.alias("numbers")).where(F.size("numbers") > 0)
+    by_text = repeats.groupBy(*ROW_KEY).agg(passages.alias("runs")).where(F.size("runs") > 0)
+    numbers = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"]["number"], run["last"]["number"])))
+    spans = F.transform("runs", lambda run: run["first"]["span"].withField("stop", run["last"]["span"]["stop"]))
+    return by_text.select(*ROW_KEY, numbers.alias("numbers"), spans.alias("spans"))
 
 
 def _split(text: Column, rules: ParagraphRules) -> Column:
@@ -103,17 +134,19 @@ def _split(text: Column, rules: ParagraphRules) -> Column:
 
 
 def _describe(texts: pa.Array, rules: ParagraphRules) -> pa.Array:
-    """The paragraphs that have words. ``start`` and ``stop`` count the words of their text."""
+    """The paragraphs that have words. ``start`` and ``stop`` count the words of their text, ``span`` its bytes."""
     split = pc.split_pattern(texts, rules.separator)
     words, bounds = words_of(split.values), split.offsets.to_numpy()
     filled = np.flatnonzero(np.diff(words.offsets))
     starts, stops = words.offsets[filled], words.offsets[filled + 1]
     first_of_text = bounds[owners_of(bounds)[filled]]
     keys = rules.banding.keys(shingles_of(Words(words.hashes, np.append(0, stops)), rules.shingle_words))
+    byte_starts, byte_stops = (ends[filled].astype(np.int32) for ends in paragraph_spans(split, rules.separator))
     paragraphs = structs(
         start=(starts - words.offsets[first_of_text]).astype(np.int32),
         stop=(stops - words.offsets[first_of_text]).astype(np.int32),
         number=(filled - first_of_text).astype(np.int32),
+        span=structs(start=byte_starts, stop=byte_stops),
         node=KarpRabin(words.hashes).spans(starts, stops).view(np.int64),
         buckets=lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]),
     )

@@ -56,7 +56,7 @@ def _cut(texts: pa.Array, shape: Shape) -> pa.Array:
     anchors = np.empty(max(len(data) - shape.length + 1, 0), np.uint32)
     for start in range(0, len(anchors), CHUNK_WINDOWS):
         chunk = data[start : start + CHUNK_WINDOWS + shape.length - 1]
-        anchors[start : start + CHUNK_WINDOWS] = start + _anchor_positions(chunk, shape)
+        anchors[start : start + CHUNK_WINDOWS] = start + anchor_positions(chunk, shape)
 
     # From here on, the windows of a text would reach into the next one.
     limits = np.maximum(offsets[1:] - shape.length + 1, offsets[:-1])
@@ -80,7 +80,7 @@ def _cut(texts: pa.Array, shape: Shape) -> pa.Array:
     return lists(found, np.searchsorted(starts, offsets))
 
 
-def _anchor_positions(data: np.ndarray, shape: Shape) -> np.ndarray:
+def anchor_positions(data: np.ndarray, shape: Shape) -> np.ndarray:
     """A sliding minimum by doubling, over hashes whose low half is their position, so that the first of equals wins."""
     keys = KarpRabin(data).windows(shape.anchor_length) << np.uint64(32)
     keys |= np.arange(len(keys), dtype=np.uint64)

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import group_bounds, map_groups, owners_of, run_bounds
 from tidewatch.llm.bwt import suffix_array
-from tidewatch.llm.columns import ROW_KEY, join_by_row, let, row_key, text_of, touching_runs, with_results
+from tidewatch.llm.columns import (
+    ROW_KEY,
+    join_by_row,
+    let,
+    row_key,
+    text_of,
+    touching_runs,
+    with_results,
+    without_spans,
+)
 from tidewatch.llm.segments import Shape, segments_of
 from tidewatch.llm.staging import stage, staged
 from tidewatch.storage import scratch_folder
@@ -51,8 +60,8 @@ def remove_repeats(
     spans = F.coalesce(found["spans"], F.array())
     results = {
         "removed_spans": spans,
-        "kept_bytes": let(data, lambda whole: _without(whole, spans)).cast("binary"),
-        "kept_text": let(data, lambda whole: _without(whole, _to_whole_characters(whole, spans))),
+        "kept_bytes": let(data, lambda whole: without_spans(whole, spans)).cast("binary"),
+        "kept_text": let(data, lambda whole: without_spans(whole, _to_whole_characters(whole, spans))),
     }
     return with_results(join_by_row(docs, key, found, "left"), docs, results)
 
@@ -141,13 +150,6 @@ def _span(start: Column, stop: Column) -> Column:
     return F.struct(start.alias("start"), stop.alias("stop"))
 
 
-def _without(data: Column, spans: Column) -> Column:
-    """The bytes between the ``spans``, joined as a string."""
-    starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data))
-    parts = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
-    return F.array_join(parts, "")
-
-
 def _to_whole_characters(data: Column, spans: Column) -> Column:
     def boundary(position: Column, direction: int) -> Column:
         candidates = [position + step * direction for step in range(4)]
