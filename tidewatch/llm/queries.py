@@ -73,7 +73,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that repeat earlier paragraphs, and how much it lost."""
+    """Each document without the paragraphs and passages that repeat earlier ones, and how much it lost."""
     cut = remove_repeated_paragraphs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select(
         "doc_id",
