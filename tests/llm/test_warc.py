@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import struct
 from collections import Counter
 from pathlib import Path
@@ -14,7 +15,7 @@ from tests.helpers import table, values
 from tests.llm.corpus import prose, with_clashing_columns
 from tidewatch.llm.warc import PAGE_ID_FIELD, read_archives, resolve_revisits, write_archives
 from tidewatch.llm.warc_records import parse_record
-from tidewatch.llm.zstd_frames import FormatError
+from tidewatch.llm.zstd_frames import FormatError, read_frames
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -77,6 +78,25 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path, dictio
     assert read.where("error LIKE 'no Zstandard frame%'").count() == 1
 
 
+def test_no_flipped_bit_costs_another_record(monkeypatch):
+    monkeypatch.setattr("tidewatch.llm.zstd_frames.SEARCH_BYTES", 7)
+    records = [record(prose(seed, 10).encode()) for seed in range(8)]
+    first, second, *rest = map(zstandard.ZstdCompressor(write_checksum=True).compress, records)
+    for bit in range(8 * len(second)):
+        damaged = (int.from_bytes(second) ^ 1 << bit).to_bytes(len(second))
+        read = [frame.content for frame in read_frames(io.BytesIO(b"".join([first, damaged, *rest])))]
+        # A frame that no longer announces its checksum is sound, and is followed by four stray bytes.
+        assert read in (records, [records[0], None, *records[2:]], [*records[:2], None, *records[2:]])
+
+
+@pytest.mark.parametrize("max_loaded_bytes", [0, 10**9], ids=["streamed", "loaded"])
+def test_reading_resumes_after_a_torn_frame_and_foreign_bytes(spark, tmp_path, max_loaded_bytes):
+    first, torn, second, third = (zstandard.compress(record(body)) for body in (b"1", b"torn", b"2", b"3"))
+    (tmp_path / "torn.warc.zst").write_bytes(first + torn[:40] + second + bytes(3_000_000) + third + b"end")
+    read = values(read_archives(spark, str(tmp_path), max_loaded_bytes), "payload", by="offset")
+    assert read == [b"1", None, b"2", None, b"3", None]
+
+
 @pytest.mark.parametrize(
     ("old", "new", "complaint"),
     [

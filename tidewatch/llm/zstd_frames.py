@@ -1,5 +1,6 @@
 """Files of Zstandard frames (RFC 8878) that start with their own dictionary, as ``.warc.zst`` archives do."""
 
+import re
 import struct
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
@@ -14,6 +15,9 @@ REPEATED_BYTE_BLOCK = 1
 
 # What a frame may claim to hold before it is taken for damaged. Spark's own limit for one value is twice that.
 MAX_CONTENT_BYTES = 1 << 30
+SEARCH_BYTES = 1 << 16
+
+_FRAME_START = re.compile(b"|".join(re.escape(struct.pack("<I", magic)) for magic in (FRAME_MAGIC, DICTIONARY_MAGIC)))
 
 
 class FormatError(ValueError):
@@ -34,21 +38,42 @@ def dictionary_frame(dictionary: bytes) -> bytes:
 
 
 def read_frames(stream: BinaryIO) -> Iterator[Frame]:
-    """Decode one frame at a time. After damage that hides where the next frame starts, reading ends."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    try:
-        while magic := stream.read(4):
+    """Decode one frame at a time. After damage that hides where the next frame starts, that is searched for."""
+    decompressor = zstandard.ZstdDecompressor()
+    while magic := stream.read(4):
+        offset = stream.tell() - len(magic)
+        try:
             if _number(magic) == FRAME_MAGIC:
-                yield _decode(offset, _rest_of_frame(stream, magic), decompressor)
+                frame = _decode(offset, _rest_of_frame(stream, magic), decompressor)
+                if frame.error and not _is_between_frames(stream):
+                    raise FormatError(frame.error)
+                yield frame
             elif _number(magic) in SKIPPABLE_MAGICS:
                 skipped = _read_exactly(stream, _number(_read_exactly(stream, 4)))
                 if _number(magic) == DICTIONARY_MAGIC:
                     decompressor = _decompressor_for(skipped)
             else:
                 raise FormatError("no Zstandard frame starts here")
-            offset = stream.tell()
-    except (FormatError, zstandard.ZstdError) as error:
-        yield Frame(offset, None, f"{error}; the rest of the file is unreadable")
+        except (FormatError, zstandard.ZstdError) as error:
+            _seek_frame(stream, offset + 1)
+            yield Frame(offset, None, f"{error}; {stream.tell() - offset} bytes are unreadable")
+
+
+def _is_between_frames(stream: BinaryIO) -> bool:
+    position, magic = stream.tell(), stream.read(4)
+    stream.seek(position)
+    return not magic or _number(magic) == FRAME_MAGIC or _number(magic) in SKIPPABLE_MAGICS
+
+
+def _seek_frame(stream: BinaryIO, start: int) -> None:
+    """Move to the first magic number of a compressed frame or a dictionary from ``start`` on, or else to the end."""
+    stream.seek(start)
+    searched = b""
+    while chunk := stream.read(SEARCH_BYTES):
+        searched = searched[-3:] + chunk
+        if found := _FRAME_START.search(searched):
+            stream.seek(stream.tell() - len(searched) + found.start())
+            return
 
 
 def _decompressor_for(dictionary: bytes) -> zstandard.ZstdDecompressor:
