@@ -41,6 +41,10 @@ LAYOUTS = {
     "misleading wrapper": f"""<form><div class="page has-sidebar"><div><h1>{TITLE}</h1>{BODY}</div>
         <div class="sidebar">Elsewhere.</div></div></form>""",
     "misleading box": f'<div class="content with-sidebar"><h1>{TITLE}</h1>{BODY}</div><aside>{CHATTER}</aside>',
+    "run-together names": f"""<article><h1>{TITLE}</h1><div class="adbox"><p>Buy now.</p></div>{BODY}
+        <p class="sharebar">Tell a friend.</p><ol class="commentlist"><li>{CHATTER}</ol></article>""",
+    "comments as inner articles": f"<article><h1>{TITLE}</h1>{BODY}<div><article>{CHATTER}</article></div></article>",
+    "body as an inner article": f"<article><h1>{TITLE}</h1><article>{BODY}</article></article>",
     "unmarked comments": f"<article><h1>{TITLE}</h1>{BODY}</article><div><div>{CHATTER}</div></div>",
 }
 

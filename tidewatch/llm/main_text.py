@@ -29,6 +29,12 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     form search login signup subscribe newsletter
     comment comments reply replies respond responses disqus""".split()
 )
+# Words that are often run together with a place or a shape, as in "topnav" and "commentlist".
+COMPOUND_STEMS = "ad nav menu footer sidebar share cookie comment comments".split()
+COMPOUND_PLACES = "top bottom left right main sub site page".split()
+COMPOUND_SHAPES = "bar box list area block links banner wrap wrapper container".split()
+FURNITURE_NAMES |= {place + stem for place in COMPOUND_PLACES for stem in COMPOUND_STEMS}
+FURNITURE_NAMES |= {stem + shape for stem in COMPOUND_STEMS for shape in COMPOUND_SHAPES}
 
 THRESHOLD = 0.6
 MAX_LINKED_SHARE = 0.6
@@ -100,7 +106,20 @@ def _is_furniture(paths: list[TagPath], length: np.ndarray) -> np.ndarray:
             return is_header(path.parent) and path.tag not in HEADINGS and not titles_below[path.number]
         return is_header(path)
 
-    return _is_within(paths, list(map(is_marked, paths)))
+    return _is_within(paths, list(map(is_marked, paths))) | _is_reply(paths, length)
+
+
+def _is_reply(paths: list[TagPath], length: np.ndarray) -> np.ndarray:
+    """HTML marks reader comments as articles within the article, which come after its own paragraphs."""
+    articles: list[TagPath | None] = [None]
+    with_body, marks = set(), [False]
+    for path in paths[1:]:
+        outer = articles[path.parent.number]
+        articles.append(path if path.tag == "article" else outer)
+        marks.append(path.tag == "article" and outer in with_body)
+        if outer and path.tag == "p" and path.elements > 1 and length[path.number]:
+            with_body.add(outer)
+    return _is_within(paths, marks)
 
 
 def _weights(paths: list[TagPath], is_eligible: np.ndarray) -> np.ndarray:
