@@ -76,6 +76,7 @@ def remove_repeated_paragraphs(
 
     The first paragraph of a component is the first in the text with the smallest id. Null ids come last, a hash
     of the text decides between equal ids, and rows that agree in both are one document with one result.
+    The same order decides which text keeps a passage. All is judged on the input, not on what is left.
     Paragraphs without words go only from within a removed passage. Null and empty texts give an empty text.
     There is one row for each input row, however long its text, and all other columns pass through.
     """
