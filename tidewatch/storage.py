@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -150,10 +150,33 @@ def temporary_tables() -> Iterator[None]:
             folder._remove()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give some of Spark's SQL ``settings`` other values during the block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def persist(rows: DataFrame) -> DataFrame:
+    """Cache ``rows`` in as many partitions as their size calls for.
+
+    Spark would keep every shuffle partition, however empty. Each costs a task, and its report to the
+    application, whenever the rows are read.
+    """
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        return rows.persist()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the block. Their lineage stays, in case one is lost."""
     try:
-        yield rows.persist()
+        yield persist(rows)
     finally:
         rows.unpersist()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.times import END_OF_TIME, instant
 from tidewatch.plans.groups import join_on_keys
+from tidewatch.storage import persist
 
 CARRIED = "_carried"
 
@@ -116,7 +117,7 @@ class Carry:
 
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the micro-batch is done, because several results derive from them."""
-        self._cached.append(rows.persist())
+        self._cached.append(persist(rows))
         return rows
 
     def reuse_for_keeping(self, rows: DataFrame) -> DataFrame:
