@@ -3,6 +3,7 @@
 import io
 import os
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -64,6 +65,20 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of tasks in the widest stage that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def deliver(data_dir: Path, feed: Feed, rows: Sequence[Sequence] | pa.Table) -> None:
     """Add a file to a feed's folder. It appears whole, and is clearly newer than those before it."""
     feed_dir = data_dir / f"{feed.name}.parquet"

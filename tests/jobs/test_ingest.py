@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import query
-from tests.helpers import deliver, values
+from tests.helpers import TINY_ARROW_BATCHES, configured, deliver, most_tasks, values
 from tidewatch.jobs.counters.totals import running_totals_of
 from tidewatch.jobs.ingest.readings import (
     compact_reading_log,
@@ -18,6 +18,7 @@ from tidewatch.jobs.ingest.readings import (
     validate_readings,
 )
 from tidewatch.jobs.ingest.transactions import ingest_transaction_lines, transaction_ledger_merge
+from tidewatch.settings import TASK_ROWS
 from tidewatch.sinks.tables import AppendTable, VersionedOutput
 from tidewatch.sources.feeds import (
     READING_LINES,
@@ -136,6 +137,22 @@ def test_a_compacted_log_is_whole_with_its_order_in_the_folder_names(spark, awkw
     assert repr(values(streamed)) == repr(values(READINGS.read_raw(spark, str(awkward_dir))))
 
 
+def test_large_files_of_a_compacted_log_are_sorted_in_pieces(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr("tidewatch.jobs.ingest.readings.FILES_PER_RANGE", 1)
+    temperatures = [None, math.nan, -0.0, 50.5]
+    deliver(tmp_path, READINGS, [(n * 7 % 600, "é" * (n % 3) or None, n, temperatures[n % 4], n) for n in range(600)])
+    file_bytes = math.ceil((tmp_path / "sensor_readings.parquet/0000.parquet").stat().st_size / 2)
+    with configured(spark, {TASK_ROWS.key: "10", **TINY_ARROW_BATCHES}):
+        tasks = most_tasks(spark, lambda: compact_reading_log(spark, str(tmp_path), folder.path, file_bytes=file_bytes))
+    assert tasks == 60
+
+    files = sorted(tmp_path.glob("feeds/version=1/*/range=*/*.parquet"))
+    assert [path.parent.name for path in files] == ["range=0", "range=1"]
+    assert [seq for path in files for seq in pq.read_table(path)["seq"].to_pylist()] == list(range(600))
+    compacted = READINGS.read_raw(spark, VersionedOutput(folder / "feeds").current().path)
+    assert repr(values(compacted)) == repr(values(READINGS.read_raw(spark, str(tmp_path))))
+
+
 def test_a_second_default_run_takes_new_readings_and_still_knows_resends(spark, tmp_path, folder):
     deliver(tmp_path, READINGS, [(1, "a", 0, 50, 0)])
     dedupe_readings(spark, str(tmp_path), folder.path)

@@ -14,7 +14,8 @@ from tidewatch.functions.text import fill
 from tidewatch.jobs.alarms.freeze import is_freezing
 from tidewatch.operators.duplicates import first_per
 from tidewatch.operators.windows import WINDOW_END, tumbling_window
-from tidewatch.sinks.logs import write_ranges
+from tidewatch.settings import TASK_ROWS
+from tidewatch.sinks.logs import write_ranges_in_pieces
 from tidewatch.sinks.streams import for_each_batch, split_stream
 from tidewatch.sinks.tables import AppendTable, KeyedTable, Ledger, NamedOutputs, VersionedOutput
 from tidewatch.sources.feeds import READING_LINES, READINGS, InvalidRows
@@ -132,8 +133,9 @@ def compact_reading_log(
     readings, name = READINGS.read_raw(spark, data_dir), f"{READINGS.name}.parquet"
     files = max(1, math.ceil(estimated_bytes(readings) / file_bytes))
     ranges = math.ceil(files / FILES_PER_RANGE)
+    per_range, pieces = math.ceil(files / ranges), math.ceil(readings.count() / files / TASK_ROWS.of(readings))
     version = VersionedOutput(output_folder(spark, output) / "feeds").publish(
-        lambda path: write_ranges(readings, Folder(spark, path) / name, ["seq"], ranges, math.ceil(files / ranges))
+        lambda path: write_ranges_in_pieces(readings, Folder(spark, path) / name, ["seq"], ranges, per_range, pieces)
     )
     return (
         spark.read.schema(readings.schema)

@@ -29,6 +29,9 @@ MIN_SUMMARIZED_ROWS = Limit("spark.tidewatch.minSummarizedRows", 1_000_000)
 # The most rows of one group that are iterated over in the memory of one task.
 MAX_GROUP_ROWS = Limit("spark.tidewatch.maxGroupRows", 1_000_000)
 
+# About how many rows one task sorts or groups when a whole table is taken on at once.
+TASK_ROWS = Limit("spark.tidewatch.taskRows", 1_000_000)
+
 # The most rows of a narrow summary, such as one row per clock tick, that is sent to every task for lookups.
 MAX_LOOKUP_ROWS = Limit("spark.tidewatch.maxLookupRows", 2_000_000)
 

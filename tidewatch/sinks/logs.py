@@ -1,11 +1,12 @@
 """Storing a log in ranges of its order, so that it can be taken a range at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.storage import Folder
+from tidewatch.storage import Folder, overridden
 
 RANGE = "range"
 
@@ -14,12 +15,58 @@ def write_ranges(
     rows: DataFrame, folder: Folder, order: Sequence[str], ranges: int, files_per_range: int = 1
 ) -> None:
     """Write ``rows`` into about equally large folders ``range=<n>``, each of which continues the last in ``order``."""
-    # Rows without a place in the order come first, and must not all land in one file.
-    scattered = F.when(F.col(order[0]).isNull(), F.xxhash64(*rows.columns))
     (
-        rows.repartitionByRange(ranges * files_per_range, *order, scattered)
+        _in_stretches(rows, order, ranges * files_per_range)
         .withColumn(RANGE, F.floor(F.spark_partition_id() / files_per_range))
         .sortWithinPartitions(RANGE, *order)
         .write.partitionBy(RANGE)
         .parquet(folder.path)
     )
+
+
+def write_ranges_in_pieces(
+    rows: DataFrame, folder: Folder, order: Sequence[str], ranges: int, files_per_range: int, pieces_per_file: int
+) -> None:
+    """``write_ranges`` for files with more rows than one task should sort.
+
+    A row takes some ten times more room in a sort than in a file. So the pieces of a file are sorted by
+    a task each, and reach the task that writes them as compressed batches, which it only puts in order.
+    """
+    if pieces_per_file <= 1:
+        write_ranges(rows, folder, order, ranges, files_per_range)
+        return
+    files = ranges * files_per_range
+    in_order = (
+        _in_stretches(rows, order, files * pieces_per_file)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_compress, "number long, batch binary")
+        .withColumn("piece", F.spark_partition_id())
+        .repartitionById(files, F.floor(F.col("piece") / pieces_per_file).cast("int"))
+        .sortWithinPartitions("piece", "number")
+        .mapInArrow(_expand, rows.schema)
+        .withColumn(RANGE, F.floor(F.spark_partition_id() / files_per_range))
+    )
+    # Otherwise Spark sorts each task's rows by their range, although they all have the same.
+    with overridden(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        in_order.write.partitionBy(RANGE).parquet(folder.path)
+
+
+def _in_stretches(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    # Rows without a place in the order come first, and must not all land in one file.
+    scattered = F.when(F.col(order[0]).isNull(), F.xxhash64(*rows.columns))
+    return rows.repartitionByRange(count, *order, scattered)
+
+
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for number, batch in enumerate(batches):
+        packed = pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"number": [number], "batch": [packed.getvalue().to_pybytes()]})
+
+
+def _expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["batch"]:
+            yield from pa.ipc.open_stream(packed.as_py())
