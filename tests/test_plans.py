@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import plan_of, values
+from tests.helpers import configured, most_tasks, plan_of, values
 from tidewatch import rules
 from tidewatch.functions.measures import row_count
 from tidewatch.jobs.alarms.dispatch import flat_map_limit_breaches
 from tidewatch.jobs.alarms.fire import fire_alerts_history, latest_smoke_join
 from tidewatch.jobs.alarms.freeze import freeze_episodes
+from tidewatch.jobs.alarms.rise import rising_runs
 from tidewatch.jobs.fleet.ids import map_rows_by_source
 from tidewatch.jobs.late_data.reports import reading_watermarks, window_firings_history
 from tidewatch.jobs.payments.alerts import account_velocity_alerts
@@ -16,6 +17,7 @@ from tidewatch.jobs.temperature.changes import previous_temperature, temperature
 from tidewatch.jobs.temperature.extremes import hottest_sensors, rolling_max_history
 from tidewatch.operators.windows import closed_windows
 from tidewatch.plans.slices import SLICE, slice_hot_keys
+from tidewatch.settings import TASK_ROWS
 from tidewatch.sources.feeds import READINGS
 
 ROWS = 300_000
@@ -86,3 +88,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
 
 def test_rankings_are_cut_short_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 3, Partial" in plan_of(hottest_sensors(spark, str(awkward_dir)))
+
+
+def test_runs_are_found_by_as_many_tasks_as_the_rows_call_for(spark, awkward_dir, any_limits):
+    expected, found = values(rising_runs(spark, str(awkward_dir))), []
+    with configured(spark, {TASK_ROWS.key: str(READINGS.read(spark, str(awkward_dir)).count() // 30)}):
+        assert most_tasks(spark, lambda: found.extend(values(rising_runs(spark, str(awkward_dir))))) >= 30
+    assert found == expected

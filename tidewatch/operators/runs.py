@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.measures import Measures, greatest, least, of_partials, of_rows
 from tidewatch.functions.times import shifted, window_end
+from tidewatch.plans.groups import spread, tasks_for
 from tidewatch.plans.slices import SLICE, Sliced, slice_hot_keys
 
 # Tells from a row's predecessor and the row itself, each given as a function from a column's name to
@@ -40,12 +41,14 @@ def runs(
     and ``next_<column>``, from the row after it if there is one. ``starts_run`` sees just these columns.
     """
     wanted = F.lit(True) if where is None else where
-    sliced = slice_hot_keys(rows, keys, order)
-    found = _runs_within_slices(sliced, columns, starts_run, measures)
+    tasks = tasks_for(rows)
+    sliced = slice_hot_keys(rows, keys, order, min_tasks=tasks)
+    dealt = sliced.with_rows(spread(sliced.rows, sliced.partition, tasks))
+    found = _runs_within_slices(dealt, columns, starts_run, measures)
     if sliced.cuts:
         pieces = found.withColumn("_at_cut", sliced.is_cut & ((F.col("_run") == 1) | F.col("_ends_slice")))
         undecided = pieces.where(F.col("_at_cut") | wanted)
-        found = _join_across_slices(sliced.with_rows(undecided), columns, starts_run, measures)
+        found = _join_across_slices(sliced.with_rows(undecided), columns, starts_run, measures, tasks)
     ends = (f"{end}_{name}" for end in ("first", "last", "next") for name in columns)
     return found.where(wanted).select(*keys, *ends, *measures)
 
@@ -95,11 +98,13 @@ def _runs_within_slices(sliced: Sliced, columns: Sequence[str], starts_run: Star
     )
 
 
-def _join_across_slices(pieces: Sliced, columns: Sequence[str], starts_run: StartsRun, measures: Measures) -> DataFrame:
+def _join_across_slices(
+    pieces: Sliced, columns: Sequence[str], starts_run: StartsRun, measures: Measures, tasks: int
+) -> DataFrame:
     """Join up the first and last runs of slices, at most two per slice, wherever a cut went through a run."""
     # Runs that lie inside a slice are complete. Each stays by itself, however many a key has.
     apart = (F.when(~F.col("_at_cut"), F.col(name)) for name in (SLICE, "_run"))
-    grouped = pieces.rows.withColumn("_group", F.struct(*pieces.keys, *apart))
+    grouped = spread(pieces.rows.withColumn("_group", F.struct(*pieces.keys, *apart)), ["_group"], tasks)
     in_order = Window.partitionBy("_group").orderBy(SLICE, "_run")
     starts_anyway = starts_run(lambda name: F.lag(f"last_{name}").over(in_order), lambda name: F.col(f"first_{name}"))
 

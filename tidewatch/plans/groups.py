@@ -1,5 +1,6 @@
 """Working on groups of rows, with checks on what may sit in one task's memory or be sent to all of them."""
 
+import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.plans.arrow import Block, keyed_schema, map_sorted, stretches, to_numpy, transposed
-from tidewatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
+from tidewatch.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, TASK_ROWS
 from tidewatch.storage import materialize
 
 Columns = dict[str, np.ndarray]
@@ -24,6 +25,21 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS.of(rows) else rows.hint("merge")
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes for each to get ``TASK_ROWS`` of ``rows``, which are counted."""
+    return math.ceil(rows.count() / TASK_ROWS.of(rows))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Deal ``rows`` to so many ``tasks`` by ``keys``, unless Spark's own shuffle can be relied on for as many.
+
+    Spark sizes tasks by compressed bytes, and never makes more of them than there are shuffle partitions.
+    """
+    spark = rows.sparkSession
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows if tasks <= min(cores, partitions) else rows.repartition(tasks, *keys)
+
+
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way grouping compares them: null equals null."""
     renamed = {key: f"_other_{key}" for key in keys}

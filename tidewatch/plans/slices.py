@@ -112,14 +112,15 @@ def slice_hot_keys(
     order: Sequence[str],
     like: DataFrame | None = None,
     smallest: Limit = MIN_HOT_ROWS,
+    min_tasks: int = 1,
 ) -> Sliced:
     """Find the hot keys with one light Spark job and number the slices of ``rows``.
 
     ``order`` must be unique within a key. Without ``keys`` all rows form one sequence. ``like`` is
     probed in place of ``rows``, for when it is spread alike and cheaper to compute. Keys with fewer
-    rows than ``smallest`` stay whole.
+    rows than ``smallest`` stay whole. Slices are sized for the shuffle partitions, or for ``min_tasks`` if more.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min_tasks)
     slices = min(tasks * SLICES_PER_TASK, MAX_CUTS)
     min_hot_rows = smallest.of(rows)
     probes = _probe(rows if like is None else like, keys, order, slices * PROBES_PER_SLICE, min_hot_rows)
