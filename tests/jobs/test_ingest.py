@@ -18,7 +18,7 @@ from tidewatch.jobs.ingest.readings import (
     validate_readings,
 )
 from tidewatch.jobs.ingest.transactions import ingest_transaction_lines, transaction_ledger_merge
-from tidewatch.settings import TASK_ROWS
+from tidewatch.settings import STEP_BYTES_PER_CORE, TASK_ROWS
 from tidewatch.sinks.tables import AppendTable, VersionedOutput
 from tidewatch.sources.feeds import (
     READING_LINES,
@@ -160,6 +160,16 @@ def test_a_second_default_run_takes_new_readings_and_still_knows_resends(spark,
     assert values(dedupe_readings(spark, str(tmp_path), folder.path), "seq") == [1, 3]
 
 
+def test_a_backlog_of_readings_is_deduplicated_in_one_pass_by_many_tasks(spark, tmp_path, folder):
+    deliver(tmp_path, READINGS, [(seq, "a", seq % 400, 50, 0) for seq in reversed(range(600))])
+    step_bytes = 3000 // spark.sparkContext.defaultParallelism
+    with configured(spark, {STEP_BYTES_PER_CORE.key: str(step_bytes), TASK_ROWS.key: "30"}):
+        firsts = dedupe_readings(spark, str(tmp_path), folder.path)
+    assert values(firsts, "seq") == list(range(400))
+    assert AppendTable(folder / "readings").batches() == [0]
+    assert len(firsts.inputFiles()) == 20
+
+
 def test_the_line_report_counts_resends_once_across_runs_and_quarantines_bad_lines(spark, tmp_path, folder):
     def deliver_lines(*messages):
         lines = [message and '{"id": "a", "timestamp": %s, "temperature": %s}' % message for message in messages]

@@ -14,6 +14,7 @@ from tidewatch.functions.text import fill
 from tidewatch.jobs.alarms.freeze import is_freezing
 from tidewatch.operators.duplicates import first_per
 from tidewatch.operators.windows import WINDOW_END, tumbling_window
+from tidewatch.plans.groups import spread, tasks_for
 from tidewatch.settings import TASK_ROWS
 from tidewatch.sinks.logs import write_ranges_in_pieces
 from tidewatch.sinks.streams import for_each_batch, split_stream
@@ -108,17 +109,19 @@ def dedupe_readings(
 ) -> DataFrame:
     """Keep the first delivery of each measurement: the same sensor, time and temperature.
 
-    Resends are recognised however late they come, across restarts too.
+    Resends are recognised however late they come, across restarts too. A backlog is a single step with
+    one shuffle: in ranges, each would have to be compared with all before it.
     """
     folder = output_folder(spark, output)
     ledger = Ledger(folder / "readings", MEASUREMENT)
 
     def step(readings: DataFrame, carry: Carry) -> dict[Ledger, DataFrame]:
         # Grouping turns -0.0 into 0.0, so it works on a copy and the delivered value stays as it was.
-        compared = readings.withColumn("_value", F.col("temperature"))
+        compared = spread(readings, ["sensor_id", "ts"], tasks_for(readings)).withColumn("_value", F.col("temperature"))
         return {ledger: first_per(compared, ["sensor_id", "ts", "_value"]).drop("_value")}
 
-    run_steps(READINGS.stream(spark, data_dir, run).drop("arrived_at"), step, folder, run, order=["seq"])
+    stream = READINGS.stream(spark, data_dir, run).drop("arrived_at")
+    run_steps(stream, step, folder, run, order=["seq"], in_ranges=False)
     return ledger.read()
 
 

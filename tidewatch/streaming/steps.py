@@ -37,15 +37,17 @@ def run_steps(
     order: Sequence[str] = (),
     history: DataFrame | None = None,
     redelivers: bool = False,
+    in_ranges: bool = True,
 ) -> None:
     """Call ``step`` on every micro-batch of ``stream`` and write what it returns to each sink.
 
     A later run with the same ``output`` resumes where this one stopped. If ``order`` is given, a large
     backlog is taken in ranges of it, and the job fails rather than process a micro-batch that goes back
     in it, unless its feed ``redelivers`` old rows. ``history`` is a stored table that is processed once,
-    before the stream, which then starts from the state that it left.
+    before the stream, which then starts from the state that it left. Turn ``in_ranges`` off for a step
+    that costs no more than sorting the backlog would, and that spreads any number of rows by itself.
     """
-    batches = _Batches(step, output, run, order, redelivers)
+    batches = _Batches(step, output, run, order, redelivers, in_ranges)
     if history is not None:
         batches.process(history, BEFORE_STREAM)
     for_each_batch(stream, batches.process, output, run)
@@ -102,10 +104,13 @@ class _Batches:
 
     PLAN = "plan.json"
 
-    def __init__(self, step: Step, output: Folder, run: RunOptions, order: Sequence[str], redelivers: bool) -> None:
+    def __init__(
+        self, step: Step, output: Folder, run: RunOptions, order: Sequence[str], redelivers: bool, in_ranges: bool
+    ) -> None:
         self._step = step
         self._order = order
         self._checks_order = bool(order) and not redelivers
+        self._in_ranges = bool(order) and in_ranges
         self._shown = run.show
         self._single_batch = run.is_single_batch(output)
         self._inputs = output / "checkpoint/inputs"
@@ -150,7 +155,7 @@ class _Batches:
             self._run(no_rows(rows), self._next_step(), final=True)
         if self._saved.has_ended:
             raise FeedOrderError(INPUT_AFTER_END)
-        ranges = math.ceil(estimated_bytes(rows) / step_bytes(rows.sparkSession)) if self._order else 1
+        ranges = math.ceil(estimated_bytes(rows) / step_bytes(rows.sparkSession)) if self._in_ranges else 1
         with self._own.publish(planned) as draft:
             if ranges > 1:
                 cores = rows.sparkSession.sparkContext.defaultParallelism
