@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.decontamination import Benchmark, drop_contaminated
+from tidewatch.llm.decontamination import Benchmark, drop_contaminated, mark_contaminated
 from tidewatch.llm.queries import load_tokenizer, read_table
 from tidewatch.llm.simhash import drop_near_duplicates
 from tidewatch.llm.staging import stage, staged
-from tidewatch.llm.suffix_dedup import remove_repeats
+from tidewatch.llm.suffix_dedup import PASSAGE_WORDS, remove_repeats
 from tidewatch.llm.toxicity import TOXIC_SCORE, labelled_texts, train_model
 
 
@@ -30,16 +30,28 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long strings that occur more than once, and drop the documents that consist of nothing else.
+    """Cut out long repeated strings and the passages of earlier documents, and drop the documents that this empties.
 
+    A document that holds a benchmark item keeps its passages, so that the next stage still finds it out.
     ``n_chars`` is counted anew where a text changes. All other rows stay as they are, nulls included.
     """
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
-    cut = remove_repeats(docs.select("doc_id", "text", others))
-    is_whole = F.size("removed_spans") == 0
-    shortened = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text"))
-    rows = F.when(is_whole, F.col("row").withField("text", F.col("text"))).otherwise(shortened).alias("row")
-    return cut.where(is_whole | (F.col("kept_text") != "")).select(rows).select("row.*")
+    cut = remove_repeats(docs.select("doc_id", "text", others), passage_words=PASSAGE_WORDS)
+    has_repeats = F.size("removed_spans") > 0
+    text = F.when(has_repeats, F.col("kept_text")).otherwise(F.col("text")).alias("text")
+    shorter = F.when(F.size("passage_spans") > 0, F.col("cleaned_text")).alias("shorter")
+    versions = stage(cut.select("row", has_repeats.alias("has_repeats"), text, shorter))
+
+    has_passages = F.col("shorter").isNotNull()
+    searched = versions.withColumn("searched", F.when(has_passages, F.col("text")))
+    marked = mark_contaminated(searched, Benchmark(read_table(spark, sf_dir, "benchmark")), "searched")
+    loses_passages = has_passages & ~F.col("contaminated")
+
+    is_whole = ~F.col("has_repeats") & ~loses_passages
+    rest = F.when(loses_passages, F.col("shorter")).otherwise(F.col("text"))
+    row = F.col("row").withField("text", rest)
+    rows = F.when(is_whole, row).otherwise(row.withField("n_chars", F.length(rest))).alias("row")
+    return marked.where(is_whole | (rest != "")).select(rows).select("row.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

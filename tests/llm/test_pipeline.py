@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import STAGES, run, without_repeats
+from corpus_pipeline import STAGES, run, without_benchmark_items, without_repeats
 from tests.helpers import table, values
 from tests.llm.corpus import ODD_ROWS, as_dicts, assert_clashing_columns_survive, prose, with_clashing_columns
 from tidewatch.llm.queries import load_tokenizer
@@ -53,3 +53,19 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, rows_
 def test_shortened_texts_are_counted_anew(spark, data_dir):
     docs = corpus(spark, [(1, f"ä{PASSAGE}x"), (2, f"b{PASSAGE}yz")])
     assert values(without_repeats(spark, docs, data_dir), "text", "n_chars") == [("byz", 3), ("äx", 2)]
+
+
+def test_copied_passages_of_50_words_go_however_few_bytes_they_share(spark, data_dir):
+    passage, shorter = " ".join(f"é{n}" for n in range(50)), " ".join(f"x{n}" for n in range(49))
+    assert len(passage.encode()) < 400
+    restyled = passage.upper().replace(" ", ",\n")
+    texts = [f"a {passage} b", f"ç ({passage}) d", f"e {restyled}", passage, f"f {shorter} g", f"h {shorter} i"]
+    cleaned = without_repeats(spark, corpus(spark, enumerate(texts)), data_dir)
+    assert values(cleaned, "doc_id", "text") == [(0, texts[0]), (1, "ç () d"), (2, "e "), (4, texts[4]), (5, texts[5])]
+
+
+def test_cutting_passages_hides_no_benchmark_item(spark, tmp_path):
+    item = " ".join(f"q{n}" for n in range(55))
+    table(spark, "item_id bigint, text string", [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    cleaned = without_repeats(spark, corpus(spark, enumerate([f"a {item} b", f"c {item} d", "e"])), str(tmp_path))
+    assert values(without_benchmark_items(spark, cleaned, str(tmp_path)), "text") == ["e"]

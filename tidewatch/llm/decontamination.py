@@ -66,6 +66,15 @@ def drop_contaminated(docs: DataFrame, benchmark: Benchmark, text_column: str =
     return docs
 
 
+def mark_contaminated(docs: DataFrame, benchmark: Benchmark, text_column: str = "text") -> DataFrame:
+    """All rows of ``docs``, and as ``contaminated`` whether each holds an item."""
+    docs = docs.withColumn("contaminated", F.lit(False))
+    for number, block in enumerate(_blocks(benchmark)):
+        holds_item = F.size(block.overlaps(F.col(text_column))) > 0
+        docs = (stage(docs) if number else docs).withColumn("contaminated", F.col("contaminated") | holds_item)
+    return docs
+
+
 class _ItemBlock:
     """Some items' words, with their seeds sorted by hash."""
 

@@ -64,19 +64,20 @@ def words_of(texts: pa.Array) -> Words:
     return _find_words(texts)[0]
 
 
-def placed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """``words_of(texts)``, and where each word starts in their ``flat_bytes``."""
-    words, padded_starts = _find_words(texts)
-    character_starts = np.flatnonzero((flat_bytes(texts)[0] & 0xC0) != 0x80)
-    return words, character_starts[padded_starts - 2 * owners_of(words.offsets) - 1]
+def placed_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """``words_of(texts)``, and where each word starts and stops in their ``flat_bytes``."""
+    words, padded_starts, padded_stops = _find_words(texts)
+    character_edges = np.flatnonzero(np.append((flat_bytes(texts)[0] & 0xC0) != 0x80, True))
+    padding = 2 * owners_of(words.offsets) + 1
+    return words, character_edges[padded_starts - padding], character_edges[padded_stops - padding]
 
 
-def _find_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+def _find_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     points, offsets = lower_code_points(texts)
     kinds = _KINDS.take(points, mode="clip")
     is_edge = (kinds[1:] != LETTER) | (kinds[:-1] != LETTER)
     starts, stops = (np.flatnonzero(is_edge & (side != GAP)) + 1 for side in (kinds[1:], kinds[:-1]))
-    return Words(KarpRabin(points).spans(starts, stops), np.searchsorted(starts, offsets)), starts
+    return Words(KarpRabin(points).spans(starts, stops), np.searchsorted(starts, offsets)), starts, stops
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The part of paragraph deduplication that finds passages copied into otherwise different paragraphs.
+"""Finding passages that were copied into otherwise different paragraphs.
 
 Such paragraphs are too unlike to collide as a whole. So every window of words gets a MinHash of its own, in
 which equal windows always collide. Neighbouring windows mostly agree on it, and travel as one segment. Equal
@@ -28,10 +28,11 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 
 @staged
-def copied_spans(texts: DataFrame, length: int, separator: str) -> DataFrame:
+def copied_spans(texts: DataFrame, length: int, separator: str | None = None) -> DataFrame:
     """By ``ROW_KEY``, the byte ``spans`` of ``text`` that are covered by runs of ``length`` words of an earlier one.
 
-    Texts go by ``id``, nulls last. A word takes along what follows it, up to the next word or ``separator``.
+    Texts go by ``id``, nulls last. A span ends with its last word. If a ``separator`` is given, that word takes
+    along what follows it, up to the next word or ``separator``.
     """
     if length < 1:
         raise ValueError("A passage must have at least one word.")
@@ -85,7 +86,7 @@ def _windows_of(segments: DataFrame, texts: DataFrame, cut: Kernel) -> DataFrame
     return windows.withColumns({end: F.col("origin") + F.col(end) for end in ("start", "stop")}).drop("origin")
 
 
-def _cut_segments(texts: pa.Array, length: int, separator: str) -> pa.Array:
+def _cut_segments(texts: pa.Array, length: int, separator: str | None) -> pa.Array:
     """Equal segments in a row, as in periodic text, are given once, with the ``stop`` of the last."""
     words, starts, stops = _word_spans(texts, separator)
     windows, offsets = _window_starts(words, length)
@@ -109,7 +110,7 @@ def _cut_segments(texts: pa.Array, length: int, separator: str) -> pa.Array:
     return lists(segments, np.searchsorted(bounds[firsts], offsets))
 
 
-def _cut_windows(texts: pa.Array, length: int, separator: str) -> pa.Array:
+def _cut_windows(texts: pa.Array, length: int, separator: str | None) -> pa.Array:
     words, starts, stops = _word_spans(texts, separator)
     windows, offsets = _window_starts(words, length)
     digests = KarpRabin(words.hashes).spans(windows, windows + length).view(np.int64)
@@ -122,10 +123,14 @@ def _window_starts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return ranges(words.offsets[:-1], counts), offsets_of(counts)
 
 
-def _word_spans(texts: pa.Array, separator: str) -> tuple[Words, np.ndarray, np.ndarray]:
+def _word_spans(texts: pa.Array, separator: str | None) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words of ``texts``, and the bytes of its text at which each starts and stops."""
+    if separator is None:
+        words, starts, stops = placed_words(texts)
+        origins = flat_bytes(texts)[1][owners_of(words.offsets)]
+        return words, (starts - origins).astype(np.int32), (stops - origins).astype(np.int32)
     split = pc.split_pattern(texts, separator)
-    (words, starts), (data, edges) = placed_words(split.values), flat_bytes(split.values)
+    (words, starts, _), (data, edges) = placed_words(split.values), flat_bytes(split.values)
     paragraphs = owners_of(words.offsets)
     stops = np.minimum(np.append(starts[1:], len(data)), edges[paragraphs + 1])
     shifts = (paragraph_spans(split, separator)[0] - edges[:-1])[paragraphs]

@@ -21,17 +21,20 @@ from tidewatch.llm.columns import (
     ROW_KEY,
     join_by_row,
     let,
+    merged_spans,
     row_key,
     text_of,
     touching_runs,
     with_results,
     without_spans,
 )
+from tidewatch.llm.passages import copied_spans
 from tidewatch.llm.segments import Shape, segments_of
 from tidewatch.llm.staging import stage, staged
 from tidewatch.storage import scratch_folder
 
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 50
 BLOCK_SEGMENTS = 5_000
 
 _VARIANT = ["anchor", "digest"]
@@ -45,6 +48,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_segments: int = BLOCK_SEGMENTS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte that a string of ``length`` bytes covers which also starts elsewhere, in any text.
 
@@ -53,21 +57,43 @@ def remove_repeats(
     No occurrence is spared, so repeated rows and exact copies are all emptied. Texts shorter than ``length``,
     empty and null ones included, lose nothing. Ids only help to spread the rows, and may be null or equal.
     There is one row for each input row, however long its text, and all other columns pass through.
+
+    A copied passage escapes that rule if its words are short, or if its case, spacing or punctuation differ.
+    With ``passage_words``, there are also ``passage_spans``, covered by runs of so many words that a text with
+    a smaller id has too, and ``cleaned_text``, which is ``kept_text`` without those. Here null ids come last,
+    and a hash of the text decides between equal ones. Both rules are judged on the input.
     """
-    key = row_key(docs, id_column, text_column)
-    data = text_of(docs[text_column]).cast("binary")
-    found = _removed_spans(docs.select(*key, data.alias("data")), Shape.of(length), block_segments)
-    spans = F.coalesce(found["spans"], F.array())
+    key, text = row_key(docs, id_column, text_column), text_of(docs[text_column])
+    texts = docs.select(*key, docs[id_column].alias("id"), text.alias("text"))
+    found = _removed_spans(texts, Shape.of(length), block_segments, passage_words)
+    data, spans = text.cast("binary"), F.coalesce(found["spans"], F.array())
     results = {
         "removed_spans": spans,
         "kept_bytes": let(data, lambda whole: without_spans(whole, spans)).cast("binary"),
         "kept_text": let(data, lambda whole: without_spans(whole, _to_whole_characters(whole, spans))),
     }
+    if passage_words is not None:
+        passages = F.coalesce(found["passages"], F.array())
+
+        def without_both(whole: Column) -> Column:
+            both = merged_spans(F.concat(_to_whole_characters(whole, spans), passages))
+            return let(both, lambda cuts: without_spans(whole, cuts))
+
+        results |= {"passage_spans": passages, "cleaned_text": let(data, without_both)}
     return with_results(join_by_row(docs, key, found, "left"), docs, results)
 
 
 @staged
-def _removed_spans(texts: DataFrame, shape: Shape, block_segments: int) -> DataFrame:
+def _removed_spans(texts: DataFrame, shape: Shape, block_segments: int, passage_words: int | None) -> DataFrame:
+    """By ``ROW_KEY``, the ``spans`` of repeated bytes and, with ``passage_words``, those of copied ``passages``."""
+    encoded = texts.select(*ROW_KEY, F.col("text").cast("binary").alias("data"))
+    if passage_words is None:
+        return _repeated_spans(encoded, shape, block_segments)
+    passages = copied_spans(texts, passage_words).withColumnRenamed("spans", "passages")
+    return _repeated_spans(encoded, shape, block_segments).join(passages, list(ROW_KEY), "full")
+
+
+def _repeated_spans(texts: DataFrame, shape: Shape, block_segments: int) -> DataFrame:
     runs = touching_runs(F.collect_set(F.struct("start", "stop")))
     spans = F.transform(runs, lambda run: _span(run["first"]["start"], run["last"]["stop"]))
     return _repeats(texts, shape, block_segments).groupBy(*ROW_KEY).agg(spans.alias("spans"))
