@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tidewatch.llm.bwt import MAX_PREFIX, suffix_array
+from tidewatch.llm.hashing import placed_words
 from tidewatch.llm.queries import repeated_bytes
 from tidewatch.llm.segments import Shape, segments_of
 from tidewatch.llm.suffix_dedup import remove_repeats
@@ -40,6 +42,22 @@ def by_brute_force(texts, length):
         yield spans, b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)
 
 
+def removed_with_passages(texts, byte_spans, length):
+    """How many bytes each text loses to its ``byte_spans`` and to the runs of ``length`` words of an earlier one."""
+    first_holders = {}
+    for number, (text, spans) in enumerate(zip(texts, byte_spans)):
+        words, starts, stops = placed_words(pa.array([text]))
+        copied = [
+            (starts[at], stops[at + length - 1])
+            for at in range(len(starts) - length + 1)
+            if first_holders.setdefault(hash(words.hashes[at : at + length].tobytes()), number) < number
+        ]
+        data = bytearray(text.encode())
+        for start, stop in [*spans, *copied]:
+            data[start:stop] = b"\xff" * int(stop - start)
+        yield len(data) - len(data.decode(errors="ignore").encode())
+
+
 def assert_exact(result, length):
     found = [
         (tuple(tuple(span.values()) for span in row["removed_spans"]), row["kept_bytes"], row["kept_text"])
@@ -120,8 +138,17 @@ def test_an_empty_table(spark):
 def test_the_job_on_sample_documents(spark, samples):
     docs = pq.read_table(samples / "sf0.001/documents.parquet").sort_by("doc_id")
     texts = docs["text"].to_pylist()
+    sizes, cuts = [len(text.encode()) for text in texts], list(by_brute_force(texts, 400))
+    totals = removed_with_passages(texts, [spans for spans, _, _ in cuts], 50)
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (spans, kept, _) in zip(docs["doc_id"].to_pylist(), texts, by_brute_force(texts, 400))
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), total)
+        for doc_id, size, (spans, kept, _), total in zip(docs["doc_id"].to_pylist(), sizes, cuts, totals)
     ]
     assert values(repeated_bytes(spark, str(samples / "sf0.001"))) == expected
+
+
+def test_the_job_reports_a_copied_passage_of_under_400_bytes_apart(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(60))
+    documents(spark, [(1, f"a {passage} b"), (2, f"c {passage} d")]).write.parquet(f"{tmp_path}/documents.parquet")
+    counts = values(repeated_bytes(spark, str(tmp_path)), "doc_id", "n_removed", "n_removed_with_passages")
+    assert counts == [(1, 0, 0), (2, 0, len(passage))]

@@ -13,7 +13,7 @@ from tidewatch.llm.paragraph_dedup import remove_repeated_paragraphs
 from tidewatch.llm.piece_model import PieceModel
 from tidewatch.llm.sharding import SHARD_BYTES, assign_shards, hash_prefix, write_shards
 from tidewatch.llm.simhash import near_duplicate_groups
-from tidewatch.llm.suffix_dedup import remove_repeats
+from tidewatch.llm.suffix_dedup import PASSAGE_WORDS, remove_repeats
 from tidewatch.llm.toxicity import TOXIC_SCORE, labelled_texts, train_model
 from tidewatch.llm.unigram import UnigramTokenizer
 from tidewatch.storage import output_folder
@@ -32,15 +32,19 @@ def load_tokenizer(vocabulary: str | None = None) -> UnigramTokenizer:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur again, and a digest of what is left."""
+    """How much of each document lies in 400-byte strings that occur again, and a digest of what is left.
+
+    ``n_removed_with_passages`` also counts the bytes in runs of 50 words that an earlier document has too.
+    """
     n_bytes = F.octet_length(text_of("text")).cast("long")
-    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), passage_words=PASSAGE_WORDS)
     return cut.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (n_bytes - F.octet_length("cleaned_text")).alias("n_removed_with_passages"),
     )
 
 
