@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import deliver, numbered, table, values
+from tests.helpers import deliver, numbered, plan_of, table, values
 from tidewatch.functions.measures import greatest, row_count
 from tidewatch.jobs.late_data.corrections import SENSOR_WINDOW, late_repair_merge
 from tidewatch.sinks.streams import print_rows
@@ -62,6 +62,16 @@ def test_a_ledger_opens_only_the_touched_days_of_a_few_merged_stretches(spark, f
     assert len(list(Ledger(folder, ["seq"]).stretches(3000))) == 18
 
 
+def test_a_ledger_reads_only_the_numbers_at_hand_and_is_not_broadcast(spark, folder):
+    ledger = Ledger(folder, ["kind", "seq"])
+    entries = numbered(spark, "kind string, ts timestamp", [("fire", seq % 2 * 1000) for seq in range(100)])
+    ledger.write(entries.where("seq <= 98"), 0)
+    unseen = ledger.unseen(entries.where("seq >= 97"), 1)
+    assert "GreaterThanOrEqual(seq,97)" in plan_of(unseen)
+    assert "Broadcast" not in plan_of(unseen)
+    assert values(unseen, "seq") == [99, 100]
+
+
 def test_upserts_accumulate_once_each_through_replays_and_compaction(spark, folder):
     keyed = KeyedTable(folder, ["id"], compact_every=2)
     deliveries = [[("a", 1), ("b", 9)], [("a", 5)], [("c", 2)], [("a", 3), ("a", 4)]]

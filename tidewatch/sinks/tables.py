@@ -11,9 +11,9 @@ from contextlib import nullcontext
 from functools import reduce
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tidewatch.functions.measures import Measures, of_partials, of_rows
 from tidewatch.functions.times import instant, utc_date
@@ -74,7 +74,8 @@ class AppendTable:
 class Ledger:
     """A growing table that holds each ``identity`` once, however late a repeat of it comes.
 
-    Repeats share their ``time``, so a micro-batch opens only the days that it touches. Whenever
+    Repeats share their ``time``, so a micro-batch opens only the days that it touches. In those it is compared
+    only with the entries within its own span of times, and of each whole number in the identity. Whenever
     ``merge_every`` micro-batches, or as many earlier merges, have piled up, their identities are merged.
     The folders to look at thus grow only with the logarithm of the number of micro-batches.
     """
@@ -98,14 +99,17 @@ class Ledger:
         known = rows.select(*dict.fromkeys([*self._identity, self._time])).schema
         stretches = [self._stretch(first, size, known) for first, size in self.stretches(batch_id)]
         date, time = utc_date(self._time).cast("string"), F.unix_micros(self._time)
-        spans = rows.groupBy(date).agg(F.min(time), F.max(time)).take(MAX_SEARCHED_DAYS + 1)
+        numbers = [field.name for field in known if isinstance(field.dataType, IntegralType)]
+        extents = (F.array(F.min(value), F.max(value)) for value in [time, *numbers])
+        spans = rows.groupBy(date).agg(*extents).take(MAX_SEARCHED_DAYS + 1)
         if len(spans) > MAX_SEARCHED_DAYS:
             stored = self._read(stretches, known)
         else:
-            within = (F.col(self._time).between(instant(first), instant(last)) for _, first, last in spans)
-            days = [stretch / f"{DAY}={day}" for stretch in stretches for day, _, _ in spans]
+            within = (self._is_within(span, numbers) for span in spans)
+            days = [stretch / f"{DAY}={day}" for stretch in stretches for day, *_ in spans]
             stored = self._read(days, known).where(reduce(operator.or_, within, F.lit(False)))
-        return rows.join(stored, self._identity, "left_anti").select(*rows.columns)
+        # Entries compress so well that Spark would broadcast millions of them, for every task to hold.
+        return rows.join(stored.hint("merge"), self._identity, "left_anti").select(*rows.columns)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(DAY)
@@ -124,6 +128,11 @@ class Ledger:
             else:
                 size *= self._merge_every
 
+    def _is_within(self, span: Row, numbers: Sequence[str]) -> Column:
+        _, times, *extents = span
+        in_extents = (F.col(name).between(*extent) for name, extent in zip(numbers, extents))
+        return reduce(operator.and_, in_extents, F.col(self._time).between(*map(instant, times)))
+
     def _stretch(self, first: int, size: int, known: StructType) -> Folder:
         if size == 1:
             return self._table.part(first)
