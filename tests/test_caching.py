@@ -4,8 +4,11 @@ from contextlib import closing
 
 from pyspark.sql import functions as F
 
-from tests.helpers import configured, values
+from tests.helpers import configured, deliver, values
+from tidewatch.jobs.temperature.changes import window_process_change
+from tidewatch.sources.feeds import READINGS
 from tidewatch.streaming.carry import Carry
+from tidewatch.streaming.options import Mode, RunOptions
 
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "64"}
 
@@ -15,3 +18,12 @@ def test_a_few_reused_rows_are_read_by_one_task(spark):
         counts = carry.reuse(spark.range(1000).groupBy(F.col("id") % 500).count())
         assert values(counts, "count") == [2] * 500
         assert counts.rdd.getNumPartitions() == 1
+
+
+def test_a_few_closed_windows_are_written_by_one_task(spark, tmp_path, folder):
+    readings = [(seq, f"sensor_{seq}", 0, 50, 0) for seq in range(200)]
+    deliver(tmp_path, READINGS, [*readings, (200, "sensor_0", 60_000, 50, 0)])
+    with configured(spark, MANY_PARTITIONS):
+        changes = window_process_change(spark, str(tmp_path), folder.path, RunOptions(Mode.PAUSE))
+    assert values(changes, "window_end", "peak_f") == [(10_000, 50)] * 200
+    assert len(changes.inputFiles()) == 1
