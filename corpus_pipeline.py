@@ -32,7 +32,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long repeated strings and the passages of earlier documents, and drop the documents that this empties.
 
-    A document that holds a benchmark item keeps its passages, so that the next stage still finds it out.
+    A document with a copied passage is dropped whole if it holds a benchmark item. Cutting it could hide
+    the item from the next stage, and leave the text around it, such as its answer, in the corpus.
     ``n_chars`` is counted anew where a text changes. All other rows stay as they are, nulls included.
     """
     others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("row")
@@ -45,13 +46,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     has_passages = F.col("shorter").isNotNull()
     searched = versions.withColumn("searched", F.when(has_passages, F.col("text")))
     marked = mark_contaminated(searched, Benchmark(read_table(spark, sf_dir, "benchmark")), "searched")
-    loses_passages = has_passages & ~F.col("contaminated")
 
-    is_whole = ~F.col("has_repeats") & ~loses_passages
-    rest = F.when(loses_passages, F.col("shorter")).otherwise(F.col("text"))
+    is_whole = ~F.col("has_repeats") & ~has_passages
+    rest = F.coalesce("shorter", "text")
     row = F.col("row").withField("text", rest)
     rows = F.when(is_whole, row).otherwise(row.withField("n_chars", F.length(rest))).alias("row")
-    return marked.where(is_whole | (rest != "")).select(rows).select("row.*")
+    return marked.where(~F.col("contaminated") & (is_whole | (rest != ""))).select(rows).select("row.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -69,3 +69,15 @@ def test_cutting_passages_hides_no_benchmark_item(spark, tmp_path):
     table(spark, "item_id bigint, text string", [(0, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     cleaned = without_repeats(spark, corpus(spark, enumerate([f"a {item} b", f"c {item} d", "e"])), str(tmp_path))
     assert values(without_benchmark_items(spark, cleaned, str(tmp_path)), "text") == ["e"]
+
+
+def test_no_copy_of_a_passage_stays_for_the_sake_of_a_benchmark_item(spark, tmp_path):
+    # The passage and both benchmark items are made up for the test.
+    passage, long_item = (" ".join(f"{letter}{n}" for n in range(55)) for letter in "pq")
+    items = table(spark, "item_id bigint, text string", [(0, long_item), (1, ITEM)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"a {long_item} b", f"c {long_item} d", f"e {passage} f", f"g {passage} h {ITEM}", f"i {passage} j", ITEM]
+
+    cleaned = without_repeats(spark, corpus(spark, enumerate(texts)), str(tmp_path))
+    assert values(cleaned, "doc_id", "text") == [(0, texts[0]), (2, texts[2]), (4, "i  j"), (5, ITEM)]
+    assert values(without_benchmark_items(spark, cleaned, str(tmp_path)), "doc_id") == [2, 4]
