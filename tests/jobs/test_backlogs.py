@@ -7,7 +7,7 @@ import pytest
 
 from tests import awkward_feeds
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import deliver
+from tests.helpers import configured, deliver
 from tidewatch.jobs.catalog import JOBS
 from tidewatch.jobs.definitions import definition
 from tidewatch.settings import STEP_BYTES_PER_CORE
@@ -42,3 +42,11 @@ def results(spark, run_each, backlog):
 def test_progress_is_saved_along_the_way(results, backlog, job):
     assert_same_rows(results[job].result(), run_sql(definition(job), backlog))
     assert len({step.name for step in (backlog / job.__name__).glob("*/batch=*")}) > 1
+
+
+def test_window_peaks_are_found_without_sorting_the_backlog_into_steps(spark, backlog, tmp_path):
+    job = JOBS["window_process_change"]
+    with configured(spark, {STEP_BYTES_PER_CORE.key: str(STEP_BYTES // spark.sparkContext.defaultParallelism)}):
+        changes = job(spark, str(backlog), str(tmp_path))
+    assert_same_rows(changes, run_sql(definition(job), backlog))
+    assert [step.name for step in tmp_path.glob("changes/batch=*")] == ["batch=0"]

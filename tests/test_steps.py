@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import configured, deliver, values
+from tests.helpers import configured, deliver, plan_of, values
 from tidewatch.operators.callbacks import rolling_reduce
 from tidewatch.operators.lateness import window_count
 from tidewatch.operators.rolling import rolling_sum
@@ -189,6 +189,27 @@ def test_a_step_saves_only_the_keys_that_it_touches_until_the_layers_pile_up(spa
     assert values(totals, "total", by="seq")[100:] == [2, 2, 3, 3, 2]
 
 
+def test_a_backlog_finds_its_keys_in_one_scan_of_the_state_without_a_broadcast(spark, folder, tmp_path):
+    plans = []
+
+    def count_rows(rows, carry):
+        slot = carry.slot("counts").narrow_to(rows, ["id"])
+        if slot.earlier.rows is not None:
+            plans.append(plan_of(slot.earlier.rows))
+        counts = slot.union(rows.select("id", F.lit(1).alias("cnt"))).groupBy("id").agg(F.sum("cnt").alias("cnt"))
+        slot.keep(counts)
+        return counts
+
+    deliver(tmp_path, NUMBERS, [(seq, [None, "a", "b"][seq % 3], 1) for seq in range(900)])
+    size = sum(file.stat().st_size for file in (tmp_path / "numbers.parquet").iterdir())
+    with configured(spark, {STEP_BYTES_PER_CORE.key: str(size // 4 // spark.sparkContext.defaultParallelism)}):
+        counts = run_to_table(NUMBERS.stream(spark, folder.path), count_rows, folder, order=["seq"])
+    assert values(counts.groupBy("id").agg(F.max("cnt").alias("cnt"))) == [(None, 300), ("a", 300), ("b", 300)]
+    assert len(plans) >= 3
+    assert not any("Broadcast" in plan for plan in plans)
+    assert {plan.count("Join type") for plan in plans} == {1}
+
+
 def test_a_run_that_failed_to_start_does_not_bind_the_next(spark, folder, add, copy):
     add(1)
     add(2)

@@ -41,6 +41,7 @@ class Slot:
 
     earlier: Contents
     kept: Contents = field(default_factory=Contents)
+    in_backlog: bool = False
     # Once narrowed: the key columns, the earlier rows of all other keys, and the part of ``kept`` that is new.
     keys: Sequence[str] = ()
     untouched: DataFrame | None = None
@@ -50,6 +51,9 @@ class Slot:
         """Deal only with the ``keys`` that occur in ``rows``, each of which must keep a row. All others rest."""
         if keys and self.earlier.rows is not None:
             touched, everything = rows.select(*keys).distinct(), self.earlier.rows
+            if self.in_backlog:
+                # A larger backlog has both more steps and more keys in each, so broadcasts would grow with its square.
+                touched = touched.hint("merge")
             self.earlier = Contents(join_on_keys(everything, touched, keys, "semi"), self.earlier.value)
             self.keys, self.untouched = keys, join_on_keys(everything, touched, keys, "anti")
         return self
@@ -83,19 +87,25 @@ class Progress(NamedTuple):
 
 
 class Carry:
-    """The slots of one micro-batch. ``final`` tells that no input will follow, so nothing need be kept."""
+    """The slots of one micro-batch. ``final`` tells that no input will follow, so nothing need be kept.
 
-    def __init__(self, earlier: Mapping[str, Contents], final: bool = False, batch_id: int = 0) -> None:
+    ``in_backlog`` tells that the rows are one of several ranges of a large backlog.
+    """
+
+    def __init__(
+        self, earlier: Mapping[str, Contents], final: bool = False, batch_id: int = 0, in_backlog: bool = False
+    ) -> None:
         self.final = final
         self.batch_id = batch_id
         self.slots: dict[str, Slot] = {}
         self._earlier = earlier
+        self._in_backlog = in_backlog
         self._cached: list[DataFrame] = []
 
     def slot(self, operator: str) -> Slot:
         """The slot for the next use of ``operator``; every micro-batch must ask in the same order."""
         name = f"{operator}-{sum(taken.rpartition('-')[0] == operator for taken in self.slots)}"
-        self.slots[name] = Slot(self._earlier.get(name, Contents()))
+        self.slots[name] = Slot(self._earlier.get(name, Contents()), in_backlog=self._in_backlog)
         return self.slots[name]
 
     def pin(self, **durations: timedelta) -> None:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,10 +69,12 @@ class SavedCarry:
         if not saved["layers"]:
             return None
         reader = spark.read.schema(StructType.fromJson(json.loads(saved["schema"])))
-        layers = [reader.parquet((self._at(layer) / name).path) for layer in saved["layers"]]
-        if len(layers) == 1:
-            return layers[0]
+        # A scan per layer would repeat every join for each, and every task would report on all those joins.
+        rows = reader.parquet(*((self._at(layer) / name).path for layer in saved["layers"]))
+        if len(saved["layers"]) == 1:
+            return rows
+        from_step = F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/batch=", -1)
+        versions = rows.withColumn("_layer", F.substring_index(from_step, "/", 1).cast("long"))
         # Spark moves a filter on the keys below this window, so only the keys that a step needs are compared.
-        versions = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
         newest = F.max("_layer").over(Window.partitionBy(*saved["keys"]))
         return versions.withColumn("_newest", newest).where("_layer = _newest").drop("_layer", "_newest")

@@ -64,10 +64,15 @@ def run_to_table(
     order: Sequence[str] = (),
     history: DataFrame | None = None,
     name: str = "results",
+    in_ranges: bool = True,
 ) -> DataFrame:
     """``run_steps`` for a single result, which is appended to ``output / name`` and returned."""
     table = AppendTable(output / name)
-    run_steps(stream, lambda rows, carry: {table: step(rows, carry)}, output, run, order=order, history=history)
+
+    def append(rows: DataFrame, carry: Carry) -> Mapping[Sink, DataFrame]:
+        return {table: step(rows, carry)}
+
+    run_steps(stream, append, output, run, order=order, history=history, in_ranges=in_ranges)
     return table.read()
 
 
@@ -132,7 +137,7 @@ class _Batches:
         for step, number in enumerate(parts, first_step):
             if step >= self._next_step():
                 part = rows if number is None else reader.parquet((ranges / f"{RANGE}={number}").path)
-                self._run(part, step, final=is_last and number == parts[-1])
+                self._run(part, step, final=is_last and number == parts[-1], in_backlog=len(parts) > 1)
         self._own.discard(ranges)
         self._own.discard(self._inputs / f"batch={batch_id - 2}")
 
@@ -162,8 +167,8 @@ class _Batches:
                 write_ranges(rows, draft / "ranges", self._order, ranges, files_per_range=cores)
             draft.write_text(self.PLAN, json.dumps([self._next_step(), is_last]))
 
-    def _run(self, rows: DataFrame, step: int, final: bool) -> None:
-        with temporary_tables(), closing(Carry(self._saved.load(rows.sparkSession), final, step)) as carry:
+    def _run(self, rows: DataFrame, step: int, final: bool, in_backlog: bool = False) -> None:
+        with temporary_tables(), closing(Carry(self._saved.load(rows.sparkSession), final, step, in_backlog)) as carry:
             results = self._step(carry.reuse_for_keeping(rows), carry)
             # A job that holds nothing back loses nothing at the end of input, so it can take more later.
             has_ended = final and bool(carry.slots)
