@@ -67,6 +67,17 @@ def plan_of(rows: DataFrame) -> str:
 
 def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of tasks in the widest stage that ``action`` runs."""
+    tracker = spark.sparkContext.statusTracker()
+    return max(info.numTasks for info in map(tracker.getStageInfo, _stages_of(spark, action)) if info)
+
+
+def stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
+    """The sum of one of Spark's metrics, such as ``shuffleWriteRecords``, over the stages that ``action`` runs."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> set[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -75,8 +86,7 @@ def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
-    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+    return {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
 
 
 def deliver(data_dir: Path, feed: Feed, rows: Sequence[Sequence] | pa.Table) -> None:

Cut a backlog into ranges without shuffling it

Symptom: fire_watch took 0.9 CPU seconds and shuffled 0.4 MB on 0.6 million readings, but 30.5 s and 118 MB on 6 million.
Evidence: A backlog larger than one step was shuffled and sorted whole just to split it into steps. That stage wrote 115 of the 118 MB, and no step needs its rows sorted.
Fix: Each task writes the rows it reads straight to their range, in files of bounded size. Progress is still saved per range. The sort remains for files that mix many ranges and for ties that would swell one.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 624 -> 466 s, shuffle 1.17 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 2.67 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 2851 -> 1724 s, shuffle 6.97 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 68.08 -> 19.76 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 503 -> 168 MB; with hot keys, at 1 GB of input CPU 749 -> 445 s, shuffle 1.17 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 2.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -1,20 +1,44 @@
 """Storing a log in ranges of its order, so that it can be taken a range at a time."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
-from tidewatch.storage import Folder, overridden
+from tidewatch.storage import Folder, estimated_bytes, overridden, row_bytes
 
 RANGE = "range"
 
+# The most ranges that one task writes to. So many open files take about the room that sorting one of them does.
+MAX_RANGES_PER_TASK = 12
+
+# The rows that are drawn to tell where ranges begin, which affects their balance only.
+PROBES_PER_RANGE = 400
+MAX_PROBES = 250_000
+
+_UNSORTED_WRITES = {
+    # A task sorts its remaining rows once it has this many files open. The probes may miss a few of its ranges.
+    "spark.sql.maxConcurrentOutputFileWriters": str(2 * MAX_RANGES_PER_TASK),
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def write_ranges(
-    rows: DataFrame, folder: Folder, order: Sequence[str], ranges: int, files_per_range: int = 1
+    rows: DataFrame, folder: Folder, order: Sequence[str], ranges: int, files_per_range: int = 1, *, sort: bool = True
 ) -> None:
-    """Write ``rows`` into about equally large folders ``range=<n>``, each of which continues the last in ``order``."""
+    """Write ``rows`` into about equally large folders ``range=<n>``, each of which continues the last in ``order``.
+
+    Without ``sort``, the rows of a range may lie in any order, and in more files. That takes no shuffle
+    if each task reads rows of a few ranges only, as it does from files that were written as the rows arrived.
+    """
+    if not sort and _write_unshuffled(rows, folder, order[0], ranges, files_per_range):
+        return
     (
         _in_stretches(rows, order, ranges * files_per_range)
         .withColumn(RANGE, F.floor(F.spark_partition_id() / files_per_range))
@@ -51,6 +75,41 @@ def write_ranges_in_pieces(
         in_order.write.partitionBy(RANGE).parquet(folder.path)
 
 
+def _write_unshuffled(rows: DataFrame, folder: Folder, leading: str, ranges: int, files_per_range: int) -> bool:
+    """Have each task write the rows that it reads to their ranges of the ``leading`` column. Tell if they could."""
+    kind = rows.schema[leading].dataType
+    if not isinstance(kind, IntegralType | TimestampType):
+        return False
+    number = F.unix_micros(leading) if kind == TimestampType() else F.col(leading)
+    # Rows without a place in the order come first.
+    placed = rows.withColumn("_position", F.coalesce(number.cast("double"), F.lit(-(2.0**64))))
+
+    probed_bytes = min(ranges * PROBES_PER_RANGE, MAX_PROBES) * row_bytes(rows)
+    share = probed_bytes / max(estimated_bytes(rows), probed_bytes)
+    probes = placed.sample(share, seed=0).select("_position", F.spark_partition_id().alias("task")).toArrow()
+    starts = _unshuffled_starts(probes.to_pandas(), ranges)
+    if not starts:
+        return False
+
+    into_ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="_position", outputCol=RANGE)
+    numbered = into_ranges.transform(placed).select(*rows.columns, F.col(RANGE).cast("int"))
+    file_rows = math.ceil(probes.num_rows / share / (ranges * files_per_range))
+    with overridden(rows.sparkSession, _UNSORTED_WRITES):
+        numbered.write.option("maxRecordsPerFile", file_rows).partitionBy(RANGE).parquet(folder.path)
+    return True
+
+
+def _unshuffled_starts(probes: pd.DataFrame, ranges: int) -> list[float]:
+    """Where each range but the first begins. Empty if tied positions swell a range, or a task has rows of too many."""
+    if probes.empty:
+        return []
+    starts = np.unique(np.quantile(probes["_position"], np.arange(1, ranges) / ranges, method="higher"))
+    numbers = pd.Series(np.searchsorted(starts, probes["_position"], "right"))
+    is_even = numbers.value_counts().max() <= math.ceil(1.1 * len(probes) / ranges)
+    is_clustered = numbers.groupby(probes["task"]).nunique().max() <= MAX_RANGES_PER_TASK
+    return starts.tolist() if is_even and is_clustered else []
+
+
 def _in_stretches(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     # Rows without a place in the order come first, and must not all land in one file.
     scattered = F.when(F.col(order[0]).isNull(), F.xxhash64(*rows.columns))

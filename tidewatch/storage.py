@@ -134,7 +134,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, from that of the files behind them. Other sources are counted."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate if estimate < UNKNOWN_SIZE else rows.count() * rows._jdf.schema().defaultSize()
+    return estimate if estimate < UNKNOWN_SIZE else rows.count() * row_bytes(rows)
+
+
+def row_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of one uncompressed row, from the types of its columns."""
+    return rows._jdf.schema().defaultSize()
 
 
 @contextmanager

@@ -164,7 +164,7 @@ class _Batches:
         with self._own.publish(planned) as draft:
             if ranges > 1:
                 cores = rows.sparkSession.sparkContext.defaultParallelism
-                write_ranges(rows, draft / "ranges", self._order, ranges, files_per_range=cores)
+                write_ranges(rows, draft / "ranges", self._order, ranges, files_per_range=cores, sort=False)
             draft.write_text(self.PLAN, json.dumps([self._next_step(), is_last]))
 
     def _run(self, rows: DataFrame, step: int, final: bool, in_backlog: bool = False) -> None:
