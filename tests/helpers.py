@@ -73,8 +73,12 @@ def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
 
 def stage_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
     """The sum of one of Spark's metrics, such as ``shuffleWriteRecords``, over the stages that ``action`` runs."""
+    # A stream's jobs have a group of their own, so stages are told by their place between those of two small jobs.
+    before = max(_stages_of(spark, spark.range(1).collect))
+    action()
+    after = min(_stages_of(spark, spark.range(1).collect))
     store = spark.sparkContext._jsc.sc().statusStore()
-    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in _stages_of(spark, action))
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in range(before + 1, after))
 
 
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> set[int]:

Keep readings that can't alert out of fire_watch's stored backlog

Symptom: fire_watch took 0.8 CPU seconds on 0.6 million readings, but 19.3 s on 6 million.
Evidence: Writing 6.3 million rows to ranges and caching them took 12 of those seconds. Only a ninth of the readings are hot; the rest just show how far their feed has come.
Fix: A job may condense a backlog before it is stored. fire_watch keeps all hot readings and smoke samples, and of other readings the first and last arrival of each second, so waiting and the refusal of a feed that goes back work as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 624 -> 466 s, shuffle 1.17 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 2.67 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 2851 -> 1724 s, shuffle 6.97 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 68.08 -> 19.76 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 503 -> 168 MB; with hot keys, at 1 GB of input CPU 749 -> 445 s, shuffle 1.17 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 2.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch import rules
 from tidewatch.cli import run_job
 from tidewatch.functions.columns import is_true
+from tidewatch.functions.times import window_end
 from tidewatch.operators.callbacks import co_flat_map
 from tidewatch.operators.duplicates import first_per_period
 from tidewatch.operators.joins import latest_control_join
@@ -18,7 +19,7 @@ from tidewatch.sources.feeds import ARRIVAL, READINGS, SMOKE
 from tidewatch.storage import output_folder
 from tidewatch.streaming.carry import NO_CARRY, Carry
 from tidewatch.streaming.options import Mode, RunOptions
-from tidewatch.streaming.steps import connect, feed, run_to_table
+from tidewatch.streaming.steps import FEED, connect, feed, run_to_table
 
 
 def is_hot() -> Column:
@@ -65,7 +66,8 @@ def fire_watch(
         return alerts.select("seq", "message", "ts")
 
     stream = _both_feeds(spark, data_dir, run).drop("sensor_id")
-    return run_to_table(stream, step, output_folder(spark, output), run, order=["arrived_at"], name="alerts")
+    folder = output_folder(spark, output)
+    return run_to_table(stream, step, folder, run, order=["arrived_at"], name="alerts", condense=_condense_mild)
 
 
 def fire_alert_once_per_episode(
@@ -128,6 +130,15 @@ def _both_feeds(spark: SparkSession, data_dir: str, run: RunOptions) -> DataFram
     return connect(readings=READINGS.stream(spark, data_dir, run), smoke=SMOKE.stream(spark, data_dir, run))
 
 
+def _condense_mild(both: DataFrame) -> DataFrame:
+    """Readings that aren't hot only show how far their feed has come. The first and last time in each second do too."""
+    is_mild = is_true(~is_hot())
+    by_second = both.where(is_mild).groupBy(FEED, window_end("arrived_at", timedelta(seconds=1)))
+    spans = by_second.agg(F.array_distinct(F.array(F.min("arrived_at"), F.max("arrived_at"))).alias("_ends"))
+    ends = spans.select(FEED, F.explode("_ends").alias("arrived_at"))
+    return both.where(~is_mild).unionByName(ends, allowMissingColumns=True)
+
+
 def main() -> None:
     run_job(fire_watch)
 

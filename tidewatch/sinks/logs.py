@@ -30,14 +30,22 @@ _UNSORTED_WRITES = {
 
 
 def write_ranges(
-    rows: DataFrame, folder: Folder, order: Sequence[str], ranges: int, files_per_range: int = 1, *, sort: bool = True
+    rows: DataFrame,
+    folder: Folder,
+    order: Sequence[str],
+    ranges: int,
+    files_per_range: int = 1,
+    *,
+    sort: bool = True,
+    like: DataFrame | None = None,
 ) -> None:
     """Write ``rows`` into about equally large folders ``range=<n>``, each of which continues the last in ``order``.
 
     Without ``sort``, the rows of a range may lie in any order, and in more files. That takes no shuffle
     if each task reads rows of a few ranges only, as it does from files that were written as the rows arrived.
+    To tell, ``like`` is probed in place of ``rows``, for when they are condensed from it.
     """
-    if not sort and _write_unshuffled(rows, folder, order[0], ranges, files_per_range):
+    if not sort and _write_unshuffled(rows, rows if like is None else like, folder, order[0], ranges, files_per_range):
         return
     (
         _in_stretches(rows, order, ranges * files_per_range)
@@ -75,24 +83,26 @@ def write_ranges_in_pieces(
         in_order.write.partitionBy(RANGE).parquet(folder.path)
 
 
-def _write_unshuffled(rows: DataFrame, folder: Folder, leading: str, ranges: int, files_per_range: int) -> bool:
+def _write_unshuffled(
+    rows: DataFrame, like: DataFrame, folder: Folder, leading: str, ranges: int, files_per_range: int
+) -> bool:
     """Have each task write the rows that it reads to their ranges of the ``leading`` column. Tell if they could."""
     kind = rows.schema[leading].dataType
     if not isinstance(kind, IntegralType | TimestampType):
         return False
     number = F.unix_micros(leading) if kind == TimestampType() else F.col(leading)
     # Rows without a place in the order come first.
-    placed = rows.withColumn("_position", F.coalesce(number.cast("double"), F.lit(-(2.0**64))))
+    position = F.coalesce(number.cast("double"), F.lit(-(2.0**64))).alias("_position")
 
-    probed_bytes = min(ranges * PROBES_PER_RANGE, MAX_PROBES) * row_bytes(rows)
-    share = probed_bytes / max(estimated_bytes(rows), probed_bytes)
-    probes = placed.sample(share, seed=0).select("_position", F.spark_partition_id().alias("task")).toArrow()
+    probed_bytes = min(ranges * PROBES_PER_RANGE, MAX_PROBES) * row_bytes(like)
+    share = probed_bytes / max(estimated_bytes(like), probed_bytes)
+    probes = like.sample(share, seed=0).select(position, F.spark_partition_id().alias("task")).toArrow()
     starts = _unshuffled_starts(probes.to_pandas(), ranges)
     if not starts:
         return False
 
     into_ranges = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="_position", outputCol=RANGE)
-    numbered = into_ranges.transform(placed).select(*rows.columns, F.col(RANGE).cast("int"))
+    numbered = into_ranges.transform(rows.select("*", position)).select(*rows.columns, F.col(RANGE).cast("int"))
     file_rows = math.ceil(probes.num_rows / share / (ranges * files_per_range))
     with overridden(rows.sparkSession, _UNSORTED_WRITES):
         numbered.write.option("maxRecordsPerFile", file_rows).partitionBy(RANGE).parquet(folder.path)

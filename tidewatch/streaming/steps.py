@@ -22,6 +22,7 @@ FEED = "_feed"
 INPUT_AFTER_END = "New input arrived after an earlier run had declared the end of input."
 
 Step = Callable[[DataFrame, Carry], Mapping[Sink, DataFrame]]
+Condense = Callable[[DataFrame], DataFrame]
 
 
 class FeedOrderError(RuntimeError):
@@ -38,6 +39,7 @@ def run_steps(
     history: DataFrame | None = None,
     redelivers: bool = False,
     in_ranges: bool = True,
+    condense: Condense | None = None,
 ) -> None:
     """Call ``step`` on every micro-batch of ``stream`` and write what it returns to each sink.
 
@@ -46,8 +48,10 @@ def run_steps(
     in it, unless its feed ``redelivers`` old rows. ``history`` is a stored table that is processed once,
     before the stream, which then starts from the state that it left. Turn ``in_ranges`` off for a step
     that costs no more than sorting the backlog would, and that spreads any number of rows by itself.
+    ``condense`` shrinks a backlog before it is stored in ranges. It must leave the results of ``step`` as
+    they are, and each feed's first and last place in ``order``.
     """
-    batches = _Batches(step, output, run, order, redelivers, in_ranges)
+    batches = _Batches(step, output, run, order, redelivers, in_ranges, condense)
     if history is not None:
         batches.process(history, BEFORE_STREAM)
     for_each_batch(stream, batches.process, output, run)
@@ -65,6 +69,7 @@ def run_to_table(
     history: DataFrame | None = None,
     name: str = "results",
     in_ranges: bool = True,
+    condense: Condense | None = None,
 ) -> DataFrame:
     """``run_steps`` for a single result, which is appended to ``output / name`` and returned."""
     table = AppendTable(output / name)
@@ -72,7 +77,7 @@ def run_to_table(
     def append(rows: DataFrame, carry: Carry) -> Mapping[Sink, DataFrame]:
         return {table: step(rows, carry)}
 
-    run_steps(stream, append, output, run, order=order, history=history, in_ranges=in_ranges)
+    run_steps(stream, append, output, run, order=order, history=history, in_ranges=in_ranges, condense=condense)
     return table.read()
 
 
@@ -110,12 +115,20 @@ class _Batches:
     PLAN = "plan.json"
 
     def __init__(
-        self, step: Step, output: Folder, run: RunOptions, order: Sequence[str], redelivers: bool, in_ranges: bool
+        self,
+        step: Step,
+        output: Folder,
+        run: RunOptions,
+        order: Sequence[str],
+        redelivers: bool,
+        in_ranges: bool,
+        condense: Condense | None,
     ) -> None:
         self._step = step
         self._order = order
         self._checks_order = bool(order) and not redelivers
         self._in_ranges = bool(order) and in_ranges
+        self._condense = condense
         self._shown = run.show
         self._single_batch = run.is_single_batch(output)
         self._inputs = output / "checkpoint/inputs"
@@ -164,7 +177,8 @@ class _Batches:
         with self._own.publish(planned) as draft:
             if ranges > 1:
                 cores = rows.sparkSession.sparkContext.defaultParallelism
-                write_ranges(rows, draft / "ranges", self._order, ranges, files_per_range=cores, sort=False)
+                needed = self._condense(rows) if self._condense else rows
+                write_ranges(needed, draft / "ranges", self._order, ranges, files_per_range=cores, sort=False, like=rows)
             draft.write_text(self.PLAN, json.dumps([self._next_step(), is_last]))
 
     def _run(self, rows: DataFrame, step: int, final: bool, in_backlog: bool = False) -> None:
