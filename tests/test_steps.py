@@ -176,6 +176,24 @@ def test_a_shuffled_backlog_is_saved_range_by_range_and_resumed_where_it_stopped
     assert len(attempted) > 4 and attempted == [0, 1, 2, *range(2, len(attempted) - 1)]
 
 
+def test_a_micro_batch_is_cached_but_the_stored_ranges_of_a_backlog_are_not(spark, folder, add):
+    cached = []
+
+    def step(rows, carry):
+        cached.append(rows.is_cached)
+        return summed(rows, carry)
+
+    def run_job():
+        return run_to_table(NUMBERS.stream(spark, folder.path), step, folder, PAUSE, order=["seq"])
+
+    add(0)
+    run_job()
+    add(*range(1, 1000))
+    with configured(spark, {STEP_BYTES_PER_CORE.key: str(6000 // spark.sparkContext.defaultParallelism)}):
+        assert values(run_job(), "total") == list(accumulate(range(1000)))
+    assert cached[0] and len(cached) > 2 and not any(cached[1:])
+
+
 def test_a_step_saves_only_the_keys_that_it_touches_until_the_layers_pile_up(spark, folder, tmp_path, monkeypatch):
     def saved_rows(step):
         return spark.read.parquet((folder / f"checkpoint/carry/batch={step}/running-0").path).count()

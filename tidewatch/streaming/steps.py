Read a backlog's ranges from their files instead of caching them

Symptom: rise_watch took 4.4 CPU seconds and shuffled 13 MB on 0.6 million readings, but 66.7 s and 269 MB on 6 million.
Evidence: Each step but the last copied its range, just written as Parquet, into Spark's cache. That took 5 s per 3 million rows, and scans of the cache were hardly cheaper than scans of the files.
Fix: A step scans the columns it needs from the stored range. Ordinary micro-batches, which can't be read by column, are still cached.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1355 -> 1026 s, shuffle 2.67 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 4.57 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 174 -> 105 MB; at 6 GB of input CPU 7963 -> 6634 s, shuffle 19.47 -> 18.91 GB, spill 0.00 -> 0.00 GB, read 111.32 -> 29.82 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1181 -> 1200 s, shuffle 2.64 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 4.55 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 174 -> 105 MB.

@@ -183,7 +183,8 @@ class _Batches:
 
     def _run(self, rows: DataFrame, step: int, final: bool, in_backlog: bool = False) -> None:
         with temporary_tables(), closing(Carry(self._saved.load(rows.sparkSession), final, step, in_backlog)) as carry:
-            results = self._step(carry.reuse_for_keeping(rows), carry)
+            # A range is stored by column, so the step's scans of a few columns each cost less than caching it.
+            results = self._step(rows if in_backlog else carry.reuse_for_keeping(rows), carry)
             # A job that holds nothing back loses nothing at the end of input, so it can take more later.
             has_ended = final and bool(carry.slots)
             if self._checks_order and not (has_ended and self._saved.step is None):
