@@ -1,11 +1,13 @@
 import random
+from contextlib import closing
 from datetime import timedelta
 from itertools import accumulate
 
 import pytest
 
-from tests.helpers import TINY_ARROW_BATCHES, configured, in_micro_batches, numbered, values
+from tests.helpers import TINY_ARROW_BATCHES, configured, in_micro_batches, numbered, plan_of, values
 from tidewatch.operators.timers import rising_alerts, throttle
+from tidewatch.streaming.carry import Carry
 
 SCHEMA = "id string, arrived_at timestamp, temperature double"
 
@@ -34,6 +36,32 @@ def test_pending_timers_fire_or_are_cancelled_in_later_micro_batches(spark):
     assert [values(batch) for batch in batches] == [[], [("a", 600, 3)], [("c", 1101, 7)]]
 
 
+def test_last_readings_are_carried_on_without_another_pass_over_the_input(spark, any_limits):
+    rows = numbered(spark, SCHEMA, [(key, at, -at) for at in range(100) for key in ("a", None)])
+    with closing(Carry({})) as carry:
+        rising_alerts(rows, ["id"], "temperature", carry=carry)
+        kept = carry.slots["look-back-0"].kept.rows
+        assert values(kept, "id", "seq", "arrived_at", "temperature") == [(None, 200, 99, -99), ("a", 199, 99, -99)]
+        assert "LocalTableScan" in plan_of(rows) and "LocalTableScan" not in plan_of(kept)
+
+
+def test_a_last_reading_that_sets_no_timer_still_precedes_the_next_micro_batch(spark, any_limits):
+    def step(rows, carry):
+        return rising_alerts(rows, ["id"], "temperature", carry=carry)
+
+    first = [(None, 0, 9), (None, 1, 8), (None, 2, 1), ("lone", 3, 1), ("blank", 4, 1), ("blank", 5, None)]
+    first += [("twice", 6, 1), ("untimed", 7, 1)]
+    last = [(key, 1000, 2) for key in (None, "lone", "blank", "twice", "untimed")]
+    rows = numbered(spark, SCHEMA, [*first, ("untimed", None, 9), *last])
+    batches = in_micro_batches(rows.union(rows.where("id = 'twice'")), [8, 9, 14], step)
+    assert [values(batch) for batch in batches] == [
+        [],
+        [],
+        [("twice", 506, 7)],
+        [(None, 1500, 10), ("lone", 1500, 11), ("twice", 1500, 13), ("untimed", 1500, 14)],
+    ]
+
+
 def test_held_back_rows_do_not_extend_the_pause(spark, any_limits):
     rows = numbered(spark, "id string, arrived_at timestamp", [("a", at) for at in (0, 0, 999, 1000, 1000, 1500, 2400)])
     passed = throttle(rows, ["id"], timedelta(seconds=1))

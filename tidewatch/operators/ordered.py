@@ -3,7 +3,7 @@
 These take and return ``Sliced`` rows, so that several of them can share one shuffle and sort.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from tidewatch.plans.groups import join_on_keys, last_rows
 from tidewatch.plans.slices import SLICE, Sliced
 from tidewatch.streaming.carry import CARRIED, NO_CARRY, Carry, fresh_only
 
+Thin = Callable[[Sliced], DataFrame]
+
 
 def with_running(sliced: Sliced, measures: Measures, *, inclusive: bool = True, carry: Carry = NO_CARRY) -> Sliced:
     """Add a column for each of ``measures``, over the key's earlier rows and, if ``inclusive``, the row itself."""
@@ -48,10 +50,14 @@ def with_totals(sliced: Sliced, measures: Measures) -> Sliced:
     return sliced.with_rows(joined.withColumns(merged).drop("_of_key"))
 
 
-def with_previous(sliced: Sliced, columns: Sequence[str], carry: Carry = NO_CARRY) -> Sliced:
-    """Add ``previous_<column>`` for each of ``columns``: its value in the row before, null in a key's first."""
+def with_previous(sliced: Sliced, columns: Sequence[str], carry: Carry = NO_CARRY, thin: Thin | None = None) -> Sliced:
+    """Add ``previous_<column>`` for each of ``columns``: its value in the row before, null in a key's first.
+
+    ``thin`` picks the rows to return, which must include each slice's last, and on a stream stores them.
+    Each key's last row is then carried on from those, which spares a second sort of all rows.
+    """
     previous = {f"previous_{name}": F.lag(name).over(sliced.within()) for name in columns}
-    return _look_back(sliced, columns, 1, previous, carry)
+    return _look_back(sliced, columns, 1, previous, carry, thin)
 
 
 def with_recent(sliced: Sliced, columns: Sequence[str], count: int, carry: Carry = NO_CARRY) -> Sliced:
@@ -71,13 +77,18 @@ def _from_earlier_slices(sliced: Sliced, measures: Measures) -> DataFrame:
     return summaries.select(*sliced.partition, F.struct(*inherited).alias("_inherited"))
 
 
-def _look_back(sliced: Sliced, columns: Sequence[str], depth: int, added: Mapping[str, Column], carry: Carry) -> Sliced:
+def _look_back(
+    sliced: Sliced,
+    columns: Sequence[str],
+    depth: int,
+    added: Mapping[str, Column],
+    carry: Carry,
+    thin: Thin | None = None,
+) -> Sliced:
     """Add window expressions that reach ``depth`` rows back, after copying as many rows in front of each slice."""
     slot = carry.slot("look-back").narrow_to(sliced.rows, sliced.keys)
     rows = slot.prepend(sliced.rows)
     needed = rows.select(*dict.fromkeys([*sliced.partition, *sliced.order, *columns]))
-    if not carry.final:
-        slot.keep(last_rows(needed, sliced.keys, sliced.order, depth).withColumn(SLICE, F.lit(0)))
 
     if sliced.cuts:
         tails = last_rows(needed.where(sliced.is_cut), sliced.partition, sliced.order, depth)
@@ -86,4 +97,11 @@ def _look_back(sliced: Sliced, columns: Sequence[str], depth: int, added: Mappin
         addressed = tails.withColumn(SLICE, F.array_remove(in_reach, F.col(SLICE)))
         copies = addressed.withColumn(SLICE, F.explode(SLICE)).withColumn(CARRIED, F.lit(True))
         rows = rows.unionByName(copies, allowMissingColumns=True)
-    return sliced.with_rows(fresh_only(rows.withColumns(dict(added))))
+    result = fresh_only(rows.withColumns(dict(added)))
+
+    if thin:
+        result = thin(sliced.with_rows(result))
+        needed = slot.union(result.select(*needed.columns))
+    if not carry.final:
+        slot.keep(last_rows(needed, sliced.keys, sliced.order, depth).withColumn(SLICE, F.lit(0)))
+    return sliced.with_rows(result)

@@ -78,14 +78,18 @@ def rising_alerts(
     cancels it. A timer fires before any row at its deadline, and at the latest when the input ends.
     Returns the keys, the deadline as ``fired_at``, and ``set_by_seq``.
     """
+
+    def thin(compared: Sliced) -> DataFrame:
+        few = _decisive_steps(compared, value, horizon)
+        # Besides being walked, these are read to summarize the slices of a cut key, and for what a stream keeps.
+        return materialize(few) if compared.cuts or not carry.final else few
+
     carry.pin(horizon=horizon)
     sliced = slice_hot_keys(rows.select(*keys, clock, order, value), keys, [clock, order])
-    steps = _decisive_steps(with_previous(sliced, [value], carry), value, horizon)
+    decisive = with_previous(sliced, [value], carry, thin).rows.where("_decides")
+    steps = decisive.select(*sliced.partition, F.col(clock).alias("at"), "falls", F.col(order).alias("position"))
     now = END_OF_TIME if carry.final else carry.latest(rows, clock)
-    if steps.cuts:
-        # The slices of a cut key are read twice: to summarize them, and to walk them.
-        steps = steps.with_rows(materialize(steps.rows))
-    return fold_slices(steps, _timers(horizon, now), carry)
+    return fold_slices(Sliced(steps, sliced.keys, ("at", "position"), sliced.cuts), _timers(horizon, now), carry)
 
 
 def _timers(horizon: timedelta, now: int | None) -> Fold:
@@ -124,12 +128,14 @@ def _timers(horizon: timedelta, now: int | None) -> Fold:
     return Fold(advance, "fired_at timestamp, set_by_seq bigint", close, Shortcut(summarize, skip))
 
 
-def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> Sliced:
+def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> DataFrame:
     """The few rows that the sequential timer logic has to see, found in parallel over all slices.
 
     A rise that its slice's next fall cancels in time is left out, and then that fall isn't needed
     either. Only a slice's first fall stays, for a timer from before the slice. Of the remaining rises
     that share a tick of the clock, only the first can set a timer.
+
+    These rows are marked in ``_decides``. Each slice's last row is returned as well.
     """
     clock, order = compared.order
     within, falls = compared.within(), F.col("falls")
@@ -140,10 +146,16 @@ def _decisive_steps(compared: Sliced, value: str, horizon: timedelta) -> Sliced:
             {
                 "_next_fall": F.expr("lead(_fell_at) IGNORE NULLS").over(within),
                 "_falls_so_far": F.count("_fell_at").over(within.rowsBetween(Window.unboundedPreceding, 0)),
+                "_ends_slice": F.lead(F.lit(False), default=True).over(within),
             }
         )
     )
     is_cancelled = is_true(F.col("_next_fall") < shifted(clock, horizon))
-    kept = marked.where((falls & (F.col("_falls_so_far") == 1)) | (~falls & ~is_cancelled))
-    firsts = kept.groupBy(*compared.partition, clock, "falls").agg(F.min(order).alias("position"))
-    return Sliced(firsts.withColumnRenamed(clock, "at"), compared.keys, ("at", "position"), compared.cuts)
+    is_first_fall, lasts = falls & (F.col("_falls_so_far") == 1), ~falls & ~is_cancelled
+    first_of_tick = F.min(F.when(lasts, F.col(order))).over(Window.partitionBy(*compared.partition, clock))
+    return (
+        marked.where(is_first_fall | lasts | F.col("_ends_slice"))
+        .withColumn("_decides", is_first_fall | (lasts & F.col(order).eqNullSafe(first_of_tick)))
+        .where(F.col("_decides") | F.col("_ends_slice"))
+        .select(*compared.partition, clock, order, value, "falls", "_decides")
+    )
