@@ -14,7 +14,7 @@ from tidewatch.settings import STEP_BYTES_PER_CORE
 from tidewatch.sources.feeds import READINGS
 
 NAMES = """freeze_watch late_data_flag late_data_divert late_data_update late_data_jittered late_corrected_average
-    fire_watch rise_watch alert_outbox small_then_large_fraud""".split()
+    fire_watch rise_watch window_band_drift alert_outbox small_then_large_fraud""".split()
 STEP_BYTES = 6_000
 
 

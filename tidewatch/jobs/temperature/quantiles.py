Join temperatures to the previous band without sorting them

Symptom: window_band_drift took 4.5 CPU seconds and shuffled 14 MB on 0.6 million readings, but 63.9 s and 281 MB on 6 million.
Evidence: Sorting the backlog made 140 of those MB. Within a step, the largest task (77 MB) was the last join, which sorted 1.7 million temperatures to meet 58,000 bands.
Fix: The join hashes the bands, one row per window, of which each task holds as many for its totals anyway. Temperatures stream past them, however crowded a window is.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 1421 -> 1014 s, shuffle 2.90 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 15.72 -> 5.96 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 153 -> 105 MB; at 6 GB of input CPU 7493 -> 7088 s, shuffle 19.41 -> 19.41 GB, spill 0.00 -> 0.00 GB, read 122.40 -> 40.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1104 -> 1146 s, shuffle 2.81 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 15.44 -> 6.08 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 153 -> 104 MB.

@@ -104,9 +104,10 @@ def _band_drift(windows: Windows) -> DataFrame:
     def readings_where(condition: Column) -> Column:
         return F.sum(condition.cast("long") * F.col(TIMES))
 
+    # A task holds one row per window for the totals anyway. Hashing as many spares it sorting all their temperatures.
     return (
         banded.select(*windows.group, "temperature", TIMES)
-        .join(compared, windows.group)
+        .join(compared.hint("shuffle_hash"), windows.group)
         .groupBy(*bands.columns, F.col(f"previous_{WINDOW_END}").alias("previous_end"))
         .agg(
             readings_where(F.col("temperature") < F.col("previous_low_f")).alias("below_cnt"),
