@@ -1,10 +1,13 @@
 """What a step of ``window_band_drift`` costs, and what it makes of odd readings."""
 
-from tests.helpers import deliver, numbered, plan_of, values
+from contextlib import closing
+
+from tests.helpers import deliver, numbered, plan_of, stage_total, values
 from tidewatch import rules
 from tidewatch.jobs.temperature.quantiles import _band_drift, window_band_drift
 from tidewatch.operators.callbacks import window_process
 from tidewatch.sources.feeds import READINGS
+from tidewatch.streaming.carry import Carry
 from tidewatch.streaming.options import RunOptions
 
 
@@ -14,6 +17,16 @@ def test_temperatures_meet_the_previous_band_without_being_sorted_or_held(spark)
     assert "ShuffledHashJoin Inner BuildRight" in plan and "SortMergeJoin" not in plan
 
 
+def test_saving_the_bands_does_not_rank_the_readings_again(spark):
+    readings = [*(("a", at, at) for at in range(1, 1001)), ("a", 60_000, 0)]
+    rows = numbered(spark, "sensor_id string, ts timestamp, temperature double", readings)
+    with closing(Carry({})) as carry:
+        window_process(rows, ["sensor_id"], rules.COUNT_WINDOW, _band_drift, carry=carry)
+        kept = carry.slots["look-back-0"].kept.rows
+        assert stage_total(spark, kept.collect, "shuffleReadRecords") <= 1
+        assert values(kept, "window_end", "low_f", "high_f") == [(10_000, 100, 901)]
+
+
 def test_repeats_count_and_incomplete_readings_and_empty_deliveries_do_not(spark, tmp_path):
     deliver(tmp_path, READINGS, [(1, "", 0, 5.0, 0), (2, None, 1, 1.0, 1), (3, "", 2, None, 2), (4, "", 3, 7.0, 3)])
     deliver(tmp_path, READINGS, [])

Rank a step's readings once in window_band_drift

Symptom: window_band_drift read 158 MB of shuffle on 6 million readings, although it wrote only 142 MB.
Evidence: The result, the saved bands and the lookup of touched sensors all started on the same empty cache. The ranking stage took in 4.5 million rows for 3.4 million distinct temperatures.
Fix: The bands, one row per window, are computed and cached before those three start.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 1421 -> 1014 s, shuffle 2.90 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 15.72 -> 5.96 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 153 -> 105 MB; at 6 GB of input CPU 7493 -> 7088 s, shuffle 19.41 -> 19.41 GB, spill 0.00 -> 0.00 GB, read 122.40 -> 40.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1104 -> 1146 s, shuffle 2.81 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 15.44 -> 6.08 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 153 -> 104 MB.

@@ -98,7 +98,9 @@ def _band_drift(windows: Windows) -> DataFrame:
     tenth = floor_divide(F.col("cnt") + 9, 10)
     counted = frequencies(windows.rows, windows.group, "temperature")
     banded = windows.carry.reuse(with_ranked_values(counted, {"low_f": tenth, "high_f": F.col("cnt") - tenth + 1}))
-    bands = banded.select(*windows.group, "cnt", "low_f", "high_f").distinct()
+    bands = windows.carry.reuse(banded.select(*windows.group, "cnt", "low_f", "high_f").distinct())
+    # Fill both caches now. Their readers start side by side, and on an empty cache each ranks the readings anew.
+    bands.count()
     compared = windows.remember(bands, [WINDOW_END, "low_f", "high_f"])
 
     def readings_where(condition: Column) -> Column:
