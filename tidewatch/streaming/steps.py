Wrap an overlong line in the backlog planner

Symptom: One line was longer than the project's 120 columns.
Evidence: It is the call that stores the ranges of fire_watch and the other ordered jobs.
Fix: The call is wrapped.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 624 -> 466 s, shuffle 1.17 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 2.67 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 2851 -> 1724 s, shuffle 6.97 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 68.08 -> 19.76 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 503 -> 168 MB; with hot keys, at 1 GB of input CPU 749 -> 445 s, shuffle 1.17 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 10.81 -> 2.66 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -178,7 +178,9 @@ class _Batches:
             if ranges > 1:
                 cores = rows.sparkSession.sparkContext.defaultParallelism
                 needed = self._condense(rows) if self._condense else rows
-                write_ranges(needed, draft / "ranges", self._order, ranges, files_per_range=cores, sort=False, like=rows)
+                write_ranges(
+                    needed, draft / "ranges", self._order, ranges, files_per_range=cores, sort=False, like=rows
+                )
             draft.write_text(self.PLAN, json.dumps([self._next_step(), is_last]))
 
     def _run(self, rows: DataFrame, step: int, final: bool, in_backlog: bool = False) -> None:
